@@ -1 +1,5 @@
 """A retail order mart on Apache Spark: from delivered CSV files to dimensions, facts, reports and models."""
+
+import logging
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

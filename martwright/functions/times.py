@@ -18,6 +18,10 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def interval(length: timedelta) -> Column:
+    return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC shows at an instant (a ``timestamp``)."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))

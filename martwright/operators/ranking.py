@@ -18,11 +18,11 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
 
 
-def latest_versions(rows: DataFrame, key: str, versioned_by: str | None = None) -> DataFrame:
+def latest_versions(rows: DataFrame, keys: Sequence[str], versioned_by: str | None = None) -> DataFrame:
     """One whole row per key, null being a key: that with the greatest ``versioned_by``, nulls last.
 
     Ties go to the smallest other values in column order, nulls last, so the choice never depends on row order.
     """
     newest = [F.desc_nulls_last(versioned_by)] if versioned_by else []
-    smallest = [F.asc_nulls_last(name) for name in rows.columns if name not in (key, versioned_by)]
-    return top_rows(rows, [key], newest + smallest or [F.asc(key)], 1).drop("rank_no")
+    smallest = [F.asc_nulls_last(name) for name in rows.columns if name not in (*keys, versioned_by)]
+    return top_rows(rows, keys, newest + smallest or [F.asc(keys[0])], 1).drop("rank_no")

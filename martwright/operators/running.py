@@ -88,8 +88,9 @@ def _from_other_slices(sliced: DataFrame, order: Sequence[str], measures: dict[s
         .groupBy("_slice", "_group")
         .agg(*[measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()])
     )
-    carried = {name: measure.over(F.col(name), _frame(["_group"], ["_slice"], measure)) for name, measure in measures.items()}
-    return summaries.withColumns(carried)
+    return summaries.withColumns({
+        name: measure.over(F.col(name), _frame(["_group"], ["_slice"], measure)) for name, measure in measures.items()
+    })
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:

@@ -13,7 +13,8 @@ from martwright.operators.ranking import latest_versions
 
 def choose_versions(table: Table, raw: DataFrame, *carried: str) -> DataFrame:
     """The current raw row of every key. Columns that are ``carried`` along settle the last ties."""
-    return latest_versions(raw.select(*table.deciding_columns, *carried), table.source.key, table.source.versioned_by)
+    source = table.source
+    return latest_versions(raw.select(*table.deciding_columns, *carried), [source.key], source.versioned_by)
 
 
 def clean_value(column: CleanColumn) -> Column:

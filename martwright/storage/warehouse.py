@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martwright.session import run_side_by_side
 from martwright.storage.files import SharedPath
 from martwright.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Namespace:
     """A catalog database whose tables lie side by side in one folder."""
@@ -23,32 +29,46 @@ class Namespace:
         return f"{self.name}.{name}"
 
     def create(self) -> None:
-        """Create the namespace if it is absent. One of that name that lies elsewhere is not taken over."""
+        """Create the namespace if it is absent. One of that name that lies elsewhere is not taken over.
+
+        A catalog without a metastore starts empty, so the tables that earlier applications left are named again.
+        """
         literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{literal}'")
-        actual = dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
+        actual = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if SharedPath(self.spark, actual).uri != self.location:
             raise ValueError(f"The namespace {self.name} already lies at {actual}, not at {self.location}")
+        folder = SharedPath(self.spark, self.location)
+        for name in folder.names():
+            if not self.holds(name) and (folder / name / "_SUCCESS").exists():
+                self.link_table(name, str(folder / name))
+
+    def holds(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read a table or view. A table that an earlier application wrote is put back in the catalog if need be."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.link_table(name, f"{self.location}/{name}")
         return self.spark.table(self.qualified(name))
 
-    def link_table(self, name: str, path: str) -> None:
+    def link_table(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Name existing Parquet data in the catalog, without copying or owning it."""
-        self.spark.catalog.createTable(self.qualified(name), SharedPath(self.spark, path).uri, "parquet")
+        self.spark.catalog.createTable(self.qualified(name), SharedPath(self.spark, path).uri, "parquet", schema)
 
-    def replace_table(self, name: str, rows: DataFrame) -> int:
-        """Replace a table and return its number of rows, counted while writing."""
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
-        return written.get["rows"]
+    def replace_tables(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace tables side by side and return their row counts."""
+        row_counts = run_side_by_side(self.spark, lambda name: self._replace_table(name, tables[name]), tables)
+        return dict(zip(tables, row_counts))
 
     def replace_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        log.info("view published", extra={"view": self.qualified(name)})
+
+    def _replace_table(self, name: str, rows: DataFrame) -> int:
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
+        row_count = written.get["rows"]
+        log.info("table replaced", extra={"table": self.qualified(name), "rows": row_count})
+        return row_count
 
 
 class Warehouse:

@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from martwright.definitions import sql_definition
-from martwright.sources.staged import SCHEMAS, table_path
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
@@ -18,9 +17,8 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each staged table."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(table_path(folder, table))
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
