@@ -16,7 +16,7 @@ from martwright.plans.cleaning import clean_rows
 
 USERS = SHOP.tables["dim_users"]
 TRACKED = ["email", "city", "state", "country"]
-PLACEHOLDER_EMAIL = next(column.default for column in USERS.columns if column.name == "email")
+PLACEHOLDER_EMAIL = USERS.default_of("email")
 
 
 def user_history(raw_users: DataFrame) -> DataFrame:

@@ -1,0 +1,102 @@
+"""The command line: ``python -m martwright --warehouse LOCATION {refresh,daily,check,dashboard}``."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+from martwright.jobs.daily_run import DailyRun, RunFailed
+from martwright.jobs.refresh import STEPS, open_mart, refresh
+from martwright.landing.deliveries import MissingInputs
+from martwright.model import SHOP, Model
+from martwright.plans import dashboard
+from martwright.quality.checks import ChecksFailed, measure_checks, require_passing
+from martwright.session import start_session
+from martwright.storage.warehouse import Warehouse
+
+log = logging.getLogger("martwright")
+
+
+class JsonLines(logging.Formatter):
+    """One JSON object per log record, with everything passed as ``extra`` as a field of its own."""
+
+    BUILT_IN = {*vars(logging.makeLogRecord({})), "message"}
+
+    def format(self, record: logging.LogRecord) -> str:
+        at = datetime.fromtimestamp(record.created, UTC).isoformat(timespec="milliseconds")
+        fields = {name: value for name, value in vars(record).items() if name not in self.BUILT_IN}
+        return json.dumps({"at": at, "level": record.levelname, "event": super().format(record), **fields}, default=str)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit code: 1 if inputs are missing or a task or check fails."""
+    options = _parser().parse_args(arguments)
+    handler = logging.StreamHandler()
+    handler.setFormatter(JsonLines())
+    log.addHandler(handler)
+    log.setLevel(options.log_level)
+    try:
+        options.command(Warehouse(start_session(), options.warehouse, options.prefix), options)
+        return 0
+    except (MissingInputs, ChecksFailed, RunFailed) as failure:
+        log.error(str(failure))
+        return 1
+    finally:
+        log.removeHandler(handler)
+
+
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    refresh(warehouse, options.step, options.inputs, options.source, options.model)
+
+
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    wait = timedelta(seconds=options.retry_wait)
+    DailyRun(warehouse, options.inputs, options.run_id, options.retries, wait, options.model).start(options.stop_after)
+
+
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    require_passing(measure_checks(open_mart(warehouse).table))
+
+
+def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    mart = open_mart(warehouse)
+    dashboard.revenue_tile(mart.table("daily_summary_metrics")).show(truncate=False)
+    dashboard.category_tile(mart.table("daily_commerce_metrics")).show(truncate=False)
+    dashboard.leader_tile(mart.table("daily_top_category")).show(truncate=False)
+
+
+def _read_model(path: str) -> Model:
+    return Model.from_toml(Path(path).read_text(encoding="utf-8"))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="martwright", description="Build, check and read the retail mart.")
+    parser.add_argument("--warehouse", required=True, help="the folder of the staging and mart tables")
+    parser.add_argument("--prefix", default="", help="a prefix for the two namespaces, such as dev_")
+    parser.add_argument("--log-level", type=str.upper, default=os.environ.get("LOG_LEVEL", "INFO"))
+    commands = parser.add_subparsers(required=True)
+
+    step = commands.add_parser("refresh", help="rebuild the warehouse, or one step of it")
+    step.add_argument("--step", choices=STEPS, default="all")
+    step.add_argument("--source", help="the source that the step load_table reloads")
+    step.set_defaults(command=_refresh)
+
+    daily = commands.add_parser("daily", help="start or resume a daily run")
+    daily.add_argument("--run-id", default=datetime.now(UTC).date().isoformat(), help="by default today's date")
+    daily.add_argument("--retries", type=int, default=DailyRun.retries)
+    daily.add_argument("--retry-wait", type=float, default=DailyRun.retry_wait.total_seconds(), help="in seconds")
+    daily.add_argument("--stop-after", help="the name of the last task to run now")
+    daily.set_defaults(command=_daily)
+
+    for loading in (step, daily):
+        loading.add_argument("--inputs", required=loading is daily, help="the folder of the CSV sources")
+        loading.add_argument("--model", type=_read_model, default=SHOP, help="a TOML file in place of shop.toml")
+
+    commands.add_parser("check", help="run the quality checks").set_defaults(command=_check)
+    commands.add_parser("dashboard", help="print the dashboard's tiles").set_defaults(command=_dashboard)
+    return parser

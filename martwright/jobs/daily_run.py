@@ -46,9 +46,7 @@ class Outcome:
 
 
 class RunFailed(RuntimeError):
-    def __init__(self, outcome: Outcome):
-        super().__init__(f"{outcome.task_name} failed {outcome.attempts} times: {outcome.error}")
-        self.outcome = outcome
+    """A task has used up its retries. Its last error is the cause."""
 
 
 @dataclass(frozen=True)
@@ -107,9 +105,7 @@ class DailyRun:
         return SharedPath(self.warehouse.spark, f"{self.warehouse.location}/runs/{self.run_id}")
 
     def _run(self, task: Task, outcome: Outcome) -> None:
-        while not outcome.succeeded and outcome.attempts <= self.retries:
-            if outcome.attempts:
-                sleep(self.retry_wait.total_seconds())
+        while not outcome.succeeded:
             outcome.attempts += 1
             try:
                 outcome.row_count = task()
@@ -117,10 +113,15 @@ class DailyRun:
             except Exception as error:
                 outcome.error = str(error)
                 log.warning("task attempt failed", extra=asdict(outcome), exc_info=True)
+                if outcome.attempts > self.retries:
+                    self._write_down(outcome)
+                    raise RunFailed(f"{outcome.task_name} failed {outcome.attempts} times: {error}") from error
+                sleep(self.retry_wait.total_seconds())
+        self._write_down(outcome)
+
+    def _write_down(self, outcome: Outcome) -> None:
         self._record.add_file(f"{outcome.start_no:05}-{outcome.task_no:03}.json", json.dumps(asdict(outcome)))
-        if not outcome.succeeded:
-            raise RunFailed(outcome)
-        log.info("task finished", extra=asdict(outcome))
+        log.info("task ended", extra=asdict(outcome))
 
     def _validate(self) -> None:
         require_inputs(SharedPath(self.warehouse.spark, self.inputs), self.model.sources.values())

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.sampling import uniform_draw
 from martwright.operators.joins import lookup
 from martwright.storage.warehouse import Namespace
 
-HASH_RANGE = 2**40
-
-
-def is_chosen(fraction: float, seed: int) -> Column:
-    """Whether a row's user is in the sample. That depends on the id and the seed alone."""
-    draw = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), "user_id"), F.lit(HASH_RANGE))
-    return F.col("user_id").isNotNull() & (draw < fraction * HASH_RANGE)
-
 
 def write_sample(
     users: DataFrame, orders: DataFrame, items: DataFrame, target: Namespace, fraction: float, seed: int
@@ -23,7 +16,7 @@ def write_sample(
     """Replace three tables of ``target`` by a fraction of the users, their orders and the items of those."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not be {fraction}")
-    chosen = is_chosen(fraction, seed)
+    chosen = F.isnotnull("user_id") & (uniform_draw("user_id", seed) < fraction)
     target.create()
     target.replace_tables({"dim_users": users.where(chosen)})
     # The draw thins the orders out before the join, which is only there to drop the orders of unknown users.

@@ -98,6 +98,9 @@ class Table:
         used = {column.raw for column in self.columns} | {self.source.versioned_by}
         return names[: max(place for place, name in enumerate(names) if name in used) + 1]
 
+    def default_of(self, name: str) -> str | float | None:
+        return next(column.default for column in self.columns if column.name == name)
+
 
 @dataclass(frozen=True)
 class Model:

@@ -27,21 +27,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """The changing state of a loop, of which only the newest version takes up space."""
+    """A scratch table of which only the newest version takes up space; as a context manager, only until the end."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder: OwnedFolder | None = None
 
+    def __enter__(self) -> ScratchTable:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._release()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from the version before, and then remove that version."""
         folder = OwnedFolder(self._spark, _checkpoint_root(self._spark), "table")
         rows.write.mode("append").parquet(str(folder))
-        self.release()
+        self._release()
         self._folder = folder
         return self._spark.read.schema(rows.schema).parquet(str(folder))
 
-    def release(self) -> None:
+    def _release(self) -> None:
         if self._folder:
             self._folder.remove()
             self._folder = None
