@@ -16,14 +16,14 @@ TOP_SCORE = 5
 
 def buyer_measures(sold_orders: DataFrame) -> DataFrame:
     """Per buyer: days from their last order to the shop's last, number of orders, and money spent."""
-    buyers = sold_orders.dropna(subset="user_id").groupBy("user_id").agg(
+    buyers = sold_orders.groupBy("user_id").agg(
         F.max("order_date").alias("last_date"),
         F.count("*").alias("frequency"),
         whole_cents(money_sum("revenue")).alias("monetary"),
     )
     buyers = materialize(buyers)
     recency = F.datediff(buyers.agg(F.max("last_date")).scalar(), "last_date")
-    return buyers.select("user_id", recency.alias("recency_days"), "frequency", "monetary")
+    return buyers.dropna(subset="user_id").select("user_id", recency.alias("recency_days"), "frequency", "monetary")
 
 
 def rfm_scores(sold_orders: DataFrame) -> DataFrame:

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.logistic import fit_probability
 from martwright.operators.joins import lookup
 from martwright.plans.sales import ORDER_COUNTS, is_cancelled, is_returned
 from martwright.storage.scratch import materialize
 
-RETURN_FEATURES = ["category", "age_decade", "price_band"]
-HASHED_FEATURES = 2**14
+RETURN_TRAITS = ["category", "age_decade", "price_band"]
+# The return rate of a trait's value starts at the overall rate, which counts as much as this many of its items.
+PRIOR_ITEMS = 20
+
 REPEAT_FEATURES = ["log_orders", "momentum", "months_silent", "log_tenure"]
 MONTH_DAYS = 30
 
@@ -36,12 +35,27 @@ def return_risks(orders: DataFrame, items: DataFrame, products: DataFrame, users
         F.floor(F.col("age") / 10).cast("string").alias("age_decade"),
         F.floor(F.log2("sale_price")).cast("string").alias("price_band"),
     )
-    described = materialize(described.fillna("", RETURN_FEATURES))
-    past, later = described.where("is_past"), described.where("NOT is_past")
-    smoothed_rate = past.agg((F.count_if("is_returned") + 1) / (F.count("*") + 2)).scalar()
-    encoder = FeatureHasher(inputCols=RETURN_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-    scored = _with_probability(past, later, encoder, "is_returned", fallback=smoothed_rate)
-    return scored.select("order_item_id", "is_returned", F.col("probability").alias("risk"))
+    described = materialize(described.fillna("", RETURN_TRAITS))
+    scored = lookup(described.where("NOT is_past"), _risk_by_traits(described), RETURN_TRAITS)
+    return scored.select("order_item_id", "is_returned", "risk")
+
+
+def _risk_by_traits(described: DataFrame) -> DataFrame:
+    """The risk for every combination of traits, from a regression on the past log odds of each trait alone."""
+    is_past, returned = F.col("is_past"), F.col("is_returned")
+    outcomes = [F.count_if(is_past & returned).alias("hits"), F.count_if(is_past & ~returned).alias("misses")]
+    counts = materialize(described.groupBy(RETURN_TRAITS).agg(*outcomes))
+    hits, misses = F.zeroifnull(F.sum("hits")), F.zeroifnull(F.sum("misses"))
+    overall = counts.agg((hits + 1) / (hits + misses + 2)).first()[0]
+    log_odds = F.log((hits + PRIOR_ITEMS * overall) / (misses + PRIOR_ITEMS * (1 - overall)))
+
+    features = {trait: f"{trait}_odds" for trait in RETURN_TRAITS}
+    encoded = counts
+    for trait, feature in features.items():
+        encoded = lookup(encoded, counts.groupBy(trait).agg(log_odds.alias(feature)), trait)
+    encoded = materialize(encoded)
+    risk = fit_probability(encoded, list(features.values()), fallback=F.lit(overall))
+    return encoded.select(*RETURN_TRAITS, risk.alias("risk"))
 
 
 def repeat_chances(sold_orders: DataFrame, cutoff: date) -> DataFrame:
@@ -51,10 +65,11 @@ def repeat_chances(sold_orders: DataFrame, cutoff: date) -> DataFrame:
     """
     days = materialize(sold_orders.dropna(subset="user_id").groupBy("user_id", "order_date").count())
     month_earlier, today = _buyers_at(days, F.add_months(F.lit(cutoff), -1)), _buyers_at(days, F.lit(cutoff))
-    encoder = VectorAssembler(inputCols=REPEAT_FEATURES, outputCol="features")
+    outcomes = [F.count_if("bought_again").alias("hits"), F.count_if(~F.col("bought_again")).alias("misses")]
+    counts = materialize(month_earlier.groupBy(REPEAT_FEATURES).agg(*outcomes))
     by_orders_alone = F.col("past_orders") / (F.col("past_orders") + 2)
-    scored = _with_probability(month_earlier, today, encoder, "bought_again", fallback=by_orders_alone)
-    return scored.select("user_id", "past_orders", "bought_again", "probability")
+    chance = fit_probability(counts, REPEAT_FEATURES, fallback=by_orders_alone)
+    return today.select("user_id", "past_orders", "bought_again", chance.alias("probability"))
 
 
 def _buyers_at(days: DataFrame, cutoff: Column) -> DataFrame:
@@ -62,28 +77,12 @@ def _buyers_at(days: DataFrame, cutoff: Column) -> DataFrame:
     is_past = F.col("order_date") < cutoff
     months_ago = F.when(is_past, F.datediff(cutoff, "order_date") / MONTH_DAYS)
     past_orders = F.sum(F.when(is_past, F.col("count")))
-    return days.groupBy("user_id").agg(
+    buyers = days.groupBy("user_id").agg(
         past_orders.alias("past_orders"),
         F.bool_or(~is_past & (F.col("order_date") < F.add_months(cutoff, 1))).alias("bought_again"),
         F.log(past_orders).alias("log_orders"),
         F.log1p(F.sum(F.col("count") * F.exp(-months_ago))).alias("momentum"),
         F.min(months_ago).alias("months_silent"),
         F.log1p(F.max(months_ago)).alias("log_tenure"),
-    ).dropna(subset="past_orders")
-
-
-def _with_probability(
-    training: DataFrame, rows: DataFrame, encoder: Transformer, outcome: str, fallback: Column
-) -> DataFrame:
-    """Add the ``probability`` of an outcome, or ``fallback`` if the training rows don't show both outcomes.
-
-    Equal training rows are folded into one weighted row, so the optimiser's passes read far less than the facts.
-    """
-    examples = materialize(training.groupBy(*encoder.getInputCols(), F.col(outcome).cast("int").alias("label")).count())
-    outcomes, size = examples.agg(F.count_distinct("label"), F.sum("count")).first()
-    if outcomes < 2:
-        return rows.withColumn("probability", fallback)
-    # The penalty weighs as much as a few rows. It keeps rare values near the average and leaves common ones alone.
-    regression = LogisticRegression(weightCol="count", regParam=2 / size, standardization=False, maxIter=50, tol=1e-5)
-    model = regression.fit(encoder.transform(examples))
-    return model.transform(encoder.transform(rows)).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    )
+    return buyers.dropna(subset="past_orders")

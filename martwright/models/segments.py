@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ AXES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "
 
 def buyer_segments(buyers: DataFrame, count: int, seed: int = 1) -> DataFrame:
     """Cluster buyers by k-means, on the standardised logarithms of their measures."""
-    points = _standardised(buyers).withColumn("features", F.array(*AXES))
+    points = _standardised(buyers).withColumn("features", array_to_vector(F.array(*AXES)))
     if buyers.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
     model = KMeans(k=count, seed=seed, maxIter=60, tol=0.005, predictionCol="segment").fit(points)
