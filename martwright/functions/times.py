@@ -27,11 +27,15 @@ def utc_wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
+def period_number(moment: Column, length: timedelta) -> Column:
+    """Which period holds ``moment``, when periods of a whole number of minutes are counted from the start of 1970."""
+    minutes = (F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)
+    return F.floor(minutes / (length // timedelta(minutes=1)))
+
+
 def period_start(moment: Column, length: timedelta) -> Column:
-    """The start of the period that holds ``moment``, for a whole number of minutes that divides a day."""
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    start = minute_of_day - minute_of_day % (length // timedelta(minutes=1))
-    return F.timestamp_add("MINUTE", start, moment.cast("date").cast("timestamp_ntz"))
+    """The start of the period that holds ``moment``."""
+    return time_literal(EPOCH) + interval(length) * period_number(moment, length)
 
 
 def month_start(day: Column | str) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import whole_cents
-from martwright.incremental.upserts import ITEMS, ORDERS, stored, upsert
+from martwright.incremental.upserts import ITEMS, ORDERS, stored, upsert, written_rows
 from martwright.operators.joins import lookup
 from martwright.plans.views import commerce_metrics
 from martwright.session import run_side_by_side
 from martwright.storage.store import Change, Store, StoredTable
 
-METRICS = StoredTable("daily_commerce_metrics", "order_date")
+METRICS = StoredTable("daily_commerce_metrics", "order_date", is_summary=True)
 # Unlike the item fact, this table has the orphans too, which start to count as soon as their order is there.
 LATEST_ITEMS = StoredTable("latest_order_items", ITEMS.key)
 
@@ -66,7 +66,7 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _swapped_versions(change: Change, key: str, load_no: int) -> DataFrame:
     """The versions that a load stored, and those that they replaced."""
-    written = change.after.where(F.col("load_no") == load_no)
+    written = written_rows(change, load_no)
     keys = written.select(F.col(key).alias("written_key"))
     return written.unionByName(change.before.join(keys, F.col(key).eqNullSafe(F.col("written_key")), "left_semi"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
 from martwright.incremental.metrics import METRICS, backfill, rebuild_metrics, restatements
-from martwright.incremental.upserts import ITEMS, ORDERS, USERS, read_clean
+from martwright.incremental.upserts import ITEMS, ORDERS, USERS, read_clean, read_items
 from martwright.operators.reshape import union_all
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
@@ -38,7 +38,7 @@ def incremental_fact_order_items(spark: SparkSession, folder: str, cutoffs: Sequ
     items, orders = read_table(spark, folder, "order_items_raw"), read_table(spark, folder, "orders_raw")
     for until in (*cutoffs, None):
         load_items(store, items, orders, until)
-    return read_clean(store, ITEMS, "load_no")
+    return read_items(store)
 
 
 def incremental_dim_users(spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merging new raw rows into stored dimensions and facts. Batch loads and streams share these steps.
 
-A stored row keeps the raw values that it was cleaned from. A later load can thus settle a tie exactly as a full
-rebuild would, in whatever order the rows arrive. New rows carry the number of their load in ``load_no``.
+A stored row keeps, in ``raw``, the raw values that cleaning may have altered. A later load can thus settle a tie
+exactly as a full rebuild would, in whatever order the rows arrive. Rows carry the number of their load in ``load_no``.
 """
 
 from __future__ import annotations
@@ -32,13 +32,23 @@ def read_clean(store: Store, table: Table, *more: str) -> DataFrame:
     return store.read(stored(table)).select(*table.column_names, *more)
 
 
-def stored_form(table: Table, raw: DataFrame) -> DataFrame:
-    return clean_rows(table, raw, "load_no", F.struct(*table.deciding_columns, "load_no").alias("raw"))
+def read_items(store: Store) -> DataFrame:
+    """The stored item fact. Its ``load_no`` is the load by which both the item's version and its order were there."""
+    load_no = F.greatest("load_no", "order_load_no").alias("load_no")
+    return store.read(stored(ITEMS)).select(*ITEMS.column_names, load_no)
 
 
-def keep_latest(table: Table, rows: DataFrame) -> DataFrame:
+def stored_form(table: Table, raw: DataFrame, *carried: str) -> DataFrame:
+    """Raw rows with the table's clean columns, their ``raw`` values, their ``load_no`` and any ``carried`` columns."""
+    altered = [name for name in table.deciding_columns if name not in table.unaltered_columns]
+    return clean_rows(table, raw, F.struct(*altered or [table.source.key]).alias("raw"), "load_no", *carried)
+
+
+def keep_latest(table: Table, rows: DataFrame, *carried: str) -> DataFrame:
     """Of rows in stored form, the current version of every key, as brought by the first load that had it."""
-    return stored_form(table, choose_versions(table, rows.select("raw.*"), "load_no"))
+    values = [F.col(table.unaltered_columns.get(name, f"raw.{name}")).alias(name) for name in table.deciding_columns]
+    raw = rows.select(*values, "load_no", *carried)
+    return stored_form(table, choose_versions(table, raw, "load_no", *carried), *carried)
 
 
 def upsert(store: Store, table: Table, new_rows: DataFrame, target: StoredTable | None = None) -> Change:
@@ -47,41 +57,53 @@ def upsert(store: Store, table: Table, new_rows: DataFrame, target: StoredTable
 
 
 def upsert_items(store: Store, new_items: DataFrame, new_orders: DataFrame) -> None:
-    """Upsert into the item fact. An item whose order is unknown waits in a table of its own until that arrives.
+    """Upsert into the item fact. An item whose order is unknown waits in ``HELD_ITEMS`` until that arrives.
 
-    A new version can also move an item the other way. Its ``load_no`` is the load from which on it has been a fact.
+    A new version can also move an item the other way. Only new and waiting items have their order looked up.
     """
     arrived = new_orders.select("order_id", F.col("load_no").alias("order_load_no")).dropna()
     first_arrival = F.min("order_load_no").alias("order_load_no")
     store.merge(KNOWN_ORDERS, arrived, lambda rows: rows.groupBy("order_id").agg(first_arrival))
 
-    versions, partitions = stored_form(ITEMS, new_items), None
+    incoming = stored_form(ITEMS, new_items)
     if store.holds(HELD_ITEMS):
         released = lookup(store.read(HELD_ITEMS), arrived.select("order_id").distinct(), "order_id", "left_semi")
-        partitions = store.partitions_of(HELD_ITEMS, versions.unionByName(released))
-        versions = union_all([versions, store.read(stored(ITEMS), partitions), store.read(HELD_ITEMS, partitions)])
+        partitions = store.partitions_of(HELD_ITEMS, incoming.unionByName(released))
+        unplaced = incoming.unionByName(store.read(HELD_ITEMS, partitions))
+        known = store.read(KNOWN_ORDERS, store.partitions_of(KNOWN_ORDERS, unplaced))
+        versions = lookup(unplaced, known, "order_id").unionByName(store.read(stored(ITEMS), partitions))
+    else:
+        partitions = store.partitions_of(HELD_ITEMS, incoming)
+        versions = lookup(incoming, store.read(KNOWN_ORDERS), "order_id")
 
-    placed = lookup(keep_latest(ITEMS, versions), store.read(KNOWN_ORDERS), "order_id")
     with ScratchTable(store.spark) as scratch:
-        placed = scratch.replace(placed.withColumn("load_no", F.greatest("load_no", "order_load_no")))
+        latest = scratch.replace(keep_latest(ITEMS, versions, "order_load_no"))
         has_order = F.isnotnull("order_load_no")
-        split = {stored(ITEMS): placed.where(has_order), HELD_ITEMS: placed.where(~has_order)}
-        run_side_by_side(store.spark, lambda to: store.replace(to, split[to].drop("order_load_no"), partitions), split)
+        split = {stored(ITEMS): latest.where(has_order), HELD_ITEMS: latest.where(~has_order).drop("order_load_no")}
+        run_side_by_side(store.spark, lambda target: store.replace(target, split[target], partitions), split)
+
+
+def written_rows(change: Change, load_no: int) -> DataFrame:
+    """The versions that a load stored."""
+    return change.after.where(F.col("load_no") == load_no)
 
 
 def upsert_report(table: Table, new_rows: DataFrame, change: Change, load_no: int) -> DataFrame:
     """One row: how many raw rows a load had, and how many of their keys it inserted, updated or left unchanged."""
     values = F.struct(*table.column_names)
-    written = change.after.where(F.col("load_no") == load_no).select(F.col(table.key).alias("key"), values.alias("new"))
+    written = written_rows(change, load_no).select(F.col(table.key).alias("key"), values.alias("new"))
     earlier = change.before.select(F.col(table.key).alias("old_key"), values.alias("old"))
-    effects = written.join(earlier, F.col("key").eqNullSafe(F.col("old_key")), "left").select(
-        F.isnull("old").alias("is_insert"), (F.col("old") != F.col("new")).alias("is_update")
-    )
-    received = new_rows.groupBy(table.source.key).count().select("count")
-    return union_all([received, effects]).agg(
+    replaced = written.join(earlier, F.col("key").eqNullSafe(F.col("old_key")))
+    tallies = union_all([
+        new_rows.groupBy(table.source.key).agg(F.count("*").alias("copies")).select("copies"),
+        written.select(F.lit(True).alias("is_written")),
+        replaced.select((F.col("old") != F.col("new")).alias("differs")),
+    ])
+    inserted, updated = F.count("is_written") - F.count("differs"), F.count_if("differs")
+    return tallies.agg(
         F.lit(load_no).alias("load_no"),
-        F.zeroifnull(F.sum("count")).alias("rows_received"),
-        F.count_if("is_insert").alias("inserted"),
-        F.count_if("is_update").alias("updated"),
-        (F.count("count") - F.count_if("is_insert") - F.count_if("is_update")).alias("unchanged"),
+        F.zeroifnull(F.sum("copies")).alias("rows_received"),
+        inserted.alias("inserted"),
+        updated.alias("updated"),
+        (F.count("copies") - inserted - updated).alias("unchanged"),
     )

@@ -64,6 +64,10 @@ class CleanColumn:
     def is_cleaned_text(self) -> bool:
         return isinstance(self.default, str)
 
+    @property
+    def is_unaltered(self) -> bool:
+        return self.default is None and not self.lower and not self.cast
+
 
 @dataclass(frozen=True)
 class Table:
@@ -98,6 +102,11 @@ class Table:
         used = {column.raw for column in self.columns} | {self.source.versioned_by}
         return names[: max(place for place, name in enumerate(names) if name in used) + 1]
 
+    @property
+    def unaltered_columns(self) -> dict[str, str]:
+        """The raw columns whose values the table takes over as they are, with their names in the table."""
+        return {column.raw: column.name for column in self.columns if column.is_unaltered}
+
     def default_of(self, name: str) -> str | float | None:
         return next(column.default for column in self.columns if column.name == name)
 

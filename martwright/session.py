@@ -28,6 +28,11 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("martwright").config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item concurrently, so that small tables and last tasks leave no executor idle.
 

@@ -64,12 +64,14 @@ class SharedPath:
 
 
 class OwnedFolder(SharedPath):
-    """A new folder with a unique name. It is the only kind that the library removes, at the latest on exit."""
+    """A folder that this run creates under a new, unique name. It is the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, purpose: str, *, temporary: bool):
+        self.name = f"{purpose}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        if temporary:
+            self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)

@@ -14,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
-    return str(OwnedFolder(spark, _checkpoint_root(spark), purpose))
+    return str(OwnedFolder(spark, _checkpoint_root(spark), purpose, temporary=True))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ class ScratchTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from the version before, and then remove that version."""
-        folder = OwnedFolder(self._spark, _checkpoint_root(self._spark), "table")
+        folder = OwnedFolder(self._spark, _checkpoint_root(self._spark), "table", temporary=True)
         rows.write.mode("append").parquet(str(folder))
         self._release()
         self._folder = folder

@@ -1,40 +1,46 @@
 """Parquet tables that incremental and streaming jobs update, all together or not at all.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if a job stops at the wrong moment. So
-new versions of the affected partitions go to new folders, and one small commit file then names the current folder
+new versions of the affected partitions go to a new folder, and one small commit file then names the current folder
 of every partition, along with the job's progress. Until that file exists, readers and restarts see the old state.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from martwright.storage.files import SharedPath
+from martwright.session import shuffle_partitions
+from martwright.storage.files import OwnedFolder, SharedPath
 from martwright.storage.scratch import scratch_folder
 
 IDS_PER_PARTITION = 4_000_000
 MAX_ID_PARTITIONS = 16_384
+KEPT_COMMITS = 10
+# Up to this many partitions are written by the tasks that computed them, without a shuffle to save files.
+FEW_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a partition per value of a date column, per range of an integer column, or in one piece.
 
-    Ranges rather than hashes, because ids grow with time: a day's load then touches few partitions.
+    Ranges rather than hashes, because ids grow with time: a day's new rows then touch few partitions.
+    The partitions of a table that ``is_summary`` stay small however much data it sums up.
     """
 
     name: str
     partitioned_by: str | None = None
+    is_summary: bool = False
 
 
 class Change(NamedTuple):
@@ -48,19 +54,29 @@ class Store:
     """The tables and the progress of one job, as of its last commit. A store has one writer at a time.
 
     ``ids_per_partition`` takes effect when the store is created. Ranges wrap around after ``MAX_ID_PARTITIONS``.
+    A folder that this object wrote is removed once none of the last ``kept_commits`` names it; ``None`` keeps all.
     """
 
-    def __init__(self, spark: SparkSession, location: str, ids_per_partition: int = IDS_PER_PARTITION):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        ids_per_partition: int = IDS_PER_PARTITION,
+        kept_commits: int | None = KEPT_COMMITS,
+    ):
         self.spark = spark
         self.location = location
         self._commits = SharedPath(spark, f"{location}/commits")
         self._state = {"version": 0, "ids_per_partition": ids_per_partition, "progress": {}, "tables": {}}
         for name in self._commits.names()[-1:]:
             self._state = json.loads((self._commits / name).read_text())
+        self._own_folders: dict[str, OwnedFolder] = {}
+        self._recently_named: deque[set[str]] = deque(maxlen=kept_commits)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
-        return cls(spark, scratch_folder(spark, "store"))
+        """An empty store in scratch space, all of whose commits stay readable."""
+        return cls(spark, scratch_folder(spark, "store"), kept_commits=None)
 
     @contextmanager
     def transaction(self) -> Iterator[dict]:
@@ -68,12 +84,14 @@ class Store:
         committed = deepcopy(self._state)
         try:
             yield self._state["progress"]
-            if self._state != committed:
-                self._state["version"] += 1
-                self._commits.add_file(f"{self._state['version']:012}.json", json.dumps(self._state))
+            if self._state == committed:
+                return
+            self._state["version"] += 1
+            self._commits.add_file(f"{self._state['version']:012}.json", json.dumps(self._state))
         except BaseException:
             self._state = committed
             raise
+        self._expire_own_folders()
 
     def holds(self, table: StoredTable) -> bool:
         return table.name in self._state["tables"]
@@ -83,42 +101,55 @@ class Store:
         entry = self._state["tables"][table.name]
         folders = entry["folders"]
         wanted = folders if partitions is None else [partition for partition in partitions if partition in folders]
-        paths = [f"{self.location}/{folders[partition]}" for partition in wanted]
+        paths = [f"{self.location}/{table.name}/{folders[partition]}/part={partition}" for partition in wanted]
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
     def partitions_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
         """The partitions into which rows fall. There are at most ``MAX_ID_PARTITIONS``, or one per date."""
+        if table.partitioned_by is None:
+            return ["all"]
         return [row[0] for row in rows.select(self._partition(table, rows)).distinct().collect()]
 
-    def replace(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None = None) -> DataFrame:
-        """Make ``rows`` the content of the table, or of the given partitions, and return them as stored."""
-        if partitions == [] and self.holds(table):
-            return self.read(table, [])
-        folder = f"{table.name}/{self._state['version'] + 1}-{uuid4().hex}"
-        labelled = rows.withColumn("part", self._partition(table, rows))
-        labelled.hint("rebalance", "part").write.parquet(f"{self.location}/{folder}", partitionBy="part")
-        names = SharedPath(self.spark, f"{self.location}/{folder}").names()
-        written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
-
-        folders = self._state["tables"][table.name]["folders"] if partitions and self.holds(table) else {}
-        for partition in partitions or []:
-            folders.pop(partition, None)
-        self._state["tables"][table.name] = {"schema": rows.schema.jsonValue(), "folders": folders | written}
-        return self.read(table, written)
+    def replace(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None = None) -> None:
+        """Make ``rows`` the content of the table, or of the given partitions. Call it inside a transaction."""
+        folders = {}
+        if partitions is not None and self.holds(table):
+            folders = self._state["tables"][table.name]["folders"]
+            for partition in partitions:
+                folders.pop(partition, None)
+        if partitions != []:
+            folders |= self._write(table, rows, partitions)
+        self._state["tables"][table.name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
 
     def merge(self, table: StoredTable, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
         """Rewrite the partitions that ``incoming`` falls into as ``combine`` of their rows and the incoming ones."""
-        partitions = self.partitions_of(table, incoming) if self.holds(table) and table.partitioned_by else None
+        partitions = self.partitions_of(table, incoming)
         before = self.read(table, partitions) if self.holds(table) else incoming.limit(0)
-        return Change(before, self.replace(table, combine(before.unionByName(incoming)), partitions))
+        self.replace(table, combine(before.unionByName(incoming)), partitions)
+        return Change(before, self.read(table, partitions))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the last commit doesn't name, for a retention policy to expire once no job reads them."""
-        current = {folder for entry in self._state["tables"].values() for folder in entry["folders"].values()}
-        root = SharedPath(self.spark, self.location)
-        writes = [f"{table}/{write}" for table in self._state["tables"] for write in (root / table).names()]
-        folders = [f"{write}/{partition}" for write in writes for partition in (root / write).names()]
-        return [f"{self.location}/{folder}" for folder in folders if folder not in current]
+        superseded = []
+        for name, entry in self._state["tables"].items():
+            table = SharedPath(self.spark, f"{self.location}/{name}")
+            current = {f"{table}/{folder}/part={partition}" for partition, folder in entry["folders"].items()}
+            present = [f"{table}/{folder}/{part}" for folder in table.names() for part in (table / folder).names()]
+            superseded += [folder for folder in present if folder not in current]
+        return superseded
+
+    def _write(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None) -> dict[str, str]:
+        """Write the rows to a new folder, and return its name under every partition that has rows."""
+        labelled = rows.withColumn("part", self._partition(table, rows))
+        if table.is_summary:
+            labelled = labelled.repartition(shuffle_partitions(self.spark), "part")
+        elif partitions is None or len(partitions) > FEW_PARTITIONS:
+            labelled = labelled.hint("rebalance", "part")
+        version = str(self._state["version"] + 1)
+        folder = OwnedFolder(self.spark, f"{self.location}/{table.name}", version, temporary=False)
+        self._own_folders[folder.name] = folder
+        labelled.write.parquet(str(folder), mode="append", partitionBy="part")
+        return {name.removeprefix("part="): folder.name for name in folder.names()}
 
     def _partition(self, table: StoredTable, rows: DataFrame) -> Column:
         if table.partitioned_by is None:
@@ -127,3 +158,9 @@ class Store:
         if isinstance(rows.schema[table.partitioned_by].dataType, IntegralType):
             value = F.pmod(F.floor(value / self._state["ids_per_partition"]), MAX_ID_PARTITIONS)
         return F.coalesce(value.cast("string"), F.lit("none"))
+
+    def _expire_own_folders(self) -> None:
+        named = {folder for entry in self._state["tables"].values() for folder in entry["folders"].values()}
+        self._recently_named.append(named)
+        for name in self._own_folders.keys() - named.union(*self._recently_named):
+            self._own_folders.pop(name).remove()

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.times import interval, period_start
 from martwright.incremental.changes import live_orders, merge_changes, seed_orders, without_tombstones
 from martwright.incremental.metrics import update_metrics
 from martwright.incremental.upserts import ORDERS, keep_latest, stored, stored_form
@@ -17,20 +14,17 @@ from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import distinct_rows, start, start_merging
 
 STATUS_COUNTS = StoredTable("order_status_counts")
-MATCH_SPAN = timedelta(hours=1)
-MATCH_SCHEMA = (
-    "order_item_id bigint, order_id bigint, order_created_at timestamp_ntz, item_created_at timestamp_ntz, "
-    "lag_seconds bigint"
-)
 
 
 def start_order_fact(raw_orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert order versions into the stored order fact, and count in ``rows_seen`` how many each order has had."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        seen = rows.groupBy(F.col("order_id").alias("counted_id")).agg(F.sum("rows_seen").alias("rows_seen"))
-        latest = keep_latest(ORDERS, rows)
-        return latest.join(seen, F.col("order_id").eqNullSafe(F.col("counted_id"))).drop("counted_id")
+        # A null-safe join would shuffle both sides once more, so the rows without a key are counted apart.
+        total = F.sum("rows_seen").alias("rows_seen")
+        without_key = rows.where(F.isnull("order_id")).agg(total).scalar()
+        counted = keep_latest(ORDERS, rows).join(rows.groupBy("order_id").agg(total), "order_id", "left")
+        return counted.withColumn("rows_seen", F.coalesce("rows_seen", without_key))
 
     def merge(batch: DataFrame, load_no: int) -> None:
         store.merge(stored(ORDERS), stored_form(ORDERS, batch).withColumn("rows_seen", F.lit(1)), combine)
@@ -72,42 +66,6 @@ def start_daily_metrics(
     return start_merging(both, store, merge, every)
 
 
-def start_item_matching(
-    raw_orders: DataFrame, raw_items: DataFrame, location: str, every: str | None = None, spread: int = 4
-) -> StreamingQuery:
-    """Write each pair of an item and a version of its order placed at most an hour before it, once.
-
-    The join is keyed by order and clock hour, so an item meets only the versions that can match it. The items of
-    one order and hour are further salted over ``spread`` keys, at the price of as many copies of each version.
-    """
-    placed_at, added_at = F.col("order_created_at"), F.col("item_created_at")
-    first_hour = period_start(placed_at, MATCH_SPAN)
-    orders = (
-        distinct_rows(raw_orders, "order_id", "created_at")
-        .toDF("order_id", "order_created_at")
-        .withColumn("hour", F.explode(F.array(first_hour, first_hour + interval(MATCH_SPAN))))
-        .withColumn("salt", F.explode(F.lit(list(range(spread)))))
-    )
-    items = (
-        distinct_rows(raw_items, "id", "order_id", "created_at")
-        .toDF("order_item_id", "order_id", "item_created_at")
-        .withColumns({"hour": period_start(added_at, MATCH_SPAN), "salt": F.pmod(F.hash("order_item_id"), spread)})
-    )
-    matches = (
-        items.join(orders, ["order_id", "hour", "salt"])
-        .where(added_at.between(placed_at, placed_at + interval(MATCH_SPAN)))
-        .withColumn("lag_seconds", (added_at - placed_at).cast("bigint"))
-        .select("order_item_id", "order_id", placed_at, added_at, "lag_seconds")
-    )
-    writer = matches.writeStream.format("parquet").option("path", f"{location}/matches")
-    return start(raw_items.sparkSession, writer, location, every)
-
-
-def item_matches(spark: SparkSession, location: str) -> DataFrame:
-    """The matches committed so far."""
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{location}/matches")
-
-
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     items = (sign * F.col("num_of_item")).alias("declared_items")
     return orders.select("order_date", "order_status", F.lit(sign).alias("order_count"), items)

@@ -10,7 +10,7 @@ from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table, stream_table
 from martwright.storage.scratch import scratch_folder
 from martwright.storage.store import Store
-from martwright.streaming import ingest, monitor, orders, web
+from martwright.streaming import ingest, matching, monitor, orders, web
 
 
 def stream_staging_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +44,9 @@ def stream_daily_commerce_metrics(spark: SparkSession, folder: str) -> DataFrame
 
 def stream_order_item_match(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed items paired with the versions of their order that were placed up to an hour before them."""
-    location = scratch_folder(spark, "matches")
-    orders.start_item_matching(*_orders_and_items(spark, folder), location).awaitTermination()
-    return orders.item_matches(spark, location)
+    store = Store.temporary(spark)
+    matching.start_item_matching(*_orders_and_items(spark, folder), store).awaitTermination()
+    return matching.item_matches(store)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,22 +36,29 @@ def start(spark: SparkSession, writer: DataStreamWriter, location: str, every: s
 
 
 def start_merging(
-    stream: DataFrame, store: Store, merge: Callable[[DataFrame, int], object], every: str | None, mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    merge: Callable[[DataFrame, int], None],
+    every: str | None,
+    *,
+    stateful: bool = False,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``merge`` with the rows and the number of every batch, inside a transaction of the store.
 
     The number is committed with the tables, so a batch that Spark repeats after a stop is recognised and skipped.
+    Batches of a ``stateful`` stream are written out first. That runs its operators exactly once, however often the
+    merge reads the rows, and also when it is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch out runs its stateful operators exactly once, however often the merge reads it.
         with ScratchTable(store.spark) as scratch, store.transaction() as progress:
-            load_no = batch_id + 1
-            rows = scratch.replace(batch).withColumn("load_no", F.lit(load_no))
-            if load_no < progress.get("load_no", 0):
+            load_no, merged = batch_id + 1, progress.get("load_no", 0)
+            if load_no < merged:
                 raise RuntimeError(f"The checkpoint in {store.location} is behind the tables stored there")
-            if load_no > progress.get("load_no", 0):
-                merge(rows, load_no)
+            rows = scratch.replace(batch) if stateful else batch
+            if load_no > merged:
+                merge(rows.withColumn("load_no", F.lit(load_no)), load_no)
                 progress["load_no"] = load_no
 
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply), store.location, every)
