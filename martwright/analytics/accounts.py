@@ -67,7 +67,7 @@ def account_clusters(raw_users: DataFrame) -> DataFrame:
 
 def _shared_traits(accounts: DataFrame) -> DataFrame:
     """The mailboxes and homes of each account. A home leads with its street's length, which keeps its parts apart."""
-    email, street, postal_code = (tidy(F.col(name), lower=True) for name in ("email", "street_address", "postal_code"))
+    email, street, postal_code = (tidy(name, lower=True) for name in ("email", "street_address", "postal_code"))
     mailbox = F.concat(F.lit("mail:"), F.nullif(email, F.lit(PLACEHOLDER_EMAIL)))
     home = F.concat(F.length(street).cast("string"), F.lit(":"), street, postal_code)
     return accounts.select("user_id", F.explode(F.array(mailbox, home)).alias("trait")).dropna()

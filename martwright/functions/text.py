@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.sql_text import identifier
+
 # The Unicode space separators (category Zs). Tabs and line breaks are not among them.
 SPACE_SEPARATORS = "".join(map(chr, [0x0020, 0x00A0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
 
 
-def trim_spaces(text: Column) -> Column:
-    """Remove space separators from both ends. ASCII text takes the plain trim, which is several times faster."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
+def tidy(name: str, lower: bool = False) -> Column:
+    """A text column without space separators at its ends, optionally in lower case; null if nothing is left."""
+    return F.expr(tidy_sql(name, lower))
 
 
-def tidy(text: Column, lower: bool = False) -> Column:
-    """The trimmed and optionally lower-cased text, or null if nothing is left of it."""
-    trimmed = F.nullif(trim_spaces(text), F.lit(""))
-    return F.lower(trimmed) if lower else trimmed
+def tidy_sql(name: str, lower: bool = False) -> str:
+    """The same as SQL text. ASCII values take the plain trim, which is several times faster."""
+    text = identifier(name)
+    trimmed = f"if(length({text}) = octet_length({text}), trim({text}), btrim({text}, '{SPACE_SEPARATORS}'))"
+    return f"lower(nullif({trimmed}, ''))" if lower else f"nullif({trimmed}, '')"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import tidy
+from martwright.functions.sql_text import identifier, literal
+from martwright.functions.text import tidy_sql
 from martwright.model import CleanColumn, Table
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import latest_versions
@@ -18,14 +19,14 @@ def choose_versions(table: Table, raw: DataFrame, *carried: str) -> DataFrame:
 
 
 def clean_value(column: CleanColumn) -> Column:
-    value = F.col(column.raw)
-    if column.is_cleaned_text or column.lower:
-        value = tidy(value, column.lower)
+    """One clean column. It is put together as text, since every operator on a ``Column`` is a call to the JVM."""
+    is_text = column.is_cleaned_text or column.lower
+    value = tidy_sql(column.raw, column.lower) if is_text else identifier(column.raw)
     if column.default is not None:
-        value = F.coalesce(value, F.lit(column.default))
+        value = f"coalesce({value}, {literal(column.default)})"
     if column.cast:
-        value = value.cast(column.cast)
-    return value.alias(column.name)
+        value = f"CAST({value} AS {column.cast})"
+    return F.expr(f"{value} AS {identifier(column.name)}")
 
 
 def clean_rows(table: Table, chosen: DataFrame, *carried: Column | str) -> DataFrame:

@@ -20,7 +20,7 @@ def default_fills(table: Table, chosen: DataFrame) -> DataFrame:
         raw = F.col(column.raw)
         blank = changed = F.lit(False)
         if column.is_cleaned_text:
-            cleaned = tidy(raw, column.lower)
+            cleaned = tidy(column.raw, column.lower)
             blank, changed = raw.isNotNull() & cleaned.isNull(), cleaned != raw
         return {
             "table_name": table.name,

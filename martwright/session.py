@@ -14,10 +14,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Results depend on none of these settings. Splitting the hot keys of joins needs adaptive execution.
+# Results depend on none of these settings.
 SETTINGS = {
+    # Splitting the hot keys of joins needs adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs build many similar plans. These three save a stack trace per column and let compiled code be reused.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -25,7 +25,7 @@ def start_trending(raw_events: DataFrame, store: Store, every: str | None = None
     The stream emits the view counts that a batch changed. Counts only grow, so a window's new leaders are always
     among its old leaders and those.
     """
-    viewing = raw_events.where(tidy(F.col("event_type"), lower=True) == "product")
+    viewing = raw_events.where(tidy("event_type", lower=True) == "product")
     counts = (
         distinct_rows(viewing, "id", "product_id", "created_at")
         .groupBy(F.window("created_at", "24 hours", "6 hours"), "product_id")
