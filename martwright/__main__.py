@@ -1,6 +1,6 @@
 import sys
 
-from martwright.cli import main
+from martwright.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -11,7 +11,7 @@ from martwright.operators.as_of import as_of_join
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import latest_versions
-from martwright.operators.running import FirstAfter, LastBefore, TotalBefore, with_running
+from martwright.operators.running import FirstAfter, LastBefore, OrderedGroups, TotalBefore
 from martwright.plans.cleaning import clean_rows
 
 USERS = SHOP.tables["dim_users"]
@@ -24,12 +24,13 @@ def user_history(raw_users: DataFrame) -> DataFrame:
     dated = raw_users.select(USERS.deciding_columns).dropna(subset=["id", "created_at"])
     states = clean_rows(USERS, latest_versions(dated, ["id", "created_at"]))
     states = states.select("user_id", *TRACKED, F.col("created_at_utc").alias("valid_from"))
-    compared = with_running(states, ["user_id"], ["valid_from"], before=LastBefore(F.struct(*TRACKED)))
-    changes = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("before"))).drop("before")
-    versions = with_running(
-        changes, ["user_id"], ["valid_from"], earlier=TotalBefore(F.lit(1)), valid_to=FirstAfter(F.col("valid_from"))
+    versions = (
+        OrderedGroups.of(states, ["user_id"], ["valid_from"])
+        .with_running(before=LastBefore(F.struct(*TRACKED)))
+        .where(~F.struct(*TRACKED).eqNullSafe(F.col("before")))
+        .with_running(earlier=TotalBefore(F.lit(1)), valid_to=FirstAfter(F.col("valid_from")))
     )
-    return versions.select(
+    return versions.rows.select(
         "user_id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         *TRACKED,

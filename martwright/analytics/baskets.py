@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup
 from martwright.operators.pagerank import pagerank
 from martwright.operators.pairs import repeated_pairs
-from martwright.storage.scratch import materialize
+from martwright.session import shuffle_partitions
+from martwright.storage.scratch import materialize, materialize_counted
 
 
 def product_affinity(sold_lines: DataFrame) -> DataFrame:
@@ -34,13 +35,12 @@ def product_centrality(sold_lines: DataFrame) -> DataFrame:
 def category_sets(sold_lines: DataFrame, products: DataFrame, min_orders: int = 3, one_in: int = 1000) -> DataFrame:
     """The sets of categories that occur together in at least ``min_orders`` orders and one in ``one_in`` of all."""
     categorised = lookup(sold_lines, products.select("product_id", "category"), "product_id", "inner")
-    baskets = materialize(categorised.groupBy("order_id").agg(F.collect_set("category").alias("items")).drop("order_id"))
-    basket_count = baskets.count()
+    baskets = categorised.groupBy("order_id").agg(F.collect_set("category").alias("items"))
+    baskets, basket_count = materialize_counted(baskets.select("items"))
     needed = max(min_orders, math.ceil(basket_count / one_in))
     # The miner takes a share and turns it back into a count. Half a basket less keeps that clear of float error.
     share = (needed - 0.5) / max(basket_count, needed)
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
+    found = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).select(
         F.sort_array("items").alias("categories"),
         F.size("items").alias("set_size"),

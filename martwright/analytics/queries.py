@@ -135,7 +135,6 @@ def approx_buyer_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate distinct buyers per day, week, month and overall from it."""
     sketches = estimates.daily_buyer_sketches(Mart.from_folder(spark, folder).sold_orders)
     stored = Warehouse.temporary(spark).mart
-    stored.create()
     stored.replace_tables({"daily_buyer_sketches": sketches})
     return estimates.buyers_per_period(stored.table("daily_buyer_sketches"))
 

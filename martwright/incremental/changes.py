@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from martwright.incremental.upserts import ORDERS, stored
 from martwright.operators.ranking import latest_versions
 from martwright.plans.cleaning import clean_rows
-from martwright.storage.store import Change, Store
+from martwright.storage.merging import Change, merge_into
+from martwright.storage.store import Store
 
 
 def seed_orders(store: Store, orders: DataFrame) -> None:
@@ -32,7 +33,7 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
 def merge_changes(store: Store, changes: DataFrame) -> Change:
     position, deleted = F.col("change_id").alias("last_change_id"), (F.col("op") == "delete").alias("deleted")
     images = clean_rows(ORDERS, changes, position, deleted)
-    return store.merge(stored(ORDERS), images, lambda rows: latest_versions(rows, ["order_id"], "last_change_id"))
+    return merge_into(store, stored(ORDERS), images, lambda rows: latest_versions(rows, ["order_id"], "last_change_id"))
 
 
 def live_orders(store: Store) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,18 +17,49 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import time_literal
 from martwright.incremental.metrics import update_metrics
-from martwright.incremental.upserts import stored, upsert, upsert_items, upsert_report
+from martwright.incremental.upserts import stored, upsert, upsert_items, written_rows
 from martwright.model import RECEIVED_AT, Table
 from martwright.operators.reshape import union_all
+from martwright.storage.merging import Change
 from martwright.storage.store import Store
 
 
-def load_table(store: Store, table: Table, raw: DataFrame, until: datetime | None = None) -> DataFrame:
-    """Bring a table without a parent up to date. Returns a lazy report of what the load changed."""
+@dataclass(frozen=True)
+class TableLoad:
+    """A finished load of a dimension or fact: its raw rows, what it changed, and the table's ``content`` after it."""
+
+    table: Table
+    load_no: int
+    new_rows: DataFrame
+    change: Change
+    content: DataFrame
+
+    def report(self) -> DataFrame:
+        """One row: the load's raw rows, how many of their keys it inserted, updated or left, and the table's size."""
+        key, values = F.col(self.table.key), F.struct(*self.table.column_names)
+        written = written_rows(self.change, self.load_no).select(key.alias("key"), values.alias("new"))
+        earlier = self.change.before.select(key.alias("old_key"), values.alias("old"))
+        replaced = written.join(earlier, F.col("key").eqNullSafe(F.col("old_key")), "left")
+        tallies = union_all([
+            self.new_rows.groupBy(self.table.source.key).agg(F.count("*").alias("copies")).select("copies"),
+            replaced.select(F.isnull("old").alias("is_new"), (F.col("old") != F.col("new")).alias("differs")),
+        ])
+        inserted, updated = F.count_if("is_new"), F.count_if("differs")
+        counts = tallies.agg(
+            F.lit(self.load_no).alias("load_no"),
+            F.zeroifnull(F.sum("copies")).alias("rows_received"),
+            inserted.alias("inserted"),
+            updated.alias("updated"),
+            (F.count("copies") - inserted - updated).alias("unchanged"),
+        )
+        return counts.withColumn("row_count", self.content.agg(F.count("*")).scalar())
+
+
+def load_table(store: Store, table: Table, raw: DataFrame, until: datetime | None = None) -> TableLoad:
+    """Bring a table without a parent up to date."""
     with _next_load(store, until, raw) as (load_no, new_rows):
         change = upsert(store, table, new_rows)
-    row_count = store.read(stored(table)).agg(F.count("*")).scalar()
-    return upsert_report(table, new_rows, change, load_no).withColumn("row_count", row_count)
+    return TableLoad(table, load_no, new_rows, change, store.read(stored(table)))
 
 
 def load_items(store: Store, raw_items: DataFrame, raw_orders: DataFrame, until: datetime | None = None) -> None:
@@ -38,10 +70,11 @@ def load_items(store: Store, raw_items: DataFrame, raw_orders: DataFrame, until:
 
 def load_metrics(
     store: Store, raw_orders: DataFrame, raw_items: DataFrame, products: DataFrame, until: datetime | None = None
-) -> None:
-    """Bring the daily category metrics up to date."""
+) -> int:
+    """Bring the daily category metrics up to date, and return the number of the load."""
     with _next_load(store, until, raw_orders, raw_items) as (load_no, new_orders, new_items):
         update_metrics(store, new_orders, new_items, products, load_no)
+    return load_no
 
 
 @contextmanager

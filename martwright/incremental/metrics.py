@@ -12,14 +12,17 @@ from martwright.incremental.upserts import ITEMS, ORDERS, stored, upsert, writte
 from martwright.operators.joins import lookup
 from martwright.plans.views import commerce_metrics
 from martwright.session import run_side_by_side
-from martwright.storage.store import Change, Store, StoredTable
+from martwright.storage.merging import Change
+from martwright.storage.store import Store, StoredTable
 
 METRICS = StoredTable("daily_commerce_metrics", "order_date", is_summary=True)
 # Unlike the item fact, this table has the orphans too, which start to count as soon as their order is there.
 LATEST_ITEMS = StoredTable("latest_order_items", ITEMS.key)
 
 
-def update_metrics(store: Store, new_orders: DataFrame, new_items: DataFrame, products: DataFrame, load_no: int) -> None:
+def update_metrics(
+    store: Store, new_orders: DataFrame, new_items: DataFrame, products: DataFrame, load_no: int
+) -> None:
     """Merge a load of orders and items, and recompute the dates on which it changes anything."""
     merges = [(ORDERS, new_orders), (ITEMS, new_items, LATEST_ITEMS)]
     order_change, item_change = run_side_by_side(store.spark, lambda merge: upsert(store, *merge), merges)
@@ -27,8 +30,8 @@ def update_metrics(store: Store, new_orders: DataFrame, new_items: DataFrame, pr
     if not store.holds(METRICS):
         store.replace(METRICS, commerce_metrics(orders, items, products))
         return
-    orders_of_items = _swapped_versions(item_change, ITEMS.key, load_no).select("order_id").distinct()
-    affected = _swapped_versions(order_change, ORDERS.key, load_no).unionByName(orders.join(orders_of_items, "order_id"))
+    refilled = orders.join(_swapped_versions(item_change, ITEMS.key, load_no).select("order_id").distinct(), "order_id")
+    affected = _swapped_versions(order_change, ORDERS.key, load_no).unionByName(refilled)
     dates = [row.order_date for row in affected.select("order_date").dropna().distinct().collect()]
     _recompute(store, orders, items, products, dates)
 
@@ -73,5 +76,7 @@ def _swapped_versions(change: Change, key: str, load_no: int) -> DataFrame:
 
 def _recompute(store: Store, orders: DataFrame, items: DataFrame, products: DataFrame, dates: list[date]) -> None:
     orders = orders.where(F.col("order_date").isin(dates))
-    items = lookup(items, orders.select("order_id"), "order_id", "left_semi")
+    # Picking out the items of these orders costs a shuffle, which pays off only if most dates are left out.
+    if 2 * len(dates) < len(store.partitions(METRICS)):
+        items = lookup(items, orders.select("order_id"), "order_id", "left_semi")
     store.replace(METRICS, commerce_metrics(orders, items, products), [day.isoformat() for day in dates])

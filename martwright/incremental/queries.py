@@ -1,6 +1,8 @@
-"""Replays: each feeds a folder of staged tables through an incremental job, into scratch space.
+"""The incremental jobs over a folder of staged tables.
 
-A replay takes one load up to each of the ``cutoffs`` and a last one with the rest.
+A job keeps its tables under ``location`` and goes on from its high-water mark there. It takes one load up to each
+of the moments in ``loads``, where ``None`` stands for all that has come. By default it starts afresh in scratch
+space and replays the turn of the year.
 """
 
 from __future__ import annotations
@@ -14,53 +16,63 @@ from pyspark.sql import functions as F
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
 from martwright.incremental.metrics import METRICS, backfill, rebuild_metrics, restatements
-from martwright.incremental.upserts import ITEMS, ORDERS, USERS, read_clean, read_items
+from martwright.incremental.upserts import ORDERS, USERS, read_clean, read_items
 from martwright.operators.reshape import union_all
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
 from martwright.storage.store import Store
 
+Loads = Sequence[datetime | None]
+
 MONTH_CLOSE = datetime(2025, 12, 1)
-CUTOFFS = (MONTH_CLOSE, datetime(2025, 12, 25))
+REPLAY = (MONTH_CLOSE, datetime(2025, 12, 25), None)
 
 
-def incremental_fact_orders(spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+def incremental_fact_orders(
+    spark: SparkSession, folder: str, loads: Loads = REPLAY, location: str | None = None
+) -> DataFrame:
     """The order fact after all loads, with the load that brought each row."""
-    store, orders = Store.temporary(spark), read_table(spark, folder, "orders_raw")
-    for until in (*cutoffs, None):
+    store, orders = Store.open(spark, location), read_table(spark, folder, "orders_raw")
+    for until in loads:
         load_table(store, ORDERS, orders, until)
     return read_clean(store, ORDERS, "load_no")
 
 
-def incremental_fact_order_items(spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+def incremental_fact_order_items(
+    spark: SparkSession, folder: str, loads: Loads = REPLAY, location: str | None = None
+) -> DataFrame:
     """The item fact after all loads, with the load by which both the item and its order were there."""
-    store = Store.temporary(spark)
+    store = Store.open(spark, location)
     items, orders = read_table(spark, folder, "order_items_raw"), read_table(spark, folder, "orders_raw")
-    for until in (*cutoffs, None):
+    for until in loads:
         load_items(store, items, orders, until)
     return read_items(store)
 
 
-def incremental_dim_users(spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+def incremental_dim_users(
+    spark: SparkSession, folder: str, loads: Loads = REPLAY, location: str | None = None
+) -> DataFrame:
     """How many users each load inserted, updated and left unchanged in the stored dimension."""
-    store, users = Store.temporary(spark), read_table(spark, folder, "users_raw")
-    return union_all(load_table(store, USERS, users, until) for until in (*cutoffs, None))
+    store, users = Store.open(spark, location), read_table(spark, folder, "users_raw")
+    return union_all(load_table(store, USERS, users, until).report() for until in loads)
 
 
-def incremental_daily_metrics(spark: SparkSession, folder: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+def incremental_daily_metrics(
+    spark: SparkSession, folder: str, loads: Loads = REPLAY, location: str | None = None
+) -> DataFrame:
     """The stored daily category metrics as they stood after each load."""
-    store, products = Store.temporary(spark), Mart.from_folder(spark, folder).products
+    store, products = Store.open(spark, location), Mart.from_folder(spark, folder).products
     orders, items = read_table(spark, folder, "orders_raw"), read_table(spark, folder, "order_items_raw")
     snapshots = []
-    for load_no, until in enumerate((*cutoffs, None), start=1):
-        load_metrics(store, orders, items, products, until)
+    for until in loads:
+        load_no = load_metrics(store, orders, items, products, until)
         snapshots.append(store.read(METRICS).select(F.lit(load_no).alias("load_no"), "*"))
     return union_all(snapshots)
 
 
-def cdc_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_merge_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored order fact after the inserts, updates and deletes of the change log."""
-    store = Store.temporary(spark)
+    store = Store.open(spark, location)
     seed_orders(store, Mart.from_folder(spark, folder).orders)
     apply_changes(store, read_table(spark, folder, "order_changes"))
     return live_orders(store)
@@ -74,7 +86,7 @@ def backfill_date_range(
     built_at: datetime = MONTH_CLOSE,
 ) -> DataFrame:
     """The metrics as built at one moment, with one range of dates then recomputed from all rows."""
-    store, mart = Store.temporary(spark), Mart.from_folder(spark, folder)
+    store, mart = Store.open(spark), Mart.from_folder(spark, folder)
     earlier = mart.as_received_before(built_at)
     rebuild_metrics(store, earlier.orders, earlier.items, earlier.products)
     backfill(store, mart.orders, mart.items, mart.products, first, last)

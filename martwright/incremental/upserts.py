@@ -1,21 +1,23 @@
 """Merging new raw rows into stored dimensions and facts. Batch loads and streams share these steps.
 
 A stored row keeps, in ``raw``, the raw values that cleaning may have altered. A later load can thus settle a tie
-exactly as a full rebuild would, in whatever order the rows arrive. Rows carry the number of their load in ``load_no``.
+exactly as a full rebuild would, in whatever order the rows arrive. ``load_no`` tells which load brought a row.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import SHOP, Table
 from martwright.operators.joins import lookup
-from martwright.operators.reshape import union_all
 from martwright.plans.cleaning import choose_versions, clean_rows
 from martwright.session import run_side_by_side
+from martwright.storage.merging import Change, Reach, merge_into
 from martwright.storage.scratch import ScratchTable
-from martwright.storage.store import Change, Store, StoredTable
+from martwright.storage.store import Store, StoredTable
 
 USERS, ORDERS, ITEMS = (SHOP.tables[name] for name in ("dim_users", "fact_orders", "fact_order_items"))
 
@@ -53,7 +55,7 @@ def keep_latest(table: Table, rows: DataFrame, *carried: str) -> DataFrame:
 
 def upsert(store: Store, table: Table, new_rows: DataFrame, target: StoredTable | None = None) -> Change:
     """Insert new keys and replace superseded versions."""
-    return store.merge(target or stored(table), stored_form(table, new_rows), lambda rows: keep_latest(table, rows))
+    return merge_into(store, target or stored(table), stored_form(table, new_rows), partial(keep_latest, table))
 
 
 def upsert_items(store: Store, new_items: DataFrame, new_orders: DataFrame) -> None:
@@ -63,47 +65,30 @@ def upsert_items(store: Store, new_items: DataFrame, new_orders: DataFrame) -> N
     """
     arrived = new_orders.select("order_id", F.col("load_no").alias("order_load_no")).dropna()
     first_arrival = F.min("order_load_no").alias("order_load_no")
-    store.merge(KNOWN_ORDERS, arrived, lambda rows: rows.groupBy("order_id").agg(first_arrival))
+    merge_into(store, KNOWN_ORDERS, arrived, lambda rows: rows.groupBy("order_id").agg(first_arrival))
 
     incoming = stored_form(ITEMS, new_items)
     if store.holds(HELD_ITEMS):
         released = lookup(store.read(HELD_ITEMS), arrived.select("order_id").distinct(), "order_id", "left_semi")
-        partitions = store.partitions_of(HELD_ITEMS, incoming.unionByName(released))
-        unplaced = incoming.unionByName(store.read(HELD_ITEMS, partitions))
-        known = store.read(KNOWN_ORDERS, store.partitions_of(KNOWN_ORDERS, unplaced))
-        versions = lookup(unplaced, known, "order_id").unionByName(store.read(stored(ITEMS), partitions))
+        with ScratchTable(store.spark) as scratch:
+            ids = scratch.replace(incoming.unionByName(released).select(ITEMS.key))
+            reach = Reach.of(store, HELD_ITEMS, ids)
+            unplaced = incoming.unionByName(reach.read(HELD_ITEMS))
+            known = store.read(KNOWN_ORDERS, store.partition_sizes(KNOWN_ORDERS, unplaced))
+            _place_items(reach, lookup(unplaced, known, "order_id").unionByName(reach.read(stored(ITEMS))))
     else:
-        partitions = store.partitions_of(HELD_ITEMS, incoming)
-        versions = lookup(incoming, store.read(KNOWN_ORDERS), "order_id")
+        _place_items(Reach.of(store, HELD_ITEMS, incoming), lookup(incoming, store.read(KNOWN_ORDERS), "order_id"))
+
 
-    with ScratchTable(store.spark) as scratch:
+def _place_items(reach: Reach, versions: DataFrame) -> None:
+    """Put the current version of each item into the fact if it has an ``order_load_no``, and on hold if not."""
+    spark, has_order = versions.sparkSession, F.isnotnull("order_load_no")
+    with ScratchTable(spark) as scratch:
         latest = scratch.replace(keep_latest(ITEMS, versions, "order_load_no"))
-        has_order = F.isnotnull("order_load_no")
         split = {stored(ITEMS): latest.where(has_order), HELD_ITEMS: latest.where(~has_order).drop("order_load_no")}
-        run_side_by_side(store.spark, lambda target: store.replace(target, split[target], partitions), split)
+        run_side_by_side(spark, lambda target: reach.replace(target, split[target]), split)
 
 
 def written_rows(change: Change, load_no: int) -> DataFrame:
     """The versions that a load stored."""
     return change.after.where(F.col("load_no") == load_no)
-
-
-def upsert_report(table: Table, new_rows: DataFrame, change: Change, load_no: int) -> DataFrame:
-    """One row: how many raw rows a load had, and how many of their keys it inserted, updated or left unchanged."""
-    values = F.struct(*table.column_names)
-    written = written_rows(change, load_no).select(F.col(table.key).alias("key"), values.alias("new"))
-    earlier = change.before.select(F.col(table.key).alias("old_key"), values.alias("old"))
-    replaced = written.join(earlier, F.col("key").eqNullSafe(F.col("old_key")))
-    tallies = union_all([
-        new_rows.groupBy(table.source.key).agg(F.count("*").alias("copies")).select("copies"),
-        written.select(F.lit(True).alias("is_written")),
-        replaced.select((F.col("old") != F.col("new")).alias("differs")),
-    ])
-    inserted, updated = F.count("is_written") - F.count("differs"), F.count_if("differs")
-    return tallies.agg(
-        F.lit(load_no).alias("load_no"),
-        F.zeroifnull(F.sum("copies")).alias("rows_received"),
-        inserted.alias("inserted"),
-        updated.alias("updated"),
-        (F.count("copies") - inserted - updated).alias("unchanged"),
-    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
@@ -21,7 +22,7 @@ from martwright.model import SHOP, Model
 from martwright.operators.ranking import latest_versions
 from martwright.plans.views import VIEWS
 from martwright.quality.checks import measure_checks, require_passing
-from martwright.session import run_side_by_side
+from martwright.session import run_side_by_side, time_limit
 from martwright.storage.files import SharedPath
 from martwright.storage.warehouse import Warehouse
 
@@ -51,13 +52,17 @@ class RunFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyRun:
-    """One run, usually named by its date. Its record lies in the warehouse, so another process can resume it."""
+    """One run, usually named by its date. Its record lies in the warehouse, so another process can resume it.
+
+    An attempt that takes longer than ``task_limit`` is cancelled and counts as failed.
+    """
 
     warehouse: Warehouse
     inputs: str
     run_id: str
     retries: int = 3
     retry_wait: timedelta = timedelta(minutes=2)
+    task_limit: timedelta | None = None
     model: Model = SHOP
 
     def tasks(self) -> dict[str, Task]:
@@ -108,7 +113,8 @@ class DailyRun:
         while not outcome.succeeded:
             outcome.attempts += 1
             try:
-                outcome.row_count = task()
+                with time_limit(self.warehouse.spark, self.task_limit) if self.task_limit else nullcontext():
+                    outcome.row_count = task()
                 outcome.succeeded, outcome.error = True, None
             except Exception as error:
                 outcome.error = str(error)

@@ -72,7 +72,7 @@ def _warehouse_over(spark: SparkSession, folder: str, tables: list[Table]) -> Wa
     warehouse.staging.create()
     for table in tables:
         name = table.source.staging_table
-        warehouse.staging.link_table(name, table_path(folder, name), StructType.fromDDL(table.source.schema))
+        warehouse.staging.link_table(name, table_path(spark, folder, name), StructType.fromDDL(table.source.schema))
     return warehouse
 
 

@@ -64,11 +64,13 @@ def require_inputs(inputs: SharedPath, sources: Iterable[Source]) -> None:
 
 
 def load_sources(warehouse: Warehouse, inputs: str, sources: list[Source]) -> dict[str, int]:
-    """Replace the staging tables of the sources. Nothing is written unless all files and headers are in order."""
+    """Replace the staging tables of the sources.
+
+    Nothing is written unless all files and headers are in order, and no table changes unless all values are.
+    """
     spark = warehouse.spark
     require_inputs(SharedPath(spark, inputs), sources)
     parsed = run_side_by_side(spark, lambda source: read_source(spark, source, f"{inputs}/{source.file_name}"), sources)
-    warehouse.staging.create()
     warehouse.mart.create()
     return warehouse.staging.replace_tables({source.staging_table: rows for source, rows in zip(sources, parsed)})
 
@@ -90,10 +92,8 @@ def build_tables(warehouse: Warehouse, tables: list[Table]) -> dict[str, int]:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the reporting views. They store nothing and so always show the current tables."""
-    mart = warehouse.mart
-    mart.create()
     for view in VIEWS.values():
-        mart.replace_view(view.name, view.definition(mart.qualified))
+        warehouse.mart.replace_view(view.name, view.definition(warehouse.mart.qualified))
 
 
 def open_mart(warehouse: Warehouse) -> Namespace:

@@ -17,7 +17,6 @@ def write_sample(
     if not 0 <= fraction <= 1:
         raise ValueError(f"The fraction must lie between 0 and 1, not be {fraction}")
     chosen = F.isnotnull("user_id") & (uniform_draw("user_id", seed) < fraction)
-    target.create()
     target.replace_tables({"dim_users": users.where(chosen)})
     # The draw thins the orders out before the join, which is only there to drop the orders of unknown users.
     user_ids = target.table("dim_users").select("user_id")

@@ -24,7 +24,6 @@ def load_with_quarantine(
     accepted, quarantine = f"{source.name}_accepted", f"{source.name}_quarantine"
     judged = _judge_records(files, records, source).persist()
     is_sound = F.isnull("reject_reason")
-    staging.create()
     try:
         staging.replace_tables({
             accepted: judged.where(is_sound).select("record_id", "file_id", *source.required),
@@ -45,7 +44,6 @@ def load_all_columns(files: DataFrame, records: DataFrame, source: Source, stagi
         return files.select().limit(0)
     fields = [parse_value(F.get("fields", F.col("positions")[no]), "string") for no in range(len(names))]
     rows = well_formed_records(records, _locate_columns(files, source, names)).select(*fields).toDF(*names)
-    staging.create()
     staging.replace_tables({f"{source.name}_delivered": rows})
     return staging.table(f"{source.name}_delivered")
 

@@ -18,13 +18,16 @@ class Source:
     """A delivered CSV source and its staging table.
 
     ``columns`` maps names to Spark types in table order; the first is the business key. A delivery may lack the
-    ``optional`` ones. Of several rows with one key, the one with the greatest ``versioned_by`` is current.
+    ``optional`` ones. If it lacks others it is reported, and unless the source is ``lenient``, also refused.
+    Of several rows with one key, the one with the greatest ``versioned_by`` is current.
     """
 
     name: str
     columns: dict[str, str]
     optional: list[str] = field(default_factory=list)
+    lenient: bool = False
     versioned_by: str | None = None
+    delimiter: str = ","
 
     @property
     def key(self) -> str:

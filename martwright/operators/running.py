@@ -1,19 +1,23 @@
 """Running totals and neighbouring values along an order, for groups of any size.
 
-A window function sorts each group in one task. Here the rows are cut into slices of equal size along their
-order instead. Windows run inside the slices, and a group that spans several is completed from one summary row
-per slice. So the whole table may be one group, and one user may own a third of it.
+A window function sorts each group in one task. Here a group that is larger than a task's share of the rows is first
+cut into slices along its order. Windows run inside the slices, and one summary row per slice tells the others what
+it adds to them. So the whole table may be one group, and one user may own a third of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martwright.storage.scratch import materialize
+from martwright.session import shuffle_partitions
+from martwright.storage.scratch import materialize_counted
+
+# A slice ends after this many rows of a sample. The sample only places the cuts; results don't depend on it.
+SAMPLED_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
@@ -30,7 +34,7 @@ class TotalBefore:
         return F.sum(self.value)
 
     def combine(self, inside: Column, outside: Column) -> Column:
-        return F.coalesce(inside, F.lit(0)) + F.coalesce(outside, F.lit(0))
+        return F.zeroifnull(inside) + F.zeroifnull(outside)
 
 
 @dataclass(frozen=True)
@@ -61,36 +65,86 @@ Measure = TotalBefore | LastBefore
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add a column per measure, taken within the groups of ``keys`` along ``order`` (ascending, nulls first).
+    """Add a column per measure, taken within the groups of ``keys`` along ``order`` (ascending, nulls first)."""
+    return OrderedGroups.of(rows, keys, order).with_running(**measures).rows
+
 
-    ``order`` should tell the rows of a group apart, since rows that tie stay in one slice.
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows that are ready for running values. Several steps in a row share one shuffle."""
+
+    sliced: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    is_cut: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Store the rows and cut their large groups. Rows that tie in ``order`` stay in one slice."""
+        rows, row_count = materialize_counted(rows)
+        placed = rows.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": F.struct(*order)})
+        cuts, most_cuts = _choose_cuts(placed, row_count)
+        sliced = _with_slices(placed, cuts, most_cuts) if most_cuts else rows.withColumn("_slice", F.lit(0))
+        return cls(sliced.select(*rows.columns, "_slice"), keys, order, is_cut=most_cuts > 0)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop("_slice")
+
+    def where(self, condition: Column) -> OrderedGroups:
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def with_running(self, **measures: Measure) -> OrderedGroups:
+        inside = self.sliced.withColumns({
+            name: measure.over(measure.value, _frame([*self.keys, "_slice"], self.order, measure))
+            for name, measure in measures.items()
+        })
+        outside = dict.fromkeys(measures, F.lit(None))
+        if self.is_cut:
+            same_slice = F.when(F.isnotnull("_slice"), F.struct(*self.keys, "_slice")) == F.col("_for_slice")
+            inside = inside.join(F.broadcast(self._from_other_slices(measures)), same_slice, "left")
+            outside = {name: F.col("_outside")[name] for name in measures}
+        whole = {name: measure.combine(F.col(name), outside[name]) for name, measure in measures.items()}
+        return replace(self, sliced=inside.withColumns(whole).drop("_for_slice", "_outside"))
+
+    def _from_other_slices(self, measures: dict[str, Measure]) -> DataFrame:
+        """What the other slices of a cut group add to each measure. There are at most two rows per cut."""
+        summaries = [measure.summary(F.struct(*self.order)).alias(name) for name, measure in measures.items()]
+        added = [
+            measure.over(F.col(name), _frame(self.keys, ["_slice"], measure)).alias(name)
+            for name, measure in measures.items()
+        ]
+        slices = self.sliced.dropna(subset="_slice").groupBy(*self.keys, "_slice").agg(*summaries)
+        return slices.select(F.struct(*self.keys, "_slice").alias("_for_slice"), F.struct(*added).alias("_outside"))
+
+
+def _choose_cuts(placed: DataFrame, row_count: int) -> tuple[DataFrame, int]:
+    """The sorted ``_cuts`` of every large ``_group``, and the most that one has.
+
+    However many rows there are, the cuts of all groups add up to about one per shuffle partition. They are fetched,
+    so that every reader and every retried task sees the same ones.
     """
-    slice_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The bounds of the slices come from a sample. Storing the rows makes both readers below see the same slices.
-    sliced = rows.repartitionByRange(slice_count, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced).withColumn("_group", F.struct(*keys or [F.lit(0)]))
-
-    # A bound between two slices cuts at most one group, so there are at most two such rows per slice.
-    completed = sliced.join(F.broadcast(_from_other_slices(sliced, order, measures)), ["_slice", "_group"], "left")
-    values = [
-        measure.combine(measure.over(measure.value, _frame(["_slice", *keys], order, measure)), F.col(name)).alias(name)
-        for name, measure in measures.items()
-    ]
-    return completed.select(*rows.columns, *values)
-
-
-def _from_other_slices(sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
-    """For the first and the last group of each slice, what the group's other slices add to each measure."""
-    edges = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("groups"))
-    edges = edges.select("_slice", F.explode("groups").alias("_group"))
-    summaries = (
-        sliced.join(F.broadcast(edges), ["_slice", "_group"], "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(*[measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()])
+    spark = placed.sparkSession
+    wanted = SAMPLED_PER_SLICE * shuffle_partitions(spark)
+    cuts = (
+        placed.select("_group", "_position")
+        .sample(wanted / max(row_count, wanted), seed=0)
+        .withColumn("number", F.row_number().over(Window.partitionBy("_group").orderBy("_position")))
+        .where(F.col("number") % SAMPLED_PER_SLICE == 0)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    return summaries.withColumns({
-        name: measure.over(F.col(name), _frame(["_group"], ["_slice"], measure)) for name, measure in measures.items()
-    })
+    fetched = cuts.toArrow()
+    return spark.createDataFrame(fetched, cuts.schema), max(map(len, fetched["_cuts"]), default=0)
+
+
+def _with_slices(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``: how many cuts of its group a row has reached, by binary search; null if the group is whole."""
+    sliced = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        is_reached = F.get("_cuts", F.col("_slice") + step - 1) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_reached, step).otherwise(0))
+    return sliced
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], measure: Measure) -> WindowSpec:

@@ -1,9 +1,10 @@
-"""The mart as lazy plans over staged rows, for jobs that don't need it stored."""
+"""The mart as reports see it: its stored tables where they exist, and otherwise lazy plans over the staged rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,26 @@ from martwright.model import RECEIVED_AT, SHOP, Source
 from martwright.plans import sales
 from martwright.plans.cleaning import choose_versions, clean_rows, with_parent
 from martwright.plans.views import VIEWS
-from martwright.sources.staged import read_table
+from martwright.sources.staged import read_built_table, read_table
+
+ITEMS = SHOP.tables["fact_order_items"]
 
 
 class Mart:
-    """Derives any table or view of the shop's mart from the staged rows that ``raw`` returns for a source."""
+    """Any table or view of the shop's mart.
+
+    ``raw`` returns the staged rows of a source. ``built`` may return a table by name, which saves deriving it.
+    """
 
-    def __init__(self, raw: Callable[[Source], DataFrame]):
+    def __init__(self, raw: Callable[[Source], DataFrame], built: Callable[[str], DataFrame | None] = lambda _: None):
         self.raw = raw
+        self._built = cache(built)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Mart:
-        return cls(lambda source: read_table(spark, folder, source.staging_table))
+        """The mart of a warehouse, or of a folder of staged tables."""
+        built = partial(read_built_table, spark, folder)
+        return cls(lambda source: read_table(spark, folder, source.staging_table), built)
 
     def as_received_before(self, moment: datetime) -> Mart:
         """The mart that a build at that moment would have given. Sources without arrival times count whole."""
@@ -39,7 +48,8 @@ class Mart:
         """A dimension, fact or reporting view."""
         if name in VIEWS:
             return VIEWS[name].evaluate(self._joinable)
-        return clean_rows(SHOP.tables[name], self.chosen_rows(name))
+        built = self._built(name)
+        return clean_rows(SHOP.tables[name], self.chosen_rows(name)) if built is None else built
 
     def chosen_rows(self, name: str) -> DataFrame:
         """The raw rows that end up in a table."""
@@ -48,8 +58,10 @@ class Mart:
         return with_parent(table, chosen, self.keys(table.parent.name)) if table.parent else chosen
 
     def keys(self, name: str) -> DataFrame:
-        """The distinct business keys of a table's source, found without choosing versions."""
-        table = SHOP.tables[name]
+        """The distinct keys of a table without a parent. They are found without choosing versions."""
+        table, built = SHOP.tables[name], self._built(name)
+        if built is not None:
+            return built.select(table.key)
         return self.raw(table.source).select(F.col(table.source.key).alias(table.key)).distinct()
 
     @property
@@ -70,9 +82,14 @@ class Mart:
 
     @property
     def items(self) -> DataFrame:
-        """The item fact with its orphans still in. A join to the orders drops them, and a shuffle is saved."""
-        table = SHOP.tables["fact_order_items"]
-        return clean_rows(table, choose_versions(table, self.raw(table.source)))
+        """The item fact for a join to the orders. As that drops the orphans, no shuffle is spent on it here."""
+        built = self._built(ITEMS.name)
+        return self.items_and_orphans if built is None else built
+
+    @property
+    def items_and_orphans(self) -> DataFrame:
+        """The latest version of every staged item, whether or not its order exists."""
+        return clean_rows(ITEMS, choose_versions(ITEMS, self.raw(ITEMS.source)))
 
     @property
     def sold_lines(self) -> DataFrame:
@@ -83,4 +100,4 @@ class Mart:
         return sales.sold_orders(self.orders, self.items)
 
     def _joinable(self, name: str) -> DataFrame:
-        return self.items if name == "fact_order_items" else self.table(name)
+        return self.items if name == ITEMS.name else self.table(name)

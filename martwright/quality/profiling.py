@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import RECEIVED_AT, Source
+from martwright.operators.joins import lookup
 from martwright.operators.reshape import as_rows, constant_rows, union_all
 
 
-def repeated_keys(source: Source, raw: DataFrame) -> DataFrame:
+def repeated_keys(sources: Iterable[Source], raw: Callable[[Source], DataFrame]) -> DataFrame:
     """The business keys with several rows. A key is ``ambiguous`` if different rows can claim to be its latest."""
-    version_time = F.col(source.versioned_by) if source.versioned_by else F.lit(None).cast("timestamp_ntz")
-    versions = raw.groupBy(raw.drop(RECEIVED_AT).columns).agg(F.count("*").alias("copies"))
-    moments = versions.groupBy(F.col(source.key).alias("key_value"), version_time.alias("moment")).agg(
+    versions = union_all(_repeated_versions(source, raw(source).drop(RECEIVED_AT)) for source in sources)
+    moments = versions.groupBy("table_name", "key_value", "moment").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("versions")
     )
     is_tie = F.col("versions") > 1
-    keys = moments.groupBy("key_value").agg(
+    keys = moments.groupBy("table_name", "key_value").agg(
         F.sum("copies").alias("row_count"),
         F.sum("versions").alias("version_count"),
         (F.bool_or(is_tie) & F.max(F.when(is_tie, F.col("moment"))).eqNullSafe(F.max("moment"))).alias("ambiguous"),
     )
-    return keys.where(F.col("row_count") > 1).select(F.lit(source.staging_table).alias("table_name"), "*")
+    return keys.where(F.col("row_count") > 1)
+
+
+def _repeated_versions(source: Source, raw: DataFrame) -> DataFrame:
+    """The distinct rows of keys that may be repeated, with their ``copies``.
+
+    Most keys occur once, so keys are counted before whole rows are compared. Nulls are counted along with 0.
+    """
+    slotted = raw.withColumn("_slot", F.zeroifnull(source.key))
+    repeated = slotted.groupBy("_slot").count().where(F.col("count") > 1).select("_slot")
+    moment = F.col(source.versioned_by) if source.versioned_by else F.lit(None).cast("timestamp_ntz")
+    versions = lookup(slotted, repeated, "_slot", "left_semi").groupBy(raw.columns).count()
+    return versions.select(F.lit(source.staging_table), source.key, moment, "count").toDF(
+        "table_name", "key_value", "moment", "copies"
+    )
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,8 +16,7 @@ TIMED_TABLES = [source.staging_table for source in SHOP.sources.values() if RECE
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every business key that staging holds more than once, and whether its latest version is in doubt."""
-    mart = Mart.from_folder(spark, folder)
-    return union_all(profiling.repeated_keys(source, mart.raw(source)) for source in SHOP.sources.values())
+    return profiling.repeated_keys(SHOP.sources.values(), Mart.from_folder(spark, folder).raw)
 
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +27,7 @@ def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items that the item fact drops for lack of an order, with the revenue at stake."""
     mart = Mart.from_folder(spark, folder)
-    return integrity.orphaned_items(mart.items, mart.keys("fact_orders"))
+    return integrity.orphaned_items(mart.items_and_orphans, mart.keys("fact_orders"))
 
 
 def order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +52,7 @@ def default_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
 def staging_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every staged item row and its money ends up between staging and reported revenue."""
     mart = Mart.from_folder(spark, folder)
-    return lineage.item_fates(read_table(spark, folder, "order_items_raw"), mart.items, mart.orders)
+    return lineage.item_fates(read_table(spark, folder, "order_items_raw"), mart.items_and_orphans, mart.orders)
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Starting a Spark session, and running independent jobs side by side on one."""
+"""Starting a Spark session, and running jobs on one: side by side, or against the clock."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import timedelta
+from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,3 +50,28 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, limit: timedelta) -> Iterator[None]:
+    """Once the time is up, cancel the Spark jobs that were started within, and raise ``TimeoutError``."""
+    context, tag = spark.sparkContext, f"limited-{uuid4().hex}"
+    ended, overdue = Event(), Event()
+
+    def watch() -> None:
+        # The time may run out between two jobs, so cancelling goes on until the work has ended.
+        while not ended.wait(0.5 if overdue.is_set() else limit.total_seconds()):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if overdue.is_set():
+            raise TimeoutError(f"Cancelled after the time limit of {limit}") from error
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)

@@ -1,4 +1,8 @@
-"""A folder of staged tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""The folder that queries read from.
+
+It holds staged tables, each a Parquet file or folder named ``<table>.parquet``. Or it is the location of a
+warehouse, whose staging tables are then read, and whose dimensions and facts need not be derived again.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.model import SHOP
 from martwright.storage.files import SharedPath
+from martwright.storage.warehouse import MART, STAGING, TableBuilds
 
 SCHEMAS = {source.staging_table: source.schema for source in SHOP.sources.values()} | {
     "order_changes": (
@@ -22,19 +27,25 @@ SCHEMAS = {source.staging_table: source.schema for source in SHOP.sources.values
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def table_path(folder: str, table: str) -> str:
-    return f"{folder}/{table}.parquet"
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    return TableBuilds(spark, f"{folder}/{STAGING}/{table}").current or f"{folder}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, folder, table))
+
+
+def read_built_table(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """A dimension or fact as last built, if the folder is a warehouse that has it."""
+    built = TableBuilds(spark, f"{folder}/{MART}/{table}").current
+    return spark.read.parquet(built) if built else None
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read a table as a stream: first the files that it has, then those that are added to it."""
+    """Read ``<table>.parquet`` as a stream: first the files that it has, then those that are added to it."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    if SharedPath(spark, table_path(folder, table)).is_folder():
-        return reader.parquet(table_path(folder, table))
+    if SharedPath(spark, f"{folder}/{table}.parquet").is_folder():
+        return reader.parquet(f"{folder}/{table}.parquet")
     # A file stream takes a folder or a pattern, so a single file is given as a pattern that only it matches.
-    return reader.parquet(table_path(folder, f"{{{table}}}"))
+    return reader.parquet(f"{folder}/{{{table}}}.parquet")

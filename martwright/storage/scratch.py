@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.storage.files import OwnedFolder
 
@@ -26,6 +27,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows.sparkSession).replace(rows)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The same, along with the number of rows, which are counted while they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 class ScratchTable:
     """A scratch table of which only the newest version takes up space; as a context manager, only until the end."""
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ MAX_ID_PARTITIONS = 16_384
 KEPT_COMMITS = 10
 # Up to this many partitions are written by the tasks that computed them, without a shuffle to save files.
 FEW_PARTITIONS = 16
+# What Spark calls the folder of the null partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,8 @@ class StoredTable:
     partitioned_by: str | None = None
     is_summary: bool = False
 
-
-class Change(NamedTuple):
-    """The rows of the partitions that a merge touched, before and after it."""
-
-    before: DataFrame
-    after: DataFrame
+    def has_id_ranges(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.partitioned_by].dataType, IntegralType)
 
 
 class Store:
@@ -74,9 +71,9 @@ class Store:
         self._recently_named: deque[set[str]] = deque(maxlen=kept_commits)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Store:
-        """An empty store in scratch space, all of whose commits stay readable."""
-        return cls(spark, scratch_folder(spark, "store"), kept_commits=None)
+    def open(cls, spark: SparkSession, location: str | None = None) -> Store:
+        """The store at a location, or else an empty one in scratch space, all of whose commits stay readable."""
+        return cls(spark, location) if location else cls(spark, scratch_folder(spark, "store"), kept_commits=None)
 
     @contextmanager
     def transaction(self) -> Iterator[dict]:
@@ -96,6 +93,9 @@ class Store:
     def holds(self, table: StoredTable) -> bool:
         return table.name in self._state["tables"]
 
+    def partitions(self, table: StoredTable) -> list[str]:
+        return list(self._state["tables"][table.name]["folders"]) if self.holds(table) else []
+
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. Later commits don't change what the result shows."""
         entry = self._state["tables"][table.name]
@@ -104,11 +104,10 @@ class Store:
         paths = [f"{self.location}/{table.name}/{folders[partition]}/part={partition}" for partition in wanted]
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
-    def partitions_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        """The partitions into which rows fall. There are at most ``MAX_ID_PARTITIONS``, or one per date."""
-        if table.partitioned_by is None:
-            return ["all"]
-        return [row[0] for row in rows.select(self._partition(table, rows)).distinct().collect()]
+    def partition_sizes(self, table: StoredTable, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall into each partition. There are at most ``MAX_ID_PARTITIONS``, or one per date."""
+        sizes = rows.groupBy(self._partition(table, rows).alias("part")).count()
+        return dict(sizes.select(F.coalesce(F.col("part").cast("string"), F.lit(NULL_PARTITION)), "count").collect())
 
     def replace(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given partitions. Call it inside a transaction."""
@@ -121,13 +120,6 @@ class Store:
             folders |= self._write(table, rows, partitions)
         self._state["tables"][table.name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
 
-    def merge(self, table: StoredTable, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
-        """Rewrite the partitions that ``incoming`` falls into as ``combine`` of their rows and the incoming ones."""
-        partitions = self.partitions_of(table, incoming)
-        before = self.read(table, partitions) if self.holds(table) else incoming.limit(0)
-        self.replace(table, combine(before.unionByName(incoming)), partitions)
-        return Change(before, self.read(table, partitions))
-
     def superseded_folders(self) -> list[str]:
         """The folders that the last commit doesn't name, for a retention policy to expire once no job reads them."""
         superseded = []
@@ -155,9 +147,9 @@ class Store:
         if table.partitioned_by is None:
             return F.lit("all")
         value = F.col(table.partitioned_by)
-        if isinstance(rows.schema[table.partitioned_by].dataType, IntegralType):
-            value = F.pmod(F.floor(value / self._state["ids_per_partition"]), MAX_ID_PARTITIONS)
-        return F.coalesce(value.cast("string"), F.lit("none"))
+        if table.has_id_ranges(rows):
+            return F.pmod(F.floor(value / self._state["ids_per_partition"]), MAX_ID_PARTITIONS)
+        return value
 
     def _expire_own_folders(self) -> None:
         named = {folder for entry in self._state["tables"].values() for folder in entry["folders"].values()}

@@ -1,7 +1,12 @@
-"""The published tables and views: Parquet folders under one location, named in Spark's catalog."""
+"""The published tables and views: Parquet folders under one location, named in Spark's catalog.
+
+Every table has two folders that take turns. A build is written to the idle one, and the catalog is switched to it
+only once it is complete. A failed build therefore leaves the table as it was, and running readers aren't disturbed.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 from urllib.parse import unquote
 from uuid import uuid4
@@ -10,12 +15,43 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.sql_text import literal
 from martwright.session import run_side_by_side
 from martwright.storage.files import SharedPath
 from martwright.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+STAGING, MART = "staging", "mart"
+
+
+class TableBuilds:
+    """The two data folders of a table, and the numbered notes of its finished builds that tell which is current."""
+
+    TURNS = ("green", "blue")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._notes = SharedPath(spark, f"{folder}/builds")
+        self._last_no = max((int(name.removesuffix(".json")) for name in self._notes.names()), default=0)
+
+    @property
+    def current(self) -> str | None:
+        """The folder of the last finished build, if there is one."""
+        return self._folder_of(self._last_no) if self._last_no else None
+
+    @property
+    def idle(self) -> str:
+        return self._folder_of(self._last_no + 1)
+
+    def finish(self, row_count: int) -> None:
+        """Make the idle folder the current one."""
+        self._notes.add_file(f"{self._last_no + 1:08}.json", json.dumps({"row_count": row_count}))
+        self._last_no += 1
+
+    def _folder_of(self, build_no: int) -> str:
+        return f"{self._folder}/{self.TURNS[build_no % 2]}"
+
 
 class Namespace:
     """A catalog database whose tables lie side by side in one folder."""
@@ -24,6 +60,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         self.location = SharedPath(spark, location).uri
+        self._is_created = False
 
     def qualified(self, name: str) -> str:
         return f"{self.name}.{name}"
@@ -33,15 +70,16 @@ class Namespace:
 
         A catalog without a metastore starts empty, so the tables that earlier applications left are named again.
         """
-        literal = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION '{literal}'")
+        if self._is_created:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {literal(self.location)}")
         actual = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if SharedPath(self.spark, actual).uri != self.location:
             raise ValueError(f"The namespace {self.name} already lies at {actual}, not at {self.location}")
-        folder = SharedPath(self.spark, self.location)
-        for name in folder.names():
-            if not self.holds(name) and (folder / name / "_SUCCESS").exists():
-                self.link_table(name, str(folder / name))
+        for name in SharedPath(self.spark, self.location).names():
+            if not self.holds(name) and (folder := self._builds(name).current):
+                self.link_table(name, folder)
+        self._is_created = True
 
     def holds(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -54,21 +92,34 @@ class Namespace:
         self.spark.catalog.createTable(self.qualified(name), SharedPath(self.spark, path).uri, "parquet", schema)
 
     def replace_tables(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        """Replace tables side by side and return their row counts."""
-        row_counts = run_side_by_side(self.spark, lambda name: self._replace_table(name, tables[name]), tables)
-        return dict(zip(tables, row_counts))
+        """Write tables side by side, publish them if all succeed, and return their row counts."""
+        self.create()
+        builds = {name: self._builds(name) for name in tables}
+        written = run_side_by_side(self.spark, lambda name: _write_counting(tables[name], builds[name].idle), tables)
+        row_counts = dict(zip(tables, written, strict=True))
+        for name, row_count in row_counts.items():
+            builds[name].finish(row_count)
+            self._switch_table(name, builds[name].current, tables[name].schema)
+            log.info("table replaced", extra={"table": self.qualified(name), "rows": row_count})
+        return row_counts
 
     def replace_view(self, name: str, query: str) -> None:
+        self.create()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         log.info("view published", extra={"view": self.qualified(name)})
 
-    def _replace_table(self, name: str, rows: DataFrame) -> int:
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
-        row_count = written.get["rows"]
-        log.info("table replaced", extra={"table": self.qualified(name), "rows": row_count})
-        return row_count
+    def _builds(self, name: str) -> TableBuilds:
+        return TableBuilds(self.spark, f"{self.location}/{name}")
+
+    def _switch_table(self, name: str, folder: str, schema: StructType) -> None:
+        """Point the table at a folder. Only one whose columns have changed is declared anew, which keeps its files."""
+        if not self.holds(name):
+            self.link_table(name, folder, schema)
+        elif self.table(name).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self.link_table(name, folder, schema)
 
 
 class Warehouse:
@@ -80,10 +131,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
         self.location = location
-        self.staging = Namespace(spark, f"{prefix}staging", f"{location}/staging")
-        self.mart = Namespace(spark, f"{prefix}mart", f"{location}/mart")
+        self.staging = Namespace(spark, f"{prefix}{STAGING}", f"{location}/{STAGING}")
+        self.mart = Namespace(spark, f"{prefix}{MART}", f"{location}/{MART}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch space, under names of its own."""
         return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"tmp_{uuid4().hex[:12]}_")
+
+
+def _write_counting(rows: DataFrame, folder: str) -> int:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, mode="overwrite")
+    return written.get["rows"]

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.times import interval, period_number
 from martwright.operators.joins import lookup
 from martwright.operators.reshape import union_all
+from martwright.storage.merging import merge_into
 from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import start_merging
 
@@ -44,7 +45,7 @@ def start_item_matching(
         return rows.groupBy(both.columns).agg(F.min("load_no").alias("load_no"))
 
     def merge(batch: DataFrame, load_no: int) -> None:
-        seen = store.merge(SEEN_ROWS, batch, first_sightings).after
+        seen = merge_into(store, SEEN_ROWS, batch, first_sightings).after
         _completed_pairs(seen, load_no).write.parquet(f"{store.location}/matches/load_no={load_no}", mode="overwrite")
 
     return start_merging(both, store, merge, every)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.times import period_start
 from martwright.operators.joins import lookup
 from martwright.quality.arrivals import is_late
+from martwright.storage.merging import merge_into
 from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import start_merging
 
@@ -41,7 +42,7 @@ def start_item_monitor(
     def merge(batch: DataFrame, load_no: int) -> None:
         hour = period_start(F.col("received_at"), timedelta(hours=1)).alias("hour_start")
         flags = [F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items()]
-        store.merge(ITEM_FAULTS, lookup(batch, known, "product_id").select(hour, *flags), add_up)
+        merge_into(store, ITEM_FAULTS, lookup(batch, known, "product_id").select(hour, *flags), add_up)
 
     used = raw_items.select("id", "order_id", "product_id", "sale_price", "created_at", "received_at")
     return start_merging(used, store, merge, every)

@@ -10,6 +10,7 @@ from martwright.incremental.changes import live_orders, merge_changes, seed_orde
 from martwright.incremental.metrics import update_metrics
 from martwright.incremental.upserts import ORDERS, keep_latest, stored, stored_form
 from martwright.operators.reshape import union_all
+from martwright.storage.merging import merge_into
 from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import start_merging
 
@@ -27,7 +28,7 @@ def start_order_fact(raw_orders: DataFrame, store: Store, every: str | None = No
         return counted.withColumn("rows_seen", F.coalesce("rows_seen", without_key))
 
     def merge(batch: DataFrame, load_no: int) -> None:
-        store.merge(stored(ORDERS), stored_form(ORDERS, batch).withColumn("rows_seen", F.lit(1)), combine)
+        merge_into(store, stored(ORDERS), stored_form(ORDERS, batch).withColumn("rows_seen", F.lit(1)), combine)
 
     return start_merging(raw_orders, store, merge, every)
 
@@ -44,7 +45,7 @@ def start_status_counts(changes: DataFrame, orders: DataFrame, store: Store, eve
 
     def merge(batch: DataFrame, load_no: int) -> None:
         before, after = map(without_tombstones, merge_changes(store, batch))
-        store.merge(STATUS_COUNTS, _contributions(before, -1).unionByName(_contributions(after, 1)), _add_up)
+        merge_into(store, STATUS_COUNTS, _contributions(before, -1).unionByName(_contributions(after, 1)), _add_up)
 
     return start_merging(changes, store, merge, every)
 

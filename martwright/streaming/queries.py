@@ -1,4 +1,8 @@
-"""Catch-up runs: each streams a folder of staged tables through a job, into scratch space, and returns its table."""
+"""The streaming jobs over a folder of staged tables. Each returns its table once the stream has stopped.
+
+A job keeps its tables and its checkpoint under ``location`` and resumes from there; by default it starts afresh in
+scratch space. It stops when it has caught up, unless it is told to run ``every`` so often.
+"""
 
 from __future__ import annotations
 
@@ -13,60 +17,77 @@ from martwright.storage.store import Store
 from martwright.streaming import ingest, matching, monitor, orders, web
 
 
-def stream_staging_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_staging_ingest(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Ingest the delivered records, and count those staged and quarantined per delivery date and file name."""
-    location = scratch_folder(spark, "ingest")
+    location = location or scratch_folder(spark, "ingest")
     records, files = stream_table(spark, folder, "landing_records"), read_table(spark, folder, "landing_files")
-    ingest.start_ingest(records, files, location).awaitTermination()
+    ingest.start_ingest(records, files, location, every).awaitTermination()
     return ingest.ingest_counts(ingest.ingested_records(spark, location))
 
 
-def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_orders(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The order fact as kept from a stream of versions, with the number of rows seen of each order."""
-    store = Store.temporary(spark)
-    orders.start_order_fact(stream_table(spark, folder, "orders_raw"), store).awaitTermination()
+    store = Store.open(spark, location)
+    orders.start_order_fact(stream_table(spark, folder, "orders_raw"), store, every).awaitTermination()
     return read_clean(store, ORDERS, "rows_seen")
 
 
-def stream_cdc_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cdc_status_counts(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Live orders and their declared items by date and status, as kept from the change log."""
-    store, fact = Store.temporary(spark), Mart.from_folder(spark, folder).orders
-    orders.start_status_counts(stream_table(spark, folder, "order_changes"), fact, store).awaitTermination()
+    store, fact = Store.open(spark, location), Mart.from_folder(spark, folder).orders
+    orders.start_status_counts(stream_table(spark, folder, "order_changes"), fact, store, every).awaitTermination()
     return store.read(orders.STATUS_COUNTS)
 
 
-def stream_daily_commerce_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_commerce_metrics(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The daily category metrics as kept from streams of orders and items."""
-    store, products = Store.temporary(spark), Mart.from_folder(spark, folder).products
-    orders.start_daily_metrics(*_orders_and_items(spark, folder), products, store).awaitTermination()
+    store, products = Store.open(spark, location), Mart.from_folder(spark, folder).products
+    orders.start_daily_metrics(*_orders_and_items(spark, folder), products, store, every).awaitTermination()
     return store.read(METRICS)
 
 
-def stream_order_item_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_item_match(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Streamed items paired with the versions of their order that were placed up to an hour before them."""
-    store = Store.temporary(spark)
-    matching.start_item_matching(*_orders_and_items(spark, folder), store).awaitTermination()
+    store = Store.open(spark, location)
+    matching.start_item_matching(*_orders_and_items(spark, folder), store, every).awaitTermination()
     return matching.item_matches(store)
 
 
-def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Per hour of arrival, the streamed items with missing keys, bad prices, unknown products or late times."""
-    store, product_ids = Store.temporary(spark), Mart.from_folder(spark, folder).keys("dim_products")
-    monitor.start_item_monitor(stream_table(spark, folder, "order_items_raw"), product_ids, store).awaitTermination()
+    store, product_ids = Store.open(spark, location), Mart.from_folder(spark, folder).keys("dim_products")
+    items = stream_table(spark, folder, "order_items_raw")
+    monitor.start_item_monitor(items, product_ids, store, every).awaitTermination()
     return store.read(monitor.ITEM_FAULTS)
 
 
-def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trending_products(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """The ten most viewed products of every sliding 24-hour window of the event stream."""
-    store = Store.temporary(spark)
-    web.start_trending(stream_table(spark, folder, "events_raw"), store).awaitTermination()
+    store = Store.open(spark, location)
+    web.start_trending(stream_table(spark, folder, "events_raw"), store, every).awaitTermination()
     return store.read(web.TRENDING)
 
 
-def stream_web_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_web_sessions(
+    spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each signed-in user's visits, cut from the event stream wherever more than half an hour is silent."""
-    store = Store.temporary(spark)
-    web.start_visits(stream_table(spark, folder, "events_raw"), store).awaitTermination()
+    store = Store.open(spark, location)
+    web.start_visits(stream_table(spark, folder, "events_raw"), store, every).awaitTermination()
     return web.visits(store)
 
 

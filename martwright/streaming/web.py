@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.text import tidy
 from martwright.functions.times import interval, period_number
 from martwright.operators.ranking import top_rows
+from martwright.storage.merging import merge_into
 from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import distinct_rows, start_merging
 
@@ -39,7 +40,7 @@ def start_trending(raw_events: DataFrame, store: Store, every: str | None = None
         return ranked.select("window_start", "rank_no", "product_id", "view_count")
 
     def merge(batch: DataFrame, load_no: int) -> None:
-        store.merge(TRENDING, batch.select(*counts.columns, F.lit(None).cast("int").alias("rank_no")), leaders)
+        merge_into(store, TRENDING, batch.select(*counts.columns, F.lit(None).cast("int").alias("rank_no")), leaders)
 
     return start_merging(counts, store, merge, every, stateful=True, mode="update")
 
@@ -56,7 +57,7 @@ def start_visits(raw_events: DataFrame, store: Store, every: str | None = None)
         spans = batch.groupBy("user_id", at.cast("date").alias("day"), period_number(at, VISIT_GAP).alias("cell")).agg(
             F.min(at).alias("first_event_at"), F.max(at).alias("last_event_at"), F.count("*").alias("event_count")
         )
-        store.merge(DAILY_VISITS, spans.drop("cell"), lambda rows: _join_spans(rows, "user_id", "day"))
+        merge_into(store, DAILY_VISITS, spans.drop("cell"), lambda rows: _join_spans(rows, "user_id", "day"))
 
     return start_merging(distinct_rows(raw_events, "id", "user_id", "created_at"), store, merge, every, stateful=True)
 

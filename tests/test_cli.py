@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import json
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
 
-from martwright import cli
-from tests.deliveries import ORDER, deliver
+from martwright.cli import main as cli
+from martwright.incremental.metrics import METRICS
+from martwright.storage.store import Store
+from tests.awkward_shop import write_table
+from tests.deliveries import ORDER, ROWS, deliver
 
 
 @pytest.fixture
@@ -34,3 +38,47 @@ def test_failures_are_logged_and_give_an_exit_code(run, tmp_path, capsys):
     assert run("refresh", "--inputs", deliver(tmp_path / "inputs", orders=[ORDER, {"order_id": 2}])) == 0
     assert run("check") == 1
     assert logged(capsys)[-1]["event"] == "The mart fails these checks: order_date_not_null"
+
+
+def test_a_report_takes_its_parameters_as_options_and_is_written_whole(run, spark, tmp_path):
+    items = [*ROWS["order_items"], {"id": 2, "order_id": 1, "product_id": 2, "sale_price": 20}]
+    products = [{"id": no, "name": f"Hat {no}", "category": "Hats"} for no in (1, 2)]
+    run("refresh", "--inputs", deliver(tmp_path / "inputs", order_items=items, products=products))
+    assert run("report", "top_products_per_category", "--count", "1", "--output", str(tmp_path / "top")) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).collect() == [(date(2025, 7, 1), "Hats", 1, 2, "Hat 2", 1, 20.0)]
+
+
+def test_the_mart_can_be_exported_and_sampled(run, tmp_path):
+    run("build", "--inputs", deliver(tmp_path / "inputs"))
+    assert run("export", str(tmp_path / "facts")) == 0
+    assert len(list(tmp_path.glob("facts/*/order_date=2025-07-01"))) == 2
+    assert run("sample", str(tmp_path / "dev"), "--fraction", "1", "--target-prefix", "cli_sample_") == 0
+    assert {path.name for path in tmp_path.glob("dev/mart/*")} == {"dim_users", "fact_orders", "fact_order_items"}
+
+
+def test_a_backfill_brings_a_corrected_category_into_the_incremental_metrics(run, spark, tmp_path, capsys):
+    run("refresh", "--step", "load", "--inputs", deliver(tmp_path / "first"))
+    assert run("increment", "daily_metrics") == 0
+    assert "Hats" in capsys.readouterr().out
+    corrected = deliver(tmp_path / "second", products=[{"id": 1, "category": "Caps"}])
+    run("refresh", "--step", "load_table", "--source", "products", "--inputs", corrected)
+    assert run("backfill", "2025-07-01", "2025-07-31") == 0
+    stored = Store(spark, str(tmp_path / "built" / "increments" / "daily_metrics")).read(METRICS)
+    assert [row.category for row in stored.collect()] == ["Caps"]
+
+
+def test_a_stream_resumes_where_the_last_command_stopped(run, spark, tmp_path):
+    staged = tmp_path / "staged"
+    for day, status in enumerate(["Processing", "Shipped"], start=1):
+        moment = datetime(2025, 7, day)
+        write_table(staged, "orders_raw", [(1, 1, status, moment, 1, moment)], f"{day}.parquet")
+        output = ["--output", str(tmp_path / status), "--output-format", "csv"]
+        assert run("stream", "fact_orders", "--staged", str(staged), *output) == 0
+    fact = spark.read.csv(str(tmp_path / "Shipped"), header=True)
+    assert fact.select("order_status", "rows_seen").collect() == [("shipped", "2")]
+
+
+def test_the_help_describes_every_report(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "--help")
+    assert "One cleaned row per web event" in capsys.readouterr().out

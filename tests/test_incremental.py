@@ -13,6 +13,7 @@ from martwright.incremental.metrics import METRICS, backfill, rebuild_metrics
 from martwright.incremental.upserts import ITEMS, ORDERS, read_clean, stored
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
+from martwright.storage import merging
 from martwright.storage.files import SharedPath
 from martwright.storage.store import Store
 from tests.awkward_shop import write_shop
@@ -45,9 +46,11 @@ def partitions(files) -> set[str]:
     return {Path(file).parent.name for file in files}
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> Store:
-    """A store whose partitions are so narrow that a few hundred ids fill several."""
+@pytest.fixture(params=["small loads", "large loads"])
+def store(request, spark, tmp_path, monkeypatch) -> Store:
+    """A store whose partitions are so narrow that a few hundred ids fill several, merged into in either way."""
+    if request.param == "large loads":
+        monkeypatch.setattr(merging, "MAX_BROADCAST_IDS", 0)
     return Store(spark, str(tmp_path / "store"), ids_per_partition=100)
 
 
@@ -79,15 +82,15 @@ def test_a_stopped_load_leaves_no_trace_and_a_repeated_one_changes_nothing(spark
         raise OSError("stopped before the commit")
 
     raw = read_table(spark, awkward_shop, "orders_raw")
-    load_table(store, ORDERS, raw, queries.CUTOFFS[0])
+    load_table(store, ORDERS, raw, queries.REPLAY[0])
     first_files = set(store.read(stored(ORDERS)).inputFiles())
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(SharedPath, "add_file", stop)
-        load_table(store, ORDERS, raw, queries.CUTOFFS[1])
+        load_table(store, ORDERS, raw, queries.REPLAY[1])
     for reader in (store, Store(spark, store.location)):
         assert set(reader.read(stored(ORDERS)).inputFiles()) == first_files
 
-    for until in (queries.CUTOFFS[1], queries.CUTOFFS[1], queries.CUTOFFS[0], None, None):
+    for until in (queries.REPLAY[1], queries.REPLAY[1], queries.REPLAY[0], None, None):
         load_table(Store(spark, store.location), ORDERS, raw, until)
     assert len(list(Path(store.location).glob("commits/*.json"))) == 3
     final = read_clean(Store(spark, store.location), ORDERS, "load_no")

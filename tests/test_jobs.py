@@ -7,8 +7,11 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martwright.analytics.queries import gross_to_net_revenue
 from martwright.jobs import queries
 from martwright.jobs.daily_run import DailyRun, RunFailed
 from martwright.jobs.partitioned_facts import write_facts_by_date
@@ -17,11 +20,13 @@ from martwright.landing.deliveries import MissingInputs
 from martwright.model import SHOP, Model
 from martwright.plans.mart import Mart
 from martwright.plans.views import VIEWS
+from martwright.quality.queries import orphan_order_items
+from martwright.session import run_side_by_side
 from martwright.sources.csv_files import write_csv
 from martwright.sources.staged import read_table
 from martwright.storage.warehouse import Warehouse
 from tests.comparing import assert_matches_definition, defined_rows
-from tests.deliveries import ORDER, deliver
+from tests.deliveries import ORDER, ROWS, deliver
 
 QUERIES = [
     queries.transform_mart,
@@ -79,7 +84,7 @@ def test_a_step_touches_only_its_own_tables(spark, tmp_path, step, source, repla
     refresh(warehouse_at(spark, folder), inputs=inputs)
     before = data_files(folder)
     assert set(refresh(warehouse_at(spark, folder), step, inputs, source)) == replaced
-    assert {path.parent.name for path in before ^ data_files(folder)} == replaced
+    assert {path.parents[1].name for path in before ^ data_files(folder)} == replaced
 
 
 def test_views_show_rebuilt_facts(tmp_path, warehouse):
@@ -103,6 +108,37 @@ def test_nothing_is_written_if_inputs_or_names_are_wrong(tmp_path, warehouse):
     assert not Path(warehouse.location).exists()
 
 
+def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path, warehouse):
+    refresh(warehouse, "load", deliver(tmp_path / "first"))
+    # The order's id is deliberately not a number.
+    broken = deliver(tmp_path / "second", users=[{"id": 2}], orders=[ORDER | {"order_id": "n/a"}])
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD_IN_PARSING"):
+        refresh(warehouse, "load", broken)
+    for staging in (warehouse.staging, warehouse_at(spark, Path(warehouse.location)).staging):
+        staging.create()
+        assert [staging.table(name).first()[0] for name in ("users_raw", "orders_raw")] == [1, 1]
+
+
+def test_a_reader_outlasts_a_rebuild_and_only_two_builds_take_up_space(spark, warehouse):
+    mart, folder = warehouse.mart, Path(warehouse.location)
+    mart.replace_tables({"numbers": spark.range(1)})
+    reader = spark.read.parquet(*map(str, data_files(folder)))
+    mart.replace_tables({"numbers": spark.range(2)})
+    assert (reader.count(), mart.table("numbers").count()) == (1, 2)
+    mart.replace_tables({"numbers": spark.range(3).withColumn("square", F.expr("id * id"))})
+    assert sorted(mart.table("numbers").collect()) == [(0, 0), (1, 1), (2, 4)]
+    assert spark.read.parquet(*map(str, data_files(folder))).count() == 2 + 3
+
+
+def test_reports_on_a_warehouse_read_its_built_tables(spark, tmp_path, warehouse):
+    orphan = {"id": 2, "order_id": 9, "sale_price": 3.5}
+    refresh(warehouse, inputs=deliver(tmp_path / "inputs", order_items=[*ROWS["order_items"], orphan]))
+    report = gross_to_net_revenue(spark, warehouse.location)
+    assert report.collect() == [(date(2025, 7, 1), 12.5, 0.0, 0.0, 12.5)]
+    assert all("/mart/" in file for file in report.inputFiles())
+    assert orphan_order_items(spark, warehouse.location).collect() == [(2, 9, None, 3.5, "unknown_order")]
+
+
 def test_a_namespace_that_lies_elsewhere_is_not_taken_over(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), prefix="taken_").mart.create()
     with pytest.raises(ValueError, match="already lies at"):
@@ -150,6 +186,17 @@ def test_only_the_failing_task_is_retried(tmp_path, warehouse, monkeypatch):
     assert waits == [120] * 3
 
 
+def test_a_task_that_runs_too_long_is_cancelled_and_retried(spark, warehouse, monkeypatch):
+    def endless(_):
+        return spark.range(10**15, numPartitions=2).agg(F.max(F.xxhash64("id"))).first()
+
+    monkeypatch.setattr(DailyRun, "tasks", lambda run: {"endless": lambda: run_side_by_side(spark, endless, [1, 2])})
+    run = DailyRun(warehouse, "", "2025-07-02", retries=1, retry_wait=timedelta(0), task_limit=timedelta(seconds=0.3))
+    with pytest.raises(RunFailed, match="failed 2 times: Cancelled after the time limit"):
+        run.start()
+    assert spark.range(5).count() == 5
+
+
 def test_a_run_goes_on_once_its_missing_file_has_come(tmp_path, warehouse):
     run = DailyRun(warehouse, deliver(tmp_path / "inputs", users=None), "2025-07-02", retry_wait=timedelta(0))
     with pytest.raises(RunFailed, match="users.csv"):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -41,15 +42,14 @@ def test_query_matches_its_definition(spark, request, shop_name, query):
 def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch, awkward_tables, query):
     """The awkward rows arrive in three parts, in no order of time, and the job is started anew for each."""
     folder, location = tmp_path / "staged", tmp_path / "job"
-    monkeypatch.setattr(queries, "scratch_folder", lambda *arguments: str(location))
-    monkeypatch.setattr(Store, "temporary", lambda session: Store(session, str(location), ids_per_partition=100))
+    monkeypatch.setattr(Store, "open", partial(Store, ids_per_partition=100))
     for table, rows in awkward_tables.items():
         if table not in STREAMED[query]:
             write_table(folder, table, rows)
     for part in range(3):
         for table in STREAMED[query]:
             write_table(folder, table, awkward_tables[table][part::3], f"{part}.parquet")
-        result = query(spark, str(folder))
+        result = query(spark, str(folder), str(location))
         if part == 1:
             forget_last_batch(location)
     assert_matches_definition(result, query.__name__, str(folder))
