@@ -42,7 +42,8 @@ def _score_thresholds(buyers: DataFrame, merits: dict[str, Column]) -> DataFrame
     Only distinct values are ranked, so the many buyers with a single order are one row, and none is ever sorted.
     """
     values = buyers.select(as_rows({"name": name, "merit": merit} for name, merit in merits.items()))
-    ranked = with_running(values.groupBy("name", "merit").count(), ["name"], ["merit"], worse=TotalBefore(F.col("count")))
+    frequencies = values.groupBy("name", "merit").count()
+    ranked = with_running(frequencies, ["name"], ["merit"], worse=TotalBefore(F.col("count")))
     score = 1 + F.floor(TOP_SCORE * F.col("worse") / buyers.agg(F.count("*")).scalar())
     return ranked.withColumn("score", score).groupBy("name", "score").agg(F.min("merit"))
 

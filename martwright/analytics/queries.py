@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.analytics import accounts, baskets, catalogue, customers, estimates, revenue, stock, web
+from martwright.analytics import accounts, baskets, catalogue, customers, estimates, lifecycle, revenue, stock, web
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
 from martwright.storage.warehouse import Warehouse
@@ -109,6 +109,17 @@ def daily_stock_on_hand(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_levels(Mart.from_folder(spark, folder).table("fact_inventory_items"))
 
 
+def stock_cover(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Each product's stock, its age, and the days that it will last at the recent pace of sales."""
+    return stock.product_cover(Mart.from_folder(spark, folder).table("fact_inventory_items"), days)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how fast orders move from each status to each other one in the change log."""
+    changes = read_table(spark, folder, "order_changes")
+    return lifecycle.status_transitions(changes, Mart.from_folder(spark, folder).orders)
+
+
 def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of each web session: who, from where, how long, and whether it had a purchase."""
     return web.session_summaries(Mart.from_folder(spark, folder).table("fact_events"))

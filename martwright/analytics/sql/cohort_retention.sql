@@ -1,6 +1,7 @@
 -- uses: sold_lines
 WITH lines AS (
-    SELECT user_id, line_revenue, date_trunc('month', min(order_date) OVER (PARTITION BY user_id))::DATE AS cohort_month,
+    SELECT user_id, line_revenue,
+           date_trunc('month', min(order_date) OVER (PARTITION BY user_id))::DATE AS cohort_month,
            date_diff('month', cohort_month, order_date) AS month_offset, max(order_date) OVER () AS last_date
     FROM sold_lines
     WHERE user_id IS NOT NULL

@@ -1,13 +1,14 @@
-"""Stock movements and closing stock of the distribution centres."""
+"""Stock by centre and by product. Units without a booking date, or sold before it, are left out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import to_dollars, to_micros, whole_cents
+from martwright.functions.money import money_sum, to_dollars, to_micros, whole_cents
 from martwright.operators.calendar import fill_calendar
 from martwright.operators.reshape import as_rows
+from martwright.storage.scratch import materialize
 
 CENTER = "distribution_center_id"
 
@@ -16,11 +17,9 @@ def stock_levels(units: DataFrame) -> DataFrame:
     """Per centre and calendar day: units booked in and sold, and the number and cost of those left at its end.
 
     A unit is two movements, not a row for every day on the shelf. Levels are running sums of the daily totals.
-    Units without a booking date, or sold before it, are left out.
     """
-    plausible = units.where(F.col("stocked_date") <= F.coalesce("sold_date", "stocked_date"))
     moves = [{"stock_date": F.col("stocked_date"), "change": 1}, {"stock_date": F.col("sold_date"), "change": -1}]
-    movements = plausible.select(CENTER, "cost", as_rows(moves)).dropna(subset="stock_date")
+    movements = _plausible(units).select(CENTER, "cost", as_rows(moves)).dropna(subset="stock_date")
     daily = movements.groupBy(CENTER, "stock_date").agg(
         F.count_if(F.col("change") > 0).alias("units_in"),
         F.count_if(F.col("change") < 0).alias("units_out"),
@@ -32,3 +31,21 @@ def stock_levels(units: DataFrame) -> DataFrame:
         "units_on_hand": F.sum(F.col("units_in") - F.col("units_out")).over(so_far),
         "stock_value": whole_cents(to_dollars(F.sum("micros").over(so_far))),
     }).drop("micros")
+
+
+def product_cover(units: DataFrame, days: int) -> DataFrame:
+    """Per product, on the last day with a movement: its stock, and how long that lasts at the last ``days``' pace."""
+    units = materialize(_plausible(units).select("product_id", "cost", "stocked_date", "sold_date"))
+    today = F.lit(units.agg(F.max(F.greatest("stocked_date", "sold_date"))).first()[0]).cast("date")
+    on_hand = F.isnull("sold_date")
+    products = units.groupBy("product_id").agg(
+        F.count_if(on_hand).alias("units_on_hand"),
+        money_sum("cost", where=on_hand).alias("stock_value"),
+        F.max(F.when(on_hand, F.datediff(today, "stocked_date"))).alias("oldest_unit_days"),
+        F.count_if(F.datediff(today, "sold_date") < days).alias("recent_units_sold"),
+    )
+    return products.withColumn("days_of_cover", F.try_divide(F.col("units_on_hand") * days, "recent_units_sold"))
+
+
+def _plausible(units: DataFrame) -> DataFrame:
+    return units.where(F.col("stocked_date") <= F.coalesce("sold_date", "stocked_date"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import is_misfit, parse_value, position_of
 from martwright.landing.records import parse_records, well_formed_records, with_header
 from martwright.model import SHOP, Model
+from martwright.operators.joins import lookup
 from martwright.operators.reshape import record_array
 
 
@@ -22,6 +23,34 @@ def record_soundness(files: DataFrame, records: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
 
 
+def record_novelty(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Split each file's records into new ones, those of an earlier file with its name, and repeats within it."""
+    sequence = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
+    files = files.select("file_id", "file_name", F.row_number().over(sequence).alias("turn"))
+    texts = records.select("file_id", "record_text").distinct()
+    novelties = (
+        lookup(texts, files, "file_id", "inner")
+        .groupBy("file_name", "record_text")
+        .agg(F.min("turn").alias("turn"))
+        .groupBy("file_name", "turn")
+        .agg(F.count("*").alias("new_count"))
+    )
+    counts = (
+        files.join(records.groupBy("file_id").agg(F.count("*").alias("record_count")), "file_id", "left")
+        .join(texts.groupBy("file_id").agg(F.count("*").alias("distinct_count")), "file_id", "left")
+        .join(novelties, ["file_name", "turn"], "left")
+        .fillna(0)
+    )
+    return counts.select(
+        "file_id",
+        "file_name",
+        "record_count",
+        "new_count",
+        (F.col("distinct_count") - F.col("new_count")).alias("redelivered_count"),
+        (F.col("record_count") - F.col("distinct_count")).alias("repeated_count"),
+    )
+
+
 def inferred_types(files: DataFrame, records: DataFrame) -> DataFrame:
     """For every column of every file, the narrowest type that all of its non-empty values fit."""
     files = with_header(files)

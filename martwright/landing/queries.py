@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.landing import audits, deliveries, loads
@@ -16,6 +18,11 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_completeness(read_table(spark, folder, "landing_files"))
 
 
+def delivery_punctuality(spark: SparkSession, folder: str, due_hour: int = 3) -> DataFrame:
+    """Whether each required file of each day landed by the hour (UTC) at which it is due, late, or not at all."""
+    return deliveries.punctuality(*_landing_zone(spark, folder), timedelta(hours=due_hour))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that were added, removed or moved from one delivery of a file to the next."""
     return deliveries.header_changes(read_table(spark, folder, "landing_files"))
@@ -26,6 +33,11 @@ def csv_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.record_soundness(*_landing_zone(spark, folder))
 
 
+def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every delivered file is new, and how much repeats its own records or those of earlier files."""
+    return audits.record_novelty(*_landing_zone(spark, folder))
+
+
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every delivered file, inferred from all of its records."""
     return audits.inferred_types(*_landing_zone(spark, folder))

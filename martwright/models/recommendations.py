@@ -38,7 +38,8 @@ def recommend(sold_lines: DataFrame, products: DataFrame, count: int) -> DataFra
 
     own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
     shop_taste = PRIOR_PURCHASES / bought.agg(F.count("*")).scalar()
-    scored = offers.groupBy("user_id", "product_id").agg(F.max((own_taste + shop_taste) * F.col("buyers")).alias("score"))
+    score = (own_taste + shop_taste) * F.col("buyers")
+    scored = offers.groupBy("user_id", "product_id").agg(F.max(score).alias("score"))
     unowned = scored.join(bought, ["user_id", "product_id"], "left_anti")
     best = top_rows(unowned, ["user_id"], [F.desc("score"), F.asc("product_id")], count)
     return best.select("user_id", "rank_no", "product_id", "score")

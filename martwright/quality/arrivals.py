@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import interval
 from martwright.operators.calendar import fill_calendar
-from martwright.operators.reshape import union_all
+from martwright.operators.reshape import as_rows, union_all
 
 LATE_AFTER = timedelta(hours=24)
 BASELINE_DAYS = 7
 DRIFT_FACTOR = 2
+# No wait, some hours, a day, three days, a week, a month and a quarter.
+WAIT_HOURS = [0, 1, 6, 24, 72, 168, 720, 2160]
 
 
 def is_late() -> Column:
@@ -47,9 +49,25 @@ def volume_drift(tables: dict[str, DataFrame]) -> DataFrame:
     return daily.withColumns({"ratio": F.try_divide(rows, baseline), "alert": alert})
 
 
-def _per_load_date(tables: dict[str, DataFrame], *measures: Column) -> DataFrame:
-    arrivals = union_all(
+def completeness_by_wait(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per source: how many of its dated rows had arrived so many hours after they were created.
+
+    It tells how long a day's figures keep changing, and so when a period can be closed.
+    """
+    waits = []
+    for hours in WAIT_HOURS:
+        arrived = F.count_if(F.col("received_at") <= F.col("created_at") + interval(timedelta(hours=hours)))
+        waits.append({"wait_hours": hours, "arrived_rows": arrived, "pending_rows": F.count("*") - arrived})
+    counts = _arrivals(tables).dropna(subset="created_at").groupBy("table_name").agg(as_rows(waits))
+    return counts.withColumn("completeness", F.expr("arrived_rows / (arrived_rows + pending_rows)"))
+
+
+def _arrivals(tables: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
         rows.select(F.lit(name).alias("table_name"), "created_at", "received_at") for name, rows in tables.items()
     )
-    daily = arrivals.groupBy("table_name", F.col("received_at").cast("date").alias("load_date")).agg(*measures)
+
+
+def _per_load_date(tables: dict[str, DataFrame], *measures: Column) -> DataFrame:
+    daily = _arrivals(tables).groupBy("table_name", F.col("received_at").cast("date").alias("load_date")).agg(*measures)
     return fill_calendar(daily, "load_date", ["table_name"]).fillna(0)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
 from martwright.operators.reshape import as_rows, union_all
+from martwright.plans.sales import ITEM_COUNTS
+from martwright.storage.scratch import materialize
 
 # The links of the model: for each child table, its foreign keys and the tables that they point to.
 LINKS = {
@@ -42,6 +44,25 @@ def anomalous_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     return flagged.where(" OR ".join(flags)).select("order_id", "num_of_item", "item_count", *flags)
 
 
+def stock_mismatches(items: DataFrame, units: DataFrame) -> DataFrame:
+    """The items whose unit of stock is unknown, of another product, not booked as sold, or claimed by another item.
+
+    Cancelled and returned items give their unit back, and so are left out.
+    """
+    claims = items.where(ITEM_COUNTS).dropna(subset="inventory_item_id")
+    claims = materialize(claims.select("order_item_id", "inventory_item_id", "product_id"))
+    booked = units.select("inventory_item_id", F.struct("product_id", "sold_date").alias("unit"))
+    claimed = claims.groupBy("inventory_item_id").count().join(booked, "inventory_item_id", "left")
+    flags = {
+        "unknown_unit": F.isnull("unit"),
+        "other_product": F.coalesce(F.col("product_id") != F.col("unit.product_id"), F.lit(False)),
+        "still_in_stock": F.isnotnull("unit") & F.isnull("unit.sold_date"),
+        "shared_unit": F.col("count") > 1,
+    }
+    flagged = lookup(claims, claimed, "inventory_item_id", "inner").withColumns(flags)
+    return flagged.where(" OR ".join(flags)).select("order_item_id", "inventory_item_id", *flags)
+
+
 def link_report(table: Callable[[str], DataFrame], keys: Callable[[str], DataFrame]) -> DataFrame:
     """Null and dangling foreign keys on each of the ``LINKS``.
 

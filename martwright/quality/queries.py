@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.model import RECEIVED_AT, SHOP
 from martwright.operators.reshape import union_all
 from martwright.plans.mart import Mart
-from martwright.quality import arrivals, integrity, lineage, profiling
+from martwright.quality import arrivals, integrity, lineage, plausibility, profiling
 from martwright.sources.staged import read_table
 
 STAGING_TABLES = [source.staging_table for source in SHOP.sources.values()]
@@ -42,6 +42,23 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.link_report(mart.table, mart.keys)
 
 
+def stock_sale_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ordered items that the stock records contradict, such as two items shipped from one unit."""
+    mart = Mart.from_folder(spark, folder)
+    return integrity.stock_mismatches(mart.table("fact_order_items"), mart.table("fact_inventory_items"))
+
+
+def price_outliers(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """The items that count as revenue although their price is zero, negative or far above the catalogue's."""
+    mart = Mart.from_folder(spark, folder)
+    return plausibility.odd_prices(mart.sold_lines, mart.products, factor)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The stray spellings of categories, statuses and other labels that survive cleaning, beside the usual ones."""
+    return plausibility.stray_spellings(Mart.from_folder(spark, folder).table)
+
+
 def default_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often cleaning put in a default or changed a text, per column of the dimensions and facts."""
     mart = Mart.from_folder(spark, folder)
@@ -63,3 +80,8 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def row_count_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a source delivered less than half or more than twice its mean of the week before."""
     return arrivals.volume_drift({name: read_table(spark, folder, name) for name in TIMED_TABLES})
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each source is after waits from an hour to a quarter of a year."""
+    return arrivals.completeness_by_wait({name: read_table(spark, folder, name) for name in TIMED_TABLES})

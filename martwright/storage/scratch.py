@@ -15,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
-    return str(OwnedFolder(spark, _checkpoint_root(spark), purpose, temporary=True))
+    return str(OwnedFolder(spark, checkpoint_root(spark), purpose, temporary=True))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class ScratchTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from the version before, and then remove that version."""
-        folder = OwnedFolder(self._spark, _checkpoint_root(self._spark), "table", temporary=True)
+        folder = OwnedFolder(self._spark, checkpoint_root(self._spark), "table", temporary=True)
         rows.write.mode("append").parquet(str(folder))
         self._release()
         self._folder = folder
@@ -60,7 +60,8 @@ class ScratchTable:
             self._folder = None
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session may do without, and then gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:

@@ -98,6 +98,8 @@ class Store:
 
     def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions. Later commits don't change what the result shows."""
+        if not self.holds(table):
+            raise LookupError(f"{self.location} has no table {table.name} yet")
         entry = self._state["tables"][table.name]
         folders = entry["folders"]
         wanted = folders if partitions is None else [partition for partition in partitions if partition in folders]

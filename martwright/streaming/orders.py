@@ -33,7 +33,9 @@ def start_order_fact(raw_orders: DataFrame, store: Store, every: str | None = No
     return start_merging(raw_orders, store, merge, every)
 
 
-def start_status_counts(changes: DataFrame, orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_status_counts(
+    changes: DataFrame, orders: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Apply the change log to the order fact ``orders`` and keep ``STATUS_COUNTS`` of its live orders.
 
     Each batch takes the touched partitions' old rows out of the counts and puts their new rows in.

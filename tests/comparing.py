@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from martwright.definitions import sql_definition
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
+UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -33,10 +34,17 @@ def assert_matches_definition(actual: DataFrame, name: str, folder: str) -> None
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
+    """The same columns, types and rows, from a plan without cross joins or row-by-row Python."""
     expected = connect(folder).sql(statement)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
     assert_same_rows(actual.collect(), expected.fetchall())
+    plan = physical_plan(actual)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

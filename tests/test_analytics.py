@@ -24,6 +24,8 @@ QUERIES = [
     queries.products_bought_together,
     queries.frequent_category_sets,
     queries.daily_stock_on_hand,
+    queries.stock_cover,
+    queries.order_status_transitions,
     queries.web_sessions,
     queries.purchase_funnel,
     queries.order_last_touch,

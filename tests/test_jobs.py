@@ -203,7 +203,8 @@ def test_a_run_goes_on_once_its_missing_file_has_come(tmp_path, warehouse):
         run.start()
     deliver(tmp_path / "inputs")
     run.start(stop_after="load_users")
-    assert sorted(run.report().collect()) == [(1, "validate_inputs", 2, None, True, 1), (2, "load_users", 2, 1, True, 1)]
+    outcomes = sorted(run.report().collect())
+    assert outcomes == [(1, "validate_inputs", 2, None, True, 1), (2, "load_users", 2, 1, True, 1)]
 
 
 def test_partitioned_facts_are_replaced_whole_and_read_by_date(spark, tmp_path, awkward_shop, configure):

@@ -24,6 +24,8 @@ QUERIES = [
     queries.source_contract_check,
     queries.csv_load_with_quarantine,
     queries.schema_evolution_load,
+    queries.delivery_punctuality,
+    queries.redelivered_records,
 ]
 DAY = date(2025, 12, 1)
 

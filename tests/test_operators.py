@@ -34,8 +34,8 @@ def test_running_values_cross_slices(spark, configure, draw, slices):
         expected.append((key, step, value, sum(before), max(before, default=None), min(after, default=None)))
     value = F.col("value")
     frame = spark.createDataFrame(rows, "key int, step int, value int")
-    found = with_running(frame, ["key"], ["step"], sum=TotalBefore(value), last=LastBefore(value), next=FirstAfter(value))
-    assert_same_rows(found.collect(), expected)
+    measures = {"sum": TotalBefore(value), "last": LastBefore(value), "next": FirstAfter(value)}
+    assert_same_rows(with_running(frame, ["key"], ["step"], **measures).collect(), expected)
 
 
 def test_as_of_join_includes_the_moment_itself_and_ignores_nulls(spark):

@@ -18,6 +18,10 @@ QUERIES = [
     queries.staging_to_mart_reconciliation,
     queries.source_freshness,
     queries.row_count_drift,
+    queries.arrival_delays,
+    queries.price_outliers,
+    queries.spelling_variants,
+    queries.stock_sale_mismatches,
 ]
 DAY = date(2025, 7, 1)
 
