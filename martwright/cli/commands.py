@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import inspect
+import json
 from collections.abc import Callable
 from datetime import date, datetime
+from pathlib import PurePosixPath
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,8 @@ from martwright.jobs.daily_run import DailyRun
 from martwright.jobs.partitioned_facts import write_facts_by_date
 from martwright.jobs.sample import write_sample
 from martwright.landing import queries as landing
-from martwright.model import Model
+from martwright.landing.loads import load_all_columns, load_with_quarantine
+from martwright.model import SHOP, Model
 from martwright.models import queries as models
 from martwright.plans import dashboard as tiles
 from martwright.plans import queries as plans
@@ -25,6 +28,8 @@ from martwright.plans.mart import Mart
 from martwright.quality import queries as quality
 from martwright.quality.checks import measure_checks, require_passing
 from martwright.sources.csv_files import write_csv
+from martwright.sources.inference import infer_source
+from martwright.sources.staged import read_table
 from martwright.storage.store import Store
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import queries as streaming
@@ -67,6 +72,21 @@ def build(warehouse: Warehouse, inputs: str, model: Model) -> None:
     steps.build_model(warehouse, inputs, model)
 
 
+def describe(warehouse: Warehouse, path: str, delimiter: str) -> None:
+    """Infer the column types of a new CSV source from all of its records, and print its entry for the description."""
+    source = infer_source(warehouse.spark, PurePosixPath(path).stem, path, delimiter)
+    print(f"[sources.{source.name}]")
+    print("columns =", json.dumps([f"{name} {kind}" for name, kind in source.columns.items()], ensure_ascii=False))
+    print("delimiter =", json.dumps(delimiter))
+
+
+def land(warehouse: Warehouse, source: str, staged: str, all_columns: bool) -> None:
+    """Load a source's records from the landing zone into staging, setting bad ones aside."""
+    files, records = (read_table(warehouse.spark, staged, name) for name in ("landing_files", "landing_records"))
+    load = load_all_columns if all_columns else load_with_quarantine
+    load(files, records, SHOP.source(source), warehouse.staging)
+
+
 def check(warehouse: Warehouse) -> None:
     """Run the quality checks on the mart, and fail if any of them does."""
     require_passing(measure_checks(steps.open_mart(warehouse).table))
@@ -95,6 +115,12 @@ def increment(
     _deliver(result, output, output_format)
 
 
+def changes(warehouse: Warehouse, staged: str, output: str | None, output_format: str) -> None:
+    """Merge the order system's change log into a stored order fact."""
+    result = incremental.cdc_merge_orders(warehouse.spark, staged, _increment_folder(warehouse, "changed_orders"))
+    _deliver(result, output, output_format)
+
+
 def backfill(warehouse: Warehouse, first: date, last: date, staged: str | None) -> None:
     """Recompute a range of order dates in the incrementally kept daily metrics."""
     mart = Mart.from_folder(warehouse.spark, staged or warehouse.location)

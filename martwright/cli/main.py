@@ -22,6 +22,10 @@ from martwright.storage.warehouse import Warehouse
 
 log = logging.getLogger("martwright")
 
+AddCommand = Callable[[Callable], argparse.ArgumentParser]
+
+STAGED_HELP = "a folder of staged Parquet tables to read in place of the warehouse"
+
 
 class JsonLines(logging.Formatter):
     """One JSON object per log record, with everything passed as ``extra`` as a field of its own."""
@@ -64,7 +68,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    refresh, daily, build = map(command, (commands.refresh, commands.daily, commands.build))
+    _add_building(command)
+    _add_reading(command)
+    _add_updating(command)
+    return parser
+
+
+def _add_building(command: AddCommand) -> None:
+    refresh, daily = command(commands.refresh), command(commands.daily)
+    build, describe = command(commands.build), command(commands.describe)
     refresh.add_argument("--step", choices=STEPS, default="all")
     refresh.add_argument("--source", help="the source that the step load_table reloads")
     daily.add_argument("--run-id", default=datetime.now(UTC).date().isoformat(), help="by default today's date")
@@ -75,30 +87,39 @@ def _parser() -> argparse.ArgumentParser:
     for loading in (refresh, daily, build):
         loading.add_argument("--inputs", required=loading is not refresh, help="the folder of the CSV sources")
         loading.add_argument("--model", type=_read_model, default=SHOP, help="a TOML file in place of shop.toml")
+    describe.add_argument("path", help="a CSV file, or a folder of them")
+    describe.add_argument("--delimiter", default=",")
 
+
+def _add_reading(command: AddCommand) -> None:
     command(commands.check)
     command(commands.dashboard)
     _add_reports(command(commands.report))
+    export, sample = command(commands.export), command(commands.sample)
+    for copying in (export, sample):
+        copying.add_argument("target", help="the folder to write to")
+    sample.add_argument("--target-prefix", default="dev_", help="the prefix of the sample's namespace")
+    sample.add_argument("--fraction", type=float, default=0.1)
+    sample.add_argument("--seed", type=int, default=1)
+
 
-    increment, backfill, stream = map(command, (commands.increment, commands.backfill, commands.stream))
+def _add_updating(command: AddCommand) -> None:
+    land, increment, changes = command(commands.land), command(commands.increment), command(commands.changes)
+    backfill, stream = command(commands.backfill), command(commands.stream)
+    land.add_argument("source", choices=SHOP.sources)
+    land.add_argument("--all-columns", action="store_true", help="keep every delivered column, as text")
     increment.add_argument("job", choices=commands.INCREMENTS)
     increment.add_argument("--until", type=datetime.fromisoformat, help="take only rows received before this UTC time")
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--every", help="an interval such as '1 minute'; without, it stops once it has caught up")
-    for merging in (increment, backfill, stream):
-        merging.add_argument("--staged", required=merging is stream, help="the folder of the staged Parquet tables")
-    for keeping in (increment, stream):
-        _add_output(keeping)
-
-    export, sample = map(command, (commands.export, commands.sample))
-    for copying in (export, sample):
-        copying.add_argument("target", help="the folder to write to")
-    sample.add_argument("--target-prefix", default="dev_", help="the prefix of the sample's namespace")
-    sample.add_argument("--fraction", type=float, default=0.1)
-    sample.add_argument("--seed", type=int, default=1)
-    return parser
+    for from_folder in (land, changes, stream):
+        from_folder.add_argument("--staged", required=True, help="the folder of the staged Parquet tables")
+    for from_either in (increment, backfill):
+        from_either.add_argument("--staged", help=STAGED_HELP)
+    for returning in (increment, changes, stream):
+        _add_output(returning)
 
 
 def _add_reports(parser: argparse.ArgumentParser) -> None:
@@ -106,7 +127,7 @@ def _add_reports(parser: argparse.ArgumentParser) -> None:
     choices = parser.add_subparsers(required=True, dest="name", metavar="REPORT")
     for name, report in commands.REPORTS.items():
         choice = choices.add_parser(name, help=_summary(report), description=report.__doc__)
-        choice.add_argument("--staged", help="a folder of staged Parquet tables to read in place of the warehouse")
+        choice.add_argument("--staged", help=STAGED_HELP)
         _add_output(choice)
         for parameter in list(inspect.signature(report).parameters.values())[2:]:
             kind = type(parameter.default)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_text import is_misfit, parse_value, position_of
+from martwright.functions.csv_text import is_misfit, position_of
 from martwright.landing.records import parse_records, well_formed_records, with_header
 from martwright.model import SHOP, Model
 from martwright.operators.joins import lookup
 from martwright.operators.reshape import record_array
+from martwright.sources.inference import field_types
 
 
 def record_soundness(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -54,24 +55,14 @@ def record_novelty(files: DataFrame, records: DataFrame) -> DataFrame:
 def inferred_types(files: DataFrame, records: DataFrame) -> DataFrame:
     """For every column of every file, the narrowest type that all of its non-empty values fit."""
     files = with_header(files)
-    values = well_formed_records(records, files).select("file_id", F.posexplode("fields").alias("position", "value"))
-    kinds = values.where(F.col("value") != "").groupBy("file_id", "position", _narrowest(F.col("value"))).count()
-    columns = kinds.groupBy("file_id", "position").agg(
-        F.sum("count").alias("value_count"), F.sort_array(F.collect_set("kind")).alias("kinds")
-    )
-    # Whole numbers also fit doubles. Any other mix of types is text.
-    inferred = (
-        F.when(F.size("kinds") == 1, F.col("kinds")[0])
-        .when(F.col("kinds") == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
+    columns = field_types(well_formed_records(records, files), "file_id")
     named = files.select("file_id", F.posexplode("header").alias("position", "column_name"))
     return named.join(columns, ["file_id", "position"], "left").select(
         "file_id",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
         F.zeroifnull("value_count").alias("value_count"),
-        inferred.alias("inferred_type"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
     )
 
 
@@ -99,24 +90,6 @@ def required_column_check(files: DataFrame, records: DataFrame, model: Model = S
     )
 
 
-def _narrowest(value: Column) -> Column:
-    """The narrowest type of one value. Digits with a leading zero are a code, which a number would spoil."""
-
-    def fits(kind: str) -> Column:
-        return parse_value(value, kind).isNotNull()
-
-    is_code = value.rlike(r"\A-?0[0-9]")
-    return (
-        F.when(~is_code & fits("bigint"), "bigint")
-        .when(~is_code & fits("double"), "double")
-        .when(fits("boolean"), "boolean")
-        .when(fits("date"), "date")
-        .when(fits("timestamp_ntz"), "timestamp")
-        .otherwise("string")
-        .alias("kind")
-    )
-
-
 def _required_columns(model: Model) -> Column:
     """For a file, the name, type and header position of each column that it must have; null for unknown files."""
     choices = []

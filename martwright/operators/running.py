@@ -114,7 +114,7 @@ class OrderedGroups:
             measure.over(F.col(name), _frame(self.keys, ["_slice"], measure)).alias(name)
             for name, measure in measures.items()
         ]
-        slices = self.sliced.dropna(subset="_slice").groupBy(*self.keys, "_slice").agg(*summaries)
+        slices = self.sliced.dropna(subset="_slice").groupBy("_slice", *self.keys).agg(*summaries)
         return slices.select(F.struct(*self.keys, "_slice").alias("_for_slice"), F.struct(*added).alias("_outside"))
 
 

@@ -23,7 +23,6 @@ from martwright.storage.files import OwnedFolder, SharedPath
 from martwright.storage.scratch import scratch_folder
 
 IDS_PER_PARTITION = 4_000_000
-MAX_ID_PARTITIONS = 16_384
 KEPT_COMMITS = 10
 # Up to this many partitions are written by the tasks that computed them, without a shuffle to save files.
 FEW_PARTITIONS = 16
@@ -50,7 +49,9 @@ class StoredTable:
 class Store:
     """The tables and the progress of one job, as of its last commit. A store has one writer at a time.
 
-    ``ids_per_partition`` takes effect when the store is created. Ranges wrap around after ``MAX_ID_PARTITIONS``.
+    The id ranges are fixed when the store is created. They hold ``ids_per_partition`` ids, and wrap around after as
+    many as the session has shuffle partitions, so that scattered ids can't make countless small files.
+
     A folder that this object wrote is removed once none of the last ``kept_commits`` names it; ``None`` keeps all.
     """
 
@@ -64,7 +65,8 @@ class Store:
         self.spark = spark
         self.location = location
         self._commits = SharedPath(spark, f"{location}/commits")
-        self._state = {"version": 0, "ids_per_partition": ids_per_partition, "progress": {}, "tables": {}}
+        id_ranges = {"width": ids_per_partition, "count": shuffle_partitions(spark)}
+        self._state = {"version": 0, "id_ranges": id_ranges, "progress": {}, "tables": {}}
         for name in self._commits.names()[-1:]:
             self._state = json.loads((self._commits / name).read_text())
         self._own_folders: dict[str, OwnedFolder] = {}
@@ -107,7 +109,7 @@ class Store:
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
     def partition_sizes(self, table: StoredTable, rows: DataFrame) -> dict[str, int]:
-        """How many of the rows fall into each partition. There are at most ``MAX_ID_PARTITIONS``, or one per date."""
+        """How many of the rows fall into each partition. The number of partitions doesn't grow with the rows."""
         sizes = rows.groupBy(self._partition(table, rows).alias("part")).count()
         return dict(sizes.select(F.coalesce(F.col("part").cast("string"), F.lit(NULL_PARTITION)), "count").collect())
 
@@ -136,7 +138,7 @@ class Store:
         """Write the rows to a new folder, and return its name under every partition that has rows."""
         labelled = rows.withColumn("part", self._partition(table, rows))
         if table.is_summary:
-            labelled = labelled.repartition(shuffle_partitions(self.spark), "part")
+            labelled = labelled.repartition(shuffle_partitions(self.spark), F.xxhash64("part"))
         elif partitions is None or len(partitions) > FEW_PARTITIONS:
             labelled = labelled.hint("rebalance", "part")
         version = str(self._state["version"] + 1)
@@ -150,7 +152,7 @@ class Store:
             return F.lit("all")
         value = F.col(table.partitioned_by)
         if table.has_id_ranges(rows):
-            return F.pmod(F.floor(value / self._state["ids_per_partition"]), MAX_ID_PARTITIONS)
+            return F.pmod(F.floor(value / self._state["id_ranges"]["width"]), self._state["id_ranges"]["count"])
         return value
 
     def _expire_own_folders(self) -> None:

@@ -1,7 +1,8 @@
 """The streaming jobs over a folder of staged tables. Each returns its table once the stream has stopped.
 
 A job keeps its tables and its checkpoint under ``location`` and resumes from there; by default it starts afresh in
-scratch space. It stops when it has caught up, unless it is told to run ``every`` so often.
+scratch space. It stops when it has caught up, unless it is told to run ``every`` so often. Tables that a job
+only looks things up in, such as the products, are taken as they are when it starts.
 """
 
 from __future__ import annotations

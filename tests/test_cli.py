@@ -8,8 +8,10 @@ import pytest
 
 from martwright.cli import main as cli
 from martwright.incremental.metrics import METRICS
+from martwright.model import Model
 from martwright.storage.store import Store
 from tests.awkward_shop import write_table
+from tests.comparing import assert_matches_definition
 from tests.deliveries import ORDER, ROWS, deliver
 
 
@@ -82,3 +84,24 @@ def test_the_help_describes_every_report(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "--help")
     assert "One cleaned row per web event" in capsys.readouterr().out
+
+
+def test_a_new_source_is_described_from_all_of_its_values_and_can_then_be_loaded(run, tmp_path, capsys):
+    lines = ["ID,Zip,Rate,Seen,Open,Note", *["1,12345,2,2025-07-01 10:00:00+03:00,true,"] * 500, "2,01234,2.5,,FALSE,"]
+    (tmp_path / "shops.csv").write_text("\n".join(lines))
+    assert run("describe", str(tmp_path / "shops.csv")) == 0
+    description = capsys.readouterr().out
+    schema = "id bigint, zip string, rate double, seen timestamp_ntz, open boolean, note string"
+    assert Model.from_toml(description).source("shops").schema == schema
+    (tmp_path / "model.toml").write_text(description)
+    assert run("build", "--inputs", str(tmp_path), "--model", str(tmp_path / "model.toml")) == 0
+    assert logged(capsys)[-1]["rows"] == 501
+
+
+def test_the_landing_zone_and_the_change_log_reach_the_warehouse(run, spark, tmp_path, awkward_shop):
+    assert run("land", "users", "--staged", awkward_shop) == 0
+    assert run("land", "users", "--staged", awkward_shop, "--all-columns") == 0
+    stored = {path.name for path in tmp_path.glob("built/staging/*")}
+    assert stored == {"users_accepted", "users_quarantine", "users_delivered"}
+    assert run("changes", "--staged", awkward_shop, "--output", str(tmp_path / "orders")) == 0
+    assert_matches_definition(spark.read.parquet(str(tmp_path / "orders")), "cdc_merge_orders", awkward_shop)
