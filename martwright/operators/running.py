@@ -81,11 +81,11 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Store the rows and cut their large groups. Rows that tie in ``order`` stay in one slice."""
-        rows, row_count = materialize_counted(rows)
-        placed = rows.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": F.struct(*order)})
+        uncut, row_count = materialize_counted(rows.withColumn("_slice", F.lit(0)))
+        placed = uncut.withColumns({"_group": F.xxhash64("_slice", *keys), "_position": F.struct(*order)})
         cuts, most_cuts = _choose_cuts(placed, row_count)
-        sliced = _with_slices(placed, cuts, most_cuts) if most_cuts else rows.withColumn("_slice", F.lit(0))
-        return cls(sliced.select(*rows.columns, "_slice"), keys, order, is_cut=most_cuts > 0)
+        sliced = _with_slices(placed, cuts, most_cuts).select(uncut.columns) if most_cuts else uncut
+        return cls(sliced, keys, order, is_cut=most_cuts > 0)
 
     @property
     def rows(self) -> DataFrame:
