@@ -100,7 +100,7 @@ def open_mart(warehouse: Warehouse) -> Namespace:
     """A built mart, ready to be read. Views that a catalog without a metastore has forgotten are published again."""
     mart = warehouse.mart
     mart.create()
-    if not all(map(mart.holds, VIEWS)):
+    if not mart.names().issuperset(VIEWS):
         publish_views(warehouse)
     return mart
 

@@ -6,6 +6,7 @@ a TOML file and no new code. ``shop.toml`` describes the shop; its keys are the
 
 from __future__ import annotations
 
+import re
 import tomllib
 from dataclasses import dataclass, field
 from importlib import resources
@@ -124,6 +125,9 @@ class Model:
     @classmethod
     def from_toml(cls, text: str) -> Model:
         description = tomllib.loads(text)
+        for name in (*description["sources"], *description.get("tables", {})):
+            if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+                raise ValueError(f"The name {name!r} may have only lower-case letters, digits and underscores")
         model = cls({}, {})
         for name, entry in description["sources"].items():
             columns = dict(column.split(maxsplit=1) for column in entry["columns"])

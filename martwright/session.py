@@ -20,9 +20,11 @@ MAX_CONCURRENT_JOBS = 8
 
 # Results depend on none of these settings.
 SETTINGS = {
-    # Splitting the hot keys of joins needs adaptive execution.
+    # Splitting the hot keys of joins needs adaptive execution. Beyond 2,000 shuffle partitions it also needs the
+    # third setting, without which Spark reports the mean size for all blocks and so overlooks the hot ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The jobs build many similar plans. These three save a stack trace per column and let compiled code be reused.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -76,13 +76,14 @@ class Namespace:
         actual = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if SharedPath(self.spark, actual).uri != self.location:
             raise ValueError(f"The namespace {self.name} already lies at {actual}, not at {self.location}")
-        for name in SharedPath(self.spark, self.location).names():
-            if not self.holds(name) and (folder := self._builds(name).current):
+        for name in set(SharedPath(self.spark, self.location).names()) - self.names():
+            if folder := self._builds(name).current:
                 self.link_table(name, folder)
         self._is_created = True
 
-    def holds(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+    def names(self) -> set[str]:
+        """The tables and views that the catalog knows here."""
+        return {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.name}").collect() if not row.isTemporary}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -97,9 +98,11 @@ class Namespace:
         builds = {name: self._builds(name) for name in tables}
         written = run_side_by_side(self.spark, lambda name: _write_counting(tables[name], builds[name].idle), tables)
         row_counts = dict(zip(tables, written, strict=True))
+        known = self.names()
         for name, row_count in row_counts.items():
             builds[name].finish(row_count)
-            self._switch_table(name, builds[name].current, tables[name].schema)
+            publish = self._switch_table if name in known else self.link_table
+            publish(name, builds[name].current, tables[name].schema)
             log.info("table replaced", extra={"table": self.qualified(name), "rows": row_count})
         return row_counts
 
@@ -113,9 +116,7 @@ class Namespace:
 
     def _switch_table(self, name: str, folder: str, schema: StructType) -> None:
         """Point the table at a folder. Only one whose columns have changed is declared anew, which keeps its files."""
-        if not self.holds(name):
-            self.link_table(name, folder, schema)
-        elif self.table(name).schema.simpleString() == schema.simpleString():
+        if self.table(name).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(folder)}")
         else:
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")

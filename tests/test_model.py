@@ -20,6 +20,7 @@ layer = "dimensions"
         ('source = "stores"\ncolumns = [{ name = "id" }]', "Unknown source 'stores'"),
         ('source = "shops"\ncolumns = [{ name = "id" }, { name = "town" }]', "that shops lacks: town"),
         ('source = "shops"\ncolumns = [{ name = "id" }]\nparent = "dim_towns"', "after its parent dim_towns"),
+        ("[tables.Dim-Towns]", "'Dim-Towns' may have only lower-case"),
     ],
 )
 def test_a_faulty_description_is_refused(entry, complaint):

@@ -96,6 +96,12 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_in_one_task(hot_ro
     assert "skew=true" in final_plan(looked_up.groupBy().sum())
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, hot_rows, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": "2001"})
+    joined = lookup(hot_rows, spark.range(ROWS).toDF("key"), "key", "inner")
+    assert "skew=true" in final_plan(joined.groupBy().sum())
+
+
 def test_the_metrics_split_the_items_of_a_best_seller(spark, hot_rows, as_on_a_cluster):
     orders = spark.range(ROWS).selectExpr("id AS order_id", "DATE '2025-07-01' AS order_date", "'new' AS order_status")
     items = hot_rows.toDF("order_id", "product_id", "line_revenue").withColumn("item_status", F.lit("new"))
