@@ -56,9 +56,10 @@ def completeness_by_wait(tables: dict[str, DataFrame]) -> DataFrame:
     """
     waits = []
     for hours in WAIT_HOURS:
-        arrived = F.count_if(F.col("received_at") <= F.col("created_at") + interval(timedelta(hours=hours)))
+        arrived = F.count_if(F.col("delay") <= interval(timedelta(hours=hours)))
         waits.append({"wait_hours": hours, "arrived_rows": arrived, "pending_rows": F.count("*") - arrived})
-    counts = _arrivals(tables).dropna(subset="created_at").groupBy("table_name").agg(as_rows(waits))
+    delays = _arrivals(tables).dropna(subset="created_at").withColumn("delay", F.expr("received_at - created_at"))
+    counts = delays.groupBy("table_name").agg(as_rows(waits))
     return counts.withColumn("completeness", F.expr("arrived_rows / (arrived_rows + pending_rows)"))
 
 
