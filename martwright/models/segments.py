@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AXES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary"}
@@ -20,10 +22,17 @@ def buyer_segments(buyers: DataFrame, count: int, seed: int = 1) -> DataFrame:
 
 
 def _standardised(buyers: DataFrame) -> DataFrame:
-    """Logarithms keep a few very large accounts from taking a segment each. A constant measure gives 0."""
-    logs = buyers.select("user_id", *[F.log1p(F.greatest(raw, F.lit(0))).alias(axis) for axis, raw in AXES.items()])
+    """Logarithms keep a few very large accounts from taking a segment each.
+
+    A constant measure gives 0, and so does an amount that isn't finite, which would otherwise spoil all the others.
+    """
+    logs = buyers.select("user_id", *[_logarithm(F.col(raw)).alias(axis) for axis, raw in AXES.items()])
     moments = logs.agg(*[F.array(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in AXES])
     return logs.withColumns({
-        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(AXES, moments.first())
+        axis: F.zeroifnull((F.col(axis) - mean) / deviation) if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(AXES, moments.first(), strict=True)
     })
+
+
+def _logarithm(measure: Column) -> Column:
+    return F.when(measure < math.inf, F.log1p(F.greatest(measure, F.lit(0))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +49,11 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     the profile is an aggregate of those counts.
     """
     columns = [{"table_name": name, "column_name": column} for name, rows in tables.items() for column in rows.columns]
-    frequencies, first_no = [], 0
-    for rows in tables.values():
-        frequencies.append(_value_counts(rows, first_no))
-        first_no += len(rows.columns)
-    names = constant_rows(rows.sparkSession, [{"column_no": no} | column for no, column in enumerate(columns)])
+    first_numbers = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    frequencies = union_all(map(_value_counts, tables.values(), first_numbers))
+    names = constant_rows(frequencies.sparkSession, [{"column_no": no} | column for no, column in enumerate(columns)])
     filled = F.when(~F.col("is_null"), F.col("count"))
-    profile = union_all([*frequencies, names]).groupBy("column_no").agg(
+    profile = union_all([frequencies, names]).groupBy("column_no").agg(
         F.zeroifnull(F.sum("count")).alias("row_count"),
         F.zeroifnull(F.sum(F.when(F.col("is_null"), F.col("count")))).alias("null_count"),
         F.count(filled).alias("distinct_count"),

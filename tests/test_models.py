@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.models import queries
 from martwright.models.forecast import backtest
 from martwright.models.propensity import repeat_chances, return_risks
+from martwright.models.segments import buyer_segments
 from martwright.plans.mart import Mart
 from tests.comparing import assert_same_rows, defined_rows
 
@@ -108,6 +109,13 @@ def test_segments_are_compact(spark, shop, sample_shop):
         assert scatter[0] <= 0.8 * scatter[1]
 
 
+def test_an_amount_that_is_not_finite_counts_as_average(spark):
+    amounts = [0.0, 99.0, float("nan"), float("inf")]
+    schema = "user_id bigint, recency_days int, frequency bigint, monetary double"
+    buyers = spark.createDataFrame([(no, 5, 1, amount) for no, amount in enumerate(amounts)], schema)
+    assert [row.monetary_z for row in sorted(buyer_segments(buyers, 2).collect())] == pytest.approx([-1, 1, 0, 0])
+
+
 def test_recommendations_are_new_personal_and_beat_popularity(spark, shop, sample_shop):
     owned, bought_later = defaultdict(set), defaultdict(set)
     for line in defined_rows("sold_items", shop):

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from martwright.sources import staged
 from martwright.storage.store import Store
-from martwright.streaming import queries
+from martwright.streaming import queries, web
 from tests.awkward_shop import write_table
 from tests.comparing import assert_matches_definition
 
@@ -53,3 +55,18 @@ def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch
         if part == 1:
             forget_last_batch(location)
     assert_matches_definition(result, query.__name__, str(folder))
+
+
+def test_a_running_stream_lets_a_late_event_join_two_visits_over_midnight(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staged, "BATCH_BYTES_PER_CORE", 1)
+    first, late, last = (datetime(2025, 7, 1, 23, 20) + timedelta(minutes=30 * no) for no in range(3))
+    for no, moment in enumerate([first, last, late]):
+        write_table(tmp_path, "events_raw", [(no, 7, "s", "home", None, "Email", "/", moment, last)], f"{no}.parquet")
+    store = Store(spark, str(tmp_path / "job"))
+    running = web.start_visits(staged.stream_table(spark, str(tmp_path), "events_raw"), store, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert running.isActive and running.lastProgress.batchId >= 2
+    finally:
+        running.stop()
+    assert web.visits(store).collect() == [(7, first, last, 3)]
