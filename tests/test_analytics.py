@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import random
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 
 from martwright.analytics import queries
+from tests.awkward_shop import write_shop
 from tests.comparing import assert_matches_definition, defined_rows
 
 QUERIES = [
@@ -37,6 +41,19 @@ def test_query_matches_its_definition(spark, shop, query):
     assert_matches_definition(query(spark, shop), query.__name__, shop)
 
 
+@pytest.mark.parametrize("query", [queries.dim_users_history, queries.orders_with_user_as_of])
+def test_the_history_of_an_account_that_fills_many_slices_is_whole(spark, tmp_path, awkward_tables, query):
+    """A made-up guest account rarely moves, so long runs of equal versions lie across the cuts."""
+    draw, city, users, orders = random.Random(5), "Ely", list(awkward_tables["users_raw"]), []
+    for hour in range(1500):
+        moment = datetime(2025, 7, 1) + timedelta(hours=hour)
+        city = draw.choice(["Ely", "Rye", None]) if draw.random() < 0.008 else city
+        users.append((500, "Guest", None, None, None, None, city, None, None, None, moment, None, None, moment))
+        orders.append((hour, 500, "Complete", moment - timedelta(minutes=draw.choice([0, 90])), 1, moment))
+    shop = write_shop(tmp_path, users_raw=users, orders_raw=orders)
+    assert_matches_definition(query(spark, shop), query.__name__, shop)
+
+
 def test_product_rank_equals_the_direct_solution_of_its_equations(spark, shop):
     ranked = sorted(queries.product_copurchase_rank(spark, shop).collect())
     index = {row.product_id: no for no, row in enumerate(ranked)}

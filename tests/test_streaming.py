@@ -8,8 +8,8 @@ import pytest
 
 from martwright.sources import staged
 from martwright.storage.store import Store
-from martwright.streaming import queries, web
-from tests.awkward_shop import write_table
+from martwright.streaming import ingest, queries, web
+from tests.awkward_shop import write_shop, write_table
 from tests.comparing import assert_matches_definition
 
 # Each query with the tables that it reads as streams.
@@ -70,3 +70,20 @@ def test_a_running_stream_lets_a_late_event_join_two_visits_over_midnight(spark,
     finally:
         running.stop()
     assert web.visits(store).collect() == [(7, first, last, 3)]
+
+
+def test_ingested_records_keep_their_fields_by_name_or_their_text_and_reason(spark, tmp_path):
+    # The records are made up, and all but the first are deliberately unfit.
+    landed_at = datetime(2025, 12, 1)
+    files = [(no, landed_at.date(), name, landed_at, "ID, City,id") for no, name in enumerate(["users.csv", "x.csv"])]
+    records = [(1, 0, '7,"Ely, North",8'), (2, 0, '7,"Ely,8'), (3, 0, "7"), (4, 1, "7,Ely,8"), (5, 9, "7,Ely,8")]
+    folder, location = write_shop(tmp_path, landing_files=files, landing_records=records), str(tmp_path / "job")
+    queries.stream_staging_ingest(spark, folder, location)
+    stored = ingest.ingested_records(spark, location).orderBy("record_id")
+    assert stored.select("zone", "source", "fields", "record_text", "reject_reason").collect() == [
+        ("staging", "users", {"id": "7", "city": "Ely, North"}, None, None),
+        ("quarantine", "users", None, '7,"Ely,8', "bad_quote"),
+        ("quarantine", "users", None, "7", "bad_width"),
+        ("quarantine", None, None, "7,Ely,8", "unknown_source"),
+        ("quarantine", None, None, "7,Ely,8", "unlisted_file"),
+    ]
