@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A dimension that is too large to broadcast is hashed if its partitions prove small, so facts need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs build many similar plans. These three save a stack trace per column and let compiled code be reused.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
