@@ -37,7 +37,6 @@ COUNTED_PATTERNS = {
     "n_capital_runs": r"\p{Lu}{2,}",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
     "n_sentence_ends": r"[.!?](?<=\p{L}.)(?!\S)",
-    "n_short_words": r"\s\p{L}{1,3}+(?!\S)",
     "n_letterless_words": r"\s[^\s\p{L}]++(?!\S)",
     "n_odd_words": r"[^\s\p{L}\p{M}.,'’-](?:(?<![!?;:])|\S)\S*",
 }
@@ -63,10 +62,10 @@ RULES = (
     Rule("letterless_words", bad="n_letterless_words > 0.2 * n_words"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
-    Rule("poor_vocabulary", bad="n_distinct_words < least(2 * sqrt(n_words), n_words / 2)"),
+    Rule("stutter", bad="n_stutters > 0.2 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule("vocabulary", bad="n_distinct_words < pow(n_words, 0.75)", good="n_distinct_words > pow(n_words, 0.85)"),
     Rule("plain_words", bad="n_odd_words > 0.25 * n_words", good="n_odd_words < 0.1 * n_words"),
-    Rule("function_words", bad="n_short_words < 0.05 * n_words", good="n_short_words > 0.2 * n_words"),
     Rule("sentences", bad="n_words > 100 * (n_sentence_ends + 1)", good="n_words < 30 * n_sentence_ends"),
 )
 
@@ -122,7 +121,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_repeat_words": let(F.col("words"), _repeated_words),
+        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_stutters": F.size(F.filter("words", lambda word, index: word == F.get("words", index - 1))),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }
@@ -153,28 +153,33 @@ def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], rule_count: i
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting the windows puts equal ones side by side."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-
-    def window_at(first: Column, start: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[start + step] for step in range(1, REPEAT_WINDOW)))
-
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            return window["text"].isin(F.get(ordered, index - 1)["text"], F.get(ordered, index + 1)["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    """How many words lie in a window that occurs twice."""
+    size = F.lit(REPEAT_WINDOW)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), size))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), starts_of_twins), covered))
+        return F.when(all_differ, 0).otherwise(let(_places_of_twins(windows), covered))
+
+    window_ahead = rf"(?=((?: [^ ]++){{{REPEAT_WINDOW}}})) [^ ]++"
+    return let(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(window_ahead), 1), count)
+
+
+def _places_of_twins(texts: Column) -> Column:
+    """The indices of the texts that occur twice. Sorting by a hash, which carries the index, puts them side by side."""
+    count = F.size(texts)
+
+    def key(text: Column, index: Column) -> Column:
+        return F.call_function("div", F.shiftright(F.xxhash64(text), 1), count) * count + index
+
+    def twins(order: Column) -> Column:
+        return F.filter(order, lambda place, rank: texts[place].isin([texts[F.get(order, rank + side)] for side in (-1, 1)]))
 
-    return let(F.transform(firsts, window_at), count)
+    order = F.transform(F.sort_array(F.transform(texts, key)), lambda packed: F.pmod(packed, count).cast("int"))
+    return F.sort_array(let(order, twins))
 
 
 def _estimate(observations: Sequence[tuple[int, float]]) -> float:

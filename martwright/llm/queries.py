@@ -7,14 +7,22 @@ operator returns bulky texts or ids, its query reports counts and checksums of t
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.contamination import find_contamination
 from martwright.llm.mixing import Level, Recipe, mix_sources
+from martwright.llm.near_duplicates import group_near_duplicates
+from martwright.llm.paragraphs import remove_repeated_paragraphs
 from martwright.llm.pseudonyms import pseudonymize
 from martwright.llm.quality import score_quality
+from martwright.llm.repeated_windows import remove_repeated_windows
 from martwright.llm.secret_scan import SHAPES, scan_secrets
+from martwright.llm.token_files import read_token_files, write_token_files
+from martwright.llm.toxicity import score_toxicity, train_toxicity
+from martwright.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +30,10 @@ log = logging.getLogger(__name__)
 KEY_SETTING = "spark.martwright.pseudonym.secret"
 TRIAL_KEY = "public key for trial runs"
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+DOCUMENT_SHINGLE_WORDS = 4
+TOXIC_SCORE = 0.7
+
 # The sources are numbered: the first ten are crawls, the next five are books, and the rest are articles.
 DOMAIN = "CASE WHEN source RLIKE '^src[0-9]$' THEN 'web' WHEN source RLIKE '^src1[0-4]$' THEN 'books' ELSE 'articles' END"
 TRAINING_MIX = Recipe(
@@ -76,6 +88,57 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def paragraph_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without its repeated paragraphs and passages, and how much went."""
+    cut = remove_repeated_paragraphs(read_table(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", _count(F.col("removed")).alias("n_spans"), "text")
+
+
+def window_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every text is covered by 50 bytes of an earlier one, and a checksum of the rest."""
+    cut = remove_repeated_windows(read_table(spark, folder))
+    summary = [_count(F.col("removed")).alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]
+    return cut.select("doc_id", "n_bytes", "n_removed", *summary)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every text is quoted from the benchmark, from which items, and its longest quotation in words."""
+    items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
+    return find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count(items).alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.zeroifnull(F.array_max("matches.length")).alias("longest_match"),
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the token files, and a checksum of its ids there."""
+    return write_and_audit_tokens(read_table(spark, folder), scratch_folder(spark, "tokens"))
+
+
+def write_and_audit_tokens(docs: DataFrame, target: str) -> DataFrame:
+    """Write token files with the ``TOKENIZER_FILE`` of the folder ``$TOKENIZER_DIR``, and report what they hold."""
+    write_token_files(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_token_files(docs.sparkSession, target).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third of them are ``held_out`` of training, to measure it by."""
+    docs, held_out = read_table(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = score_toxicity(docs, train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, folder), DOCUMENT_SHINGLE_WORDS)
+
+
 def _count(elements: Column) -> Column:
     return F.size(elements).cast("long")
 
