@@ -1,16 +1,18 @@
 """Quality filtering by weak supervision (Dawid and Skene, 1979; Ratner and others, 2016).
 
 Every rule votes for or against a text, or abstains. Expectation-maximisation learns from their agreement, without
-labels, how often each is right. A text is then judged by its posterior probability, so a single unreliable rule
-can't reject it. The texts are read once, by built-in functions only, and never shuffled for scoring.
+labels, how accurate each is on good texts and on bad ones. A text is then judged by its posterior probability, so a
+single unreliable rule can't reject it. The texts are read once, by built-in functions only.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,11 @@ REPEAT_WINDOW = 8
 
 # The model is fitted on the counts of the vote patterns, of which there are at most 3 ** MAX_RULES.
 MAX_RULES = 12
-# Each estimate starts from this belief, which weighs as much as this many documents.
-PRIOR_BELIEF, PRIOR_WEIGHT = 0.8, 5
-TOLERANCE, MAX_ITERATIONS = 1e-9, 10_000
+# The beliefs that estimates start from, each weighing as much as a few texts: the share of good texts, and the chances
+# that a vote is right, withheld or wrong.
+PRIOR_GOOD_SHARE, PRIOR_CHANCES, PRIOR_WEIGHT = 0.8, {1: 0.45, 0: 0.5, -1: 0.05}, 2
+VOTES = GOOD, ABSTAIN, BAD = 1, 0, -1
+TOLERANCE, MAX_ITERATIONS = 1e-7, 5000
 
 # What is counted in a text besides its words and lines.
 COUNTED_PATTERNS = {
@@ -52,7 +56,7 @@ class Rule:
 
     @property
     def vote(self) -> Column:
-        return F.when(F.expr(self.bad), -1).when(F.expr(self.good), 1).otherwise(0)
+        return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
 
 
 RULES = (
@@ -72,13 +76,32 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and for each rule the probability that a vote of it is right."""
+    """The share of good texts, and by (rule number, truth, vote) the chance that the rule votes so on such a text."""
 
     good_share: float
-    accuracies: tuple[float, ...]
+    chances: Mapping[tuple[int, int, int], float]
 
-    def log_odds(self, votes: Sequence[int] | Sequence[Column]) -> float | Column:
-        return sum((vote * _logit(right) for vote, right in zip(votes, self.accuracies)), _logit(self.good_share))
+    def accuracy(self, rule: int) -> float:
+        """How often the rule is right when it votes."""
+        shares = {GOOD: self.good_share, BAD: 1 - self.good_share}
+        right, wrong = (sum(shares[truth] * self.chances[rule, truth, side * truth] for truth in shares) for side in (1, -1))
+        return right / (right + wrong)
+
+    def evidence(self, rule: int, vote: int) -> float:
+        """What a vote adds to the log odds of a good text.
+
+        Only objections count against a text. That keeps the classes from swapping their meanings, and a corpus
+        without junk from being split in two.
+        """
+        weight = math.log(self.chances[rule, GOOD, vote] / self.chances[rule, BAD, vote])
+        return min(weight, 0.0) if vote == BAD else max(weight, 0.0)
+
+    @property
+    def prior_log_odds(self) -> float:
+        return math.log(self.good_share / (1 - self.good_share))
+
+    def posterior(self, votes: Sequence[int]) -> float:
+        return 1 / (1 + math.exp(-self.prior_log_odds - sum(starmap(self.evidence, enumerate(votes)))))
 
 
 def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
@@ -92,14 +115,14 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules")
     statistics = materialize(text_statistics(docs))
-    votes = [rule.vote for rule in rules]
-    patterns = statistics.groupBy(F.array(votes)).count().collect()
+    patterns = statistics.groupBy(F.array([rule.vote for rule in rules])).count().collect()
     model = fit_label_model({tuple(pattern): count for pattern, count in patterns}, len(rules))
-    log.info("Estimated accuracies: %s", {rule.name: round(right, 4) for rule, right in zip(rules, model.accuracies)})
+    log.info("Estimated accuracies: %s", {rule.name: round(model.accuracy(no), 4) for no, rule in enumerate(rules)})
+    evidence = [F.lit([model.evidence(no, vote) for vote in VOTES])[GOOD - rule.vote] for no, rule in enumerate(rules)]
     words = F.col("n_words")
     judged = statistics.withColumns({
-        "objections": F.array_compact(F.array([F.when(rule.vote < 0, rule.name) for rule in rules])),
-        "p_quality": 1 / (1 + F.exp(-model.log_odds(votes))),
+        "objections": F.array_compact(F.array([F.when(rule.vote == BAD, rule.name) for rule in rules])),
+        "p_quality": 1 / (1 + F.exp(-model.prior_log_odds - sum(evidence))),
         "base_failed": (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words),
     })
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_quality") >= threshold))
@@ -132,21 +155,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_label_model(pattern_counts: Mapping[tuple[int, ...], int], rule_count: int) -> LabelModel:
-    """Expectation-maximisation over the number of texts with each pattern of votes.
-
-    No rule is taken to be worse than a coin, which keeps the two classes from swapping their meanings.
-    """
-    patterns = sorted(pattern_counts.items())
-    model = LabelModel(PRIOR_BELIEF, (PRIOR_BELIEF,) * rule_count)
+    """Expectation-maximisation over the number of texts with each pattern of votes."""
+    cells = list(product(range(rule_count), (GOOD, BAD), VOTES))
+    model = prior = LabelModel(PRIOR_GOOD_SHARE, {cell: PRIOR_CHANCES[cell[1] * cell[2]] for cell in cells})
     for _ in range(MAX_ITERATIONS):
-        beliefs = [(votes, count, 1 / (1 + math.exp(-model.log_odds(votes)))) for votes, count in patterns]
-        accuracies = [
-            _estimate([(count, good if votes[rule] > 0 else 1 - good) for votes, count, good in beliefs if votes[rule]])
-            for rule in range(rule_count)
-        ]
-        good_share = _estimate([(count, good) for _, count, good in beliefs])
-        before, model = model, LabelModel(good_share, tuple(max(right, 0.5) for right in accuracies))
-        if math.dist((before.good_share, *before.accuracies), (good_share, *model.accuracies)) < TOLERANCE:
+        texts, cast = Counter(), Counter()
+        for votes, count in sorted(pattern_counts.items()):
+            good = model.posterior(votes)
+            for truth, expected in ((GOOD, count * good), (BAD, count * (1 - good))):
+                texts[truth] += expected
+                cast.update({(rule, truth, vote): expected for rule, vote in enumerate(votes)})
+        chances = {cell: _estimate(cast[cell], texts[cell[1]], prior.chances[cell]) for cell in cells}
+        before, model = model, LabelModel(_estimate(texts[GOOD], texts.total(), prior.good_share), chances)
+        if all(abs(chances[cell] - before.chances[cell]) < TOLERANCE for cell in cells):
             return model
     log.warning("The accuracies of the rules were still changing after %d iterations", MAX_ITERATIONS)
     return model
@@ -182,11 +203,5 @@ def _places_of_twins(texts: Column) -> Column:
     return F.sort_array(let(order, twins))
 
 
-def _estimate(observations: Sequence[tuple[int, float]]) -> float:
-    """The mean of probabilities that come with their counts, drawn towards the prior belief."""
-    total = sum(count * probability for count, probability in observations) + PRIOR_WEIGHT * PRIOR_BELIEF
-    return total / (sum(count for count, _ in observations) + PRIOR_WEIGHT)
-
-
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+def _estimate(hits: float, trials: float, belief: float) -> float:
+    return (hits + PRIOR_WEIGHT * belief) / (trials + PRIOR_WEIGHT)
