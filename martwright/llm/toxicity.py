@@ -1,15 +1,15 @@
 """Toxicity scores of texts whose disguises have been undone (see ``deobfuscation``).
 
-The classifier is a noisy OR: every word, and every stem, has some chance of making a text toxic, and most have none.
-So an insult counts in a long text as it does in a short one. Expectation-maximisation finds the chances, and clears
-the harmless words that only happen to stand beside offensive ones.
+Every word and stem has a weight of evidence: how much more often it is seen in toxic texts than in others. A text is
+described by its strongest few weights and its length, and a logistic regression turns those into a probability. So
+the many harmless words of a text don't drown its few offensive ones, as they would in a sum.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +17,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import as_lists, distinct_in_groups, hash_ranges, in_chunks, members_of
+from martwright.llm.arrays import as_lists, distinct_in_groups, hash_ranges, in_chunks
 from martwright.llm.corpus import distinct_documents, id_and_text
 from martwright.llm.deobfuscation import CharacterModel
 from martwright.llm.words import Words, byte_class
 
-log = logging.getLogger(__name__)
-
 LETTER_BYTES = byte_class(rb"[a-z\x80-\xFF]")
-# A word gives one term for each of these lengths in bytes, the last being the word itself.
-TERM_LENGTHS = (5, 2**31)
-# Every term is taken to have been seen in this many more harmless texts, so that rare ones prove little.
-HARMLESS_PRIOR = 0.5
-NEGLIGIBLE_CHANCE, TOLERANCE, MAX_ITERATIONS = 1e-6, 1e-4, 2000
+STEM_BYTES = 5
+# Every term is taken to have been seen in this many more texts of the usual mix, so that a rare one proves little.
+NEUTRAL_SIGHTINGS = 6
+# Which of a text's weights, counted from the strongest, the regression sees.
+RANKS = [0, 1, 2, 4, 8]
+PENALTY, TOLERANCE, MAX_ITERATIONS = 0.05, 1e-9, 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that matter, and -log(1 - chance) for each and for a text without any."""
+    """The hashes of the terms that speak for toxicity, their weights, and the coefficients of the regression."""
 
     characters: CharacterModel
     terms: np.ndarray
-    hazards: np.ndarray
-    base_hazard: float
+    weights: np.ndarray
+    coefficients: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         terms, bounds = _terms(self.characters.restore(texts))
         known = pc.index_in(terms, pa.array(self.terms)).fill_null(len(self.terms)).to_numpy()
-        hazards = np.bincount(members_of(np.diff(bounds))[0], np.append(self.hazards, 0)[known], len(texts))
-        return -np.expm1(-self.base_hazard - hazards)
+        features = _features(np.append(self.weights, 0)[known], bounds)
+        return _sigmoid(features @ self.coefficients) * (features[:, 0] > 0)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
@@ -53,27 +52,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
 
     The classifier is fitted in one place, on all terms of at most ``max_examples`` labelled ``distinct_documents``,
     chosen by a hash of their ids. Null labels are ignored, conflicting ones count as toxic, and texts with the same
-    terms and label count once. Without any toxic example, all texts get the same low score.
+    terms and label count once. Without any toxic example, all texts score 0.
     """
-    texts = _valid_texts(docs)
-    characters = CharacterModel.learn(texts)
+    characters = CharacterModel.learn(_valid_texts(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            yield pa.record_batch({"toxic": chunk["toxic"], "terms": as_lists(*_terms(characters.restore(chunk["text"])))})
+            terms = as_lists(*_terms(characters.restore(chunk["text"])))
+            yield pa.record_batch({"toxic": chunk["toxic"], "terms": terms})
 
+    texts = _valid_texts(distinct_documents(docs))
     known = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = distinct_documents(texts).join(F.broadcast(chosen), "doc_id")
-    examples = labelled.mapInArrow(describe, "toxic boolean, terms array<long>").distinct().toArrow()
-    return ToxicityModel(characters, *_fit_noisy_or(examples))
+    examples = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(describe, "toxic boolean, terms array<long>")
+    return ToxicityModel(characters, *_fit(examples.distinct().toArrow()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id`` and ``score``, the probability that the text is toxic.
 
-    Only the text enters the score. Null and empty texts get the lowest that there is. Ids only label the rows and may
-    be null or repeated.
+    Only the text enters the score. One without a term that speaks for toxicity scores 0, as null and empty ones do.
+    Ids only label the rows and may be null or repeated.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,30 +87,50 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct terms, and their bounds."""
+    """The hashes of each text's distinct words and stems, and their bounds."""
     words = Words.of(restored, LETTER_BYTES)
-    hashes = [hash_ranges(words.data, words.starts, np.minimum(words.ends - words.starts, n)) for n in TERM_LENGTHS]
-    return distinct_in_groups(np.stack(hashes, axis=1).view(np.int64).ravel(), len(TERM_LENGTHS) * words.bounds)
-
-
-def _fit_noisy_or(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each toxic text shares out the blame by its terms' chances; a term's new chance is its mean blame per text."""
-    toxic = examples.filter(examples["toxic"])["terms"].combine_chunks()
-    terms, numbers = np.unique(toxic.flatten().to_numpy(), return_inverse=True)
-    owners = toxic.value_parent_indices().to_numpy()
-    seen = pc.index_in(pc.list_flatten(examples["terms"]), pa.array(terms)).drop_null().to_numpy()
-    exposures = np.bincount(seen, minlength=len(terms)) + HARMLESS_PRIOR
-    chances = 0.1 * (np.bincount(numbers, minlength=len(terms)) / exposures) ** 8
-    base_chance = 0.01
+    stems = hash_ranges(words.data, words.starts, np.minimum(words.ends - words.starts, STEM_BYTES))
+    return distinct_in_groups(np.stack([words.hashes(), stems], axis=1).view(np.int64).ravel(), 2 * words.bounds)
+
+
+def _features(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text: its positive weights at the ``RANKS``, the logarithm of its number of terms, and a constant."""
+    strongest = np.zeros((len(bounds) - 1, RANKS[-1] + 1))
+    for row, (start, end) in zip(strongest, pairwise(bounds.tolist())):
+        row[: end - start] = np.sort(weights[start:end])[: -len(row) - 1 : -1]
+    return np.column_stack([strongest[:, RANKS].clip(0), np.log1p(np.diff(bounds)), np.ones(len(strongest))])
+
+
+def _fit(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The regression sees each example with the weights that all the others give, as it will see a new text."""
+    lists, toxic = examples["terms"].combine_chunks(), examples["toxic"].to_numpy()
+    terms, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    in_toxic = np.repeat(toxic, lists.value_lengths())
+    in_toxic_texts, in_others = np.bincount(numbers, in_toxic), np.bincount(numbers, ~in_toxic)
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+
+    def weigh(pro: np.ndarray, contra: np.ndarray) -> np.ndarray:
+        return np.log1p(pro / (NEUTRAL_SIGHTINGS * share)) - np.log1p(contra / (NEUTRAL_SIGHTINGS * (1 - share)))
+
+    left_out = weigh(in_toxic_texts[numbers] - in_toxic, in_others[numbers] - ~in_toxic)
+    coefficients = _regress(_features(left_out, lists.offsets.to_numpy()), toxic)
+    weights = weigh(in_toxic_texts, in_others)
+    return terms[weights > 0], weights[weights > 0], coefficients
+
+
+def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """Penalised logistic regression on centred features, the last being the constant, by Newton steps of limited length."""
+    means = np.append(features[:, :-1].sum(axis=0) / max(len(features), 1), 0)
+    features, coefficients = features - means, np.zeros(len(means))
     for _ in range(MAX_ITERATIONS):
-        matters = chances[numbers] > NEGLIGIBLE_CHANCE
-        numbers, owners = numbers[matters], owners[matters]
-        surprise = -1 / np.expm1(np.bincount(owners, np.log1p(-chances[numbers]), len(toxic)) + np.log1p(-base_chance))
-        before, chances = chances, chances * np.bincount(numbers, surprise[owners], len(terms)) / exposures
-        base_chance = max(base_chance * surprise.sum() / (len(examples) + 1), NEGLIGIBLE_CHANCE)
-        if np.abs(chances - before).max(initial=0) < TOLERANCE:
-            break
-    else:
-        log.warning("The toxicity classifier was still changing after %d iterations", MAX_ITERATIONS)
-    matters = chances > NEGLIGIBLE_CHANCE
-    return terms[matters], -np.log1p(-chances[matters]), -np.log1p(-base_chance)
+        expected = _sigmoid(features @ coefficients)
+        curvature = (features.T * expected * (1 - expected)) @ features + PENALTY * np.eye(len(coefficients))
+        step = np.linalg.solve(curvature, features.T @ (outcomes - expected) - PENALTY * coefficients)
+        coefficients += step / max(np.abs(step).max(), 1)
+        if np.abs(step).max() < TOLERANCE:
+            return np.append(coefficients[:-1], coefficients[-1] - means @ coefficients)
+    raise ArithmeticError(f"The regression did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
