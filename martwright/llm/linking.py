@@ -89,7 +89,7 @@ def link_components(lists: DataFrame, pairs: DataFrame, sets: DataFrame, percent
 
     ``pairs`` are the ``pivot_pairs`` that may be links, and ``sets`` the ``shingle_sets`` of all members of the lists.
     """
-    roots = _components(work.store(_verified(pairs, sets, percent)), work)
+    roots = _components(work.store(verified(pairs, sets, percent)), work)
     longer = lists.where("length > 2")
     mixed = _with_roots(longer, roots).groupBy("key").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed")
     undecided = work.store(sets.join(lookup(longer, mixed, "key", "inner").select("id").distinct(), "id"))
@@ -99,7 +99,7 @@ def link_components(lists: DataFrame, pairs: DataFrame, sets: DataFrame, percent
     pivots = FIRST_PIVOTS
     while True:
         members = work.store(_with_turns(_with_roots(postings, roots), pivots))
-        links = work.store(_verified(_pairs_of_turn(members, percent), undecided, percent))
+        links = work.store(verified(_pairs_of_turn(members, percent), undecided, percent))
         if not links.isEmpty():
             roots = _components(links.union(roots), work)
         if members.where("turn > 0").isEmpty():
@@ -107,7 +107,8 @@ def link_components(lists: DataFrame, pairs: DataFrame, sets: DataFrame, percent
         postings, pivots = members.where("turn IS NULL OR turn > 0").select(postings.columns), pivots * PIVOT_GROWTH
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets have a Jaccard similarity of ``percent`` or more."""
     overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     is_link = _suffices(overlap, F.size("of_a").cast("long"), F.size("of_b"), percent)
     return with_both(pairs, sets, "shingles").where(is_link).select("a", "b")

@@ -47,21 +47,26 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50, *, bucket_bytes:
     if not 0 < window < 2**16 or fan_out < 2:
         raise ValueError("The window must have 1 to 65,535 bytes, and a pass must split at least two ways")
     texts = distinct_documents(id_and_text(docs))
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(total_bytes / bucket_bytes), shuffle_partitions(docs.sparkSession))
-    form = SegmentFormat(window)
-    sort = _RadixPasses(form, buckets, _crowded_slots(texts, form, occurrences=bucket_bytes / window))
+    sort = WindowSort.plan(texts, window, bucket_bytes)
     with Workspace() as work:
-        spans = sort.finish(sort.distribute(texts, fan_out))
-        return without_spans(texts, work.result(merged_spans(spans)))
+        return without_spans(texts, work.result(merged_spans(sort.finish(sort.distribute(texts, fan_out)))))
 
 
 @dataclass(frozen=True)
-class _RadixPasses:
+class WindowSort:
+    """The passes of the sort."""
+
     form: SegmentFormat
     buckets: int
     crowded_slots: np.ndarray
 
+    @classmethod
+    def plan(cls, texts: DataFrame, window: int, bucket_bytes: int) -> WindowSort:
+        total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(math.ceil(total_bytes / bucket_bytes), shuffle_partitions(texts.sparkSession))
+        form = SegmentFormat(window)
+        return cls(form, buckets, _crowded_slots(texts, form, occurrences=bucket_bytes / window))
+
     def distribute(self, texts: DataFrame, fan_out: int) -> DataFrame:
         """Blocks of segments, each with its bucket. A pass tells ranges of ``stride`` buckets apart.
 
