@@ -26,6 +26,7 @@ from martwright.storage.scratch import materialize
 # Words consist of ASCII letters and digits, and of anything beyond ASCII.
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 MATCH_FIELDS = ["start", "length", "item_id", "item_start"]
+FINDINGS = "doc_id long, n_words long, start long, length long, item_id string, item_start long"
 SHARD_BYTES = 2**22
 
 
@@ -113,7 +114,7 @@ def _search(texts: DataFrame, items: _Items) -> DataFrame:
         for shard in in_chunks(batches, SHARD_BYTES):
             yield from items.search(shard).to_batches()
 
-    return texts.mapInArrow(search, "doc_id long, n_words long, start long, length long, item_id string, item_start long")
+    return texts.mapInArrow(search, FINDINGS)
 
 
 def _with_stops(codes: np.ndarray, bounds: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def without_spans(texts: DataFrame, merged: DataFrame) -> DataFrame:
-    """For every text: ``doc_id``, ``n_bytes``, the runs ``removed``, their ``n_removed`` bytes, and the bytes ``kept``."""
+    """For every text: ``doc_id``, ``n_bytes``, the runs ``removed``, their ``n_removed`` bytes, and those ``kept``."""
     removed = F.col("removed")
 
     def remainder(data: Column) -> Column:

@@ -24,7 +24,9 @@ from martwright.llm.corpus import id_and_text
 # The model sees 32 symbols: 0 between words, a to z, and five classes of the bytes beyond ASCII. So its table has
 # 32 ** ORDER entries, whatever the corpus.
 SYMBOLS, ORDER = 32, 4
-SYMBOL_OF_BYTE = bytes(27 + byte % 5 if byte > 127 else string.ascii_lowercase.find(chr(byte)) + 1 for byte in range(256))
+SYMBOL_OF_BYTE = bytes(
+    27 + byte % 5 if byte > 127 else string.ascii_lowercase.find(chr(byte)) + 1 for byte in range(256)
+)
 BACKOFF_WEIGHT = 4
 
 # The letters that digits and signs stand for in leetspeak.
@@ -60,12 +62,14 @@ class CharacterModel:
         probabilities = np.array(1 / SYMBOLS)
         for order in range(1, ORDER + 1):
             seen = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-            probabilities = (seen + BACKOFF_WEIGHT * probabilities) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_WEIGHT)
+            smoothed = seen + BACKOFF_WEIGHT * probabilities
+            probabilities = smoothed / smoothed.sum(axis=-1, keepdims=True)
         return cls(np.log(probabilities).astype(np.float32).ravel())
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspicious stretch decoded."""
-        parts = pc.split_pattern(pc.replace_substring_regex(_normalised(texts), SUSPICIOUS, rf"{_FENCE}\0{_FENCE}"), _FENCE)
+        fenced = pc.replace_substring_regex(_normalised(texts), SUSPICIOUS, rf"{_FENCE}\0{_FENCE}")
+        parts = pc.split_pattern(fenced, _FENCE)
         bounds = parts.offsets.to_numpy()
         is_stretch = pa.array(members_of(np.diff(bounds))[1] % 2 == 1)
         stretches = parts.values.filter(is_stretch).dictionary_encode()

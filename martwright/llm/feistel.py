@@ -18,7 +18,7 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, value: int, size: int, tweak: str) -> int:
-        """The image of ``value`` in ``range(size)``. The network covers a square, and is repeated until it lands inside."""
+        """The image of ``value`` in ``range(size)``. The network permutes a square, and repeats until it is inside."""
         side = math.isqrt(size - 1) + 1
         keyed = blake2b(f"{tweak}/{size}".encode(), key=self.key)
         halves = list(divmod(value, side))

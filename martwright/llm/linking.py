@@ -122,8 +122,10 @@ def _suffices(overlap: Column, size: Column, other_size: Column, percent: int) -
 def _within_reach(postings: DataFrame, percent: int) -> DataFrame:
     """The postings with enough values remaining for a link with the smallest set that can have one in their list."""
     size, remaining = F.col("size"), F.col("remaining")
-    smallest = postings.groupBy("key").agg(F.min(F.when(_suffices(remaining, size, size, percent), size)).alias("least"))
-    return lookup(postings, smallest, "key", "inner").where(_suffices(remaining, size, F.col("least"), percent)).drop("least")
+    can_be_smaller = _suffices(remaining, size, size, percent)
+    smallest = postings.groupBy("key").agg(F.min(F.when(can_be_smaller, size)).alias("smallest"))
+    has_enough = _suffices(remaining, size, F.col("smallest"), percent)
+    return lookup(postings, smallest, "key", "inner").where(has_enough).drop("smallest")
 
 
 def _with_turns(members: DataFrame, pivots: int) -> DataFrame:

@@ -93,8 +93,10 @@ def leaf_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
             .agg((F.sum("tokens") * recipe.max_epochs).alias("capacity"))
             .withColumns({"parent": F.slice("path", 1, depth), "weight": weight})
         )
-        funded = nodes.join(shares.toDF("parent", "budget"), "parent") if depth else nodes.withColumn("budget", F.lit(budget))
-        shares = _share_among_siblings(funded)
+        if depth:
+            shares = _share_among_siblings(nodes.join(shares.toDF("parent", "budget"), "parent"))
+        else:
+            shares = _share_among_siblings(nodes.withColumn("budget", F.lit(budget)))
     return usable.join(shares.select("path", F.round("share").cast("long").alias("quota")), "path")
 
 

@@ -26,7 +26,9 @@ from martwright.llm.words import ShingleSets
 MISS_PROBABILITY = 1e-9
 
 
-def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, sketch_size: int = 64) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, sketch_size: int = 64
+) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more, ignoring ASCII case.
 
     One row for each of the ``distinct_documents``: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that
@@ -43,9 +45,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         classes = work.store(linking.classes_of(sketched.where("n_shingles > 0")))
         # The member with the fewest rarer values has the least of its own, and so tends to be close to all others.
         most_central = F.min_by("id", F.struct(F.col("size") - F.col("remaining"), "size", "id"))
-        lists = work.store(linking.lists_of(work.store(linking.rare_postings(classes, "signature", lowest)), most_central))
+        postings = work.store(linking.rare_postings(classes, "signature", lowest))
+        lists = work.store(linking.lists_of(postings, most_central))
         sets = work.store(linking.shingle_sets(texts.join(lists.select("id").distinct(), "id"), shingle_words))
-        roots = linking.link_components(lists, _promising(linking.pivot_pairs(lists), classes, sketch_size, lowest), sets, percent, work)
+        pairs = _promising(linking.pivot_pairs(lists), classes, sketch_size, lowest)
+        roots = linking.link_components(lists, pairs, sets, percent, work)
         grouped = linking.with_components(sketched, classes, roots).select("id", "n_shingles", "component")
         result = work.result(grouped.toDF("doc_id", "n_shingles", "component_id"))
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -72,7 +76,8 @@ def _sketched(texts: DataFrame, shingle_words: int, sketch_size: int) -> DataFra
             retained = np.minimum(sets.sizes, sketch_size)
             owners, ranks = members_of(retained)
             sketches = as_lists(sets.values[sets.bounds[owners] + ranks], bounds_of(retained))
-            yield pa.record_batch({"id": chunk["id"], "n_shingles": sets.sizes, **sets.fingerprints(), "signature": sketches})
+            identity = {"id": chunk["id"], "n_shingles": sets.sizes, **sets.fingerprints()}
+            yield pa.record_batch(identity | {"signature": sketches})
 
     return texts.mapInArrow(sketch, "id long, n_shingles long, print_high long, print_low long, signature array<long>")
 

@@ -68,7 +68,8 @@ def remove_repeated_paragraphs(docs: DataFrame, settings: ParagraphSettings = Pa
     Null and empty texts come back empty, and an empty table gives no rows.
     """
     texts = distinct_documents(id_and_text(docs))
-    cut = without_spans(texts, merged_spans(_repeated_paragraphs(texts, settings).union(_repeated_excerpts(texts, settings))))
+    spans = _repeated_paragraphs(texts, settings).union(_repeated_excerpts(texts, settings))
+    cut = without_spans(texts, merged_spans(spans))
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
@@ -83,7 +84,8 @@ def _repeated_paragraphs(texts: DataFrame, settings: ParagraphSettings) -> DataF
         place = F.struct("doc_id", "start", "end").alias("place")
         clustered = work.store(linking.with_components(paragraphs, classes, roots).select("component", place))
         firsts = clustered.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-        return work.result(lookup(clustered, firsts.where("size > 1"), "component").where("place > first").select("place.*"))
+        later = lookup(clustered, firsts.where("size > 1"), "component", "inner").where("place > first")
+        return work.result(later.select("place.*"))
 
 
 def _banded(texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
@@ -131,7 +133,8 @@ def _repeated_excerpts(texts: DataFrame, settings: ParagraphSettings) -> DataFra
             hashes = words.hashes()
             centres = np.arange(len(hashes) - length + 1) + (length - settings.shingle_words) // 2
             owners, steps = members_of(np.maximum(np.diff(words.bounds) - settings.embedded_words + 1, 0))
-            firsts = sliding_argmin(hash_runs(hashes, centres, settings.shingle_words), choices)[words.bounds[owners] + steps]
+            chosen = sliding_argmin(hash_runs(hashes, centres, settings.shingle_words), choices)
+            firsts = chosen[words.bounds[owners] + steps]
             firsts = firsts[opens_run(firsts)]
             high, low = (hash_runs(values, firsts, length).view(np.int64) for values in (hashes, scramble(hashes)))
             places = _places(chunk, words, words.starts[firsts], words.ends[firsts + length - 1])

@@ -136,7 +136,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "card": (r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}", _card),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "ip_address": (r"(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.[0-9])", _ip_address),
-    "date": ("|".join(rf"(?a:\d{{4}}[{mark}]\d\d[{mark}]\d\d|\d\d[{mark}]\d\d[{mark}]\d{{4}})" for mark in "-/."), _date),
+    "date": ("|".join(r"(?a:\d{4}-\d\d-\d\d|\d\d-\d\d-\d{4})".replace("-", mark) for mark in ("-", "/", r"\.")), _date),
     "phone": (r"(?a:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\d){7,14})", _phone),
 }
 ANY_FORMAT = re.compile(

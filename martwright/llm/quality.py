@@ -84,7 +84,8 @@ class LabelModel:
     def accuracy(self, rule: int) -> float:
         """How often the rule is right when it votes."""
         shares = {GOOD: self.good_share, BAD: 1 - self.good_share}
-        right, wrong = (sum(shares[truth] * self.chances[rule, truth, side * truth] for truth in shares) for side in (1, -1))
+        right = sum(share * self.chances[rule, truth, truth] for truth, share in shares.items())
+        wrong = sum(share * self.chances[rule, truth, -truth] for truth, share in shares.items())
         return right / (right + wrong)
 
     def evidence(self, rule: int, vote: int) -> float:
@@ -197,7 +198,10 @@ def _places_of_twins(texts: Column) -> Column:
         return F.call_function("div", F.shiftright(F.xxhash64(text), 1), count) * count + index
 
     def twins(order: Column) -> Column:
-        return F.filter(order, lambda place, rank: texts[place].isin([texts[F.get(order, rank + side)] for side in (-1, 1)]))
+        def has_twin(place: Column, rank: Column) -> Column:
+            return texts[place].isin(texts[F.get(order, rank - 1)], texts[F.get(order, rank + 1)])
+
+        return F.filter(order, has_twin)
 
     order = F.transform(F.sort_array(F.transform(texts, key)), lambda packed: F.pmod(packed, count).cast("int"))
     return F.sort_array(let(order, twins))

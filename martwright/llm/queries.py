@@ -35,7 +35,7 @@ DOCUMENT_SHINGLE_WORDS = 4
 TOXIC_SCORE = 0.7
 
 # The sources are numbered: the first ten are crawls, the next five are books, and the rest are articles.
-DOMAIN = "CASE WHEN source RLIKE '^src[0-9]$' THEN 'web' WHEN source RLIKE '^src1[0-4]$' THEN 'books' ELSE 'articles' END"
+DOMAIN = "if(source RLIKE '^src[0-9]$', 'web', if(source RLIKE '^src1[0-4]$', 'books', 'articles'))"
 TRAINING_MIX = Recipe(
     levels=[
         Level("domain", DOMAIN, {"web": 5, "books": 3, "articles": 2}),
@@ -57,7 +57,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     if key == TRIAL_KEY:
         log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
     replaced = pseudonymize(read_table(spark, folder), key.encode())
-    return replaced.select("doc_id", "text", _count(F.col("spans")).alias("n_replaced"), _listed("spans").alias("spans"))
+    return replaced.withColumns({"n_replaced": _count(F.col("spans")), "spans": _listed("spans")})
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,4 +144,5 @@ def _count(elements: Column) -> Column:
 
 
 def _listed(spans: Column | str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")

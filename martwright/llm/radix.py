@@ -7,7 +7,9 @@ import numpy as np
 from martwright.llm.arrays import octets, opens_run
 
 
-def shared_prefixes(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def shared_prefixes(
+    data: np.ndarray, starts: np.ndarray, docs: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which of the suffixes at ``starts`` agree for ``depth`` bytes with one of another document.
 
     Returns their indices in the order of those bytes, and for each the smallest document in its group of equals.

@@ -44,7 +44,12 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Shape(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Shape("access", r"AKIA[A-Z0-9]{14,}"),
     Shape("hex", r"[0-9a-f]{16,}"),
 )
@@ -84,7 +89,8 @@ def scan_secrets(
     kinds = F.lit([detector.kind for detector in (*shapes, *classes)])
 
     def named(span: Column) -> Column:
-        return F.struct(kinds[span["rank"]].alias("kind"), *(span[name].alias(name) for name in ("start", "end", "bits")))
+        details = [span[name].alias(name) for name in ("start", "end", "bits")]
+        return F.struct(kinds[span["rank"]].alias("kind"), *details)
 
     findings = F.transform(F.sort_array(F.concat(*by_kind)), named)
     return docs.select("doc_id", whole_text()).select("doc_id", findings.alias("findings"))
@@ -110,7 +116,7 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
         lost = F.coalesce(rise[counts[leaving] - 1], F.lit(0))
         gained = rise[counts[entering] - _one_if_equal(entering, leaving)]
         return state(
-            F.transform(counts, lambda count, code: count + _one_if_equal(code, entering) - _one_if_equal(code, leaving)),
+            F.transform(counts, lambda n, code: n + _one_if_equal(code, entering) - _one_if_equal(code, leaving)),
             now["total"] - lost + gained,
             F.least(now["lowest"], F.when(leaving.isNotNull(), now["total"])),
         )
@@ -151,8 +157,8 @@ def _judged_matches(pattern: str, judge: Callable[[Column, Column], Column]) ->
 
 
 def _span(value: Column, end: Column, rank: int, bits: Column) -> Column:
-    start = end - F.length(value)
-    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), bits.cast("double").alias("bits"))
+    fields = {"start": end - F.length(value), "rank": F.lit(rank), "end": end, "bits": bits.cast("double")}
+    return F.struct([field.alias(name) for name, field in fields.items()])
 
 
 def _one_if_equal(code: Column, other: Column) -> Column:

@@ -33,7 +33,9 @@ FRAME_TEXT_BYTES = 2**22
 SMALL_ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, percentile: float = 90) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, percentile: float = 90
+) -> None:
     """Write the ids of every row's text, each followed by ``end_id``, in ascending order of ``doc_id``.
 
     The folder must not hold token files yet. Null and empty texts give just the end id. Every row is written, so a
@@ -53,9 +55,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             ids, bounds = encoder.encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             data, starts = encode_blocks(ids, percentile)
-            lists = {"doc_ids": chunk["doc_id"], "doc_bounds": bounds.astype(np.int32), "block_starts": starts.astype(np.int32)}
-            frame = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-            yield pa.record_batch({"shard": chunk["shard"][:1], "offset": [offset], **frame, "blocks": [data.tobytes()]})
+            yield pa.record_batch({
+                "shard": chunk["shard"][:1],
+                "offset": [offset],
+                "doc_ids": as_lists(chunk["doc_id"], np.array([0, len(chunk)])),
+                "doc_bounds": [bounds.astype(np.int32)],
+                "block_starts": [starts.astype(np.int32)],
+                "blocks": [data.tobytes()],
+            })
             offset += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
@@ -69,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Every document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (frame for batch in batches for frame in batch.to_struct_array()):
@@ -90,7 +97,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (frame for batch in batches for frame in batch.to_struct_array()):
             first, stop, origin = (frame[name].as_py() for name in ("first", "stop", "start"))
-            yield pa.record_batch({"start": [first], "ids": [_ids_between(frame, first - origin, stop - origin).tobytes()]})
+            ids = _ids_between(frame, first - origin, stop - origin)
+            yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
     overlaps = _placed_frames(spark, folder).withColumns({
         "first": F.greatest("start", F.lit(start)),

@@ -119,7 +119,7 @@ def _fit(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Penalised logistic regression on centred features, the last being the constant, by Newton steps of limited length."""
+    """Penalised logistic regression by Newton steps of limited length. All features but the constant are centred."""
     means = np.append(features[:, :-1].sum(axis=0) / max(len(features), 1), 0)
     features, coefficients = features - means, np.zeros(len(means))
     for _ in range(MAX_ITERATIONS):

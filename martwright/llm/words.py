@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martwright.llm.arrays import as_binary, bounds_of, distinct_in_groups, flat_bytes, hash_ranges, members_of, scramble
+from martwright.llm.arrays import (
+    as_binary,
+    bounds_of,
+    distinct_in_groups,
+    flat_bytes,
+    hash_ranges,
+    members_of,
+    scramble,
+)
 
 ROLLING_BASE = 0x9E3779B97F4A7C15
 

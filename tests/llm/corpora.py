@@ -14,7 +14,9 @@ SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "ve", "né", "dor", "pi", "zu
 # Names that the operators use for columns of their own.
 CLASHING = ["id", "key", "count", "row", "number", "words", "path", "kept", "n_words", "start", "removed", "chosen_id"]
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", "\n\n", "one", "One", "one two", "😀 é 中文  x\x00y", "a" * 300, "ab " * 200]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f ", "\n\n", "one", "One", "one two", "😀 é\u00a0中文 \u2003x\x00y", "a" * 300, "ab " * 200
+]
 
 
 def prose(seed: int, words: int, line_words: int = 10**9) -> str:

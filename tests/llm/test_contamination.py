@@ -34,15 +34,29 @@ def test_suffixes_are_sorted_up_to_their_stops(values):
 
 
 def test_matches_are_the_longest_and_come_with_their_places(spark):
-    texts = [f"{prose(1, 7)} {part(QUESTION, 5, 25)}, x {part(QUESTION, 27, 40)}", part(QUESTION, 0, 12), part(QUESTION, 12, 24)]
+    texts = [
+        f"{prose(1, 7)} {part(QUESTION, 5, 25)}, x {part(QUESTION, 27, 40)}",
+        part(QUESTION, 0, 12),
+        part(QUESTION, 12, 24),
+    ]
     found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, [(3, QUESTION)])))
     assert [row.matches for row in found] == [[(7, 20, "3", 5), (28, 13, "3", 27)], [], []]
 
 
 @pytest.mark.parametrize("block_bytes", [2**24, 400], ids=["one block", "several blocks"])
 def test_odd_texts_and_items(spark, block_bytes):
-    items = [(2, QUESTION), (2, QUESTION), (10, part(QUESTION, 3, 30)), (None, "one two"), (4, None), (5, "?!"), (6, "AB " * 20)]
-    texts = [*ODD_TEXTS, QUESTION.replace(" ", "--"), edited(QUESTION, 1, 1), f"{prose(1, 50_000)} {QUESTION}", "ONE, two!"]
+    items = [
+        (2, QUESTION),
+        (2, QUESTION),
+        (10, part(QUESTION, 3, 30)),
+        (None, "one two"),
+        (4, None),
+        (5, "?!"),
+        (6, "AB " * 20),
+    ]
+    texts = [
+        *ODD_TEXTS, QUESTION.replace(" ", "--"), edited(QUESTION, 1, 1), f"{prose(1, 50_000)} {QUESTION}", "ONE, two!"
+    ]
     found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, items), block_bytes=block_bytes))
     assert [(row.n_words, row.n_hit, sorted({match.item_id for match in row.matches} - {None})) for row in found] == [
         brute_force.overlap(text, items) for text in texts
@@ -50,7 +64,10 @@ def test_odd_texts_and_items(spark, block_bytes):
 
 
 def test_documents_go_from_a_twentieth_of_their_words_on(spark):
-    rows = [(doc_id, f"{QUESTION} {prose(1, own)}", None, None) for doc_id, own in ((1, 760), (2, 761), (2, 761), (None, 900))]
+    rows = [
+        (doc_id, f"{QUESTION} {prose(1, own)}", None, None)
+        for doc_id, own in ((1, 760), (2, 761), (2, 761), (None, 900))
+    ]
     docs, items = table(spark, rows), benchmark(spark, [(1, QUESTION)])
     assert drop_contaminated(docs, items).collect() == docs.where("doc_id = 2").head(1)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 2

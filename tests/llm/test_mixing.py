@@ -64,8 +64,12 @@ def test_a_leaf_takes_the_shortest_prefix_of_its_seeded_order_that_meets_its_quo
 
 
 def test_odd_rows_under_a_budget_that_nothing_can_meet(spark):
-    rows = [(1, None, "de", "blank"), (2, "", "en", "a"), (3, "x", "en", "a"), (3, "x", "en", "a"), (None, "y", "en", "a")]
-    uses = mix_sources(table(spark, [*rows, (4, prose(1, 50_000), None, None)]), replace(EVEN, budget_share=9, max_epochs=2))
+    rows = [
+        (1, None, "de", "blank"), (2, "", "en", "a"), (3, "x", "en", "a"), (3, "x", "en", "a"), (None, "y", "en", "a")
+    ]
+    uses = mix_sources(
+        table(spark, [*rows, (4, prose(1, 50_000), None, None)]), replace(EVEN, budget_share=9, max_epochs=2)
+    )
     assert sorted(row[:3] for row in uses.collect()) == [
         (doc_id, epoch, tokens) for doc_id, tokens in ((2, 0), (3, 1), (4, 50_000)) for epoch in (0, 1)
     ]
@@ -74,7 +78,9 @@ def test_odd_rows_under_a_budget_that_nothing_can_meet(spark):
 
 def test_the_sample_reaches_the_weights_of_its_domains(spark, sample_folder, sample_texts):
     uses = training_mixture(spark, sample_folder)
-    leaves = uses.groupBy("domain", "lang", "source").agg(F.sum("n_tokens").alias("sum"), F.max("n_tokens").alias("max"))
+    leaves = uses.groupBy("domain", "lang", "source").agg(
+        F.sum("n_tokens").alias("sum"), F.max("n_tokens").alias("max")
+    )
     budget = 0.8 * sum(len(words_of(text)) for text in sample_texts.values())
     for domain, tokens, allowance in leaves.groupBy("domain").sum("sum", "max").collect():
         assert -40 <= tokens - budget * {"web": 0.5, "books": 0.3, "articles": 0.2}[domain] < allowance

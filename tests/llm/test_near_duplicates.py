@@ -52,7 +52,9 @@ def test_large_groups_and_boilerplate_cost_few_comparisons(spark, compared_pairs
     original, boilerplate = prose(1, 200), prose(2, 70)
     texts = [original] * 1000 + [edited(original, seed, 1) for seed in range(1000)]
     texts += [f"{boilerplate} {prose(seed, 10 + seed % 30)}" for seed in range(10, 1010)]
-    assert [row.component_id for row in by_id(group_near_duplicates(corpus(spark, texts)))] == [0] * 2000 + [*range(2000, 3000)]
+    assert [
+        row.component_id for row in by_id(group_near_duplicates(corpus(spark, texts)))
+    ] == [0] * 2000 + [*range(2000, 3000)]
     assert sum(compared_pairs) < 5 * len(texts)
 
 

@@ -34,8 +34,16 @@ def test_the_bands_are_as_strict_as_the_recall_allows():
 
 def test_the_first_paragraph_of_each_component_stays(spark):
     draw, long = random.Random(1), prose(9, 30_000)
-    paragraphs = [edited(prose(seed % 4, 90), seed, seed % 3) for seed in range(60)] + ["", prose(5, 19), prose(6, 20)] * 5
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 99), *("\n".join(draw.choices(paragraphs, k=4)) for _ in range(40))]
+    paragraphs = [
+        edited(prose(seed % 4, 90), seed, seed % 3) for seed in range(60)
+    ] + ["", prose(5, 19), prose(6, 20)] * 5
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        long,
+        edited(long, 1, 99),
+        *("\n".join(draw.choices(paragraphs, k=4)) for _ in range(40)),
+    ]
     assert remaining(corpus(spark, texts), WHOLE_PARAGRAPHS_ONLY) == without_similar_paragraphs(texts)
 
 
@@ -60,7 +68,9 @@ def test_no_long_passage_of_the_sample_is_left_twice(spark, sample_folder, sampl
     for row in by_id(paragraph_dedup(spark, sample_folder)):
         words = brute_force.words_of(brute_force.lowered(sample_texts[row.doc_id]))
         short_runs = brute_force.runs_of(words, 10)
-        assert not seen.intersection(run for run in brute_force.runs_of(brute_force.lowered(row.text).split(), 50) if len(run) == 50)
+        assert not seen.intersection(
+            run for run in brute_force.runs_of(brute_force.lowered(row.text).split(), 50) if len(run) == 50
+        )
         assert row.n_removed == 0 or not seen_short.isdisjoint(short_runs) or len(set(short_runs)) < len(short_runs)
         seen.update(brute_force.runs_of(words, 50))
         seen_short.update(short_runs)

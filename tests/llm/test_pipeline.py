@@ -15,7 +15,9 @@ def write_inputs(spark, folder, docs) -> str:
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(doc_id, prose(doc_id, 200, 50), "en", "src1") for doc_id in range(50)]
     # A near copy, a quotation of the benchmark, and deliberately corrupted text.
-    flawed = [edited(clean[0][1], 1, 1), f"{prose(60, 100)} {QUESTION}", prose(61, 100).replace(" ", "$$$ "), *ODD_TEXTS]
+    flawed = [
+        edited(clean[0][1], 1, 1), f"{prose(60, 100)} {QUESTION}", prose(61, 100).replace(" ", "$$$ "), *ODD_TEXTS
+    ]
     docs = table(spark, [*clean, clean[1], *((100 + number, text, None, None) for number, text in enumerate(flawed))])
     folder, columns, kept = write_inputs(spark, tmp_path, docs), docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

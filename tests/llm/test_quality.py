@@ -16,7 +16,9 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 def test_statistics_of_odd_texts(spark):
     phrase = prose(1, 8)
-    texts = [*ODD_TEXTS, phrase, "a " * 8, "a " * 9, f"{phrase} x\t{phrase}", "x\n \nx\nx \n \n<#>", prose(2, 30_000, 9) * 2]
+    texts = [
+        *ODD_TEXTS, phrase, "a " * 8, "a " * 9, f"{phrase} x\t{phrase}", "x\n \nx\nx \n \n<#>", prose(2, 30_000, 9) * 2
+    ]
     found = by_id(score_quality(corpus(spark, texts)))
     assert [tuple(row[name] for name in STATISTICS) for row in found] == list(map(brute_force.statistics, texts))
     assert not any(row.kept for row in found)
@@ -26,10 +28,14 @@ def test_accuracies_are_recovered_without_labels():
     good_share, accuracies = 0.7, (0.95, 0.85, 0.7, 0.55)
 
     def chance(votes: tuple[int, ...], truth: int) -> float:
-        return math.prod(0.6 * (right if vote == truth else 1 - right) if vote else 0.4 for vote, right in zip(votes, accuracies))
+        return math.prod(
+            0.6 * (right if vote == truth else 1 - right) if vote else 0.4 for vote, right in zip(votes, accuracies)
+        )
 
     patterns = product((-1, 0, 1), repeat=4)
-    counts = {votes: round(1e7 * (good_share * chance(votes, 1) + (1 - good_share) * chance(votes, -1))) for votes in patterns}
+    counts = {
+        votes: round(1e7 * (good_share * chance(votes, 1) + (1 - good_share) * chance(votes, -1))) for votes in patterns
+    }
     model = fit_label_model(counts, 4)
     assert (model.good_share, *map(model.accuracy, range(4))) == pytest.approx((good_share, *accuracies), abs=1e-3)
 
@@ -37,7 +43,11 @@ def test_accuracies_are_recovered_without_labels():
 def test_one_objection_is_outvoted_but_several_are_not(spark):
     framed = f"Menu\n{prose(50, 200)}\nMenu"
     # Deliberately corrupted text.
-    junk = [prose(51, 100).replace(" ", "### "), prose(52, 100).upper().replace(" ", "!! "), prose(53, 100).replace(" ", " | ")]
+    junk = [
+        prose(51, 100).replace(" ", "### "),
+        prose(52, 100).upper().replace(" ", "!! "),
+        prose(53, 100).replace(" ", " | "),
+    ]
     found = by_id(score_quality(corpus(spark, [framed, *junk, *(prose(seed, 100, 30) for seed in range(20))])))
     assert found[0].objections == ["repeated_lines"]
     assert [row.kept for row in found] == [True, False, False, False] + [True] * 20
@@ -57,5 +67,7 @@ def test_the_sample_is_judged_as_its_labels_say(spark, sample_folder, sample_tex
         doc_id: brute_force.statistics(text) for doc_id, text in sample_texts.items()
     }
     labels = pq.read_table(f"{sample_folder}/labels.parquet").to_pylist()
-    agrees = [found[label["doc_id"]].kept == label["quality"] for label in labels if not found[label["doc_id"]].base_failed]
+    agrees = [
+        found[label["doc_id"]].kept == label["quality"] for label in labels if not found[label["doc_id"]].base_failed
+    ]
     assert sum(agrees) > 0.99 * len(agrees)

@@ -34,7 +34,18 @@ def test_the_radix_sort_orders_exactly_the_shared_prefixes(values, depth):
 @pytest.mark.parametrize("options", [{}, {"bucket_bytes": 20_000, "fan_out": 3}], ids=["one pass", "several passes"])
 def test_odd_and_repetitive_texts(spark, options):
     long, passage = prose(1, 25_000), prose(2, 40)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 900), "x" * 49, "x" * 50, "x" * 50, "x" * 49, "é" * 25 + "è", "é" * 26]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        long,
+        edited(long, 1, 900),
+        "x" * 49,
+        "x" * 50,
+        "x" * 50,
+        "x" * 49,
+        "é" * 25 + "è",
+        "é" * 26,
+    ]
     texts += [f"{prose(seed, seed % 9)} {passage} {prose(seed + 500, seed % 4)}" for seed in range(10, 310)]
     assert outcome(corpus(spark, texts), **options) == brute_force.without_repeated_windows(texts, 50)
 
@@ -43,11 +54,16 @@ def test_odd_and_repetitive_texts(spark, options):
 def test_short_windows_over_two_letters(spark, window):
     draw = random.Random(window)
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 80))) for _ in range(80)]
-    assert outcome(corpus(spark, texts), window=window, bucket_bytes=300) == brute_force.without_repeated_windows(texts, window)
+    assert outcome(
+        corpus(spark, texts), window=window, bucket_bytes=300
+    ) == brute_force.without_repeated_windows(texts, window)
 
 
 def test_a_phrase_in_every_text_is_spread_over_the_buckets(spark):
-    texts = [f"{prose(seed, 8)[:12]}{'the same forty bytes, in every document':40}{prose(-seed, 8)[:12]}" for seed in range(3000)]
+    texts = [
+        f"{prose(seed, 8)[:12]}{'the same forty bytes, in every document':40}{prose(-seed, 8)[:12]}"
+        for seed in range(3000)
+    ]
     docs = corpus(spark, texts).select("doc_id", "text")
     sizes = Counter()
     for row in WindowSort.plan(docs, window=50, bucket_bytes=10_000).distribute(docs, fan_out=99).collect():

@@ -25,7 +25,9 @@ def test_shapes_are_found_where_a_plain_search_finds_them(spark):
     pieces = ["token", "PassWD", "api_key", "ſecret", '"', "=", " : ", " ", "AKIA", "Q7X2LM9", "0a1b2c3d", "😀", "é\n"]
     texts = [*ODD_TEXTS, "token: secret : abcdefghijklm", "0a1b2c3d4e5f6a7b é " * 5000]
     texts += ["".join(draw.choices(pieces, k=300)) for _ in range(100)]
-    found = [[span[:3] for span in row.findings if span.bits is None] for row in by_id(scan_secrets(corpus(spark, texts)))]
+    found = [
+        [span[:3] for span in row.findings if span.bits is None] for row in by_id(scan_secrets(corpus(spark, texts)))
+    ]
     assert found == list(map(brute_force.shaped_secrets, texts))
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
@@ -49,7 +51,12 @@ def test_a_key_is_found_inside_a_dull_string_and_prose_is_left_alone(spark):
 
 
 def test_the_allow_list_suppresses_randomness_but_no_shape(spark):
-    texts = [f"sha256-{RANDOM_KEY}", "abcdefghijklmnopqrstuvwxyz", "quickBrownFoxJumpsOverLazyDog", f"token={RANDOM_KEY}EXAMPLE"]
+    texts = [
+        f"sha256-{RANDOM_KEY}",
+        "abcdefghijklmnopqrstuvwxyz",
+        "quickBrownFoxJumpsOverLazyDog",
+        f"token={RANDOM_KEY}EXAMPLE",
+    ]
     assert kinds_found(spark, texts) == [[], [], [], ["assign"]]
     assert all("entropy_base64" in kinds for kinds in kinds_found(spark, texts, allow_list=[]))
 

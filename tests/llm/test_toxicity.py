@@ -26,7 +26,7 @@ DISGUISES = {
     "stuuuuupiddd": "stupid",
     "fooooool": "fool",
     "f000l": "fool",
-    "id​iot": "idiot",
+    "id\u200biot": "idiot",
 }
 
 
@@ -55,7 +55,9 @@ def test_plain_text_is_only_lower_cased(model):
 
 def test_odd_rows(spark, model):
     long = prose(1000, 50_000)
-    scores = [row.score for row in by_id(score_toxicity(corpus(spark, [*ODD_TEXTS, long, f"{long} $tupid l0ser"]), model))]
+    scores = [
+        row.score for row in by_id(score_toxicity(corpus(spark, [*ODD_TEXTS, long, f"{long} $tupid l0ser"]), model))
+    ]
     assert all(0 <= score < 0.1 for score in scores[:-1]) and 0.9 < scores[-1] <= 1
     twins = score_toxicity(table(spark, [(doc_id, "fool", None, None) for doc_id in (1, 1, None)]), model)
     assert [row.score > 0.9 for row in twins.collect()] == [True] * 3
