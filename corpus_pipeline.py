@@ -14,7 +14,7 @@ from martwright.llm.contamination import drop_contaminated
 from martwright.llm.mixing import mixed_documents
 from martwright.llm.near_duplicates import drop_near_duplicates
 from martwright.llm.quality import drop_low_quality
-from martwright.llm.queries import DOCUMENT_SHINGLE_WORDS, TRAINING_MIX, read_table, write_and_audit_tokens
+from martwright.llm.queries import TRAINING_MIX, read_table, write_and_audit_tokens
 from martwright.storage.scratch import ScratchTable, scratch_folder
 
 # Where the token files go. Without it they go to scratch space, and last only as long as the application.
@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs, DOCUMENT_SHINGLE_WORDS)
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
