@@ -102,7 +102,8 @@ def window_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every text is quoted from the benchmark, from which items, and its longest quotation in words."""
+    """How much of every text is quoted from the benchmark, from which items, and where its longest quotation is."""
+    longest = F.get("matches", F.array_position("matches.length", F.array_max("matches.length")).cast("int") - 1)
     items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
     return find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark")).select(
         "doc_id",
@@ -111,7 +112,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         _count(items).alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
-        F.zeroifnull(F.array_max("matches.length")).alias("longest_match"),
+        F.zeroifnull(longest["length"]).alias("longest_words"),
+        longest["start"].alias("longest_start"),
     )
 
 
