@@ -26,7 +26,7 @@ from martwright.llm.cutting import merged_spans, without_spans
 from martwright.llm.segments import BY_ANCHOR, SETTLED, SegmentFormat
 from martwright.session import shuffle_partitions
 
-BLOCKS = "bucket long, segments long, block binary"
+BLOCKS = "bucket long, segments long, texts binary, fields binary"
 SPANS = "doc_id long, start int, end int"
 SEGMENTS_AT_ONCE = 2**18
 # Frequent anchors are noted by this many bits of their hash, which bounds the list of them.
@@ -77,9 +77,9 @@ class WindowSort:
             stride *= fan_out
         blocks = texts.sortWithinPartitions("doc_id").mapInArrow(self._pass(self._from_texts, stride), BLOCKS)
         while stride > 1:
-            dealt = blocks.repartition("bucket", F.pmod(F.xxhash64("block"), stride))
+            dealt = blocks.repartition("bucket", F.pmod(F.xxhash64("fields"), stride))
             stride //= fan_out
-            blocks = dealt.sortWithinPartitions("bucket", "block").mapInArrow(self._pass(self._from_blocks, stride), BLOCKS)
+            blocks = dealt.sortWithinPartitions("bucket", "fields").mapInArrow(self._pass(self._from_blocks, stride), BLOCKS)
         return blocks
 
     def finish(self, blocks: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ class WindowSort:
                 order = np.argsort(digits, stable=True)
                 firsts = np.flatnonzero(opens_run(digits[order]))
                 parts = np.split(segments.take(order), firsts[1:])
-                blocks = pa.array(map(self.form.pack, parts), pa.binary())
-                yield pa.record_batch({"bucket": digits[order[firsts]], "segments": list(map(len, parts)), "block": blocks})
+                columns = digits[order[firsts]], list(map(len, parts)), *zip(*map(self.form.pack, parts))
+                yield pa.record_batch(list(map(pa.array, columns)), ["bucket", "segments", "texts", "fields"])
 
         return split
 
@@ -122,7 +122,7 @@ class WindowSort:
 
     def _unpacked(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            yield from map(self.form.unpack, batch["block"].to_pylist(), batch["segments"].to_pylist())
+            yield from map(self.form.unpack, *(batch[name].to_pylist() for name in ("texts", "fields", "segments")))
 
     def _spans(self, settled: np.ndarray) -> pa.RecordBatch:
         ends = settled["start"] + settled["windows"] + (self.form.window - 1)

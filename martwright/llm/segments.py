@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from martwright.llm.radix import shared_prefixes
 # What decides where a segment goes. A settled one is known to be repeated, has lost its text, and may go anywhere.
 BY_ANCHOR, BY_WINDOW, SETTLED = range(3)
 POSITIONS_AT_ONCE = 2**17
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class SegmentFormat:
     def width(self) -> int:
         return 2 * self.window - self.anchor
 
-    @property
+    @cached_property
     def dtype(self) -> np.dtype:
         fields = [("windows", "<u2"), ("anchor", "<u2"), ("route", "u1"), ("start", "<i4"), ("doc_id", "<i8")]
         return np.dtype([("text", "u1", (self.width,)), *fields])
@@ -50,11 +52,11 @@ class SegmentFormat:
             part = np.pad(data[base : base + count + self.width], (0, self.width))
             owners = np.repeat(np.arange(len(batch)), np.diff(np.clip(bounds - base, 0, count)))
             starts = np.flatnonzero(np.arange(count) + (base + self.window) <= bounds[1:][owners])
-            anchors = sliding_argmin(self._anchor_hashes(part), self.window - self.anchor + 1)[starts]
+            anchors = sliding_argmin(self._anchor_ranks(part), self.window - self.anchor + 1)[starts]
             firsts = np.flatnonzero(opens_run(anchors))
             windows, anchors, starts = np.diff(firsts, append=len(starts)), anchors[firsts], starts[firsts]
             segments = np.zeros(len(starts), self.dtype)
-            segments["text"] = sliding_window_view(part, self.width)[starts] * self._text_masks()[windows]
+            segments["text"] = sliding_window_view(part, self.width)[starts] * self._text_masks.take(windows, axis=0)
             segments["windows"], segments["anchor"] = windows, anchors - starts
             segments["start"], segments["doc_id"] = base + starts - bounds[owners[starts]], doc_ids[owners[starts]]
             yield segments
@@ -101,28 +103,42 @@ class SegmentFormat:
         runs["windows"], runs["route"] = np.diff(heads, append=len(repeated)), SETTLED
         return runs
 
-    def pack(self, segments: np.ndarray) -> bytes:
-        """Compressed field by field, which puts like bytes together."""
-        return pa.compress(b"".join(segments[name].tobytes() for name in segments.dtype.names), "zstd", asbytes=True)
-
-    def unpack(self, block: bytes, count: int) -> np.ndarray:
-        segments = np.empty(count, self.dtype)
-        data = pa.decompress(block, segments.nbytes, "zstd")
-        for name, (kind, offset) in segments.dtype.fields.items():
-            segments[name] = np.frombuffer(data, kind, count, offset * count)
+    def pack(self, segments: np.ndarray) -> tuple[bytes, bytes]:
+        """The texts without their padding, and the other fields with like bytes side by side, each compressed."""
+        fields = segments.view(np.uint8).reshape(len(segments), -1)[:, self.width :]
+        texts = segments["text"][self._filled(segments)]
+        return pa.compress(texts, "zstd", asbytes=True), pa.compress(fields.T.tobytes(), "zstd", asbytes=True)
+
+    def unpack(self, texts: bytes, fields: bytes, count: int) -> np.ndarray:
+        segments = np.zeros(count, self.dtype)
+        slots = segments.view(np.uint8).reshape(count, -1)[:, self.width :]
+        slots[:] = np.frombuffer(pa.decompress(fields, slots.size, "zstd"), np.uint8).reshape(-1, count).T
+        filled = self._filled(segments)
+        segments["text"][filled] = np.frombuffer(pa.decompress(texts, np.count_nonzero(filled), "zstd"), np.uint8)
         return segments
 
+    def _filled(self, segments: np.ndarray) -> np.ndarray:
+        return self._text_masks.take(segments["windows"] * (segments["route"] != SETTLED), axis=0)
+
     def _offsets(self, segments: np.ndarray) -> np.ndarray:
         return np.arange(len(segments)) * segments.itemsize
 
+    @cached_property
     def _text_masks(self) -> np.ndarray:
         """Row n tells which bytes belong to a segment of n windows."""
-        return np.arange(self.width) < np.arange(self.window - 1, self.width + 1)[:, None]
+        return np.arange(self.width) < np.array([0, *range(self.window, self.width + 1)])[:, None]
+
+    def _anchor_ranks(self, data: np.ndarray) -> np.ndarray:
+        """A hash of every possible anchor, lower for those that have their least four bytes in the middle.
 
-    def _anchor_hashes(self, data: np.ndarray) -> np.ndarray:
+        Such places can't lie close together, which makes for fewer segments (Edgar, 2021).
+        """
         parts = octets(data) >> 8 * max(8 - self.anchor, 0)
         hashes = np.ones(len(data) - self.anchor + 1, np.uint64)
         for offset in (*range(0, self.anchor - 8, 8), max(self.anchor - 8, 0)):
             hashes += parts[offset : offset + len(hashes)]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-        return hashes
+            hashes *= GOLDEN_RATIO
+        span = max(self.anchor - 3, 1)
+        least = sliding_argmin((parts >> 32) * GOLDEN_RATIO, span)[: len(hashes)]
+        is_off_centre = least != np.arange(len(hashes)) + span // 2
+        return (is_off_centre.astype(np.uint64) << 63) | (hashes >> 1)
