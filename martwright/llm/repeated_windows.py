@@ -34,7 +34,9 @@ CROWDED_SLOTS = 2**22
 SIGHTINGS_OF_CROWDED = 32
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 50, *, bucket_bytes: int = 2**21, fan_out: int = 1024) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 50, *, bucket_bytes: int = 2**21, fan_out: int = 1024
+) -> DataFrame:
     """Remove every UTF-8 byte that is covered by ``window`` bytes which also occur in a document with a smaller id.
 
     One row for each of the ``distinct_documents``, with the columns of ``without_spans``. ``kept`` is binary, as a
@@ -79,11 +81,12 @@ class WindowSort:
         while stride > 1:
             dealt = blocks.repartition("bucket", F.pmod(F.xxhash64("fields"), stride))
             stride //= fan_out
-            blocks = dealt.sortWithinPartitions("bucket", "fields").mapInArrow(self._pass(self._from_blocks, stride), BLOCKS)
+            ordered = dealt.sortWithinPartitions("bucket", "fields")
+            blocks = ordered.mapInArrow(self._pass(self._from_blocks, stride), BLOCKS)
         return blocks
 
     def finish(self, blocks: DataFrame) -> DataFrame:
-        """The spans of the repeated windows. Copies leave a bucket as they come in, so it holds distinct segments only."""
+        """The spans of the repeated windows. Copies leave a bucket as they come in, so it holds no segment twice."""
 
         def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = np.empty(0, self.form.dtype)
@@ -110,7 +113,8 @@ class WindowSort:
     def _from_texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for segments in _gathered(part for batch in batches for part in self.form.cut(batch)):
             self.form.settle_copies(segments)
-            crowded = np.isin(_slots(self.form.route_keys(segments)), self.crowded_slots) & (segments["route"] == BY_ANCHOR)
+            slots = _slots(self.form.route_keys(segments))
+            crowded = np.isin(slots, self.crowded_slots) & (segments["route"] == BY_ANCHOR)
             if not crowded.all():
                 yield segments.compress(~crowded)
             segments = segments.compress(crowded)

@@ -80,7 +80,7 @@ class SegmentFormat:
         return singles
 
     def settle_copies(self, segments: np.ndarray) -> np.ndarray:
-        """Settle, in place, each segment that equals one of an earlier document. That one stands in for it from now on."""
+        """Settle, in place, each segment that equals one of an earlier document, which then stands in for it."""
         unsettled = np.flatnonzero(segments["route"] != SETTLED)
         docs, starts = segments["doc_id"][unsettled], self._offsets(segments)[unsettled]
         members, firsts = shared_prefixes(segments.view(np.uint8), starts, docs, self.width + 2)
