@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import money_sum, to_dollars, to_micros, whole_cents
+from martwright.functions.money import from_parts, money_parts, money_sum, whole_cents
 from martwright.functions.times import month_start
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import top_rows
@@ -54,7 +54,7 @@ def category_growth(sold_lines: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("order_month", "category")
         .agg(F.sum("units_sold").alias("units_sold"), money_sum("revenue").alias("revenue"))
     )
-    month_total = to_dollars(F.sum(to_micros("revenue")).over(Window.partitionBy("order_month")))
+    month_total = from_parts(*(F.sum(part).over(Window.partitionBy("order_month")) for part in money_parts("revenue")))
     months = Window.partitionBy("category").orderBy("order_month")
     follows_directly = F.lag("order_month").over(months) == F.add_months("order_month", -1)
     return (
@@ -68,14 +68,16 @@ def pareto_curve(sold_lines: DataFrame, product_ids: DataFrame) -> DataFrame:
     """The whole catalogue ranked by revenue, with the revenue and the share that the ranks so far make up."""
     sales = sold_lines.groupBy("product_id").agg(whole_cents(money_sum("line_revenue")).alias("revenue"))
     products = product_ids.dropna().join(sales, "product_id", "left").withColumn("revenue", F.zeroifnull("revenue"))
+    whole, micros = money_parts("revenue")
     ranked = with_running(
         products.withColumn("descending", -F.col("revenue")),
         keys=[],
         order=["descending", "product_id"],
         products_ahead=TotalBefore(F.lit(1)),
-        micros_ahead=TotalBefore(to_micros("revenue")),
+        whole_ahead=TotalBefore(whole),
+        micros_ahead=TotalBefore(micros),
     )
-    cumulative = to_dollars(F.col("micros_ahead") + to_micros("revenue"))
+    cumulative = from_parts(F.col("whole_ahead") + whole, F.col("micros_ahead") + micros)
     return ranked.select(
         "product_id",
         "revenue",

@@ -2,35 +2,53 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.money import money_sum, to_dollars, to_micros, whole_cents
+from martwright.functions.money import money_sum, whole_cents
 from martwright.operators.calendar import fill_calendar
 from martwright.operators.reshape import as_rows
 from martwright.storage.scratch import materialize
 
 CENTER = "distribution_center_id"
+HUGE_COST = 1e20
 
 
 def stock_levels(units: DataFrame) -> DataFrame:
     """Per centre and calendar day: units booked in and sold, and the number and cost of those left at its end.
 
-    A unit is two movements, not a row for every day on the shelf. Levels are running sums of the daily totals.
+    A unit is two movements, not a row for every day on the shelf. Levels are running sums of the daily totals. A sale
+    must take out exactly what the booking put in, so costs are added as decimals. Those that no decimal can hold are
+    kept apart, and count only while such a unit is on the shelf.
     """
     moves = [{"stock_date": F.col("stocked_date"), "change": 1}, {"stock_date": F.col("sold_date"), "change": -1}]
     movements = _plausible(units).select(CENTER, "cost", as_rows(moves)).dropna(subset="stock_date")
+    cost, change = F.col("cost"), F.col("change")
+    is_huge = (F.abs(cost) >= HUGE_COST) & (F.abs(cost) < math.inf)
+    # Spark orders NaN above infinity. It is booked as both infinities, whose sum is NaN again.
+    ledgers = {
+        "exact": F.when(F.abs(cost) < HUGE_COST, (change * cost).cast("decimal(38, 6)")),
+        "huge": F.when(is_huge, change * cost),
+        "huge_units": F.when(is_huge, change),
+        "above_all": F.when(cost >= math.inf, change),
+        "below_all": F.when(-cost >= math.inf, change),
+    }
     daily = movements.groupBy(CENTER, "stock_date").agg(
-        F.count_if(F.col("change") > 0).alias("units_in"),
-        F.count_if(F.col("change") < 0).alias("units_out"),
-        F.sum(F.col("change") * to_micros("cost")).alias("micros"),
+        F.count_if(change > 0).alias("units_in"),
+        F.count_if(change < 0).alias("units_out"),
+        *(F.sum(entry).alias(name) for name, entry in ledgers.items()),
     )
-    days = fill_calendar(daily, "stock_date", [CENTER], shared_span=True).fillna(0, ["units_in", "units_out", "micros"])
+    days = fill_calendar(daily, "stock_date", [CENTER], shared_span=True).fillna(0, ["units_in", "units_out"])
     so_far = Window.partitionBy(CENTER).orderBy("stock_date")
+    level = {name: F.sum(name).over(so_far) for name in ledgers}
+    extremes = {"huge_units": level["huge"], "above_all": math.inf, "below_all": -math.inf}
+    beyond = sum(F.when(level[name] > 0, value).otherwise(0.0) for name, value in extremes.items())
     return days.withColumns({
         "units_on_hand": F.sum(F.col("units_in") - F.col("units_out")).over(so_far),
-        "stock_value": whole_cents(to_dollars(F.sum("micros").over(so_far))),
-    }).drop("micros")
+        "stock_value": F.zeroifnull(whole_cents(level["exact"]).cast("double")) + beyond,
+    }).drop(*ledgers)
 
 
 def product_cover(units: DataFrame, days: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sums of dollar amounts that don't depend on the order of the rows.
 
 Plain sums of doubles change in their last digits with the partitioning, which flips ties and roundings between
-runs. Amounts are therefore added as whole millionths of a dollar held in doubles. That is exact up to nine billion
-dollars, is ordinary floating point beyond, cannot overflow, and costs a fraction of decimal arithmetic.
+runs. Amounts are therefore added in two parts: whole dollars in a double, and the millionths left over in a long.
+Both stay exact up to nine quadrillion dollars, an infinite amount or NaN carries through as usual, and it costs a
+fraction of decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -11,25 +12,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DOLLAR = 1_000_000
+# Up to so many dollars, a double holds a total in millionths exactly.
+EXACT_IN_MICROS = 9_000_000_000
 
 
-def to_micros(dollars: Column | str) -> Column:
-    return F.rint((F.col(dollars) if isinstance(dollars, str) else dollars) * MICROS_PER_DOLLAR)
+def money_parts(dollars: Column | str) -> tuple[Column, Column]:
+    """The whole dollars of an amount and the millionths left over, to be summed apart."""
+    amount = F.col(dollars) if isinstance(dollars, str) else dollars
+    rest = F.nanvl(amount - F.rint(amount), F.lit(0.0))
+    return F.rint(amount), F.rint(rest * MICROS_PER_DOLLAR).cast("bigint")
 
 
-def to_dollars(micros: Column) -> Column:
-    return micros / MICROS_PER_DOLLAR
+def from_parts(whole: Column, micros: Column) -> Column:
+    exact = (whole * MICROS_PER_DOLLAR + micros) / MICROS_PER_DOLLAR
+    return F.when(F.abs(whole) < EXACT_IN_MICROS, exact).otherwise(whole + micros / MICROS_PER_DOLLAR)
 
 
 def money_sum(dollars: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts, or of those on rows that meet ``where``; 0 if there are none."""
-    micros = to_micros(dollars) if where is None else F.when(where, to_micros(dollars))
-    return to_dollars(F.coalesce(F.sum(micros), F.lit(0.0)))
+    parts = (part if where is None else F.when(where, part) for part in money_parts(dollars))
+    return F.coalesce(from_parts(*map(F.sum, parts)), F.lit(0.0))
 
 
 def money_sum_sql(dollars: str, over: str = "") -> str:
     """The same sum as SQL text, optionally over a window, for the definitions of views."""
-    return f"sum(rint({dollars} * {MICROS_PER_DOLLAR})) {over} / {MICROS_PER_DOLLAR}"
+    whole = f"sum(rint({dollars})) {over}"
+    micros = f"sum(CAST(rint(nanvl({dollars} - rint({dollars}), 0) * {MICROS_PER_DOLLAR}) AS BIGINT)) {over}"
+    exact = f"({whole} * {MICROS_PER_DOLLAR} + {micros}) / {MICROS_PER_DOLLAR}"
+    return f"if(abs({whole}) < {EXACT_IN_MICROS}, {exact}, {whole} + {micros} / {MICROS_PER_DOLLAR})"
 
 
 def whole_cents(dollars: Column | str) -> Column:

@@ -39,7 +39,7 @@ def item_fates(raw_items: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
 
     ``items`` are the chosen versions, orphans included. The report is kept like a ledger: every staged row is
     booked as superseded, and every chosen one is moved from there to its fate. The losing versions of a key thus
-    never have to be brought together.
+    never have to be brought together. Rows are netted per price, so no money is ever subtracted.
     """
     reasons = {
         "orphan": F.isnull("order_status"),
@@ -52,10 +52,12 @@ def item_fates(raw_items: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
     fate = F.coalesce(*[F.when(applies, name) for name, applies in reasons.items()])
     price = F.col("sale_price")
     chosen = lookup(items, orders.select("order_id", "order_date", "order_status"), "order_id")
-    moves = [{"fate": "superseded", "rows": -1, "amount": -price}, {"fate": fate, "rows": 1, "amount": price}]
+    moves = [{"fate": "superseded", "rows": -1, "price": price}, {"fate": fate, "rows": 1, "price": price}]
     bookings = union_all([
-        raw_items.select(F.lit("superseded").alias("fate"), F.lit(1).alias("rows"), price.alias("amount")),
+        raw_items.select(F.lit("superseded").alias("fate"), F.lit(1).alias("rows"), price.alias("price")),
         chosen.select(as_rows(moves)),
         constant_rows(items.sparkSession, [{"fate": name, "rows": 0} for name in ("superseded", *reasons)]),
     ])
-    return bookings.groupBy("fate").agg(F.sum("rows").alias("row_count"), money_sum("amount").alias("amount"))
+    netted = bookings.groupBy("fate", "price").agg(F.sum("rows").alias("rows"))
+    amount = money_sum(F.col("price") * F.col("rows"), where=F.col("rows") > 0)
+    return netted.groupBy("fate").agg(F.sum("rows").alias("row_count"), amount.alias("amount"))
