@@ -1,9 +1,10 @@
 """Pairs of items that share at least two baskets, found without listing all pairs of a large basket.
 
 Such a pair is a four-cycle between baskets and items, and a four-cycle can be walked from its cheaper side (Chiba
-and Nishizeki, 1985). An item is paired with the others of a basket only if the basket is small, or the item is in
-more baskets than this one has items. Its other memberships are set aside. Among those, baskets are paired through
-their common items instead, and two items that are common to two baskets are a result by definition.
+and Nishizeki, 1985). An item is paired with the others of a basket unless that is large, and has far more items than
+the item has baskets. Such memberships are set aside. Among those, baskets are paired through their common items
+instead, and two items that are common to two baskets are a result by definition. A basket whose overlaps would list
+more pairs than it has itself goes back to being paired directly.
 
 Every basket counts in full, yet one with a million rare items costs about a million rows.
 """
@@ -17,7 +18,10 @@ from martwright.operators.joins import lookup
 from martwright.storage.scratch import materialize
 
 SMALL_BASKET = 256
+# A row that goes by way of the overlaps is handled about this many times as often as one that is counted directly.
+DETOUR_COST = 4
 PAIR = ["item_a", "item_b"]
+OVERLAP = ["basket", "other_basket"]
 
 
 def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -25,13 +29,22 @@ def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> Data
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     reach = members.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     members = lookup(lookup(members, reach, "item", "inner"), sizes, "basket", "inner")
-    members = members.withColumn("aside", F.col("size") > F.greatest(F.lit(small_basket), "reach"))
-    if sizes.where(F.col("size") > small_basket).isEmpty():
-        pairs = _direct_pairs(members, small_basket)
-    else:
+    members = members.withColumn("aside", F.col("size") > F.greatest(F.lit(small_basket), DETOUR_COST * F.col("reach")))
+    if not sizes.where(F.col("size") > small_basket).isEmpty():
         members = materialize(members)
-        pairs = _with_set_aside(_direct_pairs(members, small_basket), members.where("aside"), small_basket)
-    return pairs.where(F.col("shared") > 1)
+        if not members.where("aside").isEmpty():
+            members = materialize(_without_dense_asides(members, small_basket))
+            pairs = _with_set_aside(_direct_pairs(members, small_basket), members.where("aside"), small_basket)
+            return pairs.where(F.col("shared") > 1)
+    return _direct_pairs(members, small_basket).where(F.col("shared") > 1)
+
+
+def _without_dense_asides(members: DataFrame, tile: int) -> DataFrame:
+    """Take back what was set aside in baskets whose share of their overlaps' pairs exceeds their own pairs."""
+    overlaps = _common_items(members.where("aside"), tile).groupBy(OVERLAP).count()
+    shares = overlaps.select(F.explode(F.array(OVERLAP)).alias("basket"), (F.pow("count", 2) / 4).alias("pairs"))
+    weighed = lookup(members, shares.groupBy("basket").agg(F.sum("pairs").alias("pairs")), "basket")
+    return weighed.withColumn("aside", F.col("aside") & (F.zeroifnull("pairs") < F.pow("size", 2) / 2)).drop("pairs")
 
 
 def _direct_pairs(members: DataFrame, tile: int) -> DataFrame:
@@ -53,14 +66,17 @@ def _with_set_aside(direct: DataFrame, aside: DataFrame, tile: int) -> DataFrame
     return counted.groupBy(PAIR).agg(F.sum("shared").alias("shared"))
 
 
+def _common_items(aside: DataFrame, tile: int) -> DataFrame:
+    met = _meet(aside, aside.select("item", "reach", F.col("basket").alias("partner")), ["item"], "reach", tile)
+    return met.where(F.col("basket") < F.col("partner")).select("basket", "partner", "item").toDF(*OVERLAP, "item")
+
+
 def _pairs_in_overlaps(aside: DataFrame, tile: int) -> DataFrame:
     """The pairs among the items that two baskets have in common. Each of them is in the result."""
-    overlap = ["basket", "other_basket"]
-    met = _meet(aside, aside.select("item", "reach", F.col("basket").alias("partner")), ["item"], "reach", tile)
-    common = met.where(F.col("basket") < F.col("partner")).select("basket", "partner", "item").toDF(*overlap, "item")
-    sizes = common.groupBy(overlap).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    common = materialize(lookup(common, sizes, overlap, "inner"))
-    pairs = _meet(common, common.withColumnRenamed("item", "partner"), overlap, "size", tile)
+    common = _common_items(aside, tile)
+    sizes = common.groupBy(OVERLAP).agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    common = materialize(lookup(common, sizes, OVERLAP, "inner"))
+    pairs = _meet(common, common.withColumnRenamed("item", "partner"), OVERLAP, "size", tile)
     return pairs.where(F.col("item") < F.col("partner")).select("item", "partner").toDF(*PAIR)
 
 

@@ -69,6 +69,17 @@ def test_huge_baskets_are_not_expanded_into_their_pairs(spark):
     assert sorted(found.collect()) == [(0, 2, 2), (0, 4, 2), (2, 4, 2)]
 
 
+@pytest.mark.parametrize("baskets", [10, 160])
+def test_equal_bulk_orders_are_paired_directly_and_not_with_each_other(spark, monkeypatch, baskets):
+    def expect_nothing_aside(direct, aside, tile):
+        assert aside.isEmpty()
+        return direct
+
+    monkeypatch.setattr("martwright.operators.pairs._with_set_aside", expect_nothing_aside)
+    members = materialize(spark.range(300 * baskets).selectExpr("id div 300 AS basket", "id % 300 AS item"))
+    assert repeated_pairs(members).groupBy("shared").count().collect() == [(baskets, 44_850)]
+
+
 def test_components_of_long_chains_stars_and_cycles(spark, draw):
     shuffled = draw.sample(range(1000), 1000)
     edges = [*pairwise(shuffled), *pairwise(range(2000, 2300)), *[(3999, leaf) for leaf in range(3000, 3200)]]
@@ -82,3 +93,6 @@ def test_components_of_long_chains_stars_and_cycles(spark, draw):
 def test_money_sums_are_exact_under_any_partitioning(spark):
     dimes = spark.range(100_000).select(F.lit(0.1).alias("price"))
     assert {dimes.repartition(parts).agg(money_sum("price")).first()[0] for parts in (1, 3, 7)} == {10_000.0}
+    fortunes = spark.range(100_000).select((F.col("id") * 1000 + 0.01).alias("price"))
+    totals = {fortunes.repartition(parts).agg(money_sum("price")).first()[0] for parts in (1, 3, 7)}
+    assert totals == {4_999_950_001_000.0}
