@@ -11,12 +11,17 @@ SEASON_DAYS = 84
 TREND_DAYS = 28
 
 
-def backtest(metrics: DataFrame, horizon: int) -> DataFrame:
+def backtest(
+    metrics: DataFrame, horizon: int, season_days: int = SEASON_DAYS, trend_days: int = TREND_DAYS
+) -> DataFrame:
     """Forecast the last ``horizon`` days of the daily category metrics from the days before, beside what happened.
 
-    A forecast is the shop's usual total on that weekday, times how the last four weeks ran against the usual, times
+    A forecast is the shop's usual total on that weekday, times how the recent days ran against the usual, times
     the category's usual share. Each factor is a median, so sale days don't distort it, and the first two are learned
     from the whole shop, so rare categories get them right too. All windows run over days or categories.
+
+    What is usual is learned from the last ``season_days`` before the horizon, and the recent run from the last
+    ``trend_days``. Older days describe a shop that has changed since.
     """
     revenues = metrics.select("category", "order_date", "category_revenue")
     by_category = Window.partitionBy("category")
@@ -25,11 +30,11 @@ def backtest(metrics: DataFrame, horizon: int) -> DataFrame:
     days = (
         fill_calendar(revenues, "order_date", ["category"], shared_span=True)
         .withColumn("age", F.datediff(F.max("order_date").over(by_category), "order_date") - horizon)
-        .withColumn("seen", F.when(age.between(0, SEASON_DAYS - 1), F.zeroifnull("category_revenue")))
+        .withColumn("seen", F.when(age.between(0, season_days - 1), F.zeroifnull("category_revenue")))
         .withColumn("total", F.sum("seen").over(Window.partitionBy("order_date")))
         .withColumn("usual", F.coalesce(F.median("total").over(by_weekday), F.median("total").over(by_category)))
     )
-    trend = F.median(F.when(age < TREND_DAYS, F.try_divide("total", "usual"))).over(by_category)
+    trend = F.median(F.when(age < trend_days, F.try_divide("total", "usual"))).over(by_category)
     share = F.median(F.try_divide("seen", "total")).over(by_category)
     forecast = F.nanvl(F.col("usual") * F.coalesce(trend, F.lit(1.0)) * share, F.lit(0.0))
     fitted = days.withColumns({

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sampling import uniform_draw
 from martwright.model import SHOP
-from martwright.storage.scratch import materialize
+from martwright.operators.joins import lookup
+from martwright.operators.ranking import top_rows
+from martwright.storage.scratch import materialize, materialize_counted
 
 NO_CATEGORY = SHOP.tables["dim_products"].default_of("category")
 TEST_SHARE = 0.2
-VOCABULARY_SIZE = 2**16
+SMOOTHING = 0.05
 
 
 def suggest_categories(products: DataFrame, seed: int = 1) -> DataFrame:
     """Give every product a suggested category, by naive Bayes over its name, brand, department and price.
 
+    The model is a table of counts that products are joined to, so it holds every term, however many there are.
     A fifth of the labelled products is held out as 'test', so that the result shows how far to trust the model.
     """
     split = (
@@ -29,18 +29,27 @@ def suggest_categories(products: DataFrame, seed: int = 1) -> DataFrame:
     )
     known = products.dropna(subset="product_id")
     described = materialize(known.select("product_id", "category", split.alias("data_split"), _terms().alias("terms")))
-    training = described.where(F.col("data_split") == "train").withColumnRenamed("category", "answer")
-    if training.isEmpty():
-        return described.drop("terms").withColumn("suggested_category", F.lit(None).cast("string"))
-
-    stages = [
-        StringIndexer(inputCol="answer", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.05),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=model.stages[0].labels)
-    return naming.transform(model.transform(described)).select(*described.drop("terms").columns, "suggested_category")
+    training = described.where(F.col("data_split") == "train").withColumnRenamed("category", "guess")
+    sizes = [F.count("*").alias("products"), F.sum(F.size("terms")).alias("total")]
+    classes = materialize(training.groupBy("guess").agg(*sizes))
+    counts = materialize(training.select("guess", F.explode("terms").alias("term")).groupBy("term", "guess").count())
+    best = top_rows(_scores(described, counts, classes), ["product_id"], [F.desc("score"), F.asc("guess")], 1)
+    most_common = classes.agg(F.min_by("guess", F.struct(-F.col("products"), "guess"))).scalar()
+    suggestion = F.coalesce("guess", most_common).alias("suggested_category")
+    return described.join(best, "product_id", "left").select("product_id", "category", "data_split", suggestion)
+
+
+def _scores(described: DataFrame, counts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The log probability of each category that shares a term with a product. Terms that none has are ignored."""
+    vocabulary, size = materialize_counted(counts.select("term").distinct())
+    terms = described.select("product_id", F.explode("terms").alias("term"))
+    lengths = lookup(terms, vocabulary, "term", "inner").groupBy("product_id").agg(F.count("*").alias("length"))
+    gain = F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")
+    gains = lookup(terms, counts, "term", "inner").groupBy("product_id", "guess").agg(gain)
+    unseen = F.log(SMOOTHING / (F.col("total") + SMOOTHING * size))
+    score = F.round(F.log("products") + F.col("length") * unseen + F.col("gain"), 9)
+    weighed = lookup(gains, classes, "guess").join(lengths, "product_id")
+    return weighed.select("product_id", "guess", score.alias("score"))
 
 
 def _terms() -> Column:

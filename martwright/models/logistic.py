@@ -13,6 +13,7 @@ from martwright.operators.reshape import as_rows
 
 # The penalty weighs as much as this many rows. It keeps tiny samples from giving certainties.
 PENALTY_ROWS = 2
+MAX_ITERATIONS = 500
 
 
 def fit_probability(counts: DataFrame, features: Sequence[str], fallback: Column) -> Column:
@@ -31,7 +32,10 @@ def fit_probability(counts: DataFrame, features: Sequence[str], fallback: Column
         array_to_vector(F.array(*features)).alias("features"),
         as_rows([{"label": 1, "weight": F.col("hits")}, {"label": 0, "weight": F.col("misses")}]),
     )
-    regression = LogisticRegression(weightCol="weight", regParam=PENALTY_ROWS / (hits + misses), maxIter=50, tol=1e-5)
+    penalty = PENALTY_ROWS / (hits + misses)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-5)
     model = regression.fit(examples.where(F.col("weight") > 0))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The regression did not converge in {MAX_ITERATIONS} iterations")
     terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

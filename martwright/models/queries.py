@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.analytics.customers import buyer_measures
-from martwright.models.forecast import backtest
+from martwright.models.forecast import SEASON_DAYS, backtest
 from martwright.models.labels import suggest_categories
 from martwright.models.propensity import repeat_chances, return_risks
 from martwright.models.recommendations import recommend
@@ -40,9 +40,11 @@ def product_recommendations(
     return recommend(mart.sold_lines.where(F.col("order_date") < cutoff), mart.products, count)
 
 
-def category_revenue_forecast(spark: SparkSession, folder: str, horizon: int = 14) -> DataFrame:
-    """Each category's revenue on the latest days, as forecast from the days before and as it turned out."""
-    return backtest(Mart.from_folder(spark, folder).table("daily_commerce_metrics"), horizon)
+def category_revenue_forecast(
+    spark: SparkSession, folder: str, horizon: int = 14, season_days: int = SEASON_DAYS
+) -> DataFrame:
+    """Each category's revenue on the latest days, as forecast from the ``season_days`` before and as it turned out."""
+    return backtest(Mart.from_folder(spark, folder).table("daily_commerce_metrics"), horizon, season_days)
 
 
 def uncategorized_product_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AXES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary"}
+MAX_ITERATIONS = 500
 
 
 def buyer_segments(buyers: DataFrame, count: int, seed: int = 1) -> DataFrame:
@@ -17,7 +18,9 @@ def buyer_segments(buyers: DataFrame, count: int, seed: int = 1) -> DataFrame:
     points = _standardised(buyers).withColumn("features", array_to_vector(F.array(*AXES)))
     if buyers.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=count, seed=seed, maxIter=60, tol=0.005, predictionCol="segment").fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=0.005, predictionCol="segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
     return model.transform(points).drop("features")
 
 

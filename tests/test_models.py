@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.models import queries
 from martwright.models.forecast import backtest
+from martwright.models.labels import suggest_categories
 from martwright.models.propensity import repeat_chances, return_risks
 from martwright.models.segments import buyer_segments
 from martwright.plans.mart import Mart
@@ -184,3 +185,16 @@ def test_suggested_categories_beat_the_usual_one_of_the_brand(spark, shop, sampl
         guesses = [most_frequent(by_brand.get(products[row.product_id]["brand"], overall)) for row in test]
         baseline_hits = sum(guess == row.category for guess, row in zip(guesses, test))
         assert sum(row.suggested_category == row.category for row in test) >= 1.1 * baseline_hits
+
+
+def test_every_brand_is_learned_however_many_there_are(spark):
+    products = spark.range(400_000).selectExpr(
+        "id AS product_id",
+        "'Shirt' AS product_name",
+        "concat('category ', id div 4 % 5) AS category",
+        "string(id div 4) AS brand",
+        "'Men' AS department",
+        "10D AS retail_price",
+    )
+    held_out = suggest_categories(products).where("data_split = 'test'")
+    assert held_out.selectExpr("avg(int(suggested_category = category))").first()[0] > 0.99
