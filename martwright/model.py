@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from importlib import resources
 
 RECEIVED_AT = "received_at"
+# Tables of this layer are built on request. From then on they are rebuilt with the rest of the mart.
+OPTIONAL_LAYER = "activity"
 
 
 @dataclass(frozen=True)
@@ -21,6 +23,9 @@ class Source:
     ``columns`` maps names to Spark types in table order; the first is the business key. A delivery may lack the
     ``optional`` ones. If it lacks others it is reported, and unless the source is ``lenient``, also refused.
     Of several rows with one key, the one with the greatest ``versioned_by`` is current.
+
+    Fields of a ``multi_line`` source may hold line breaks. Its files can't be split among tasks, so a large delivery
+    should be a folder of many.
     """
 
     name: str
@@ -29,6 +34,7 @@ class Source:
     lenient: bool = False
     versioned_by: str | None = None
     delimiter: str = ","
+    multi_line: bool = True
 
     @property
     def key(self) -> str:

@@ -40,14 +40,14 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def largest_file_size(self) -> int:
-        """The size in bytes of this file, or of the largest file in this folder."""
-        return max((entry.getLen() for entry in self._system.listStatus(self._path)), default=0)
-
     def read_text(self) -> str:
+        return self.read_bytes(self._system.getFileStatus(self._path).getLen()).decode()
+
+    def read_bytes(self, count: int) -> bytes:
+        """The first so many bytes of this file."""
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
