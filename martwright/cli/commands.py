@@ -14,22 +14,26 @@ from pyspark.sql import DataFrame
 from martwright.analytics import queries as analytics
 from martwright.incremental import metrics
 from martwright.incremental import queries as incremental
+from martwright.incremental.mart import load_mart
 from martwright.jobs import refresh as steps
 from martwright.jobs.daily_run import DailyRun
+from martwright.jobs.gate import Gate
 from martwright.jobs.partitioned_facts import write_facts_by_date
 from martwright.jobs.sample import write_sample
 from martwright.landing import queries as landing
-from martwright.landing.loads import load_all_columns, load_with_quarantine
+from martwright.landing.loads import load_all_columns, load_with_quarantine, stage_landed
 from martwright.model import SHOP, Model
 from martwright.models import queries as models
 from martwright.plans import dashboard as tiles
 from martwright.plans import queries as plans
 from martwright.plans.mart import Mart
+from martwright.plans.views import TOP_CATEGORY
 from martwright.quality import queries as quality
-from martwright.quality.checks import measure_checks, require_passing
+from martwright.quality.checks import ChecksFailed, measure_checks, require_passing
 from martwright.sources.csv_files import write_csv
 from martwright.sources.inference import infer_source
 from martwright.sources.staged import read_table
+from martwright.storage.scratch import materialize
 from martwright.storage.store import Store
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import queries as streaming
@@ -81,10 +85,30 @@ def describe(warehouse: Warehouse, path: str, delimiter: str) -> None:
 
 
 def land(warehouse: Warehouse, source: str, staged: str, all_columns: bool) -> None:
-    """Load a source's records from the landing zone into staging, setting bad ones aside."""
+    """Load records from the landing zone, setting bad ones aside.
+
+    With the source 'all', they replace the staging tables that the mart is built from. A single source is loaded
+    beside those, for inspection.
+    """
     files, records = (read_table(warehouse.spark, staged, name) for name in ("landing_files", "landing_records"))
-    load = load_all_columns if all_columns else load_with_quarantine
-    load(files, records, SHOP.source(source), warehouse.staging)
+    if source == "all":
+        stage_landed(files, records, SHOP.sources.values(), warehouse.staging)
+    else:
+        load = load_all_columns if all_columns else load_with_quarantine
+        load(files, records, SHOP.source(source), warehouse.staging)
+
+
+def publish(warehouse: Warehouse, build_no: int, staged: str | None) -> None:
+    """Build the mart apart from the live one, and let it replace that only if it passes all quality checks."""
+    raw = Mart.from_folder(warehouse.spark, staged or warehouse.location).raw
+    if failed := Gate(warehouse).submit(build_no, Mart(raw)).failed_checks:
+        raise ChecksFailed(failed)
+
+
+def update(warehouse: Warehouse, staged: str | None, until: datetime | None) -> None:
+    """Merge the staged rows that were received since the last update into the mart, without rebuilding it."""
+    raw = Mart.from_folder(warehouse.spark, staged or warehouse.location).raw
+    load_mart(warehouse, Store(warehouse.spark, _increment_folder(warehouse, "mart")), raw, until)
 
 
 def check(warehouse: Warehouse) -> None:
@@ -96,8 +120,9 @@ def dashboard(warehouse: Warehouse) -> None:
     """Print the tiles of the sales dashboard."""
     mart = steps.open_mart(warehouse)
     tiles.revenue_tile(mart.table("daily_summary_metrics")).show(truncate=False)
-    tiles.category_tile(mart.table("daily_commerce_metrics")).show(truncate=False)
-    tiles.leader_tile(mart.table("daily_top_category")).show(truncate=False)
+    categories = materialize(mart.table("daily_commerce_metrics"))
+    tiles.category_tile(categories).show(truncate=False)
+    tiles.leader_tile(TOP_CATEGORY.evaluate(lambda _: categories)).show(truncate=False)
 
 
 def report(
@@ -132,7 +157,8 @@ def stream(
     warehouse: Warehouse, job: str, staged: str, every: str | None, output: str | None, output_format: str
 ) -> None:
     """Start or resume a streaming job over the files that are added to the staged tables."""
-    result = STREAMS[job](warehouse.spark, staged, f"{warehouse.location}/streams/{job}", every)
+    target = [warehouse] if STREAMS[job] is streaming.stream_changes_to_mart else []
+    result = STREAMS[job](warehouse.spark, staged, f"{warehouse.location}/streams/{job}", every, *target)
     _deliver(result, output, output_format)
 
 

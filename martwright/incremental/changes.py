@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.incremental.upserts import ORDERS, stored
+from martwright.operators.joins import lookup
 from martwright.operators.ranking import latest_versions
 from martwright.plans.cleaning import clean_rows
-from martwright.storage.merging import Change, merge_into
+from martwright.storage.merging import Change, Reach, merge_into
+from martwright.storage.scratch import ScratchTable
 from martwright.storage.store import Store
 
 
@@ -25,9 +27,11 @@ def seed_orders(store: Store, orders: DataFrame) -> None:
 
 
 def apply_changes(store: Store, changes: DataFrame) -> None:
-    """Merge and commit any part of the log, in any order."""
-    with store.transaction():
-        merge_changes(store, changes)
+    """Merge and commit any part of the log, in any order. Changes that the fact already reflects cause no writes."""
+    positions = Reach.of(store, stored(ORDERS), changes).read(stored(ORDERS)).select("order_id", "last_change_id")
+    ahead = lookup(changes, positions, "order_id").where("last_change_id IS NULL OR change_id > last_change_id")
+    with ScratchTable(store.spark) as scratch, store.transaction():
+        merge_changes(store, scratch.replace(ahead.select(changes.columns)))
 
 
 def merge_changes(store: Store, changes: DataFrame) -> Change:

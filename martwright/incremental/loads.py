@@ -57,14 +57,14 @@ class TableLoad:
 
 def load_table(store: Store, table: Table, raw: DataFrame, until: datetime | None = None) -> TableLoad:
     """Bring a table without a parent up to date."""
-    with _next_load(store, until, raw) as (load_no, new_rows):
+    with next_load(store, until, raw) as (load_no, new_rows):
         change = upsert(store, table, new_rows)
     return TableLoad(table, load_no, new_rows, change, store.read(stored(table)))
 
 
 def load_items(store: Store, raw_items: DataFrame, raw_orders: DataFrame, until: datetime | None = None) -> None:
     """Bring the item fact up to date."""
-    with _next_load(store, until, raw_items, raw_orders) as (_, new_items, new_orders):
+    with next_load(store, until, raw_items, raw_orders) as (_, new_items, new_orders):
         upsert_items(store, new_items, new_orders)
 
 
@@ -72,13 +72,13 @@ def load_metrics(
     store: Store, raw_orders: DataFrame, raw_items: DataFrame, products: DataFrame, until: datetime | None = None
 ) -> int:
     """Bring the daily category metrics up to date, and return the number of the load."""
-    with _next_load(store, until, raw_orders, raw_items) as (load_no, new_orders, new_items):
-        update_metrics(store, new_orders, new_items, products, load_no)
+    with next_load(store, until, raw_orders, raw_items) as (load_no, new_orders, new_items):
+        update_metrics(store, new_orders, new_items, products)
     return load_no
 
 
 @contextmanager
-def _next_load(store: Store, until: datetime | None, *sources: DataFrame) -> Iterator[tuple]:
+def next_load(store: Store, until: datetime | None, *sources: DataFrame) -> Iterator[tuple]:
     """A transaction that yields the load's number and each source's new rows, and moves the mark if it succeeds."""
     with store.transaction() as progress:
         load_no = progress.get("load_no", 0) + 1

@@ -8,32 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import whole_cents
-from martwright.incremental.upserts import ITEMS, ORDERS, stored, upsert, written_rows
+from martwright.incremental.upserts import ITEMS, ORDERS, keep_latest, stored, stored_form, upsert
 from martwright.operators.joins import lookup
 from martwright.plans.views import commerce_metrics
 from martwright.session import run_side_by_side
-from martwright.storage.merging import Change
-from martwright.storage.store import Store, StoredTable
-
-METRICS = StoredTable("daily_commerce_metrics", "order_date", is_summary=True)
-# Unlike the item fact, this table has the orphans too, which start to count as soon as their order is there.
-LATEST_ITEMS = StoredTable("latest_order_items", ITEMS.key)
-
-
-def update_metrics(
-    store: Store, new_orders: DataFrame, new_items: DataFrame, products: DataFrame, load_no: int
-) -> None:
-    """Merge a load of orders and items, and recompute the dates on which it changes anything."""
-    merges = [(ORDERS, new_orders), (ITEMS, new_items, LATEST_ITEMS)]
-    order_change, item_change = run_side_by_side(store.spark, lambda merge: upsert(store, *merge), merges)
-    orders, items = store.read(stored(ORDERS)), store.read(LATEST_ITEMS)
-    if not store.holds(METRICS):
-        store.replace(METRICS, commerce_metrics(orders, items, products))
-        return
-    refilled = orders.join(_swapped_versions(item_change, ITEMS.key, load_no).select("order_id").distinct(), "order_id")
-    affected = _swapped_versions(order_change, ORDERS.key, load_no).unionByName(refilled)
-    dates = [row.order_date for row in affected.select("order_date").dropna().distinct().collect()]
-    _recompute(store, orders, items, products, dates)
+from martwright.storage.merging import Reach
+from martwright.storage.scratch import ScratchTable
+from martwright.storage.store import NULL_PARTITION, Store, StoredTable
+
+METRICS = StoredTable("daily_commerce_metrics", date="order_date", is_summary=True)
+# The latest version of every item with the date and status of its order, which are null while that is unknown.
+DATED_ITEMS = StoredTable("dated_order_items", ITEMS.key, "order_date")
+# Just the date of every item, by which its stored version is found when a new one arrives.
+ITEM_DATES = StoredTable("order_item_dates", ITEMS.key)
+ORDER_STATE = ["order_id", "order_date", "order_status"]
+
+
+def update_metrics(store: Store, new_orders: DataFrame, new_items: DataFrame, products: DataFrame) -> None:
+    """Merge a load of orders and items, and recompute the dates on which it changes anything.
+
+    Of the stored items, only those on the dates of the load's orders and items are read, and the undated ones.
+    """
+    order_change, incoming = upsert(store, ORDERS, new_orders), stored_form(ITEMS, new_items)
+    with ScratchTable(store.spark) as earlier, ScratchTable(store.spark) as later:
+        if not store.holds(DATED_ITEMS):
+            placed = later.replace(_dated(keep_latest(ITEMS, incoming), order_change.after))
+            _store_items(store, placed)
+            store.replace(METRICS, _metrics_of(placed, products))
+            return
+        reached = earlier.replace(_reached_items(store, incoming, new_orders, order_change.before))
+        versions = incoming.unionByName(reached.select(incoming.columns))
+        orders = Reach.of(store, stored(ORDERS), versions).read(stored(ORDERS))
+        placed = later.replace(_dated(keep_latest(ITEMS, versions), orders))
+        _store_items(store, placed)
+        states = placed.unionByName(reached).groupBy(ITEMS.key, "load_no", *ORDER_STATE).count()
+        dates = list(store.partition_sizes(METRICS, states.where("count = 1 AND order_date IS NOT NULL")))
+    store.replace(METRICS, _metrics_of(store.read(DATED_ITEMS, dates), products), dates)
 
 
 def rebuild_metrics(store: Store, orders: DataFrame, items: DataFrame, products: DataFrame) -> None:
@@ -46,8 +56,11 @@ def backfill(store: Store, orders: DataFrame, items: DataFrame, products: DataFr
     """Replace the dates from ``first`` to ``last``, both included. The files of all other dates stay as they are."""
     if last < first:
         raise ValueError(f"The range ends on {last}, before it starts on {first}")
+    dates = [(first + timedelta(no)).isoformat() for no in range((last - first).days + 1)]
+    orders = orders.where(F.col("order_date").between(first, last))
+    items = lookup(items, orders.select("order_id"), "order_id", "left_semi")
     with store.transaction():
-        _recompute(store, orders, items, products, [first + timedelta(no) for no in range((last - first).days + 1)])
+        store.replace(METRICS, commerce_metrics(orders, items, products), dates)
 
 
 def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -67,16 +80,25 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _swapped_versions(change: Change, key: str, load_no: int) -> DataFrame:
-    """The versions that a load stored, and those that they replaced."""
-    written = written_rows(change, load_no)
-    keys = written.select(F.col(key).alias("written_key"))
-    return written.unionByName(change.before.join(keys, F.col(key).eqNullSafe(F.col("written_key")), "left_semi"))
+def _reached_items(store: Store, new_items: DataFrame, new_orders: DataFrame, old_orders: DataFrame) -> DataFrame:
+    """The stored items of which the load has a version, or of whose order it has one."""
+    located = Reach.of(store, ITEM_DATES, new_items).read(ITEM_DATES)
+    dates = store.partition_sizes(DATED_ITEMS, located.select("order_date").union(old_orders.select("order_date")))
+    near = store.read(DATED_ITEMS, {*dates, NULL_PARTITION})
+    resent = new_items.select(F.col(ITEMS.key).alias("sent_id"), F.lit(True).alias("resent")).distinct()
+    reordered = new_orders.select("order_id", F.lit(True).alias("reordered")).distinct()
+    marked = lookup(near, reordered, "order_id").join(resent, F.col(ITEMS.key).eqNullSafe(F.col("sent_id")), "left")
+    return marked.where("resent OR reordered").select(near.columns)
+
+
+def _dated(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(items, orders.select(ORDER_STATE), "order_id")
+
+
+def _store_items(store: Store, placed: DataFrame) -> None:
+    patches = [(DATED_ITEMS, placed), (ITEM_DATES, placed.select(ITEMS.key, "order_date"))]
+    run_side_by_side(store.spark, lambda patch: store.patch(*patch), patches)
 
 
-def _recompute(store: Store, orders: DataFrame, items: DataFrame, products: DataFrame, dates: list[date]) -> None:
-    orders = orders.where(F.col("order_date").isin(dates))
-    # Picking out the items of these orders costs a shuffle, which pays off only if most dates are left out.
-    if 2 * len(dates) < len(store.partitions(METRICS)):
-        items = lookup(items, orders.select("order_id"), "order_id", "left_semi")
-    store.replace(METRICS, commerce_metrics(orders, items, products), [day.isoformat() for day in dates])
+def _metrics_of(dated_items: DataFrame, products: DataFrame) -> DataFrame:
+    return commerce_metrics(dated_items.select(ORDER_STATE).distinct(), dated_items, products)

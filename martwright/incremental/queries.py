@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
+from martwright.incremental.mart import load_mart
 from martwright.incremental.metrics import METRICS, backfill, rebuild_metrics, restatements
 from martwright.incremental.upserts import ORDERS, USERS, read_clean, read_items
+from martwright.jobs.audits import mart_status
 from martwright.operators.reshape import union_all
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
+from martwright.storage.scratch import materialize
 from martwright.storage.store import Store
+from martwright.storage.warehouse import Warehouse
 
 Loads = Sequence[datetime | None]
 
@@ -70,6 +74,16 @@ def incremental_daily_metrics(
     return union_all(snapshots)
 
 
+def incremental_mart_refresh(spark: SparkSession, folder: str, loads: Loads = REPLAY) -> DataFrame:
+    """The sizes, revenue and checks of a mart that is kept current load by load, as they stood after each."""
+    warehouse, store, raw = Warehouse.temporary(spark), Store.open(spark), Mart.from_folder(spark, folder).raw
+    reports = []
+    for load_no, until in enumerate(loads, start=1):
+        load_mart(warehouse, store, raw, until)
+        reports.append(materialize(mart_status(warehouse).select(F.lit(load_no).alias("load_no"), "*")))
+    return union_all(reports)
+
+
 def cdc_merge_orders(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The stored order fact after the inserts, updates and deletes of the change log."""
     store = Store.open(spark, location)

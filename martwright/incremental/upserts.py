@@ -53,9 +53,9 @@ def keep_latest(table: Table, rows: DataFrame, *carried: str) -> DataFrame:
     return stored_form(table, choose_versions(table, raw, "load_no", *carried), *carried)
 
 
-def upsert(store: Store, table: Table, new_rows: DataFrame, target: StoredTable | None = None) -> Change:
+def upsert(store: Store, table: Table, new_rows: DataFrame) -> Change:
     """Insert new keys and replace superseded versions."""
-    return merge_into(store, target or stored(table), stored_form(table, new_rows), partial(keep_latest, table))
+    return merge_into(store, stored(table), stored_form(table, new_rows), partial(keep_latest, table))
 
 
 def upsert_items(store: Store, new_items: DataFrame, new_orders: DataFrame) -> None:
@@ -68,25 +68,25 @@ def upsert_items(store: Store, new_items: DataFrame, new_orders: DataFrame) -> N
     merge_into(store, KNOWN_ORDERS, arrived, lambda rows: rows.groupBy("order_id").agg(first_arrival))
 
     incoming = stored_form(ITEMS, new_items)
-    if store.holds(HELD_ITEMS):
-        released = lookup(store.read(HELD_ITEMS), arrived.select("order_id").distinct(), "order_id", "left_semi")
-        with ScratchTable(store.spark) as scratch:
-            ids = scratch.replace(incoming.unionByName(released).select(ITEMS.key))
-            reach = Reach.of(store, HELD_ITEMS, ids)
-            unplaced = incoming.unionByName(reach.read(HELD_ITEMS))
-            known = store.read(KNOWN_ORDERS, store.partition_sizes(KNOWN_ORDERS, unplaced))
-            _place_items(reach, lookup(unplaced, known, "order_id").unionByName(reach.read(stored(ITEMS))))
-    else:
-        _place_items(Reach.of(store, HELD_ITEMS, incoming), lookup(incoming, store.read(KNOWN_ORDERS), "order_id"))
-
-
-def _place_items(reach: Reach, versions: DataFrame) -> None:
+    if not store.holds(HELD_ITEMS):
+        _place_items(store, lookup(incoming, store.read(KNOWN_ORDERS), "order_id"), held=None)
+        return
+    released = lookup(store.read(HELD_ITEMS), arrived.select("order_id").distinct(), "order_id", "left_semi")
+    with ScratchTable(store.spark) as scratch:
+        reach = Reach.of(store, HELD_ITEMS, scratch.replace(incoming.unionByName(released).select(ITEMS.key)))
+        held = reach.read(HELD_ITEMS)
+        unplaced = incoming.unionByName(held)
+        known = Reach.of(store, KNOWN_ORDERS, unplaced).read(KNOWN_ORDERS)
+        _place_items(store, lookup(unplaced, known, "order_id").unionByName(reach.read(stored(ITEMS))), held)
+
+
+def _place_items(store: Store, versions: DataFrame, held: DataFrame | None) -> None:
     """Put the current version of each item into the fact if it has an ``order_load_no``, and on hold if not."""
-    spark, has_order = versions.sparkSession, F.isnotnull("order_load_no")
-    with ScratchTable(spark) as scratch:
+    with ScratchTable(store.spark) as scratch:
         latest = scratch.replace(keep_latest(ITEMS, versions, "order_load_no"))
-        split = {stored(ITEMS): latest.where(has_order), HELD_ITEMS: latest.where(~has_order).drop("order_load_no")}
-        run_side_by_side(spark, lambda target: reach.replace(target, split[target]), split)
+        waiting = latest.where(F.isnull("order_load_no")).drop("order_load_no")
+        patches = [(stored(ITEMS), latest.dropna(subset="order_load_no"), waiting), (HELD_ITEMS, waiting, held)]
+        run_side_by_side(store.spark, lambda patch: store.patch(*patch), patches)
 
 
 def written_rows(change: Change, load_no: int) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import money_sum
-from martwright.model import Source, Table
+from martwright.model import SHOP, Source, Table
 from martwright.operators.reshape import as_rows, union_all
 from martwright.plans.views import VIEWS
-from martwright.storage.warehouse import Warehouse
+from martwright.quality.checks import measure_checks
+from martwright.storage.warehouse import Namespace, Warehouse
 
 UNIT_COLUMNS = {"fact_orders": "num_of_item", "fact_order_items": "quantity"}
 REVENUE_COLUMNS = {
@@ -82,6 +83,21 @@ def mart_inventory(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     )
 
 
+def table_sizes(namespace: Namespace, names: Iterable[str]) -> DataFrame:
+    """The ``name`` of each table, and the number of rows ``observed`` in it."""
+    size = F.count("*").alias("observed")
+    return union_all(namespace.table(name).agg(F.lit(name).alias("name"), size) for name in names)
+
+
+def mart_status(warehouse: Warehouse) -> DataFrame:
+    """For each dimension, fact, view and check: what was ``observed``, whether that is ``ok``, and ``revenue``."""
+    return union_all([
+        table_sizes(warehouse.mart, [table.name for table in SHOP.layer("dimensions", "facts")]),
+        measure_checks(warehouse.mart.table).withColumnRenamed("check_name", "name"),
+        view_audit(warehouse).selectExpr("view_name AS name", "row_count AS observed", "revenue"),
+    ])
+
+
 def _table_audit(warehouse: Warehouse, table: Table, *measures: Column) -> DataFrame:
     source_rows = warehouse.staging.table(table.source.staging_table).agg(F.count("*")).scalar()
     measured = warehouse.mart.table(table.name).agg(F.count("*").alias("row_count"), *measures)

@@ -17,7 +17,7 @@ from time import sleep
 
 from pyspark.sql import DataFrame
 
-from martwright.jobs.refresh import open_mart, refresh, require_inputs
+from martwright.jobs.refresh import open_mart, rebuild_optional_tables, refresh, require_inputs
 from martwright.model import SHOP, Model
 from martwright.operators.ranking import latest_versions
 from martwright.plans.views import VIEWS
@@ -70,7 +70,7 @@ class DailyRun:
             "validate_inputs": self._validate,
             **{f"load_{name}": partial(self._refresh, "load_table", name) for name in self.model.sources},
             "transform_dims": partial(self._refresh, "transform_dims"),
-            "transform_facts": partial(self._refresh, "transform_facts"),
+            "transform_facts": self._build_facts,
             "transform_views": self._publish,
             "run_dq_checks": self._check,
         }
@@ -135,6 +135,10 @@ class DailyRun:
     def _refresh(self, step: str, source: str | None = None) -> int:
         return sum(refresh(self.warehouse, step, self.inputs, source, self.model).values())
 
+    def _build_facts(self) -> int:
+        rebuild_optional_tables(self.warehouse, self.model)
+        return self._refresh("transform_facts")
+
     def _publish(self) -> int:
         refresh(self.warehouse, "transform_views")
         return sum(run_side_by_side(self.warehouse.spark, lambda name: self.warehouse.mart.table(name).count(), VIEWS))

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.functions.money import money_sum
 from martwright.jobs import audits
+from martwright.jobs.gate import Gate
 from martwright.jobs.partitioned_facts import partition_totals, write_facts_by_date
 from martwright.jobs.refresh import build_tables, publish_views, refresh
 from martwright.jobs.sample import rows_per_user, write_sample
+from martwright.landing.loads import stage_landed
 from martwright.model import SHOP, Table
+from martwright.operators.reshape import union_all
 from martwright.plans.mart import Mart
 from martwright.plans.views import COMMERCE_METRICS
 from martwright.quality.checks import measure_checks
-from martwright.sources.staged import table_path
+from martwright.sources.staged import read_table, table_path
 from martwright.storage.scratch import scratch_folder
 from martwright.storage.warehouse import Warehouse
 
 DIMENSIONS = SHOP.layer("dimensions")
 FACTS = SHOP.layer("facts")
+GATE_REPORT = (
+    "build_no int, published boolean, failed_checks string, live_build_no int, user_count bigint, order_count bigint, "
+    "item_count bigint, revenue double"
+)
 
 
 def transform_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +62,29 @@ def run_dq_checks(spark: SparkSession, folder: str) -> DataFrame:
     return measure_checks(_reporting_mart(spark, folder).mart.table)
 
 
+def landing_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the landed files, setting bad records aside, build the mart from them, and report sizes and checks."""
+    warehouse = Warehouse.temporary(spark)
+    files, records = (read_table(spark, folder, name) for name in ("landing_files", "landing_records"))
+    staged = stage_landed(files, records, SHOP.sources.values(), warehouse.staging)
+    refresh(warehouse, "transform")
+    return union_all([audits.table_sizes(warehouse.staging, staged), audits.mart_status(warehouse)])
+
+
+def gated_mart_publish(spark: SparkSession, folder: str, first_built_at: datetime = datetime(2025, 12, 1)) -> DataFrame:
+    """Submit three builds to the quality gate, and report each verdict with the mart that readers see after it.
+
+    They are an early build and a full one from the dated orders only, and between them one from all rows.
+    """
+    whole, gate = Mart.from_folder(spark, folder), Gate(Warehouse.temporary(spark))
+    dated = Mart(lambda source: whole.raw(source).dropna(subset=["created_at"] if source.name == "orders" else []))
+    reports = []
+    for build_no, mart in enumerate([dated.as_received_before(first_built_at), whole, dated], start=1):
+        failed = gate.submit(build_no, mart).failed_checks
+        reports.append((build_no, not failed, ", ".join(failed), *_live_figures(gate)))
+    return spark.createDataFrame(reports, GATE_REPORT)
+
+
 def partitioned_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store both facts with one folder per order date, and report what each date holds."""
     mart = Mart.from_folder(spark, folder)
@@ -66,6 +99,14 @@ def dev_mart_sample(spark: SparkSession, folder: str, fraction: float = 0.1, see
     return rows_per_user(target)
 
 
+def _live_figures(gate: Gate) -> list:
+    if not (live := gate.live()):
+        return [None] * 5
+    table = gate.warehouse.mart.table
+    sizes = [table(name).count() for name in ("dim_users", "fact_orders", "fact_order_items")]
+    return [live.build_no, *sizes, table("daily_summary_metrics").agg(money_sum("daily_revenue")).first()[0]]
+
+
 def _warehouse_over(spark: SparkSession, folder: str, tables: list[Table]) -> Warehouse:
     """A temporary warehouse whose staging tables, as far as ``tables`` need them, are those of the folder."""
     warehouse = Warehouse.temporary(spark)

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 from martwright.landing.deliveries import MissingInputs
-from martwright.model import SHOP, Model, Source, Table
+from martwright.model import OPTIONAL_LAYER, SHOP, Model, Source, Table
 from martwright.plans.cleaning import choose_versions, clean_rows, with_parent
 from martwright.plans.views import VIEWS
 from martwright.session import run_side_by_side
@@ -25,7 +27,7 @@ STEPS = {
     "transform_dims": ("dimensions",),
     "transform_facts": ("facts",),
     "transform_views": ("views",),
-    "transform_activity": ("activity",),
+    "transform_activity": (OPTIONAL_LAYER,),
 }
 
 
@@ -34,7 +36,7 @@ def refresh(
 ) -> dict[str, int]:
     """Run one of the ``STEPS`` and return the row count of every table that it replaced.
 
-    Steps that load need the folder of ``inputs``; ``load_table`` also needs the name of its ``source``.
+    Steps that load need a complete folder of ``inputs``; ``load_table`` also needs the name of its ``source``.
     """
     if step not in STEPS:
         raise ValueError(f"Unknown step {step!r}; expected one of {', '.join(STEPS)}")
@@ -44,8 +46,11 @@ def refresh(
         if inputs is None:
             raise ValueError(f"The step {step} needs the folder of the CSV sources")
         sources = [model.source(source)] if step == "load_table" else list(model.sources.values())
+        require_inputs(SharedPath(warehouse.spark, inputs), model.sources.values())
         row_counts |= load_sources(warehouse, inputs, sources)
     row_counts |= build_tables(warehouse, model.layer(*layers))
+    if step in ("all", "transform"):
+        row_counts |= rebuild_optional_tables(warehouse, model)
     if "views" in layers:
         publish_views(warehouse)
     return row_counts
@@ -90,6 +95,13 @@ def build_tables(warehouse: Warehouse, tables: list[Table]) -> dict[str, int]:
     return row_counts
 
 
+def rebuild_optional_tables(warehouse: Warehouse, model: Model) -> dict[str, int]:
+    """Replace those optional tables that the mart has, so that they don't fall behind the others."""
+    warehouse.mart.create()
+    present = warehouse.mart.names()
+    return build_tables(warehouse, [table for table in model.layer(OPTIONAL_LAYER) if table.name in present])
+
+
 def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the reporting views. They store nothing and so always show the current tables."""
     for view in VIEWS.values():

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,9 +12,35 @@ from pyspark.sql import functions as F
 
 from martwright.functions.csv_text import parse_value, position_of
 from martwright.landing.records import parse_records, well_formed_records, with_header
-from martwright.model import Source
+from martwright.model import RECEIVED_AT, Source
+from martwright.operators.reshape import union_all
+from martwright.session import run_side_by_side
+from martwright.storage.scratch import ScratchTable
 from martwright.storage.warehouse import Namespace
 
+REJECT_COLUMNS = ["record_id", "file_id", "reject_reason", "record_text"]
+
+
+def stage_landed(files: DataFrame, records: DataFrame, sources: Iterable[Source], staging: Namespace) -> dict[str, int]:
+    """Replace the sources' staging tables by their sound records, and ``quarantine`` by the others; return the sizes.
+
+    A row was received when its file landed. The mart is built from these tables as from those of a CSV load.
+    """
+    spark, sources = staging.spark, list(sources)
+    with ExitStack() as scratch:
+
+        def judge(source: Source) -> DataFrame:
+            columns = {name: kind for name, kind in source.columns.items() if name != RECEIVED_AT}
+            return scratch.enter_context(ScratchTable(spark)).replace(_judge_records(files, records, source, columns))
+
+        judged = run_side_by_side(spark, judge, sources)
+        tables = {
+            source.staging_table: rows.where(F.isnull("reject_reason")).select(*source.columns)
+            for source, rows in zip(sources, judged)
+        }
+        rejects = union_all(rows.dropna(subset="reject_reason").select("file_name", *REJECT_COLUMNS) for rows in judged)
+        return staging.replace_tables(tables | {"quarantine": rejects})
+
 
 def load_with_quarantine(
     files: DataFrame, records: DataFrame, source: Source, staging: Namespace
@@ -22,15 +50,12 @@ def load_with_quarantine(
     A rejected record keeps its text and its reason, 'malformed' or 'bad_value'. Returns both tables as stored.
     """
     accepted, quarantine = f"{source.name}_accepted", f"{source.name}_quarantine"
-    judged = _judge_records(files, records, source).persist()
-    is_sound = F.isnull("reject_reason")
-    try:
+    with ScratchTable(staging.spark) as scratch:
+        judged = scratch.replace(_judge_records(files, records, source, source.required))
         staging.replace_tables({
-            accepted: judged.where(is_sound).select("record_id", "file_id", *source.required),
-            quarantine: judged.where(~is_sound).select("record_id", "file_id", "reject_reason", "record_text"),
+            accepted: judged.where(F.isnull("reject_reason")).select("record_id", "file_id", *source.required),
+            quarantine: judged.dropna(subset="reject_reason").select(REJECT_COLUMNS),
         })
-    finally:
-        judged.unpersist()
     return staging.table(accepted), staging.table(quarantine)
 
 
@@ -80,13 +105,13 @@ def _locate_columns(files: DataFrame, source: Source, names: list[str]) -> DataF
     return with_header(files.where(F.col("file_name") == source.file_name)).withColumn("positions", positions)
 
 
-def _judge_records(files: DataFrame, records: DataFrame, source: Source) -> DataFrame:
+def _judge_records(files: DataFrame, records: DataFrame, source: Source, columns: dict[str, str]) -> DataFrame:
     """Every record of the source's files with its typed values and ``reject_reason``; only rejects keep their text."""
-    parsed = parse_records(records, _locate_columns(files, source, list(source.required)))
-    fields = {name: F.get("fields", F.col("positions")[no]) for no, name in enumerate(source.required)}
-    typed = parsed.withColumns({name: parse_value(fields[name], kind) for name, kind in source.required.items()})
+    parsed = parse_records(records, _locate_columns(files, source, list(columns)))
+    fields = {name: F.get("fields", F.col("positions")[no]) for no, name in enumerate(columns)}
+    typed = parsed.withColumns({name: parse_value(fields[name], kind) for name, kind in columns.items()})
     lost_value = reduce(operator.or_, [(field != "") & F.isnull(name) for name, field in fields.items()])
     reason = F.when(F.isnotnull("defect"), "malformed").when(lost_value, "bad_value")
     text = F.when(F.isnotnull("reject_reason"), F.col("record_text"))
-    judged = typed.withColumn("reject_reason", reason)
-    return judged.select("record_id", "file_id", "reject_reason", text.alias("record_text"), *source.required)
+    judged = typed.withColumn("reject_reason", reason).withColumn("record_text", text)
+    return judged.select(*REJECT_COLUMNS, "file_name", F.col("landed_at").alias(RECEIVED_AT), *columns)

@@ -46,13 +46,17 @@ def measure_checks(table: Callable[[str], DataFrame]) -> DataFrame:
     ])
 
 
-def require_passing(checks: DataFrame) -> None:
-    """Log every measured check, then raise ``ChecksFailed`` with the names of all that failed."""
+def failed_checks(checks: DataFrame) -> list[str]:
+    """Log every measured check, and return the sorted names of those that failed."""
     results = checks.collect()
     for result in results:
         log.log(logging.INFO if result.ok else logging.ERROR, "check measured", extra=result.asDict())
-    failed = sorted(result.check_name for result in results if not result.ok)
-    if failed:
+    return sorted(result.check_name for result in results if not result.ok)
+
+
+def require_passing(checks: DataFrame) -> None:
+    """Raise ``ChecksFailed`` with all ``failed_checks``, if there are any."""
+    if failed := failed_checks(checks):
         raise ChecksFailed(failed)
 
 

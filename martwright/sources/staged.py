@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.model import SHOP
+from martwright.model import OPTIONAL_LAYER, SHOP
 from martwright.storage.files import SharedPath
 from martwright.storage.warehouse import MART, STAGING, TableBuilds
 
@@ -35,10 +35,19 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(spark, folder, table))
 
 
-def read_built_table(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
-    """A dimension or fact as last built, if the folder is a warehouse that has it."""
-    built = TableBuilds(spark, f"{folder}/{MART}/{table}").current
-    return spark.read.parquet(built) if built else None
+def read_built_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A dimension or fact as last built, if the folder is a warehouse that has it.
+
+    The optional facts only save time, so a build of one that is older than its staging table doesn't count.
+    """
+    table, builds = SHOP.tables[name], TableBuilds(spark, f"{folder}/{MART}/{name}")
+    if builds.query:
+        return spark.sql(builds.query)
+    if not builds.current:
+        return None
+    staged = TableBuilds(spark, f"{folder}/{STAGING}/{table.source.staging_table}")
+    is_stale = table.layer == OPTIONAL_LAYER and builds.finished_at < staged.finished_at
+    return None if is_stale else spark.read.parquet(builds.current)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

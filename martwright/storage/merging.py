@@ -1,4 +1,4 @@
-"""MERGE for stored tables: rewrite the partitions that new rows fall into, and sort as little of them as possible."""
+"""MERGE for stored tables. With a key, it compares and writes only the rows of the keys that a load holds."""
 
 from __future__ import annotations
 
@@ -27,44 +27,37 @@ def merge_into(
 ) -> Change:
     """Replace the rows that ``incoming`` reaches by ``combine`` of those and the incoming ones.
 
-    ``combine`` must treat each value of the table's partition column on its own. Call this inside a transaction.
+    ``combine`` must treat each key, or else each date, on its own, and leave a row of every key. Call this inside a
+    transaction.
     """
+    if not store.holds(table):
+        store.replace(table, combine(incoming))
+        return Change(store.read(table).limit(0), store.read(table))
     reach = Reach.of(store, table, incoming)
-    before = reach.read(table) if store.holds(table) else incoming.limit(0)
-    reach.replace(table, combine(before.unionByName(incoming)))
+    before = reach.read(table)
+    merged = combine(before.unionByName(incoming))
+    if table.key:
+        store.patch(table, merged)
+    else:
+        store.replace(table, merged, reach.partitions)
     return Change(before, reach.read(table))
 
 
 @dataclass(frozen=True)
 class Reach:
-    """The stored rows that a load can change.
-
-    A large load reaches whole ``partitions``. A small one reaches only the rows with its ``ids``, and all other
-    rows of those partitions are copied as they are, without being compared or sorted.
-    """
+    """The stored rows that a load can change: those in its ``partitions``, and if there is a key, with its ``ids``."""
 
     store: Store
-    partitions: list[str] | None
+    partitions: list[str]
     ids: DataFrame | None
 
     @classmethod
     def of(cls, store: Store, table: StoredTable, incoming: DataFrame) -> Reach:
-        if table.partitioned_by is None:
-            return cls(store, partitions=None, ids=None)
         sizes = store.partition_sizes(table, incoming)
-        is_small = store.holds(table) and table.has_id_ranges(incoming) and sum(sizes.values()) <= MAX_BROADCAST_IDS
-        return cls(store, list(sizes), incoming.select(table.partitioned_by) if is_small else None)
+        if not table.key:
+            return cls(store, list(sizes), None)
+        ids = incoming.select(table.key)
+        return cls(store, list(sizes), F.broadcast(ids) if sum(sizes.values()) <= MAX_BROADCAST_IDS else ids.distinct())
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self.store.read(table, self.partitions) if self.ids is None else self._by_ids(table, "left_semi")
-
-    def replace(self, table: StoredTable, rows: DataFrame) -> None:
-        if self.ids is not None:
-            rows = rows.unionByName(self._by_ids(table, "left_anti"))
-        self.store.replace(table, rows, self.partitions)
-
-    def _by_ids(self, table: StoredTable, how: str) -> DataFrame:
-        # Null is an id too. It is reached together with 0, which does no harm and keeps the join on one integer.
-        slot = F.zeroifnull(table.partitioned_by)
-        reached = F.broadcast(self.ids.select(slot.alias("_reached")))
-        return self.store.read(table, self.partitions).join(reached, slot == F.col("_reached"), how)
+        return self.store.read(table, self.partitions, self.ids)

@@ -1,8 +1,11 @@
 """Parquet tables that incremental and streaming jobs update, all together or not at all.
 
 Plain Parquet has no MERGE, and overwriting partitions in place loses rows if a job stops at the wrong moment. So
-new versions of the affected partitions go to a new folder, and one small commit file then names the current folder
-of every partition, along with the job's progress. Until that file exists, readers and restarts see the old state.
+whatever a load writes goes to a new folder, and one small commit file then names the current folders, along with the
+job's progress. Until that file exists, readers and restarts see the old state.
+
+A load either replaces whole partitions, or appends a *patch*: the new rows of the keys that it changes. Readers take
+a key's rows from the latest patch that has it. Now and then the patches are folded into the partitions.
 """
 
 from __future__ import annotations
@@ -14,37 +17,50 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
+from martwright.functions.sql_text import identifier
+from martwright.operators.reshape import union_all
 from martwright.session import shuffle_partitions
 from martwright.storage.files import OwnedFolder, SharedPath
 from martwright.storage.scratch import scratch_folder
 
 IDS_PER_PARTITION = 4_000_000
 KEPT_COMMITS = 10
-# Up to this many partitions are written by the tasks that computed them, without a shuffle to save files.
-FEW_PARTITIONS = 16
+# Beyond this number, the patches are merged into one. Beyond this share of the table's rows, they are folded into it.
+MAX_PATCHES, MAX_PATCHED_SHARE = 16, 0.5
 # What Spark calls the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A patch marks a key that it may have left without rows by a row that is ``_gone``.
+LATEST_PATCHES = """
+    SELECT patch.* FROM {patches} AS patch
+    LEFT SEMI JOIN (SELECT {key} AS key, max(_version) AS version FROM {patches} GROUP BY {key}) AS latest
+    ON patch.{key} <=> latest.key AND patch._version = latest.version
+"""
+PATCHED_ROWS = f"""
+    SELECT {{columns}} FROM {{base}} AS base LEFT ANTI JOIN {{patches}} AS patch ON base.{{key}} <=> patch.{{key}}
+    UNION ALL
+    SELECT {{columns}} FROM ({LATEST_PATCHES}) WHERE NOT _gone
+"""
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with a partition per value of a date column, per range of an integer column, or in one piece.
+    """A table with a partition per value of a ``date`` column, else per range of its ``key``, else in one piece.
 
-    Ranges rather than hashes, because ids grow with time: a day's new rows then touch few partitions.
-    The partitions of a table that ``is_summary`` stay small however much data it sums up.
+    Only a table with a key, an integer column that need not be unique, takes patches. Ranges rather than hashes,
+    because ids grow with time: a day's new rows then touch few partitions. The partitions of a table that
+    ``is_summary`` stay small however much data it sums up.
     """
 
     name: str
-    partitioned_by: str | None = None
+    key: str | None = None
+    date: str | None = None
     is_summary: bool = False
 
-    def has_id_ranges(self, rows: DataFrame) -> bool:
-        return isinstance(rows.schema[self.partitioned_by].dataType, IntegralType)
-
 
 class Store:
     """The tables and the progress of one job, as of its last commit. A store has one writer at a time.
@@ -95,68 +111,130 @@ class Store:
     def holds(self, table: StoredTable) -> bool:
         return table.name in self._state["tables"]
 
-    def partitions(self, table: StoredTable) -> list[str]:
-        return list(self._state["tables"][table.name]["folders"]) if self.holds(table) else []
-
-    def read(self, table: StoredTable, partitions: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only some of its partitions. Later commits don't change what the result shows."""
-        if not self.holds(table):
-            raise LookupError(f"{self.location} has no table {table.name} yet")
-        entry = self._state["tables"][table.name]
-        folders = entry["folders"]
-        wanted = folders if partitions is None else [partition for partition in partitions if partition in folders]
-        paths = [f"{self.location}/{table.name}/{folders[partition]}/part={partition}" for partition in wanted]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+    def read(
+        self, table: StoredTable, partitions: Iterable[str] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table, or only some partitions, and there only the ``keys`` in a one-column frame.
+
+        Later commits don't change what the result shows.
+        """
+        entry, folder = self._entry(table), f"{self.location}/{table.name}"
+        wanted = list(entry["folders"] if partitions is None else partitions)
+        paths = [f"{folder}/{entry['folders'][part]}/part={part}" for part in wanted if part in entry["folders"]]
+        base = _with_keys(self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths), table, keys)
+        if not entry["patches"]:
+            return base
+        patches = _with_keys(self._patches(table), table, keys)
+        rows = self.spark.sql(self._sql(PATCHED_ROWS, table, "{base}", "{patches}"), base=base, patches=patches)
+        return rows if partitions is None else rows.where(self._partition(table).isin(wanted))
+
+    def as_query(self, table: StoredTable) -> str:
+        """SQL that reads the table as it is now, by which a catalog can show it."""
+        entry, folder = self._entry(table), SharedPath(self.spark, f"{self.location}/{table.name}").uri
+
+        def files(names: Iterable[str]) -> str:
+            return "parquet." + identifier(f"{folder}/{{{','.join(names)}}}")
+
+        if not entry["folders"]:
+            return f"SELECT inline(CAST(array() AS array<{StructType.fromJson(entry['schema']).simpleString()}>))"
+        base = files(f"{name}/part={partition}" for partition, name in entry["folders"].items())
+        template = PATCHED_ROWS if entry["patches"] else "SELECT {columns} FROM {base}"
+        return self._sql(template, table, base, files(entry["patches"]))
 
     def partition_sizes(self, table: StoredTable, rows: DataFrame) -> dict[str, int]:
         """How many of the rows fall into each partition. The number of partitions doesn't grow with the rows."""
-        sizes = rows.groupBy(self._partition(table, rows).alias("part")).count()
-        return dict(sizes.select(F.coalesce(F.col("part").cast("string"), F.lit(NULL_PARTITION)), "count").collect())
+        return dict(rows.groupBy(self._partition(table)).count().collect())
 
     def replace(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None = None) -> None:
-        """Make ``rows`` the content of the table, or of the given partitions. Call it inside a transaction."""
-        folders = {}
+        """In a transaction, make ``rows`` the content of a table, or of some partitions of one without a key."""
+        folders, row_count = {}, 0
         if partitions is not None and self.holds(table):
-            folders = self._state["tables"][table.name]["folders"]
-            for partition in partitions:
-                folders.pop(partition, None)
+            folders = {part: name for part, name in self._entry(table)["folders"].items() if part not in partitions}
         if partitions != []:
-            folders |= self._write(table, rows, partitions)
-        self._state["tables"][table.name] = {"schema": rows.schema.toNullable().jsonValue(), "folders": folders}
+            labelled = rows.withColumn("part", self._partition(table))
+            if table.is_summary:
+                labelled = labelled.repartition(shuffle_partitions(self.spark), F.xxhash64("part"))
+            elif table.key or table.date:
+                labelled = labelled.hint("rebalance", "part")
+            folder, row_count = self._write(table, labelled, "part")
+            folders |= {name.removeprefix("part="): folder.name for name in folder.names()}
+        schema = rows.schema.toNullable().jsonValue()
+        self._state["tables"][table.name] = {"schema": schema, "folders": folders, "rows": row_count, "patches": {}}
+
+    def patch(self, table: StoredTable, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Make ``rows`` all that there is for their keys, and for those of the ``emptied`` rows.
+
+        Call it once per table in a transaction.
+        """
+        if not self.holds(table):
+            self.replace(table, rows)
+            return
+        entry, parts = self._entry(table), [rows.withColumn("_gone", F.lit(False))]
+        if emptied is not None:
+            parts.append(emptied.select(table.key, F.lit(True).alias("_gone")))
+        version = F.lit(self._state["version"] + 1)
+        folder, row_count = self._write(table, union_all(parts).withColumn("_version", version))
+        if row_count:
+            entry["patches"][folder.name] = row_count
+        if sum(entry["patches"].values()) > MAX_PATCHED_SHARE * entry["rows"]:
+            self.replace(table, self.read(table))
+        elif len(entry["patches"]) > MAX_PATCHES:
+            latest = self.spark.sql(self._sql(LATEST_PATCHES, table, "", "{patches}"), patches=self._patches(table))
+            folder, row_count = self._write(table, latest)
+            entry["patches"] = {folder.name: row_count}
 
     def superseded_folders(self) -> list[str]:
         """The folders that the last commit doesn't name, for a retention policy to expire once no job reads them."""
         superseded = []
         for name, entry in self._state["tables"].items():
             table = SharedPath(self.spark, f"{self.location}/{name}")
-            current = {f"{table}/{folder}/part={partition}" for partition, folder in entry["folders"].items()}
-            present = [f"{table}/{folder}/{part}" for folder in table.names() for part in (table / folder).names()]
-            superseded += [folder for folder in present if folder not in current]
+            for folder in (table / own for own in table.names() if own not in entry["patches"]):
+                parts = [f"{folder}/{part}" for part in folder.names() if part.startswith("part=")]
+                superseded += parts or [str(folder)]
+            for partition, own in entry["folders"].items():
+                superseded.remove(f"{table}/{own}/part={partition}")
         return superseded
 
-    def _write(self, table: StoredTable, rows: DataFrame, partitions: list[str] | None) -> dict[str, str]:
-        """Write the rows to a new folder, and return its name under every partition that has rows."""
-        labelled = rows.withColumn("part", self._partition(table, rows))
-        if table.is_summary:
-            labelled = labelled.repartition(shuffle_partitions(self.spark), F.xxhash64("part"))
-        elif partitions is None or len(partitions) > FEW_PARTITIONS:
-            labelled = labelled.hint("rebalance", "part")
-        version = str(self._state["version"] + 1)
-        folder = OwnedFolder(self.spark, f"{self.location}/{table.name}", version, temporary=False)
-        self._own_folders[folder.name] = folder
-        labelled.write.parquet(str(folder), mode="append", partitionBy="part")
-        return {name.removeprefix("part="): folder.name for name in folder.names()}
+    def _entry(self, table: StoredTable) -> dict:
+        if not self.holds(table):
+            raise LookupError(f"{self.location} has no table {table.name} yet")
+        return self._state["tables"][table.name]
+
+    def _patches(self, table: StoredTable) -> DataFrame:
+        entry = self._entry(table)
+        schema = StructType.fromJson(entry["schema"]).add("_gone", "boolean").add("_version", "integer")
+        paths = [f"{self.location}/{table.name}/{name}" for name in entry["patches"]]
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _partition(self, table: StoredTable, rows: DataFrame) -> Column:
-        if table.partitioned_by is None:
-            return F.lit("all")
-        value = F.col(table.partitioned_by)
-        if table.has_id_ranges(rows):
-            return F.pmod(F.floor(value / self._state["id_ranges"]["width"]), self._state["id_ranges"]["count"])
-        return value
+    def _sql(self, template: str, table: StoredTable, base: str, patches: str) -> str:
+        columns = ", ".join(identifier(field["name"]) for field in self._entry(table)["schema"]["fields"])
+        return template.format(columns=columns, key=table.key, base=base, patches=patches)
+
+    def _write(self, table: StoredTable, rows: DataFrame, *partition_by: str) -> tuple[OwnedFolder, int]:
+        parent, written = f"{self.location}/{table.name}", Observation()
+        folder = OwnedFolder(self.spark, parent, str(self._state["version"] + 1), temporary=False)
+        self._own_folders[folder.name] = folder
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*partition_by).parquet(str(folder), mode="append")
+        return folder, written.get["rows"]
+
+    def _partition(self, table: StoredTable) -> Column:
+        ranges = self._state["id_ranges"]
+        if table.date:
+            value = F.col(table.date)
+        else:
+            value = F.pmod(F.floor(F.col(table.key) / ranges["width"]), ranges["count"]) if table.key else F.lit("all")
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
 
     def _expire_own_folders(self) -> None:
-        named = {folder for entry in self._state["tables"].values() for folder in entry["folders"].values()}
+        entries = self._state["tables"].values()
+        named = {name for entry in entries for name in (*entry["folders"].values(), *entry["patches"])}
         self._recently_named.append(named)
         for name in self._own_folders.keys() - named.union(*self._recently_named):
             self._own_folders.pop(name).remove()
+
+
+def _with_keys(rows: DataFrame, table: StoredTable, keys: DataFrame | None) -> DataFrame:
+    if keys is None:
+        return rows
+    return rows.join(keys.toDF("_key"), F.col(table.key).eqNullSafe(F.col("_key")), "left_semi")

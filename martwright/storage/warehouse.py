@@ -2,12 +2,14 @@
 
 Every table has two folders that take turns. A build is written to the idle one, and the catalog is switched to it
 only once it is complete. A failed build therefore leaves the table as it was, and running readers aren't disturbed.
+A job that keeps a table's rows elsewhere publishes a query in place of a folder.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import time
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -23,34 +25,44 @@ from martwright.storage.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 STAGING, MART = "staging", "mart"
+TURNS = ("green", "blue")
 
 
 class TableBuilds:
-    """The two data folders of a table, and the numbered notes of its finished builds that tell which is current."""
-
-    TURNS = ("green", "blue")
+    """The numbered notes of a table's finished builds. The last tells which folder, or which query, has its rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._notes = SharedPath(spark, f"{folder}/builds")
-        self._last_no = max((int(name.removesuffix(".json")) for name in self._notes.names()), default=0)
+        self._last_no, self._last = 0, {}
+        for name in self._notes.names()[-1:]:
+            self._last_no, self._last = int(name.removesuffix(".json")), json.loads((self._notes / name).read_text())
 
     @property
     def current(self) -> str | None:
-        """The folder of the last finished build, if there is one."""
-        return self._folder_of(self._last_no) if self._last_no else None
+        """The folder of the last finished build, if there is one and it isn't a query."""
+        return self._folder_of(self._last_no) if self._last_no and not self.query else None
+
+    @property
+    def query(self) -> str | None:
+        return self._last.get("query")
+
+    @property
+    def finished_at(self) -> float:
+        return self._last.get("finished_at", 0.0)
 
     @property
     def idle(self) -> str:
         return self._folder_of(self._last_no + 1)
 
-    def finish(self, row_count: int) -> None:
-        """Make the idle folder the current one."""
-        self._notes.add_file(f"{self._last_no + 1:08}.json", json.dumps({"row_count": row_count}))
-        self._last_no += 1
+    def finish(self, **details: object) -> None:
+        """Make the idle folder the current one, or else the ``query`` among the details."""
+        note = {"finished_at": time.time(), **details}
+        self._notes.add_file(f"{self._last_no + 1:08}.json", json.dumps(note))
+        self._last_no, self._last = self._last_no + 1, note
 
     def _folder_of(self, build_no: int) -> str:
-        return f"{self._folder}/{self.TURNS[build_no % 2]}"
+        return f"{self._folder}/{TURNS[build_no % 2]}"
 
 
 class Namespace:
@@ -77,8 +89,11 @@ class Namespace:
         if SharedPath(self.spark, actual).uri != self.location:
             raise ValueError(f"The namespace {self.name} already lies at {actual}, not at {self.location}")
         for name in set(SharedPath(self.spark, self.location).names()) - self.names():
-            if folder := self._builds(name).current:
-                self.link_table(name, folder)
+            builds = self._builds(name)
+            if builds.query:
+                self._define_view(name, builds.query)
+            elif builds.current:
+                self.link_table(name, builds.current)
         self._is_created = True
 
     def names(self) -> set[str]:
@@ -100,7 +115,7 @@ class Namespace:
         row_counts = dict(zip(tables, written, strict=True))
         known = self.names()
         for name, row_count in row_counts.items():
-            builds[name].finish(row_count)
+            builds[name].finish(row_count=row_count)
             publish = self._switch_table if name in known else self.link_table
             publish(name, builds[name].current, tables[name].schema)
             log.info("table replaced", extra={"table": self.qualified(name), "rows": row_count})
@@ -108,18 +123,36 @@ class Namespace:
 
     def replace_view(self, name: str, query: str) -> None:
         self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        self._define_view(name, query)
         log.info("view published", extra={"view": self.qualified(name)})
 
+    def replace_by_query(self, name: str, query: str) -> None:
+        """Let a table stand for a query over files, in this application and later ones, until it is built again."""
+        self.create()
+        builds = self._builds(name)
+        if builds.query != query:
+            builds.finish(query=query)
+        if name in self.names() and not self._is_view(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.replace_view(name, query)
+
+    def _define_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def _is_view(self, name: str) -> bool:
+        views = self.spark.sql(f"SHOW VIEWS IN {self.name}").collect()
+        return any(view.viewName == name and not view.isTemporary for view in views)
+
     def _builds(self, name: str) -> TableBuilds:
         return TableBuilds(self.spark, f"{self.location}/{name}")
 
     def _switch_table(self, name: str, folder: str, schema: StructType) -> None:
-        """Point the table at a folder. Only one whose columns have changed is declared anew, which keeps its files."""
-        if self.table(name).schema.simpleString() == schema.simpleString():
+        """Point the table at a folder. A query, or a table whose columns changed, is declared anew; its files stay."""
+        is_view = self._is_view(name)
+        if not is_view and self.table(name).schema.simpleString() == schema.simpleString():
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(folder)}")
         else:
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
             self.link_table(name, folder, schema)
 
 

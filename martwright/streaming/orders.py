@@ -38,7 +38,7 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Apply the change log to the order fact ``orders`` and keep ``STATUS_COUNTS`` of its live orders.
 
-    Each batch takes the touched partitions' old rows out of the counts and puts their new rows in.
+    Each batch takes the touched orders' old rows out of the counts and puts their new rows in.
     """
     seed_orders(store, orders)
     if not store.holds(STATUS_COUNTS):
@@ -64,7 +64,7 @@ def start_daily_metrics(
 
     def merge(batch: DataFrame, load_no: int) -> None:
         new_orders, new_items = (batch.dropna(subset=side).select(f"{side}.*", "load_no") for side in ("order", "item"))
-        update_metrics(store, new_orders, new_items, products, load_no)
+        update_metrics(store, new_orders, new_items, products)
 
     return start_merging(both, store, merge, every)
 

@@ -15,7 +15,8 @@ from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table, stream_table
 from martwright.storage.scratch import scratch_folder
 from martwright.storage.store import Store
-from martwright.streaming import ingest, matching, monitor, orders, web
+from martwright.storage.warehouse import Warehouse
+from martwright.streaming import changes, ingest, matching, monitor, orders, web
 
 
 def stream_staging_ingest(
@@ -46,6 +47,21 @@ def stream_cdc_status_counts(
     return store.read(orders.STATUS_COUNTS)
 
 
+def stream_changes_to_mart(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    every: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """The daily category metrics of a mart that follows the change log, beside the size of its item fact."""
+    warehouse, store = warehouse or Warehouse.temporary(spark), Store.open(spark, location)
+    log, origin = stream_table(spark, folder, "order_changes"), Mart.from_folder(spark, folder)
+    changes.start_changed_mart(log, origin, warehouse, store, every).awaitTermination()
+    stored_items = warehouse.mart.table("fact_order_items").groupBy().count().scalar()
+    return warehouse.mart.table("daily_commerce_metrics").withColumn("stored_items", stored_items)
+
+
 def stream_daily_commerce_metrics(
     spark: SparkSession, folder: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -43,12 +43,13 @@ def start_merging(
     *,
     stateful: bool = False,
     mode: str = "append",
+    after_commit: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Call ``merge`` with the rows and the number of every batch, inside a transaction of the store.
 
     The number is committed with the tables, so a batch that Spark repeats after a stop is recognised and skipped.
     Batches of a ``stateful`` stream are written out first. That runs its operators exactly once, however often the
-    merge reads the rows, and also when it is skipped.
+    merge reads the rows, and also when it is skipped. ``after_commit`` follows every batch, skipped or not.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -60,6 +61,7 @@ def start_merging(
             if load_no > merged:
                 merge(rows.withColumn("load_no", F.lit(load_no)), load_no)
                 progress["load_no"] = load_no
+        after_commit()
 
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply), store.location, every)
 

@@ -16,7 +16,7 @@ from martwright.storage.store import Store, StoredTable
 from martwright.streaming.runner import distinct_rows, start_merging
 
 TRENDING = StoredTable("trending_products")
-DAILY_VISITS = StoredTable("daily_visits", "day")
+DAILY_VISITS = StoredTable("daily_visits", date="day")
 VISIT_GAP = timedelta(minutes=30)
 
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import csv
+import os
 from pathlib import Path
+from uuid import uuid4
 
 from martwright.model import SHOP
+from martwright.storage.warehouse import Warehouse
 
 ORDER = {"order_id": 1, "user_id": 1, "status": "Complete", "created_at": "2025-07-01 10:00:00"}
 ROWS = {
@@ -16,7 +19,12 @@ ROWS = {
 }
 
 
-def deliver(folder: Path, **changed: list[dict] | None) -> str:
+def warehouse_at(spark, folder: Path | str) -> Warehouse:
+    """A warehouse that the catalog doesn't know yet, as in a new application."""
+    return Warehouse(spark, str(folder), prefix=f"test_{uuid4().hex}_")
+
+
+def deliver(folder: Path, written_at: int | None = None, **changed: list[dict] | None) -> str:
     """Write the seven files. Sources can be given other rows, or ``None`` to leave their file out."""
     folder.mkdir(exist_ok=True)
     for name, source in SHOP.sources.items():
@@ -26,4 +34,6 @@ def deliver(folder: Path, **changed: list[dict] | None) -> str:
                 writer = csv.DictWriter(file, source.required)
                 writer.writeheader()
                 writer.writerows(rows)
+            if written_at:
+                os.utime(folder / source.file_name, (written_at, written_at))
     return str(folder)

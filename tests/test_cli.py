@@ -69,6 +69,14 @@ def test_a_backfill_brings_a_corrected_category_into_the_incremental_metrics(run
     assert [row.category for row in stored.collect()] == ["Caps"]
 
 
+def test_an_update_feeds_the_checks_and_a_build_that_fails_them_stays_unpublished(run, tmp_path, capsys):
+    run("refresh", "--step", "load", "--inputs", deliver(tmp_path / "first"))
+    assert (run("update"), run("check")) == (0, 0)
+    run("refresh", "--step", "load", "--inputs", deliver(tmp_path / "second", orders=[]))
+    assert (run("publish", "1"), run("dashboard")) == (1, 0)
+    assert "Hats" in capsys.readouterr().out
+
+
 def test_a_stream_resumes_where_the_last_command_stopped(run, spark, tmp_path):
     staged = tmp_path / "staged"
     for day, status in enumerate(["Processing", "Shipped"], start=1):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.incremental import queries
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
-from martwright.incremental.metrics import METRICS, backfill, rebuild_metrics
+from martwright.incremental.metrics import DATED_ITEMS, METRICS, backfill, rebuild_metrics
 from martwright.incremental.upserts import ITEMS, ORDERS, read_clean, stored
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
@@ -107,11 +107,30 @@ def test_a_load_rewrites_only_the_partitions_that_it_affects(spark, store, movin
     units = dict(store.read(METRICS).select(F.dayofmonth("order_date"), "units_sold").collect())
     assert units == {3: 2, 4: 1, 5: 1}
     assert partitions(metrics_before & set(store.read(METRICS).inputFiles())) == {"part=2025-07-04"}
-    assert partitions(orders_before & set(store.read(stored(ORDERS)).inputFiles())) == {"part=2", "part=3"}
+    assert orders_before < set(store.read(stored(ORDERS)).inputFiles())
     superseded = sorted(Path(folder).name for folder in store.superseded_folders() if METRICS.name in folder)
     assert superseded == ["part=2025-07-01", "part=2025-07-02", "part=2025-07-03"]
 
 
+def test_a_load_of_one_date_reads_the_items_of_no_other(spark, store, tmp_path):
+    days = range(1, 9)
+    shop = write_shop(
+        tmp_path / "shop",
+        orders_raw=[*(order(day, day, 9) for day in days), order(99, 3, 20)],
+        order_items_raw=[*(item(day, day, day, 9) for day in days), item(98, 99, 3, 20), item(3, 3, 4, 20)],
+    )
+    mart = Mart.from_folder(spark, shop)
+    inputs = mart.raw(ORDERS.source), mart.raw(ITEMS.source), mart.products
+    load_metrics(store, *inputs, july(10))
+    # The files of all other dates are deliberately corrupted, so that reading one fails.
+    others = list(Path(store.location).glob(f"{DATED_ITEMS.name}/*/part=2025-07-0[!3]/*.parquet"))
+    for file in others:
+        file.write_bytes(b"corrupted")
+    load_metrics(store, *inputs)
+    units = dict(store.read(METRICS).select(F.dayofmonth("order_date"), "units_sold").collect())
+    assert len(others) == 7 and units == dict.fromkeys(days, 1) | {3: 2}
+
+
 def test_a_backfill_empties_dates_in_its_range_only_and_can_be_repeated(spark, store, moving_shop):
     mart = Mart.from_folder(spark, moving_shop)
     earlier = mart.as_received_before(july(10))
@@ -128,3 +147,6 @@ def test_changes_can_be_applied_out_of_order_and_again(spark, store, awkward_sho
         seed_orders(store, Mart.from_folder(spark, awkward_shop).orders)
         apply_changes(store, changes.where(part))
     assert_matches_definition(live_orders(store), "cdc_merge_orders", awkward_shop)
+    files = set(live_orders(store).inputFiles())
+    apply_changes(store, changes)
+    assert set(live_orders(store).inputFiles()) == files

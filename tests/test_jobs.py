@@ -4,15 +4,15 @@ import math
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwright.analytics.queries import gross_to_net_revenue
+from martwright.analytics.queries import gross_to_net_revenue, web_sessions
 from martwright.jobs import queries
+from martwright.jobs.audits import key_audit, staging_audit
 from martwright.jobs.daily_run import DailyRun, RunFailed
 from martwright.jobs.partitioned_facts import write_facts_by_date
 from martwright.jobs.refresh import build_model, refresh
@@ -26,7 +26,7 @@ from martwright.sources.csv_files import write_csv
 from martwright.sources.staged import read_table
 from martwright.storage.warehouse import Warehouse
 from tests.comparing import assert_matches_definition, defined_rows
-from tests.deliveries import ORDER, ROWS, deliver
+from tests.deliveries import ORDER, ROWS, deliver, warehouse_at
 
 QUERIES = [
     queries.transform_mart,
@@ -38,11 +38,6 @@ QUERIES = [
 ]
 
 
-def warehouse_at(spark, folder: Path) -> Warehouse:
-    """A warehouse that the catalog doesn't know yet, as in a new application."""
-    return Warehouse(spark, str(folder), prefix=f"test_{uuid4().hex}_")
-
-
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
@@ -100,6 +95,8 @@ def test_nothing_is_written_if_inputs_or_names_are_wrong(tmp_path, warehouse):
     inputs = deliver(tmp_path / "inputs", orders=None, events=None)
     with pytest.raises(MissingInputs, match="orders.csv, events.csv"):
         refresh(warehouse, inputs=inputs)
+    with pytest.raises(MissingInputs, match="orders.csv, events.csv"):
+        refresh(warehouse, "load_table", inputs, "users")
     for source in (None, "suppliers"):
         with pytest.raises(ValueError, match="Unknown source"):
             refresh(warehouse, "load_table", inputs, source)
@@ -112,7 +109,7 @@ def test_a_failed_load_leaves_every_table_as_it_was(spark, tmp_path, warehouse):
     refresh(warehouse, "load", deliver(tmp_path / "first"))
     # The order's id is deliberately not a number.
     broken = deliver(tmp_path / "second", users=[{"id": 2}], orders=[ORDER | {"order_id": "n/a"}])
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises((Py4JJavaError, PySparkException), match="order_id is no bigint: n/a"):
         refresh(warehouse, "load", broken)
     for staging in (warehouse.staging, warehouse_at(spark, Path(warehouse.location)).staging):
         staging.create()
@@ -139,6 +136,31 @@ def test_reports_on_a_warehouse_read_its_built_tables(spark, tmp_path, warehouse
     assert orphan_order_items(spark, warehouse.location).collect() == [(2, 9, None, 3.5, "unknown_order")]
 
 
+@pytest.mark.parametrize("job", ["all", "load", "daily"])
+def test_reports_on_events_see_a_later_delivery(spark, tmp_path, warehouse, job):
+    events = [{"id": no, "session_id": f"s{no}", "created_at": "2025-07-01 10:00:00"} for no in range(3)]
+    refresh(warehouse, "load", deliver(tmp_path / "first", events=events[:1]))
+    refresh(warehouse, "transform_activity")
+    inputs = deliver(tmp_path / "second", events=events)
+    if job == "daily":
+        DailyRun(warehouse, inputs, "today").start()
+    else:
+        refresh(warehouse, job, inputs)
+    assert web_sessions(spark, warehouse.location).count() == 3
+    assert warehouse.mart.table("fact_events").count() == (1 if job == "load" else 3)
+
+
+def test_the_audits_of_a_described_build(tmp_path, warehouse):
+    users = [{"id": 1, "city": "İzmir"}, {"id": "1.0", "city": " a\nb "}, {"first_name": "Ann"}]
+    build_model(warehouse, deliver(tmp_path / "inputs", users=users), SHOP)
+    columns = {row[:2]: row[2:] for row in staging_audit(warehouse, SHOP.sources.values()).collect()}
+    assert len(columns) == sum(len(source.columns) for source in SHOP.sources.values())
+    assert [columns["users_raw", name] for name in ("id", "city", "email")] == [(3, 1, None), (3, 1, 10), (3, 3, 0)]
+    assert columns["events_raw", "uri"] == (0, 0, 0)
+    tables = {row[0]: row[1:] for row in key_audit(warehouse, SHOP.tables.values()).collect()}
+    assert [tables[name] for name in ("dim_users", "fact_orders", "fact_events")] == [(3, 2, 1), (1, 1, 0), (0, 0, 0)]
+
+
 def test_a_namespace_that_lies_elsewhere_is_not_taken_over(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one"), prefix="taken_").mart.create()
     with pytest.raises(ValueError, match="already lies at"):

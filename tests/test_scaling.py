@@ -121,11 +121,11 @@ def test_small_groups_take_a_plain_window(hot_rows):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_only_the_ids_of_a_small_load_are_broadcast(spark, monkeypatch):
+def test_only_the_ids_of_a_small_load_are_broadcast(spark, monkeypatch, as_on_a_cluster):
     monkeypatch.setattr(merging, "MAX_BROADCAST_IDS", 10)
     store, table = Store.open(spark), StoredTable("numbers", "id")
     with store.transaction():
         store.replace(table, spark.range(1000))
     small, large = (merging.Reach.of(store, table, spark.range(size)).read(table) for size in (10, 11))
     assert small.count() == 10 and "Exchange hashpartitioning" not in physical_plan(small)
-    assert large.count() == 1000 and "Broadcast" not in physical_plan(large)
+    assert large.count() == 11 and "Broadcast" not in physical_plan(large)

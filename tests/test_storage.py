@@ -3,9 +3,11 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.storage import scratch
+from martwright.storage.merging import merge_into
 from martwright.storage.scratch import CHECKPOINT_SETTING, ScratchTable, checkpoint_root, materialize
 from martwright.storage.store import Store, StoredTable
 
@@ -64,6 +66,33 @@ def test_a_store_expires_only_what_it_wrote_itself(spark, tmp_path):
     assert sorted(Path(folder).parent.name.split("-")[0] for folder in store.superseded_folders()) == ["1", "3"]
 
 
+def count_in(store: Store, ids: range) -> None:
+    """Add one to the stored count of each id."""
+    rows = store.spark.range(ids.start, ids.stop, ids.step).selectExpr("id", "1L AS seen")
+    with store.transaction():
+        merge_into(store, NUMBERS, rows, lambda both: both.groupBy("id").sum("seen").toDF("id", "seen"))
+
+
+def test_merging_a_few_scattered_ids_writes_just_their_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path), ids_per_partition=10_000)
+    count_in(store, range(200_000))
+    before = set(tmp_path.rglob("*.parquet"))
+    count_in(store, range(0, 200_000, 10_000))
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before) == 20
+    assert dict(store.read(NUMBERS).groupBy("seen").count().collect()) == {1: 199_980, 2: 20}
+
+
+def test_patches_are_merged_when_many_and_folded_in_when_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("martwright.storage.store.MAX_PATCHES", 2)
+    store, patches = Store(spark, str(tmp_path)), []
+    for size in (100, 1, 2, 3, 4, 60):
+        count_in(store, range(size))
+        patches.append(len({Path(file).parent for file in store.read(NUMBERS).inputFiles() if "part=" not in file}))
+        assert sorted(spark.sql(store.as_query(NUMBERS)).collect()) == sorted(store.read(NUMBERS).collect())
+    assert patches == [0, 1, 2, 1, 2, 0]
+    assert [row.seen for row in sorted(store.read(NUMBERS).collect())] == [6, 5, 4, 3] + [2] * 56 + [1] * 40
+
+
 def test_a_table_that_was_never_written_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="has no table numbers yet"):
         Store(spark, str(tmp_path)).read(NUMBERS)

@@ -17,6 +17,7 @@ STREAMED = {
     queries.stream_staging_ingest: ["landing_records"],
     queries.stream_fact_orders: ["orders_raw"],
     queries.stream_cdc_status_counts: ["order_changes"],
+    queries.stream_changes_to_mart: ["order_changes"],
     queries.stream_daily_commerce_metrics: ["orders_raw", "order_items_raw"],
     queries.stream_order_item_match: ["orders_raw", "order_items_raw"],
     queries.stream_quality_monitor: ["order_items_raw"],
