@@ -49,7 +49,7 @@ def remove_repeated_windows(
     if not 0 < window < 2**16 or fan_out < 2:
         raise ValueError("The window must have 1 to 65,535 bytes, and a pass must split at least two ways")
     texts = distinct_documents(id_and_text(docs))
-    sort = WindowSort.plan(texts, window, bucket_bytes)
+    sort = plan_sort(texts, window, bucket_bytes)
     with Workspace() as work:
         return without_spans(texts, work.result(merged_spans(sort.finish(sort.distribute(texts, fan_out)))))
 
@@ -62,13 +62,6 @@ class WindowSort:
     buckets: int
     crowded_slots: np.ndarray
 
-    @classmethod
-    def plan(cls, texts: DataFrame, window: int, bucket_bytes: int) -> WindowSort:
-        total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        buckets = max(math.ceil(total_bytes / bucket_bytes), shuffle_partitions(texts.sparkSession))
-        form = SegmentFormat(window)
-        return cls(form, buckets, _crowded_slots(texts, form, occurrences=bucket_bytes / window))
-
     def distribute(self, texts: DataFrame, fan_out: int) -> DataFrame:
         """Blocks of segments, each with its bucket. A pass tells ranges of ``stride`` buckets apart.
 
@@ -133,6 +126,14 @@ class WindowSort:
         return pa.record_batch({"doc_id": settled["doc_id"].copy(), "start": settled["start"].copy(), "end": ends})
 
 
+def plan_sort(texts: DataFrame, window: int, bucket_bytes: int) -> WindowSort:
+    """Choose the number of buckets, and find the anchors that would crowd one."""
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(math.ceil(total_bytes / bucket_bytes), shuffle_partitions(texts.sparkSession))
+    form = SegmentFormat(window)
+    return WindowSort(form, buckets, _crowded_slots(texts, form, occurrences=bucket_bytes / window))
+
+
 def _crowded_slots(texts: DataFrame, form: SegmentFormat, occurrences: float) -> np.ndarray:
     """The slots of the anchors that occur about so often or more. The sample only balances the buckets."""
 

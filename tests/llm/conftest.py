@@ -1,10 +1,32 @@
 from __future__ import annotations
 
+import io
 import os
+import pickle
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
+
+
+class WithoutTheLibrary(pickle.Unpickler):
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("martwright"), f"A task refers to {module}.{name}"
+        # Within one process, restoring a class would overwrite the methods of the original.
+        return (lambda kind, state: kind) if name == "_class_setstate" else super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def tasks_bring_their_own_code(monkeypatch):
+    """Fail if something that is sent to the executors would need the library to be installed there."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        WithoutTheLibrary(io.BytesIO(pickled := dumps(serializer, task))).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from martwright.llm.queries import window_dedup
 from martwright.llm.radix import shared_prefixes
-from martwright.llm.repeated_windows import WindowSort, remove_repeated_windows
+from martwright.llm.repeated_windows import plan_sort, remove_repeated_windows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, table
 
@@ -66,7 +66,7 @@ def test_a_phrase_in_every_text_is_spread_over_the_buckets(spark):
     ]
     docs = corpus(spark, texts).select("doc_id", "text")
     sizes = Counter()
-    for row in WindowSort.plan(docs, window=50, bucket_bytes=10_000).distribute(docs, fan_out=99).collect():
+    for row in plan_sort(docs, window=50, bucket_bytes=10_000).distribute(docs, fan_out=99).collect():
         sizes[row.bucket] += row.segments
     assert max(sizes.values()) < 2 * sizes.total() / len(sizes) and len(sizes) > 15
 
