@@ -79,10 +79,10 @@ def _iban(value: str, cipher: Feistel) -> str | None:
 
 
 def _card(value: str, cipher: Feistel) -> str | None:
-    """Sixteen digits that fail the Luhn check may be a card with a typo. They change too, and fail it as before."""
+    """Sixteen digits in a row that fail the Luhn check may be a mistyped card. They change too, and still fail it."""
     digits = _symbols(value)
     remainder = _luhn_remainder(digits)
-    if remainder and len(digits) != 16:
+    if remainder and not re.fullmatch(r"[0-9]{16}", value):
         return None
     body = _permuted(digits[:-1], cipher, "card")
     return _laid_out(f"{body}{(remainder - _luhn_remainder(body + '0')) % 10}", value)

@@ -79,7 +79,8 @@ def test_equal_values_stay_linked_however_they_are_written():
 
 
 @pytest.mark.parametrize(
-    "text", ["2023-02-30", "1.2.3.456", "1.2.3.4.5", "000-12-3456", "GB00WEST12345698765432", "1700000000001", "v 2.0"]
+    "text",
+    ["2023-02-30", "1.2.3.456", "1.2.3.4.5", "000-12-3456", "GB00WEST12345698", "1700000000001", "2019 2020 2021 2022"],
 )
 def test_what_fails_its_check_stays(text):
     assert replace_values(text, Feistel(KEY)) == (text, [])
