@@ -38,7 +38,8 @@ def funnel(events: DataFrame) -> DataFrame:
 
     A session gets through if it has a cart event between its first product page and its last purchase.
     """
-    events = _session_events(events)
+    steps = ["session_id", "position", "created_at_utc", "traffic_source", "event_type"]
+    events = materialize(_session_events(events).select(steps))
     sessions = events.groupBy("session_id").agg(
         F.min("created_at_utc").cast("date").alias("session_date"),
         F.min_by("traffic_source", "position").alias("traffic_source"),
