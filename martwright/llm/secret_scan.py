@@ -42,6 +42,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 256:
+            raise ValueError("A window has 1 to 255 characters")
+
 
 SHAPES = (
     Shape(
@@ -112,17 +116,17 @@ def peak_entropy(candidate: Column, chars: CharacterClass) -> Column:
         return F.transform(codes, lambda code, index: F.array(code, F.get(codes, index - chars.window)))
 
     def slide(now: Column, step: Column) -> Column:
-        counts, entering, leaving = now["counts"], step[0], step[1]
-        lost = F.coalesce(rise[counts[leaving] - 1], F.lit(0))
-        gained = rise[counts[entering] - _one_if_equal(entering, leaving)]
-        return state(
-            F.transform(counts, lambda n, code: n + _one_if_equal(code, entering) - _one_if_equal(code, leaving)),
-            now["total"] - lost + gained,
-            F.least(now["lowest"], F.when(leaving.isNotNull(), now["total"])),
-        )
-
-    codes = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(chars.alphabet)) - 1)
-    empty = state(F.array_repeat(F.lit(0), len(chars.alphabet)), F.lit(0), F.lit(None))
+        entering, leaving = step[0], step[1]
+        lowest = F.least(now["lowest"], F.when(leaving.isNotNull(), now["total"]))
+
+        def enter(counts: Column) -> Column:
+            change = rise[_count_of(counts, entering)] - F.coalesce(rise[_count_of(counts, leaving)], F.lit(0))
+            return state(_recounted(counts, entering, +1), now["total"] + change, lowest)
+
+        return let(F.coalesce(_recounted(now["counts"], leaving, -1), now["counts"]), enter)
+
+    codes = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(chars.alphabet)))
+    empty = state(F.repeat(F.char(F.lit(0)), len(chars.alphabet)), F.lit(0), F.lit(None))
     lowest = F.aggregate(let(codes, steps), empty, slide, lambda last: F.least(last["lowest"], last["total"]))
     return math.log2(chars.window) - lowest / (UNITS_PER_BIT * chars.window)
 
@@ -161,5 +165,10 @@ def _span(value: Column, end: Column, rank: int, bits: Column) -> Column:
     return F.struct([field.alias(name) for name, field in fields.items()])
 
 
-def _one_if_equal(code: Column, other: Column) -> Column:
-    return code.eqNullSafe(other).cast("int")
+def _count_of(counts: Column, code: Column) -> Column:
+    return F.ascii(F.substring(counts, code, 1))
+
+
+def _recounted(counts: Column, code: Column, change: int) -> Column:
+    """The counts are the characters of a string, in which one can be replaced without visiting the others."""
+    return F.overlay(counts, F.char(_count_of(counts, code) + change), code, 1)

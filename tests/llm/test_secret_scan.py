@@ -46,7 +46,9 @@ def test_incremental_entropy_equals_counting_every_window(spark, chars):
 
 
 def test_a_key_is_found_inside_a_dull_string_and_prose_is_left_alone(spark):
-    texts = [f"key {RANDOM_KEY}.", "z" * 500 + RANDOM_KEY + "z" * 500, "9F3A7C1E5B8D2046FA9C3E7B1D58", prose(1, 20_000)]
+    texts = [
+        f"key {RANDOM_KEY}.", "z" * 99_999 + RANDOM_KEY + "z" * 99, "9F3A7C1E5B8D2046FA9C3E7B1D58", prose(1, 20_000)
+    ]
     assert kinds_found(spark, texts) == [["entropy_base64"], ["entropy_base64"], ["entropy_hex"], []]
 
 
