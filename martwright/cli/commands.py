@@ -16,6 +16,7 @@ from martwright.incremental import metrics
 from martwright.incremental import queries as incremental
 from martwright.incremental.mart import load_mart
 from martwright.jobs import refresh as steps
+from martwright.jobs.audits import mart_status
 from martwright.jobs.daily_run import DailyRun
 from martwright.jobs.gate import Gate
 from martwright.jobs.partitioned_facts import write_facts_by_date
@@ -105,12 +106,6 @@ def publish(warehouse: Warehouse, build_no: int, staged: str | None) -> None:
         raise ChecksFailed(failed)
 
 
-def update(warehouse: Warehouse, staged: str | None, until: datetime | None) -> None:
-    """Merge the staged rows that were received since the last update into the mart, without rebuilding it."""
-    raw = Mart.from_folder(warehouse.spark, staged or warehouse.location).raw
-    load_mart(warehouse, Store(warehouse.spark, _increment_folder(warehouse, "mart")), raw, until)
-
-
 def check(warehouse: Warehouse) -> None:
     """Run the quality checks on the mart, and fail if any of them does."""
     require_passing(measure_checks(steps.open_mart(warehouse).table))
@@ -135,8 +130,13 @@ def report(
 def increment(
     warehouse: Warehouse, job: str, staged: str | None, until: datetime | None, output: str | None, output_format: str
 ) -> None:
-    """Merge the staged rows that were received since the last load into a stored table."""
-    result = INCREMENTS[job](warehouse.spark, staged or warehouse.location, [until], _increment_folder(warehouse, job))
+    """Merge the staged rows that were received since the last load into the mart, or into one table beside it."""
+    spark, folder, location = warehouse.spark, staged or warehouse.location, _increment_folder(warehouse, job)
+    if job == "mart":
+        load_mart(warehouse, Store(spark, location), Mart.from_folder(spark, folder).raw, until)
+        result = mart_status(warehouse)
+    else:
+        result = INCREMENTS[job](spark, folder, [until], location)
     _deliver(result, output, output_format)
 
 

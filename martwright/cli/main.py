@@ -105,13 +105,11 @@ def _add_reading(command: AddCommand) -> None:
 
 def _add_updating(command: AddCommand) -> None:
     land, increment, changes = command(commands.land), command(commands.increment), command(commands.changes)
-    backfill, stream = command(commands.backfill), command(commands.stream)
-    update, publish = command(commands.update), command(commands.publish)
+    backfill, stream, publish = command(commands.backfill), command(commands.stream), command(commands.publish)
     land.add_argument("source", choices=["all", *SHOP.sources])
     land.add_argument("--all-columns", action="store_true", help="of a single source, keep every column as text")
-    increment.add_argument("job", choices=commands.INCREMENTS)
-    for loading in (increment, update):
-        loading.add_argument("--until", type=datetime.fromisoformat, help="take rows received before this UTC time")
+    increment.add_argument("job", choices=["mart", *commands.INCREMENTS])
+    increment.add_argument("--until", type=datetime.fromisoformat, help="take only rows received before this UTC time")
     publish.add_argument("build_no", type=int, help="a rising number; giving it again resumes that build")
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
@@ -119,7 +117,7 @@ def _add_updating(command: AddCommand) -> None:
     stream.add_argument("--every", help="an interval such as '1 minute'; without, it stops once it has caught up")
     for from_folder in (land, changes, stream):
         from_folder.add_argument("--staged", required=True, help="the folder of the staged Parquet tables")
-    for from_either in (increment, backfill, update, publish):
+    for from_either in (increment, backfill, publish):
         from_either.add_argument("--staged", help=STAGED_HELP)
     for returning in (increment, changes, stream):
         _add_output(returning)

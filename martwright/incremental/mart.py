@@ -13,7 +13,7 @@ from martwright.jobs.refresh import publish_views
 from martwright.model import RECEIVED_AT, SHOP, Source, Table
 from martwright.plans.mart import Mart
 from martwright.session import run_side_by_side
-from martwright.storage.store import Store
+from martwright.storage.store import Store, StoredTable
 from martwright.storage.warehouse import Warehouse
 
 TABLES = SHOP.layer("dimensions", "facts")
@@ -24,8 +24,8 @@ def load_mart(
 ) -> None:
     """Merge the rows past the high-water mark into the dimensions and facts, and show them under their usual names.
 
-    Sources without arrival times are snapshots, and replace their dimensions. All tables are committed together.
-    Running the load again after a stop changes no row, and completes the publication.
+    Sources without arrival times are snapshots, whose differences are merged. All tables are committed together.
+    Running the load again after a stop changes nothing, and completes the publication.
     """
     with next_load(store, until, *(raw(table.source) for table in (USERS, ORDERS, ITEMS))) as (_, users, orders, items):
         new_rows = {USERS.name: users, ORDERS.name: orders}
@@ -36,7 +36,7 @@ def load_mart(
             elif RECEIVED_AT in table.source.columns:
                 upsert(store, table, new_rows[table.name])
             else:
-                store.replace(stored(table), Mart(raw).table(table.name))
+                _match_snapshot(store, stored(table), Mart(raw).table(table.name))
 
         run_side_by_side(store.spark, merge, TABLES)
     warehouse.mart.create()
@@ -48,3 +48,10 @@ def show_in_mart(warehouse: Warehouse, table: Table, store: Store, where: str =
     """Let a dimension or fact of the mart stand for the current rows of a stored table, without their bookkeeping."""
     query = f"SELECT {', '.join(table.column_names)} FROM ({store.as_query(stored(table))}) WHERE {where}"
     warehouse.mart.replace_by_query(table.name, query)
+
+
+def _match_snapshot(store: Store, table: StoredTable, snapshot: DataFrame) -> None:
+    if store.holds(table):
+        store.patch(table, snapshot.subtract(store.read(table)), emptied=store.read(table).subtract(snapshot))
+    else:
+        store.replace(table, snapshot)

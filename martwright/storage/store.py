@@ -174,8 +174,10 @@ class Store:
             parts.append(emptied.select(table.key, F.lit(True).alias("_gone")))
         version = F.lit(self._state["version"] + 1)
         folder, row_count = self._write(table, union_all(parts).withColumn("_version", version))
-        if row_count:
-            entry["patches"][folder.name] = row_count
+        if not row_count:
+            self._own_folders.pop(folder.name).remove()
+            return
+        entry["patches"][folder.name] = row_count
         if sum(entry["patches"].values()) > MAX_PATCHED_SHARE * entry["rows"]:
             self.replace(table, self.read(table))
         elif len(entry["patches"]) > MAX_PATCHES:

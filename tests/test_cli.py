@@ -69,9 +69,9 @@ def test_a_backfill_brings_a_corrected_category_into_the_incremental_metrics(run
     assert [row.category for row in stored.collect()] == ["Caps"]
 
 
-def test_an_update_feeds_the_checks_and_a_build_that_fails_them_stays_unpublished(run, tmp_path, capsys):
+def test_an_increment_feeds_the_checks_and_a_build_that_fails_them_stays_unpublished(run, tmp_path, capsys):
     run("refresh", "--step", "load", "--inputs", deliver(tmp_path / "first"))
-    assert (run("update"), run("check")) == (0, 0)
+    assert (run("increment", "mart"), run("check")) == (0, 0)
     run("refresh", "--step", "load", "--inputs", deliver(tmp_path / "second", orders=[]))
     assert (run("publish", "1"), run("dashboard")) == (1, 0)
     assert "Hats" in capsys.readouterr().out
@@ -111,5 +111,7 @@ def test_the_landing_zone_and_the_change_log_reach_the_warehouse(run, spark, tmp
     assert run("land", "users", "--staged", awkward_shop, "--all-columns") == 0
     stored = {path.name for path in tmp_path.glob("built/staging/*")}
     assert stored == {"users_accepted", "users_quarantine", "users_delivered"}
+    assert run("land", "all", "--staged", awkward_shop) == 0
+    assert {"users_raw", "events_raw", "quarantine"} < {path.name for path in tmp_path.glob("built/staging/*")}
     assert run("changes", "--staged", awkward_shop, "--output", str(tmp_path / "orders")) == 0
     assert_matches_definition(spark.read.parquet(str(tmp_path / "orders")), "cdc_merge_orders", awkward_shop)
