@@ -67,8 +67,8 @@ def write_token_files(
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    frames = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, FRAMES)
-    frames.write.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/frames", compression="none")
+    shards = ordered.withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
+    shards.mapInArrow(encode, FRAMES).write.options(**SMALL_ROW_GROUPS).parquet(f"{folder}/frames", compression="none")
 
     sizes = _frames(spark, folder).groupBy("shard").agg(F.sum(F.element_at("doc_bounds", -1)).alias("n_tokens"))
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

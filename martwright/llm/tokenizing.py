@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from martwright.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, portions
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
-BEFORE_END_OF_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+BEFORE_END_OF_SPACE = b"\x80\x81\x9a\xc2"
+GAPS, MARKS = b" \n", b".,:;!?"
 REMEMBERED_BYTES = 2**23
 ENCODED_AT_ONCE = 2**16
 
@@ -48,26 +51,47 @@ class BatchEncoder:
         return self._ids.take(numbered.indices[count:])
 
     def _ask_library(self, pieces: pa.Array) -> pa.ListArray:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        ids = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), int)))
+        """Each text has a fixed cost, so words are sent in a row, and their ids told apart by the tokens' lengths."""
+        data, bounds = flat_bytes(pieces)
+        if self._by_words:
+            ids, _ = self._encode_each(as_binary(data, bounds[~_word_cuts(data)[bounds]]))
+            token_bounds = bounds_of(self._token_bytes[ids])
+            if token_bounds[-1] == len(data):
+                return as_lists(ids, np.searchsorted(token_bounds, bounds))
+        return as_lists(*self._encode_each(pieces))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode_batch_fast(texts.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
+        ids = [found.ids for found in encoded]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), int))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte with one character."""
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.fromiter(map(len, spellings), int)
 
     def _forget(self) -> None:
         self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer starts afresh at every space that follows something other than white space."""
+    """Whether the tokenizer starts afresh at all ``_word_cuts``."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_at_spaces = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    reaches_across = any(token.rstrip or " " in token.content for token in added)
-    return splits_at_spaces and tokenizer.normalizer is None and not reaches_across
+    splits_at_cuts = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    reaches_across = any(token.rstrip or set(token.content.encode()) & set(GAPS + MARKS) for token in added)
+    return splits_at_cuts and tokenizer.normalizer is None and not reaches_across
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For every offset and the end: whether there is a space that surely doesn't follow white space."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before = data[spaces - 1], data[spaces - 2]
+    """For every offset and the end: whether a mark follows a letter there, or a gap what is surely no white space."""
+    places = np.flatnonzero(_among(data[2:], GAPS + MARKS)) + 2
+    last, before = data[places - 1], data[places - 2]
+    after_no_space = np.where(last < 0x80, last > ord(" "), ~_among(before, BEFORE_END_OF_SPACE))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = np.where(last < 0x80, last > ord(" "), ~np.isin(before, BEFORE_END_OF_SPACE))
+    is_cut[places] = np.where(_among(data[places], GAPS), after_no_space, _among(last, ascii_letters.encode()))
     return is_cut
+
+
+def _among(data: np.ndarray, members: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)

@@ -52,24 +52,7 @@ def test_outliers_are_patched_instead_of_widening_their_block():
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     definition = VOCABULARY.with_name(name).read_text()
     tokenizer, encoder = Tokenizer.from_str(definition), BatchEncoder(definition)
-    pieces = [
-        " ",
-        " ",
-        "\n",
-        "\t",
-        "\x1f",
-        "\x85",
-        "\u00a0",
-        "\u2003",
-        "\u3000",
-        "the",
-        "é",
-        "'",
-        "s",
-        "1",
-        "😀",
-        "<|endoftext|>",
-    ]
+    pieces = [*"  \n\t\x1f\x85\u00a0\u2003\u3000.!'sé1😀", "the", "<|endoftext|>"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(pieces), max_size=30).map("".join), max_size=4))
