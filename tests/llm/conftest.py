@@ -13,8 +13,10 @@ from pyspark.serializers import CloudPickleSerializer
 class WithoutTheLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("martwright"), f"A task refers to {module}.{name}"
-        # Within one process, restoring a class would overwrite the methods of the original.
-        return (lambda kind, state: kind) if name == "_class_setstate" else super().find_class(module, name)
+        # Only an executor can restore a broadcast, or a class without overwriting the methods of the original.
+        if name in ("_from_id", "_class_setstate"):
+            return lambda *arguments: None
+        return super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)
