@@ -138,7 +138,7 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """The counts that rules can use, beside ``doc_id``. Words are separated by ASCII white space."""
     parts = docs.select("doc_id", whole_text()).withColumns({
-        "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+        "words": F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), ""),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
     })
     counts = {
@@ -186,24 +186,35 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(_places_of_twins(windows), covered))
 
-    window_ahead = rf"(?=((?: [^ ]++){{{REPEAT_WINDOW}}})) [^ ]++"
-    return let(F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(window_ahead), 1), count)
+    return let(_window_hashes(words), count)
 
 
-def _places_of_twins(texts: Column) -> Column:
-    """The indices of the texts that occur twice. Sorting by a hash, which carries the index, puts them side by side."""
-    count = F.size(texts)
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window, made from those of its pairs of words."""
 
-    def key(text: Column, index: Column) -> Column:
-        return F.call_function("div", F.shiftright(F.xxhash64(text), 1), count) * count + index
+    def from_pairs(pairs: Column) -> Column:
+        def window(first: Column, start: Column) -> Column:
+            return F.xxhash64(first, *(pairs[start + step] for step in range(2, REPEAT_WINDOW, 2)))
+
+        return F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - REPEAT_WINDOW + 1, F.lit(0))), window)
+
+    return let(F.transform(words, lambda word, index: F.xxhash64(word, F.get(words, index + 1))), from_pairs)
+
+
+def _places_of_twins(hashes: Column) -> Column:
+    """The indices of the hashes that occur twice. They are sorted with their index in place of their last digits."""
+    count = F.size(hashes)
+
+    def with_index(value: Column, index: Column) -> Column:
+        return F.call_function("div", F.shiftright(value, 1), count) * count + index
 
     def twins(order: Column) -> Column:
         def has_twin(place: Column, rank: Column) -> Column:
-            return texts[place].isin(texts[F.get(order, rank - 1)], texts[F.get(order, rank + 1)])
+            return hashes[place].isin(hashes[F.get(order, rank - 1)], hashes[F.get(order, rank + 1)])
 
         return F.filter(order, has_twin)
 
-    order = F.transform(F.sort_array(F.transform(texts, key)), lambda packed: F.pmod(packed, count).cast("int"))
+    order = F.transform(F.sort_array(F.transform(hashes, with_index)), lambda key: F.pmod(key, count).cast("int"))
     return F.sort_array(let(order, twins))
 
 
