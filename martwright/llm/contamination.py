@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import in_chunks, members_of
-from martwright.llm.corpus import distinct_documents, id_and_text, only, whole_text
+from martwright.llm.corpus import distinct_documents, id_and_text, whole_text, without
 from martwright.llm.suffix_array import PATTERN_STOP, TEXT_STOP, SuffixArray
 from martwright.llm.words import Words, byte_class
 from martwright.storage.scratch import materialize
@@ -57,8 +57,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """Those ``distinct_documents`` that ``find_contamination`` finds clean, with all their columns."""
     docs = distinct_documents(docs)
-    clean = find_contamination(docs, benchmark, window, min_percent).where("NOT contaminated")
-    return only(docs, materialize(clean.select("doc_id")))
+    affected = find_contamination(docs, benchmark, window, min_percent).where("contaminated")
+    return without(docs, materialize(affected.select("doc_id")))
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.storage.merging import MAX_BROADCAST_IDS
 from martwright.storage.scratch import ScratchTable, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,10 +38,15 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return numbered.where("number = 1").select("row.*")
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with their columns as they are, whose ``doc_id`` is among the chosen."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with their columns as they are, whose ``doc_id`` isn't in the stored table ``rejected``."""
+    ids = sparing_the_texts(rejected.select(F.col("doc_id").alias("rejected_id")))
+    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+
+
+def sparing_the_texts(ids: DataFrame) -> DataFrame:
+    """Stored ids for a join to texts. Few enough are broadcast. Otherwise the texts are shuffled, but not sorted."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("shuffle_hash")
 
 
 class Workspace(ExitStack):

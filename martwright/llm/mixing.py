@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import WORD, Workspace, distinct_documents, whole_text
+from martwright.llm.corpus import WORD, Workspace, distinct_documents, sparing_the_texts, whole_text
 from martwright.operators.joins import lookup
 
 LAST_DRAW = 2**63 - 1
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``distinct_documents`` with all their columns, each as often as ``mix_sources`` uses it."""
     docs = distinct_documents(docs)
-    uses = mix_sources(docs, recipe).select("doc_id")
+    uses = sparing_the_texts(mix_sources(docs, recipe).select("doc_id"))
     return docs.select("doc_id", F.struct("*").alias("row")).join(uses, "doc_id").select("row.*")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import linking
 from martwright.llm.arrays import as_lists, bounds_of, in_chunks, members_of
-from martwright.llm.corpus import Workspace, distinct_documents, id_and_text, only
+from martwright.llm.corpus import Workspace, distinct_documents, id_and_text, without
 from martwright.llm.words import ShingleSets
 
 # The chance that the estimate of a pair which is exactly at the threshold falls too low. It shrinks fast above that.
@@ -58,7 +58,7 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of ``group_near_duplicates`` the document with the smallest id, with all its columns."""
     docs = distinct_documents(docs)
-    return only(docs, group_near_duplicates(docs, shingle_words, percent).where("kept"))
+    return without(docs, group_near_duplicates(docs, shingle_words, percent).where("NOT kept"))
 
 
 def lowest_estimate(percent: int, sketch_size: int) -> int:

@@ -17,7 +17,7 @@ from itertools import product, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import WORD, distinct_documents, only, whole_text
+from martwright.llm.corpus import WORD, distinct_documents, whole_text, without
 from martwright.llm.expressions import let
 from martwright.storage.scratch import materialize
 
@@ -132,7 +132,7 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: flo
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """Those ``distinct_documents`` that ``score_quality`` keeps, with all their columns."""
     docs = distinct_documents(docs)
-    return only(docs, score_quality(docs, rules, threshold).where("kept"))
+    return without(docs, score_quality(docs, rules, threshold).where("NOT kept"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

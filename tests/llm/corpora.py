@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "ve", "né", "dor", "pi", "zu", "ßa", "or", "en", "fa", "gu"]
 # Names that the operators use for columns of their own.
-CLASHING = ["id", "key", "count", "row", "number", "words", "path", "kept", "n_words", "start", "removed", "chosen_id"]
+CLASHING = ["id", "key", "count", "row", "number", "words", "path", "kept", "start", "removed", "rejected_id"]
 
 ODD_TEXTS = [
     None, "", " \t\r\n\v\f ", "\n\n", "one", "One", "one two", "😀 é\u00a0中文 \u2003x\x00y", "a" * 300, "ab " * 200

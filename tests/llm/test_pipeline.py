@@ -12,7 +12,7 @@ def write_inputs(spark, folder, docs) -> str:
     return str(folder)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = [(doc_id, prose(doc_id, 200, 50), "en", "src1") for doc_id in range(50)]
     # A near copy, a quotation of the benchmark, and deliberately corrupted text.
     flawed = [
@@ -29,6 +29,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert kept["near_duplicates"] == [*range(50), 101]
     assert kept["decontamination"] == [*range(50)]
     assert len(set(kept["mixing"])) == 40
+    # The whole run takes the joins of a corpus whose ids are too many to broadcast.
+    monkeypatch.setattr("martwright.llm.corpus.MAX_BROADCAST_IDS", 0)
     assert [row.doc_id for row in corpus_pipeline.run(spark, folder).orderBy("start").collect()] == kept["mixing"]
 
 
