@@ -41,10 +41,12 @@ def find_contamination(
     do and they make ``min_percent`` of it. Null and empty texts have no words and match nothing. Repeated items count
     once, items without an id still match, and an empty benchmark leaves all documents clean.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, and the documents are read once per block.
+    The benchmark is broadcast in blocks of about ``block_bytes``, and the documents are read once per block. A block's
+    matches are stored before the next is fetched, so no process ever holds the whole benchmark.
     """
     texts = distinct_documents(id_and_text(docs))
-    found = reduce(DataFrame.union, (_search(texts, items) for items in _blocks(benchmark, window, block_bytes)))
+    blocks = _blocks(benchmark, window, block_bytes)
+    found = reduce(DataFrame.union, (materialize(_search(texts, items)) for items in blocks))
     matches = F.sort_array(F.collect_list(F.when(F.isnotnull("length"), F.struct(*MATCH_FIELDS))))
     return (
         found.groupBy("doc_id")

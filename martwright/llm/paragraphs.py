@@ -4,8 +4,8 @@ A paragraph is a line. Those that collide in a band are verified by their exact
 components, and the first paragraph of each component stays.
 
 A passage that is pasted into the middle of other text leaves the paragraphs around it dissimilar, so no banding of
-them can find it. For these, the minimum is also taken over a sliding window of shingles (Schleimer and others, 2003),
-and the excerpts around the minima are matched whole.
+them can find it. For these, the minimum is also taken over a sliding window of shingles (Schleimer and others, 2003).
+Stretches of text that collide in the excerpt around their minimum are then verified run by run.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ PASSAGES = "doc_id long, start int, end int, print_high long, print_low long"
 
 @dataclass(frozen=True)
 class ParagraphSettings:
-    """Lines under ``min_words``, such as headings, recur by nature and stay. Inside other text, a passage is sure to
-    be found from ``embedded_words`` on. A pair at the threshold collides in no band with the ``miss_probability``."""
+    """Lines under ``min_words``, such as headings, recur by nature and stay. Inside other text, a passage
+    counts from ``embedded_words`` on. A pair at the threshold collides in no band with the ``miss_probability``."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -64,11 +64,12 @@ def remove_repeated_paragraphs(docs: DataFrame, settings: ParagraphSettings = Pa
 
     One row for each of the ``distinct_documents``, with the columns of ``without_spans``, but the remaining ``text``
     in place of the bytes. Earlier means a smaller id, or a smaller offset in the same document. A paragraph goes with
-    its line break. Of an embedded passage some words may stay at either end, at most two fifths of ``embedded_words``.
-    Null and empty texts come back empty, and an empty table gives no rows.
+    its line break. Besides, exactly those runs of ``embedded_words`` go that a document with a smaller id has in the
+    input, whatever their ASCII case and white space. Null and empty texts come back empty, and an empty table gives
+    no rows.
     """
     texts = distinct_documents(id_and_text(docs))
-    spans = _repeated_paragraphs(texts, settings).union(_repeated_excerpts(texts, settings))
+    spans = _repeated_paragraphs(texts, settings).union(_repeated_passages(texts, settings))
     cut = without_spans(texts, merged_spans(spans))
     return cut.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -123,28 +124,85 @@ def _texts_of(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc_id").select(F.inline(let(F.col("text").cast("binary"), cut_out)))
 
 
-def _repeated_excerpts(texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Of all the excerpts in any ``embedded_words``, the one with the least shingle at its centre is compared."""
-    length, choices = settings.excerpt_words, settings.embedded_words - settings.excerpt_words + 1
+def _repeated_passages(texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
+    """The places of the runs of ``embedded_words`` that an earlier document has too.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A stretch that an earlier document has goes whole. Only those that share their anchor with a different stretch,
+    as at the ends of a pasted passage, are taken apart into runs. So copies never cost a row per word.
+    """
+    with Workspace() as work:
+        with Workspace() as search:
+            suspects = work.store(_with_shared_anchor(search.store(_stretches(texts, settings))))
+        stretches = work.store(_with_copies_marked(suspects))
+        variants = _with_shared_anchor(stretches.where("NOT is_copy")).withColumn("id", F.struct("doc_id", "start"))
+        runs = work.store(_runs(_texts_of(work.store(variants), texts), settings.embedded_words))
+        marked = stretches.drop("anchor").unionByName(_with_copies_marked(runs))
+        return work.result(marked.where("is_copy").select("doc_id", "start", "end"))
+
+
+def _stretches(texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
+    """A run's ``anchor`` is its excerpt with the least shingle at the centre, so equal runs have equal anchors.
+
+    A stretch is the text of consecutive runs that choose the same excerpt.
+    """
+    length, excerpt = settings.embedded_words, settings.excerpt_words
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words = Words.of(chunk["text"])
-            hashes = words.hashes()
-            centres = np.arange(len(hashes) - length + 1) + (length - settings.shingle_words) // 2
-            owners, steps = members_of(np.maximum(np.diff(words.bounds) - settings.embedded_words + 1, 0))
-            chosen = sliding_argmin(hash_runs(hashes, centres, settings.shingle_words), choices)
-            firsts = chosen[words.bounds[owners] + steps]
-            firsts = firsts[opens_run(firsts)]
-            high, low = (hash_runs(values, firsts, length).view(np.int64) for values in (hashes, scramble(hashes)))
-            places = _places(chunk, words, words.starts[firsts], words.ends[firsts + length - 1])
-            yield pa.record_batch({**places, "print_high": high, "print_low": low})
+            hashes, (_, runs) = words.hashes(), _run_starts(words, length)
+            centres = np.arange(len(hashes) - excerpt + 1) + (excerpt - settings.shingle_words) // 2
+            chosen = sliding_argmin(hash_runs(hashes, centres, settings.shingle_words), length - excerpt + 1)[runs]
+            opening = np.flatnonzero(opens_run(chosen))
+            lengths = np.diff(opening, append=len(runs)) + length - 1
+            anchors = hash_runs(hashes, chosen[opening], excerpt).view(np.int64)
+            yield pa.record_batch(_passages(chunk, words, hashes, runs[opening], lengths) | {"anchor": anchors})
 
-    with Workspace() as work:
-        excerpts = work.store(texts.mapInArrow(choose, PASSAGES))
-        ids = excerpts.groupBy(linking.FINGERPRINT).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        shared = lookup(excerpts, ids.where("first < last"), linking.FINGERPRINT, "inner")
-        return work.result(shared.where("doc_id > first").select("doc_id", "start", "end"))
+    return texts.mapInArrow(cut, f"{PASSAGES}, anchor long")
+
+
+def _runs(stretches: DataFrame, length: int) -> DataFrame:
+    """All runs of so many words in each ``text``, whose ``id`` tells its ``doc_id`` and its ``start`` there."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words = Words.of(chunk["text"])
+            owners, firsts = _run_starts(words, length)
+            runs, origins = _passages(chunk, words, words.hashes(), firsts, length), chunk["start"].to_numpy()[owners]
+            yield pa.record_batch(runs | {edge: runs[edge] + origins for edge in ("start", "end")})
+
+    return stretches.select("id.*", "text").mapInArrow(cut, PASSAGES)
+
+
+def _with_shared_anchor(stretches: DataFrame) -> DataFrame:
+    return lookup(stretches, _first_holders(stretches, ["anchor"]), "anchor", "inner").drop("first")
+
+
+def _with_copies_marked(passages: DataFrame) -> DataFrame:
+    held = lookup(passages, _first_holders(passages, linking.FINGERPRINT), linking.FINGERPRINT)
+    is_copy = F.col("doc_id") > F.coalesce("first", "doc_id")
+    return held.withColumn("is_copy", is_copy).drop("first", *linking.FINGERPRINT)
+
+
+def _first_holders(passages: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that several documents have, each with the ``first`` of those."""
+    holders = passages.groupBy(keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return holders.where("first < last").drop("last")
+
+
+def _run_starts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of so many words within a text: the number of the text, and that of the first word."""
+    owners, steps = members_of(np.maximum(np.diff(words.bounds) - length + 1, 0))
+    return owners, words.bounds[owners] + steps
+
+
+def _passages(
+    chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int
+) -> dict:
+    """The columns of ``PASSAGES`` for ranges of words."""
+    high, low = (hash_runs(values, firsts, lengths).view(np.int64) for values in (hashes, scramble(hashes)))
+    places = _places(chunk, words, words.starts[firsts], words.ends[firsts + lengths - 1])
+    return places | {"print_high": high, "print_low": low}
 
 
 def _places(chunk: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> dict:

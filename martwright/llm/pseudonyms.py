@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from hashlib import sha256
 
@@ -31,8 +31,9 @@ def pseudonymize(docs: DataFrame, key: bytes, *, undo: bool = False) -> DataFram
 
     The kinds are those of ``FORMATS``. Lengths and separators stay, so the offsets, in code points from 0, hold for
     both texts. ``undo`` applies the inverse permutations. Null and empty texts stay as they are and have no spans.
-    Ids only label the rows and may be null or repeated. Where formats overlap, the leftmost and then the first listed
-    wins.
+    Ids only label the rows and may be null or repeated. Of overlapping values that pass their checks, the leftmost
+    wins, then the first listed, then the longest. So a value is found even if a mere space parts it from other digits,
+    though its pseudonym may then pass a check together with those by chance, which ``undo`` can't tell apart.
     """
     if not key:
         raise ValueError("The key must not be empty")
@@ -51,15 +52,28 @@ def pseudonymize(docs: DataFrame, key: bytes, *, undo: bool = False) -> DataFram
 
 def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its pseudonyms, and the kind and place of each."""
-    spans = []
-
-    def replace(found: re.Match) -> str:
-        _, permute = FORMATS[found.lastgroup]
-        if pseudonym := permute(found[0], cipher):
-            spans.append((found.lastgroup, *found.span()))
-        return pseudonym or found[0]
-
-    return ANY_FORMAT.sub(replace, text), spans
+    pieces, spans, copied, position = [], [], 0, 0
+    while candidate := ANY_FORMAT.search(text, position):
+        start = candidate.start()
+        for kind, end in _readings(text, start):
+            _, permute = FORMATS[kind]
+            if pseudonym := permute(text[start:end], cipher):
+                pieces += [text[copied:start], pseudonym]
+                spans.append((kind, start, end))
+                copied = position = end
+                break
+        else:
+            position = start + len(candidate[0].partition(" ")[0])
+    return "".join([*pieces, text[copied:]]), spans
+
+
+def _readings(text: str, start: int) -> Iterator[tuple[str, int]]:
+    """The kind and end of each value that may start here, with and without the last groups that its pattern takes."""
+    for kind, pattern in EACH_FORMAT.items():
+        limit = len(text)
+        while limit > start and (found := pattern.match(text, start, limit)):
+            yield kind, found.end()
+            limit = text.rfind(" ", start, found.end())
 
 
 def _email(value: str, cipher: Feistel) -> str:
@@ -139,11 +153,9 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "date": ("|".join(r"(?a:\d{4}-\d\d-\d\d|\d\d-\d\d-\d{4})".replace("-", mark) for mark in ("-", "/", r"\.")), _date),
     "phone": (r"(?a:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\d){7,14})", _phone),
 }
-ANY_FORMAT = re.compile(
-    r"(?<![A-Za-z0-9])(?:{})(?![0-9]|(?!T[0-9])[A-Za-z])".format(
-        "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-    )
-)
+STANDING_ALONE = r"(?<![A-Za-z0-9])(?:{})(?![0-9]|(?!T[0-9])[A-Za-z])"
+EACH_FORMAT = {kind: re.compile(STANDING_ALONE.format(pattern)) for kind, (pattern, _) in FORMATS.items()}
+ANY_FORMAT = re.compile(STANDING_ALONE.format("|".join(pattern for pattern, _ in FORMATS.values())))
 
 
 def _decoded(text: pa.StringScalar) -> str:

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+
+import pytest
 
 from martwright.llm.paragraphs import ParagraphSettings, remove_repeated_paragraphs
 from martwright.llm.queries import paragraph_dedup
@@ -25,6 +28,18 @@ def without_similar_paragraphs(texts: list[str | None]) -> list[str]:
     return kept
 
 
+def without_earlier_runs(texts: list[str | None], length: int) -> list[str]:
+    seen, kept = set(), []
+    for text in (text or "" for text in texts):
+        words = list(re.finditer(r"[^ \t-\r]+", brute_force.lowered(text)))
+        runs = [words[first : first + length] for first in range(len(words) - length + 1)]
+        spelled = {range(run[0].start(), run[-1].end()): tuple(word[0] for word in run) for run in runs}
+        removed = {place for places, run in spelled.items() if run in seen for place in places}
+        kept.append("".join(char for place, char in enumerate(text) if place not in removed))
+        seen.update(spelled.values())
+    return kept
+
+
 def test_the_bands_are_as_strict_as_the_recall_allows():
     for settings in (ParagraphSettings(), ParagraphSettings(percent=90, max_hashes=200)):
         bands, rows = settings.banding()
@@ -53,8 +68,28 @@ def test_fifty_words_inside_other_text_are_always_found(spark):
     texts = [f"{before} {passage} {after}" for (before, after), passage in zip(hosts, passages * 2)]
     found = remaining(corpus(spark, texts))
     assert found[:40] == texts[:40]
-    for text, (before, after) in zip(found[40:], hosts[40:]):
-        assert text.startswith(before) and text.endswith(after) and len(text.split()) <= 120 + 20
+    assert found[40:] == [f"{before}  {after}" for before, after in hosts[40:]]
+
+
+def test_forty_nine_words_inside_other_text_stay(spark):
+    texts = [f"{prose(seed + 100, 60)} {prose(seed % 5, 49)} {prose(seed + 200, 60)}" for seed in range(10)]
+    assert remaining(corpus(spark, texts)) == texts
+
+
+@pytest.mark.parametrize("length", [10, 50])
+def test_exactly_the_runs_of_earlier_documents_go(spark, length):
+    draw, pool = random.Random(length), prose(3, 12 * length).split()
+
+    def quotation() -> str:
+        start = draw.randrange(len(pool))
+        quoted = draw.choice([" ", "\n", " \t"]).join(pool[start : start + draw.randint(length // 2, 3 * length)])
+        return draw.choice([quoted, quoted.replace("k", "K"), f"{quoted} {quoted}"])
+
+    quoting = [f"{quotation()} {prose(seed + 10, seed)} {quotation()}" for seed in range(40)]
+    two_words = [" ".join(draw.choices(["ab", "é"], [9, 1], k=4 * length)) for _ in range(8)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *quoting, *two_words, " ".join(pool)]
+    passages_only = ParagraphSettings(min_words=10**6, embedded_words=length)
+    assert remaining(corpus(spark, texts), passages_only) == without_earlier_runs(texts, length)
 
 
 def test_ids_decide_and_rows_that_share_one_are_one_document(spark):

@@ -86,6 +86,20 @@ def test_what_fails_its_check_stays(text):
     assert replace_values(text, Feistel(KEY)) == (text, [])
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("since 2020 ", "4111 1111 1111 1111", ""),
+        ("", "BE68 5390 0754 7034", " 2020"),
+        ("", "BE68 5390 0754 7034", " RENT 2020 12"),
+        ("AB12 ", "4111 1111 1111 1111", " 07"),
+        ("2019 2020 2021 ", "1999-12-31", ""),
+    ],
+)
+def test_neighbours_that_fail_a_check_hide_no_value(before, value, after):
+    assert replaced(before + value + after) == before + replaced(value) + after != before + value + after
+
+
 def test_odd_rows(spark):
     long = f"{prose(1, 50_000)} 192.0.2.17"
     result = by_id(pseudonymize(corpus(spark, [*ODD_TEXTS, long]), KEY))
