@@ -45,12 +45,14 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and at most at 100")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps its copy of a broadcast between tasks. Each task leaves its encoder there for the next,
+    # which then neither loads the vocabulary nor encodes the common words again.
+    kept = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, offset = BatchEncoder(definition.value), 0
+        encoder, offset = kept.value.pop("encoder", None) or BatchEncoder(kept.value["definition"]), 0
         for chunk in in_chunks(batches, FRAME_TEXT_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -64,6 +66,7 @@ def write_token_files(
                 "blocks": [data.tobytes()],
             })
             offset += len(ids)
+        kept.value["encoder"] = encoder
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)

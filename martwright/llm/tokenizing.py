@@ -8,15 +8,17 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from martwright.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, portions
+from martwright.llm.arrays import as_binary, as_lists, bounds_of, flat_bytes, hash_ranges, portions
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII is among these.
 BEFORE_END_OF_SPACE = b"\x80\x81\x9a\xc2"
-GAPS, MARKS = b" \n", b".,:;!?"
-REMEMBERED_BYTES = 2**23
+GAPS, MARKS = b" \n", b'.,:;!?"#$%&()*'
+# The room for known words with their ids, and the size of the hash table by which they are found.
+REMEMBERED_BYTES, SLOTS = 2**26, 2**23
 ENCODED_AT_ONCE = 2**16
 
 
@@ -41,14 +43,19 @@ class BatchEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        if self._known.nbytes > REMEMBERED_BYTES:
+        """A piece is known only if its slot leads to the same bytes. Any other is encoded and takes the slot."""
+        if self._known.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        count = len(self._known)
-        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        self._known, new = numbered.dictionary, numbered.dictionary[count:]
-        parts = portions(np.diff(flat_bytes(new)[1]), ENCODED_AT_ONCE)
+        data, bounds = flat_bytes(pieces)
+        sizes = np.diff(bounds)
+        slots = hash_ranges(data, bounds[:-1], sizes) % SLOTS
+        places = self._places[slots]
+        is_new = pc.not_equal(self._known.take(places), pieces).to_numpy(zero_copy_only=False)
+        new, parts = pieces.filter(is_new), portions(sizes[is_new], ENCODED_AT_ONCE)
         self._ids = pa.concat_arrays([self._ids, *(self._ask_library(new[part]) for part in parts)])
-        return self._ids.take(numbered.indices[count:])
+        places[is_new] = self._places[slots[is_new]] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        return self._ids.take(places)
 
     def _ask_library(self, pieces: pa.Array) -> pa.ListArray:
         """Each text has a fixed cost, so words are sent in a row, and their ids told apart by the tokens' lengths."""
@@ -72,7 +79,9 @@ class BatchEncoder:
         return np.fromiter(map(len, spellings), int)
 
     def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        """Free slots lead to the empty piece, which no text has."""
+        self._known, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.uint32()))
+        self._places = np.zeros(SLOTS, np.int32)
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from martwright.llm import token_files, tokenizing
 from martwright.llm.patched_blocks import BLOCK, HEADER, decode_blocks, encode_blocks
 from martwright.llm.queries import TOKENIZER_FILE, stored_tokens
 from martwright.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -64,6 +65,30 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize(("slots", "room"), [(3, 2**20), (2**10, 100)])
+def test_words_that_share_a_slot_or_are_forgotten_keep_their_ids(monkeypatch, slots, room):
+    monkeypatch.setattr(tokenizing, "SLOTS", slots)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", room)
+    encoder = BatchEncoder(VOCABULARY.read_text())
+    for text in [prose(1, 200), "", 'say("it\'s")&&a$1%b*c#d', prose(2, 200), prose(1, 200)]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark, tmp_path, configure, monkeypatch):
+    tasks, made = 8 * spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+
+    def counted_encoder(definition):
+        made.add(1)
+        return BatchEncoder(definition)
+
+    monkeypatch.setattr(token_files, "BatchEncoder", counted_encoder)
+    write_token_files(spark.range(tasks).selectExpr("id AS doc_id", "'a b' AS text"), str(tmp_path), str(VOCABULARY))
+    assert 0 < made.value <= tasks / 2
+    assert [row.ids for row in read_token_files(spark, str(tmp_path)).collect()] == [stored_form("a b")] * tasks
+
+
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(None, "nameless"), (-1, "twice"), (-1, "twice"), *enumerate([*ODD_TEXTS, prose(1, 50_000), "end"])]
