@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from martwright.model import SHOP, Source, Table
 from martwright.operators.reshape import as_rows, union_all
 from martwright.plans.views import VIEWS
 from martwright.quality.checks import measure_checks
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Namespace, Warehouse
 
 UNIT_COLUMNS = {"fact_orders": "num_of_item", "fact_order_items": "quantity"}
@@ -58,10 +59,11 @@ def fact_audit(warehouse: Warehouse, facts: Iterable[Table]) -> DataFrame:
     )
 
 
-def view_audit(warehouse: Warehouse) -> DataFrame:
-    """The rows, dates and revenue that each reporting view shows."""
+def view_audit(warehouse: Warehouse, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """The rows, dates and revenue that each reporting view shows. ``read`` may return views computed already."""
+    read = read or warehouse.mart.table
     return union_all(
-        warehouse.mart.table(name).agg(
+        read(name).agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             F.min("order_date").alias("first_date"),
@@ -91,13 +93,25 @@ def table_sizes(namespace: Namespace, names: Iterable[str]) -> DataFrame:
 
 def mart_status(warehouse: Warehouse) -> DataFrame:
     """For each dimension, fact, view and check: what was ``observed``, whether that is ``ok``, and ``revenue``."""
+    read = _with_computed_views(warehouse.mart)
     return union_all([
         table_sizes(warehouse.mart, [table.name for table in SHOP.layer("dimensions", "facts")]),
-        measure_checks(warehouse.mart.table).withColumnRenamed("check_name", "name"),
-        view_audit(warehouse).selectExpr("view_name AS name", "row_count AS observed", "revenue"),
+        measure_checks(read).withColumnRenamed("check_name", "name"),
+        view_audit(warehouse, read).selectExpr("view_name AS name", "row_count AS observed", "revenue"),
     ])
 
 
+def _with_computed_views(mart: Namespace) -> Callable[[str], DataFrame]:
+    """Read the dates and revenue of all views once, in one query so that they share joins, and serve them by name."""
+    shown = materialize(
+        union_all(
+            mart.table(name).select(F.lit(name).alias("view_name"), "order_date", revenue)
+            for name, revenue in REVENUE_COLUMNS.items()
+        )
+    )
+    return lambda name: shown.where(F.col("view_name") == name) if name in REVENUE_COLUMNS else mart.table(name)
+
+
 def _table_audit(warehouse: Warehouse, table: Table, *measures: Column) -> DataFrame:
     source_rows = warehouse.staging.table(table.source.staging_table).agg(F.count("*")).scalar()
     measured = warehouse.mart.table(table.name).agg(F.count("*").alias("row_count"), *measures)

@@ -9,10 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.storage.store import Store, StoredTable
-
-# The ids of a load with up to this many rows are broadcast, which takes a few tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
+from martwright.storage.store import MAX_BROADCAST_IDS, Store, StoredTable
 
 
 class Change(NamedTuple):
@@ -50,14 +47,15 @@ class Reach:
     store: Store
     partitions: list[str]
     ids: DataFrame | None
+    many_ids: bool = False
 
     @classmethod
     def of(cls, store: Store, table: StoredTable, incoming: DataFrame) -> Reach:
         sizes = store.partition_sizes(table, incoming)
         if not table.key:
             return cls(store, list(sizes), None)
-        ids = incoming.select(table.key)
-        return cls(store, list(sizes), F.broadcast(ids) if sum(sizes.values()) <= MAX_BROADCAST_IDS else ids.distinct())
+        ids, many_ids = incoming.select(table.key), sum(sizes.values()) > MAX_BROADCAST_IDS
+        return cls(store, list(sizes), ids.distinct() if many_ids else F.broadcast(ids), many_ids)
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self.store.read(table, self.partitions, self.ids)
+        return self.store.read(table, self.partitions, self.ids, self.many_ids)

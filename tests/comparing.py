@@ -55,6 +55,22 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and return how many rows their shuffles wrote."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
     return [f"{value + 0.0:.4f}" if isinstance(value, float) else repr(value) for value in exact_first]

@@ -8,6 +8,7 @@ import pytest
 
 from martwright.incremental.mart import load_mart
 from martwright.incremental.queries import REPLAY, incremental_mart_refresh
+from martwright.jobs.audits import mart_status
 from martwright.jobs.gate import Gate
 from martwright.jobs.queries import gated_mart_publish, landing_to_mart
 from martwright.jobs.refresh import open_mart, refresh
@@ -19,7 +20,7 @@ from martwright.quality.checks import failed_checks, measure_checks
 from martwright.storage.store import Store
 from martwright.storage.warehouse import Namespace, Warehouse
 from tests.awkward_shop import write_shop
-from tests.comparing import assert_same_rows, connect, defined_rows
+from tests.comparing import assert_same_rows, connect, defined_rows, physical_plan
 from tests.deliveries import ORDER, ROWS, deliver, warehouse_at
 
 FIRST_DAY, SECOND_DAY = date(2025, 7, 1), date(2025, 7, 2)
@@ -85,6 +86,16 @@ def test_after_every_load_the_mart_is_that_of_a_rebuild(spark, tmp_path, request
     assert_same_rows(incremental_mart_refresh(spark, shop).collect(), expected)
 
 
+def test_the_status_does_not_compute_the_views_again_for_each_figure(spark, tmp_path):
+    warehouse = warehouse_at(spark, tmp_path / "warehouse")
+    refresh(warehouse, inputs=deliver(tmp_path / "inputs"))
+    status = mart_status(warehouse)
+    assert "Join" not in physical_plan(status)
+    found = {row.name: row[1:] for row in status.collect()}
+    assert found["daily_top_category"] == found["daily_summary_metrics"] == (1, None, 12.5)
+    assert found["daily_metrics_not_empty"] == found["daily_summary_not_empty"] == (1, True, None)
+
+
 def test_updates_and_rebuilds_can_take_turns_on_one_mart(spark, tmp_path):
     warehouse, store = warehouse_at(spark, tmp_path / "the warehouse"), Store(spark, str(tmp_path / "the store"))
     raw = Mart.from_folder(spark, warehouse.location).raw

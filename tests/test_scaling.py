@@ -17,7 +17,7 @@ from martwright.plans.views import commerce_metrics
 from martwright.quality.queries import orphan_order_items
 from martwright.storage import merging
 from martwright.storage.store import Store, StoredTable
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, shuffled_rows
 
 ROWS = 300_000
 
@@ -129,3 +129,27 @@ def test_only_the_ids_of_a_small_load_are_broadcast(spark, monkeypatch, as_on_a_
     small, large = (merging.Reach.of(store, table, spark.range(size)).read(table) for size in (10, 11))
     assert small.count() == 10 and "Exchange hashpartitioning" not in physical_plan(small)
     assert large.count() == 11 and "Broadcast" not in physical_plan(large)
+
+
+def test_a_large_load_does_not_shuffle_the_stored_rows_that_it_leaves_alone(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_IDS", 10)
+    store, table = Store.open(spark), StoredTable("numbers", "id")
+    with store.transaction():
+        store.replace(table, spark.range(1_000_000))
+    reached = merging.Reach.of(store, table, spark.range(0, 2_000_000, 1000)).read(table)
+    assert shuffled_rows(reached) < 20_000
+    assert sorted(row.id for row in reached.collect()) == list(range(0, 1_000_000, 1000))
+
+
+@pytest.mark.parametrize("large_patch", [False, True])
+def test_reading_a_patched_table_does_not_shuffle_it(spark, monkeypatch, as_on_a_cluster, large_patch):
+    if large_patch:
+        monkeypatch.setattr("martwright.storage.store.MAX_BROADCAST_IDS", 10)
+    store, table = Store.open(spark), StoredTable("numbers", "id")
+    for ids, seen in ((spark.range(1_000_000), 1), (spark.range(0, 2_000_000, 1000), 2)):
+        with store.transaction():
+            store.patch(table, ids.withColumn("seen", F.lit(seen)))
+    for rows in (store.read(table), spark.sql(store.as_query(table))):
+        counts = rows.groupBy("seen").count()
+        assert shuffled_rows(counts) < 20_000
+        assert dict(counts.collect()) == {1: 999_000, 2: 2000}

@@ -10,6 +10,7 @@ from martwright.storage import scratch
 from martwright.storage.merging import merge_into
 from martwright.storage.scratch import CHECKPOINT_SETTING, ScratchTable, checkpoint_root, materialize
 from martwright.storage.store import Store, StoredTable
+from tests.comparing import assert_same_rows
 
 NUMBERS = StoredTable("numbers", "id")
 
@@ -93,6 +94,24 @@ def test_patches_are_merged_when_many_and_folded_in_when_large(spark, tmp_path,
     assert [row.seen for row in sorted(store.read(NUMBERS).collect())] == [6, 5, 4, 3] + [2] * 56 + [1] * 40
 
 
+@pytest.mark.parametrize("slots", [1, 2**20], ids=["crowded sieve", "roomy sieve"])
+def test_sifting_is_exact_with_null_and_repeated_keys(spark, tmp_path, monkeypatch, slots):
+    monkeypatch.setattr("martwright.operators.sieve.SLOTS", slots)
+    monkeypatch.setattr("martwright.storage.store.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("martwright.storage.store.MIN_SIFTED_ROWS", 0)
+    store, expected = Store(spark, str(tmp_path)), []
+    for load_no, ids in enumerate(([None, None, 1, 5, -(2**63), *range(500)], [None, *range(0, 600, 5)], [5, 5, 7])):
+        rows = [(key, load_no) for key in ids]
+        expected = [row for row in expected if row[0] not in ids] + rows
+        with store.transaction():
+            store.patch(NUMBERS, spark.createDataFrame(rows, "id bigint, load_no int"))
+        assert_same_rows(store.read(NUMBERS).collect(), expected)
+    assert_same_rows(spark.sql(store.as_query(NUMBERS)).collect(), expected)
+    wanted = [None, 1, 5, 595, 9999]
+    found = store.read(NUMBERS, keys=spark.createDataFrame([(key,) for key in wanted], "id int"), many_keys=True)
+    assert_same_rows(found.collect(), [row for row in expected if row[0] in wanted])
+
+
 def test_a_table_that_was_never_written_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="has no table numbers yet"):
         Store(spark, str(tmp_path)).read(NUMBERS)
