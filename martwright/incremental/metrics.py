@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import whole_cents
 from martwright.incremental.upserts import ITEMS, ORDERS, keep_latest, stored, stored_form, upsert
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import sifted
 from martwright.plans.views import commerce_metrics
 from martwright.session import run_side_by_side
 from martwright.storage.merging import Reach
@@ -30,12 +32,13 @@ def update_metrics(store: Store, new_orders: DataFrame, new_items: DataFrame, pr
     Of the stored items, only those on the dates of the load's orders and items are read, and the undated ones.
     """
     order_change, incoming = upsert(store, ORDERS, new_orders), stored_form(ITEMS, new_items)
+    if not store.holds(DATED_ITEMS):
+        store.replace(DATED_ITEMS, _dated(keep_latest(ITEMS, incoming), order_change.after))
+        placed = store.read(DATED_ITEMS)
+        derived = [(ITEM_DATES, placed.select(ITEMS.key, "order_date")), (METRICS, _metrics_of(placed, products))]
+        run_side_by_side(store.spark, lambda content: store.replace(*content), derived)
+        return
     with ScratchTable(store.spark) as earlier, ScratchTable(store.spark) as later:
-        if not store.holds(DATED_ITEMS):
-            placed = later.replace(_dated(keep_latest(ITEMS, incoming), order_change.after))
-            _store_items(store, placed)
-            store.replace(METRICS, _metrics_of(placed, products))
-            return
         reached = earlier.replace(_reached_items(store, incoming, new_orders, order_change.before))
         versions = incoming.unionByName(reached.select(incoming.columns))
         orders = Reach.of(store, stored(ORDERS), versions).read(stored(ORDERS))
@@ -81,14 +84,18 @@ def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _reached_items(store: Store, new_items: DataFrame, new_orders: DataFrame, old_orders: DataFrame) -> DataFrame:
-    """The stored items of which the load has a version, or of whose order it has one."""
-    located = Reach.of(store, ITEM_DATES, new_items).read(ITEM_DATES)
+    """The stored items of which the load has a version, or of whose order it has one.
+
+    A few late rows touch nearly every date, so the other items of those dates are dropped before any shuffle.
+    """
+    reach = Reach.of(store, ITEM_DATES, new_items)
+    located = reach.read(ITEM_DATES)
     dates = store.partition_sizes(DATED_ITEMS, located.select("order_date").union(old_orders.select("order_date")))
-    near = store.read(DATED_ITEMS, {*dates, NULL_PARTITION})
-    resent = new_items.select(F.col(ITEMS.key).alias("sent_id"), F.lit(True).alias("resent")).distinct()
-    reordered = new_orders.select("order_id", F.lit(True).alias("reordered")).distinct()
-    marked = lookup(near, reordered, "order_id").join(resent, F.col(ITEMS.key).eqNullSafe(F.col("sent_id")), "left")
-    return marked.where("resent OR reordered").select(near.columns)
+    near, order_ids = sorted({*dates, NULL_PARTITION}), new_orders.select("order_id")
+    resent = replace(reach, partitions=near).read(DATED_ITEMS)
+    candidates = sifted(store.read(DATED_ITEMS, near), "order_id", order_ids)
+    reordered = lookup(candidates, order_ids.distinct(), "order_id", "left_semi")
+    return resent.unionByName(reordered).dropDuplicates([ITEMS.key])
 
 
 def _dated(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from martwright.incremental import queries
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
-from martwright.incremental.metrics import DATED_ITEMS, METRICS, backfill, rebuild_metrics
-from martwright.incremental.upserts import ITEMS, ORDERS, read_clean, stored
+from martwright.incremental.metrics import DATED_ITEMS, METRICS, _reached_items, backfill, rebuild_metrics
+from martwright.incremental.upserts import ITEMS, ORDERS, read_clean, stored, stored_form
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
 from martwright.storage import merging
 from martwright.storage.files import SharedPath
 from martwright.storage.store import Store
 from tests.awkward_shop import write_shop
-from tests.comparing import assert_matches_definition, assert_same_rows
+from tests.comparing import assert_matches_definition, assert_same_rows, shuffled_rows
 
 QUERIES = [
     queries.incremental_fact_orders,
@@ -131,6 +131,30 @@ def test_a_load_of_one_date_reads_the_items_of_no_other(spark, store, tmp_path):
     assert len(others) == 7 and units == dict.fromkeys(days, 1) | {3: 2}
 
 
+def test_late_rows_do_not_shuffle_the_other_items_of_their_dates(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop = write_shop(
+        tmp_path / "shop",
+        orders_raw=[*(order(no, 1, 9) for no in range(5000)), order(7, 2, 20), order(8, 2, 20)],
+        order_items_raw=[*(item(no, no, 1, 9) for no in range(5000)), item(8, 8, 2, 20), item(9, 1, 2, 20)],
+    )
+    store, mart = Store.open(spark), Mart.from_folder(spark, shop)
+    orders, items = mart.raw(ORDERS.source), mart.raw(ITEMS.source)
+    load_metrics(store, orders, items, mart.products, july(10))
+    orders, items = (rows.where("day(received_at) = 20").withColumn("load_no", F.lit(2)) for rows in (orders, items))
+    reached = _reached_items(store, stored_form(ITEMS, items), orders, store.read(stored(ORDERS)))
+    assert shuffled_rows(reached) < 100
+    assert sorted(row.order_item_id for row in reached.collect()) == [7, 8, 9]
+
+
+def test_the_metrics_are_the_same_when_every_table_is_sifted(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("martwright.storage.store.MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr("martwright.storage.store.MIN_SIFTED_ROWS", 0)
+    metrics = queries.incremental_daily_metrics(spark, awkward_shop)
+    assert_matches_definition(metrics, "incremental_daily_metrics", awkward_shop)
+
+
 def test_a_backfill_empties_dates_in_its_range_only_and_can_be_repeated(spark, store, moving_shop):
     mart = Mart.from_folder(spark, moving_shop)
     earlier = mart.as_received_before(july(10))
