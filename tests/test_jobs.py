@@ -25,7 +25,7 @@ from martwright.session import run_side_by_side
 from martwright.sources.csv_files import write_csv
 from martwright.sources.staged import read_table
 from martwright.storage.warehouse import Warehouse
-from tests.comparing import assert_matches_definition, defined_rows
+from tests.comparing import assert_matches_definition, defined_rows, physical_plan
 from tests.deliveries import ORDER, ROWS, deliver, warehouse_at
 
 QUERIES = [
@@ -150,6 +150,28 @@ def test_reports_on_events_see_a_later_delivery(spark, tmp_path, warehouse, job)
     assert warehouse.mart.table("fact_events").count() == (1 if job == "load" else 3)
 
 
+@pytest.mark.parametrize("few_orphans", [True, False])
+def test_a_few_orphans_are_dropped_without_shuffling_the_items_again(
+    tmp_path, warehouse, configure, monkeypatch, few_orphans
+):
+    def noting_plans(tables, replace_tables=warehouse.mart.replace_tables):
+        plans.update({name: physical_plan(rows) for name, rows in tables.items()})
+        return replace_tables(tables)
+
+    plans = {}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(warehouse.mart, "replace_tables", noting_plans)
+    if not few_orphans:
+        monkeypatch.setattr("martwright.jobs.refresh.MAX_BROADCAST_IDS", 0)
+    versions = [(1, 1, 1), (2, 9, 1), (3, None, 1), (4, 1, 1), (4, 9, 2), (5, 9, 1), (5, 1, 2)]
+    items = [{"id": no, "order_id": order, "created_at": f"2025-07-0{day} 10:00:00"} for no, order, day in versions]
+    orders = [ORDER, ORDER | {"order_id": None}]
+    refresh(warehouse, inputs=deliver(tmp_path / "inputs", orders=orders, order_items=items))
+    assert sorted(row.order_item_id for row in warehouse.mart.table("fact_order_items").collect()) == [1, 5]
+    assert ("BroadcastHashJoin" in plans["fact_order_items"]) == few_orphans
+    assert ("LeftSemi" in plans["fact_order_items"]) != few_orphans
+
+
 def test_the_audits_of_a_described_build(tmp_path, warehouse):
     users = [{"id": 1, "city": "İzmir"}, {"id": "1.0", "city": " a\nb "}, {"first_name": "Ann"}]
     build_model(warehouse, deliver(tmp_path / "inputs", users=users), SHOP)
