@@ -7,8 +7,8 @@ simply be run again, and one that finished does nothing the second time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -20,7 +20,9 @@ from martwright.incremental.metrics import update_metrics
 from martwright.incremental.upserts import stored, upsert, upsert_items, written_rows
 from martwright.model import RECEIVED_AT, Table
 from martwright.operators.reshape import union_all
+from martwright.session import run_side_by_side
 from martwright.storage.merging import Change
+from martwright.storage.scratch import ScratchTable
 from martwright.storage.store import Store
 
 
@@ -77,6 +79,28 @@ def load_metrics(
     return load_no
 
 
+@contextmanager
+def due_rows(store: Store, until: datetime | None, *sources: DataFrame) -> Iterator[Sequence[DataFrame]]:
+    """Sources for ``next_load`` that hold just that load's rows, as scratch tables that last until the end.
+
+    A merge reads its rows several times, and would search all staged history for them each time. The first load is
+    that history and has nothing to merge with, so it gets the sources as they are.
+    """
+    mark = store.progress.get("high_water_mark")
+    if mark is None:
+        yield sources
+        return
+    is_due = F.col(RECEIVED_AT) >= time_literal(datetime.fromisoformat(mark))
+    if until is not None:
+        is_due &= F.col(RECEIVED_AT) < time_literal(until)
+    with ExitStack() as cleanup:
+
+        def set_aside(rows: DataFrame) -> DataFrame:
+            return cleanup.enter_context(ScratchTable(store.spark)).replace(rows.where(is_due))
+
+        yield run_side_by_side(store.spark, set_aside, sources)
+
+
 @contextmanager
 def next_load(store: Store, until: datetime | None, *sources: DataFrame) -> Iterator[tuple]:
     """A transaction that yields the load's number and each source's new rows, and moves the mark if it succeeds."""

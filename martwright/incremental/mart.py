@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martwright.incremental.loads import next_load
+from martwright.incremental.loads import due_rows, next_load
 from martwright.incremental.upserts import ITEMS, ORDERS, USERS, stored, upsert, upsert_items
 from martwright.jobs.refresh import publish_views
 from martwright.model import RECEIVED_AT, SHOP, Source, Table
@@ -27,7 +27,8 @@ def load_mart(
     Sources without arrival times are snapshots, whose differences are merged. All tables are committed together.
     Running the load again after a stop changes nothing, and completes the publication.
     """
-    with next_load(store, until, *(raw(table.source) for table in (USERS, ORDERS, ITEMS))) as (_, users, orders, items):
+    sources = [raw(table.source).select(*table.deciding_columns, RECEIVED_AT) for table in (USERS, ORDERS, ITEMS)]
+    with due_rows(store, until, *sources) as due, next_load(store, until, *due) as (_, users, orders, items):
         new_rows = {USERS.name: users, ORDERS.name: orders}
 
         def merge(table: Table) -> None:

@@ -16,6 +16,8 @@ from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Namespace, Warehouse
 
 UNIT_COLUMNS = {"fact_orders": "num_of_item", "fact_order_items": "quantity"}
+# The checks that count all rows of a fact.
+SIZE_CHECKS = {"fact_orders": "fact_orders_not_empty", "fact_order_items": "fact_order_items_not_empty"}
 REVENUE_COLUMNS = {
     "daily_commerce_metrics": "category_revenue",
     "daily_summary_metrics": "daily_revenue",
@@ -94,13 +96,22 @@ def table_sizes(namespace: Namespace, names: Iterable[str]) -> DataFrame:
 def mart_status(warehouse: Warehouse) -> DataFrame:
     """For each dimension, fact, view and check: what was ``observed``, whether that is ``ok``, and ``revenue``."""
     read = _with_computed_views(warehouse.mart)
+    uncounted = [table.name for table in SHOP.layer("dimensions", "facts") if table.name not in SIZE_CHECKS]
     return union_all([
-        table_sizes(warehouse.mart, [table.name for table in SHOP.layer("dimensions", "facts")]),
-        measure_checks(read).withColumnRenamed("check_name", "name"),
+        table_sizes(warehouse.mart, uncounted),
+        _with_fact_sizes(measure_checks(read)),
         view_audit(warehouse, read).selectExpr("view_name AS name", "row_count AS observed", "revenue"),
     ])
 
 
+def _with_fact_sizes(checks: DataFrame) -> DataFrame:
+    """The checks by ``name``, and a row for each fact that they have counted, which saves reading it again."""
+    check, observed = F.col("check_name"), F.col("observed")
+    verdict = {"name": check, "observed": observed, "ok": F.col("ok")}
+    sizes = [{**verdict, "name": F.when(check == name, fact), "ok": None} for fact, name in SIZE_CHECKS.items()]
+    return checks.select(as_rows([verdict, *sizes])).dropna(subset="name")
+
+
 def _with_computed_views(mart: Namespace) -> Callable[[str], DataFrame]:
     """Read the dates and revenue of all views once, in one query so that they share joins, and serve them by name."""
     shown = materialize(

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.definitions import sql_definition
 
@@ -71,6 +71,27 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+class ReadCounter:
+    """Counts the rows that all jobs take from the frames that it watches."""
+
+    def __init__(self, spark: SparkSession):
+        self._total = spark.sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._total.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
     return [f"{value + 0.0:.4f}" if isinstance(value, float) else repr(value) for value in exact_first]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from martwright.incremental.mart import load_mart
+from martwright.incremental.mart import TABLES, load_mart
 from martwright.incremental.queries import REPLAY, incremental_mart_refresh
 from martwright.jobs.audits import mart_status
 from martwright.jobs.gate import Gate
@@ -20,7 +20,7 @@ from martwright.quality.checks import failed_checks, measure_checks
 from martwright.storage.store import Store
 from martwright.storage.warehouse import Namespace, Warehouse
 from tests.awkward_shop import write_shop
-from tests.comparing import assert_same_rows, connect, defined_rows, physical_plan
+from tests.comparing import ReadCounter, assert_same_rows, connect, defined_rows, physical_plan
 from tests.deliveries import ORDER, ROWS, deliver, warehouse_at
 
 FIRST_DAY, SECOND_DAY = date(2025, 7, 1), date(2025, 7, 2)
@@ -96,6 +96,32 @@ def test_the_status_does_not_compute_the_views_again_for_each_figure(spark, tmp_
     assert found["daily_metrics_not_empty"] == found["daily_summary_not_empty"] == (1, True, None)
 
 
+def test_the_status_reads_each_fact_once_for_its_size_and_its_checks(spark, tmp_path):
+    warehouse = warehouse_at(spark, tmp_path / "warehouse")
+    orders = [ORDER, ORDER, ORDER | {"order_id": None}, ORDER | {"order_id": 2, "created_at": ""}]
+    refresh(warehouse, inputs=deliver(tmp_path / "inputs", orders=orders))
+    status = mart_status(warehouse)
+    assert [physical_plan(status).count(f"mart.{fact.name}[") for fact in SHOP.layer("facts")] == [1, 1]
+    found = {row.name: row[1:] for row in status.collect()}
+    assert len(found) == 15 and found["fact_orders_not_empty"] == (3, True, None)
+    assert (found["fact_orders"], found["fact_order_items"]) == ((3, None, None), (1, None, None))
+
+
+def test_a_later_load_of_the_mart_reads_each_source_once(spark, tmp_path, awkward_shop, awkward_tables):
+    def watched(source):
+        return counter.watch(mart.raw(source)) if RECEIVED_AT in source.columns else mart.raw(source)
+
+    warehouse, store = warehouse_at(spark, tmp_path / "warehouse"), Store(spark, str(tmp_path / "store"))
+    mart, counter = Mart.from_folder(spark, awkward_shop), ReadCounter(spark)
+    load_mart(warehouse, store, mart.raw, REPLAY[0])
+    load_mart(warehouse, Store(spark, store.location), watched)
+    assert counter.rows == sum(len(awkward_tables[name]) for name in ("users_raw", "orders_raw", "order_items_raw"))
+    load_mart(warehouse, Store(spark, store.location), mart.raw)
+    assert len(list(tmp_path.glob("store/commits/*.json"))) == 2
+    for table in TABLES:
+        assert_same_rows(warehouse.mart.table(table.name).collect(), mart.table(table.name).collect())
+
+
 def test_updates_and_rebuilds_can_take_turns_on_one_mart(spark, tmp_path):
     warehouse, store = warehouse_at(spark, tmp_path / "the warehouse"), Store(spark, str(tmp_path / "the store"))
     raw = Mart.from_folder(spark, warehouse.location).raw
