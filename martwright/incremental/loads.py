incremental_daily_metrics: read each load and its dated items once

Symptom: every later load scanned the whole staged orders and items again for each step of its merge, and the metrics read the stored items twice to join them to themselves.
Evidence: at ten times sf0.1 the job read 57.8 million rows for 2.5 million staged ones; loads 2 and 3 each scanned both staged tables at least six times.
Fix: a later load sets its own rows aside once and merges from those; commerce_metrics now accepts items that already carry their order's date and status, and sums them without the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1737 -> 1640 s, shuffle 4.68 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 6.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7317 -> 4791 s, shuffle 31.15 -> 29.77 GB, spill 0.25 -> 0.34 GB, read 60.27 -> 37.32 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1514 -> 1579 MB; with hot keys, at 1 GB of input CPU 2238 -> 1375 s, shuffle 4.66 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 6.40 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -74,7 +74,10 @@ def load_metrics(
     store: Store, raw_orders: DataFrame, raw_items: DataFrame, products: DataFrame, until: datetime | None = None
 ) -> int:
     """Bring the daily category metrics up to date, and return the number of the load."""
-    with next_load(store, until, raw_orders, raw_items) as (load_no, new_orders, new_items):
+    with (
+        due_rows(store, until, raw_orders, raw_items) as due,
+        next_load(store, until, *due) as (load_no, new_orders, new_items),
+    ):
         update_metrics(store, new_orders, new_items, products)
     return load_no
 

@@ -108,4 +108,4 @@ def _store_items(store: Store, placed: DataFrame) -> None:
 
 
 def _metrics_of(dated_items: DataFrame, products: DataFrame) -> DataFrame:
-    return commerce_metrics(dated_items.select(ORDER_STATE).distinct(), dated_items, products)
+    return commerce_metrics(orders=None, items=dated_items, products=products)

@@ -31,33 +31,46 @@ class View:
         return self.query.format(**{name: qualified(name) for name in self.reads})
 
 
-# Items are reduced to one line per order and category before they meet their order, so a huge order costs no task
-# more than a small one and distinct orders become plain counts. Marking one line of each order gives the day's
-# volume in the same pass. Products are joined on complemented keys for the reason given at ``lookup``.
-COMMERCE_METRICS = View(
-    "daily_commerce_metrics",
-    ("fact_orders", "fact_order_items", "dim_products"),
-    f"""
+def _commerce_metrics_sql(items_are_dated: bool = False) -> str:
+    """The daily category metrics. Items that carry the date and status of their order need no join to it.
+
+    Items are reduced to one line per order and category before they meet their order, so a huge order costs no task
+    more than a small one and distinct orders become plain counts. Marking one line of each order gives the day's
+    volume in the same pass. Products are joined on complemented keys for the reason given at ``lookup``.
+    """
+    if items_are_dated:
+        order, counts = "order_id, order_date", f"{ITEM_COUNTS} AND {ORDER_COUNTS}"
+        dated_lines = "order_lines"
+    else:
+        order, counts = "order_id", ITEM_COUNTS
+        dated_lines = f"order_lines JOIN {{fact_orders}} USING (order_id) WHERE {ORDER_COUNTS}"
+    return f"""
     WITH order_lines AS (
-        SELECT order_id, category, count(*) AS units, {money_sum_sql("line_revenue")} AS revenue,
+        SELECT {order}, category, count(*) AS units, {money_sum_sql("line_revenue")} AS revenue,
                row_number() OVER (PARTITION BY order_id ORDER BY category) = 1 AS opens_order
         FROM {{fact_order_items}} AS item
         LEFT JOIN {{dim_products}} AS product ON ~item.product_id = ~product.product_id
-        WHERE {ITEM_COUNTS}
-        GROUP BY order_id, category
+        WHERE {counts}
+        GROUP BY {order}, category
     ),
     day_lines AS (
         SELECT order_date, category, count(*) AS category_order_volume, sum(units) AS units_sold,
                {money_sum_sql("revenue")} AS category_revenue, count_if(opens_order) AS orders_opened
-        FROM order_lines JOIN {{fact_orders}} USING (order_id)
-        WHERE {ORDER_COUNTS}
+        FROM {dated_lines}
         GROUP BY order_date, category
     )
     SELECT order_date, category, category_order_volume, units_sold, category_revenue,
            sum(orders_opened) OVER (PARTITION BY order_date) AS daily_order_volume,
            {money_sum_sql("category_revenue", "OVER (PARTITION BY order_date)")} AS daily_revenue
     FROM day_lines
-    """,
+    """
+
+
+COMMERCE_METRICS = View(
+    "daily_commerce_metrics", ("fact_orders", "fact_order_items", "dim_products"), _commerce_metrics_sql()
+)
+METRICS_OF_DATED_ITEMS = View(
+    COMMERCE_METRICS.name, ("fact_order_items", "dim_products"), _commerce_metrics_sql(items_are_dated=True)
 )
 
 # The day's totals need no product, so they come straight from the facts.
@@ -97,7 +110,10 @@ TOP_CATEGORY = View(
 VIEWS = {view.name: view for view in (COMMERCE_METRICS, SUMMARY_METRICS, TOP_CATEGORY)}
 
 
-def commerce_metrics(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units and revenue per day and category, beside each day's totals."""
+def commerce_metrics(orders: DataFrame | None, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue per day and category, beside each day's totals.
+
+    Without ``orders``, every item must carry the ``order_date`` and ``order_status`` of its order, null if it has none.
+    """
     tables = {"fact_orders": orders, "fact_order_items": items, "dim_products": products}
-    return COMMERCE_METRICS.evaluate(tables.get)
+    return (METRICS_OF_DATED_ITEMS if orders is None else COMMERCE_METRICS).evaluate(tables.get)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from martwright.incremental import queries
 from martwright.incremental.changes import apply_changes, live_orders, seed_orders
 from martwright.incremental.loads import load_items, load_metrics, load_table
-from martwright.incremental.metrics import DATED_ITEMS, METRICS, _reached_items, backfill, rebuild_metrics
+from martwright.incremental.metrics import DATED_ITEMS, METRICS, _metrics_of, _reached_items, backfill, rebuild_metrics
 from martwright.incremental.upserts import ITEMS, ORDERS, read_clean, stored, stored_form
 from martwright.plans.mart import Mart
 from martwright.sources.staged import read_table
 from martwright.storage import merging
 from martwright.storage.files import SharedPath
+from martwright.storage.scratch import materialize
 from martwright.storage.store import Store
 from tests.awkward_shop import write_shop
-from tests.comparing import assert_matches_definition, assert_same_rows, shuffled_rows
+from tests.comparing import ReadCounter, assert_matches_definition, assert_same_rows, physical_plan, shuffled_rows
 
 QUERIES = [
     queries.incremental_fact_orders,
@@ -147,6 +148,25 @@ def test_late_rows_do_not_shuffle_the_other_items_of_their_dates(spark, tmp_path
     assert sorted(row.order_item_id for row in reached.collect()) == [7, 8, 9]
 
 
+def test_a_later_load_of_the_metrics_reads_its_sources_and_the_stored_items_once(spark, tmp_path):
+    undated, cancelled = (3, 1, "Complete", None, 1, july(9)), (4, 1, "Cancelled", july(5), 1, july(20))
+    orders = [order(1, 1, 9), order(1, 1, 9), order(None, 1, 9), undated, order(4, 4, 9), order(5, 1, 9)]
+    orders += [order(1, 2, 20), order(2, 2, 20), order(None, 2, 20), cancelled]
+    items = [item(no, order_id, 1, 9) for no, order_id in enumerate([1, 1, 2, 3, 4, 5, 9, None])]
+    items += [item(None, 5, 1, 9), item(None, 2, 2, 20), item(1, 1, 1, 20), item(1, 1, 1, 20)]
+    mart = Mart.from_folder(spark, write_shop(tmp_path / "shop", orders_raw=orders, order_items_raw=items))
+    store, counter, sources = Store.open(spark), ReadCounter(spark), [mart.raw(ORDERS.source), mart.raw(ITEMS.source)]
+    load_metrics(store, *sources, mart.products, july(10))
+    load_metrics(store, *map(counter.watch, sources), mart.products)
+
+    figures = store.read(METRICS).select(F.dayofmonth("order_date"), "units_sold", "daily_order_volume")
+    assert sorted(figures.collect()) == [(1, 1, 1), (2, 4, 2)]
+    assert_same_rows(store.read(METRICS).collect(), mart.table(METRICS.name).collect())
+    assert counter.rows == len(orders) + len(items)
+    dated_items = materialize(store.read(DATED_ITEMS))
+    assert physical_plan(_metrics_of(dated_items, mart.products)).count("FileScan") == 2
+
+
 def test_the_metrics_are_the_same_when_every_table_is_sifted(spark, awkward_shop, monkeypatch):
     monkeypatch.setattr(merging, "MAX_BROADCAST_IDS", 0)
     monkeypatch.setattr("martwright.storage.store.MAX_BROADCAST_IDS", 0)
