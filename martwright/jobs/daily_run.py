daily_run_with_restart: compute the views once per build of the mart

Symptom: the run joined the facts three times to count the views, and twice more on every attempt of the quality checks.
Evidence: at ten times sf0.1 those two tasks read 30.7 of the run's 45.2 million rows, with 15 scans of the item fact.
Fix: one query computes the rows of all three views into a small scratch table that both tasks count; it is computed again if a table behind the views is rebuilt, and every attempt still checks the stored facts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1839 -> 1390 s, shuffle 3.64 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.74 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8476 -> 5492 s, shuffle 25.20 -> 12.86 GB, spill 0.41 -> 0.07 GB, read 29.50 -> 22.63 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 1210 -> 1210 MB; with hot keys, at 1 GB of input CPU 1818 -> 1357 s, shuffle 3.62 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.71 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -16,15 +16,18 @@ from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.jobs.refresh import open_mart, rebuild_optional_tables, refresh, require_inputs
 from martwright.model import SHOP, Model
 from martwright.operators.ranking import latest_versions
+from martwright.operators.reshape import union_all
 from martwright.plans.views import VIEWS
 from martwright.quality.checks import measure_checks, require_passing
-from martwright.session import run_side_by_side, time_limit
+from martwright.session import time_limit
 from martwright.storage.files import SharedPath
-from martwright.storage.warehouse import Warehouse
+from martwright.storage.scratch import materialize
+from martwright.storage.warehouse import Namespace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,31 @@ class RunFailed(RuntimeError):
     """A task has used up its retries. Its last error is the cause."""
 
 
+class ComputedViews:
+    """The rows of a mart's views, computed once for every build of the tables behind them.
+
+    The run only counts these rows, so just their dates are kept.
+    """
+
+    def __init__(self, mart: Namespace):
+        self._mart = mart
+        self._builds: dict[str, float] | None = None
+        self._rows: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        """The rows of all views, from one query so that they share scans and joins."""
+        tables = {name for view in VIEWS.values() for name in view.reads if name not in VIEWS}
+        builds = {name: self._mart.built_at(name) for name in tables}
+        if builds != self._builds:
+            views = (self._mart.table(name).select(F.lit(name).alias("view_name"), "order_date") for name in VIEWS)
+            self._rows, self._builds = materialize(union_all(views)), builds
+        return self._rows
+
+    def table(self, name: str) -> DataFrame:
+        """A view's computed rows, or any other table as it is stored."""
+        return self.rows().where(F.col("view_name") == name) if name in VIEWS else self._mart.table(name)
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """One run, usually named by its date. Its record lies in the warehouse, so another process can resume it.
@@ -66,13 +94,14 @@ class DailyRun:
     model: Model = SHOP
 
     def tasks(self) -> dict[str, Task]:
+        views = ComputedViews(self.warehouse.mart)
         return {
             "validate_inputs": self._validate,
             **{f"load_{name}": partial(self._refresh, "load_table", name) for name in self.model.sources},
             "transform_dims": partial(self._refresh, "transform_dims"),
             "transform_facts": self._build_facts,
-            "transform_views": self._publish,
-            "run_dq_checks": self._check,
+            "transform_views": partial(self._publish, views),
+            "run_dq_checks": partial(self._check, views),
         }
 
     def start(self, stop_after: str | None = None) -> None:
@@ -139,9 +168,10 @@ class DailyRun:
         rebuild_optional_tables(self.warehouse, self.model)
         return self._refresh("transform_facts")
 
-    def _publish(self) -> int:
+    def _publish(self, views: ComputedViews) -> int:
         refresh(self.warehouse, "transform_views")
-        return sum(run_side_by_side(self.warehouse.spark, lambda name: self.warehouse.mart.table(name).count(), VIEWS))
+        return views.rows().count()
 
-    def _check(self) -> None:
-        require_passing(measure_checks(open_mart(self.warehouse).table))
+    def _check(self, views: ComputedViews) -> None:
+        open_mart(self.warehouse)
+        require_passing(measure_checks(views.table))

@@ -103,6 +103,10 @@ class Namespace:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def built_at(self, name: str) -> float:
+        """When the table's last build finished, or 0 if it has none."""
+        return self._builds(name).finished_at
+
     def link_table(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Name existing Parquet data in the catalog, without copying or owning it."""
         self.spark.catalog.createTable(self.qualified(name), SharedPath(self.spark, path).uri, "parquet", schema)

@@ -20,6 +20,7 @@ from martwright.landing.deliveries import MissingInputs
 from martwright.model import SHOP, Model
 from martwright.plans.mart import Mart
 from martwright.plans.views import VIEWS
+from martwright.quality.checks import require_passing
 from martwright.quality.queries import orphan_order_items
 from martwright.session import run_side_by_side
 from martwright.sources.csv_files import write_csv
@@ -230,6 +231,37 @@ def test_only_the_failing_task_is_retried(tmp_path, warehouse, monkeypatch):
     assert waits == [120] * 3
 
 
+def test_every_attempt_checks_the_facts_without_computing_the_views_again(tmp_path, warehouse, monkeypatch):
+    def noting_plans(checks):
+        plans.append(physical_plan(checks))
+        files.add(frozenset(checks.inputFiles()))
+        require_passing(checks)
+
+    plans, files = [], set()
+    monkeypatch.setattr("martwright.jobs.daily_run.require_passing", noting_plans)
+    orders = [ORDER, ORDER, ORDER | {"order_id": None}, ORDER | {"order_id": 2, "created_at": ""}]
+    items = [*ROWS["order_items"] * 2, {"order_id": 1}, {"id": 2, "order_id": 2}, {"id": 3}]
+    inputs = deliver(tmp_path / "inputs", orders=orders, order_items=items)
+    run = DailyRun(warehouse, inputs, "2025-07-02", retry_wait=timedelta(0))
+    with pytest.raises(RunFailed, match="fails these checks: order_date_not_null$"):
+        run.start()
+    assert [outcome.row_count for outcome in run.outcomes()[-3:]] == [3 + 3, 2 + 1 + 1, None]
+    assert len(plans) == 4 and all("mart.fact_orders[" in plan and "Join" not in plan for plan in plans)
+    assert len(files) == 1
+
+
+def test_a_retried_check_sees_a_mart_that_was_rebuilt_meanwhile(tmp_path, warehouse, monkeypatch):
+    def rebuild(seconds):
+        refresh(warehouse, "load_table", deliver(tmp_path / "inputs"), "order_items")
+        refresh(warehouse, "transform_facts")
+
+    monkeypatch.setattr("martwright.jobs.daily_run.sleep", rebuild)
+    run = DailyRun(warehouse, deliver(tmp_path / "inputs", order_items=[]), "2025-07-02")
+    run.start()
+    published, checked = run.outcomes()[-2:]
+    assert (published.row_count, checked.attempts, checked.succeeded) == (0, 2, True)
+
+
 def test_a_task_that_runs_too_long_is_cancelled_and_retried(spark, warehouse, monkeypatch):
     def endless(_):
         return spark.range(10**15, numPartitions=2).agg(F.max(F.xxhash64("id"))).first()
